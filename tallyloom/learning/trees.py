@@ -1,0 +1,119 @@
+"""Tree ensembles on MLlib, configured by leaves, rates and shares."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.functions.names import double_array, quote_all
+
+# MLlib rejects missing values. One constant below every real value lets a tree split them off, and unlike
+# an imputed mean it carries nothing from held-out rows into a fit.
+MISSING = -1e30
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Settings of gradient-boosted trees.
+
+    MLlib grows trees level by level, so ``leaves`` becomes the depth whose full tree comes nearest.
+    ``min_gain`` is a split's least total gain, which MLlib takes per row. ``feature_share`` is drawn per node.
+    """
+
+    trees: int = 100
+    leaves: int = 31
+    rate: float = 0.1
+    min_leaf_rows: int = 20
+    min_gain: float = 0.0
+    row_share: float = 1.0
+    feature_share: float = 1.0
+    bins: int = 255
+    seed: int = 0
+
+    @property
+    def depth(self) -> int:
+        """The depth of each tree."""
+        return max(1, round(math.log2(self.leaves)))
+
+    def parameters(self, n_rows: int) -> dict[str, Any]:
+        """The settings in MLlib's terms, for a fit on ``n_rows`` rows."""
+        return {
+            "maxIter": self.trees,
+            "maxDepth": self.depth,
+            "stepSize": self.rate,
+            "minInstancesPerNode": self.min_leaf_rows,
+            "minInfoGain": self.min_gain / n_rows,
+            "subsamplingRate": self.row_share,
+            "featureSubsetStrategy": str(float(self.feature_share)),
+            "maxBins": self.bins,
+            "seed": self.seed,
+        }
+
+
+@dataclass(frozen=True)
+class BoostedClassifier(Boosting):
+    """Boosted trees that estimate the probability of label 1."""
+
+    def estimator(self, n_rows: int) -> Estimator:
+        """The MLlib estimator for a fit on ``n_rows`` rows."""
+        return GBTClassifier(**self.parameters(n_rows))
+
+
+@dataclass(frozen=True)
+class BoostedRegressor(Boosting):
+    """Boosted trees that minimise the squared error."""
+
+    def estimator(self, n_rows: int) -> Estimator:
+        """The MLlib estimator for a fit on ``n_rows`` rows."""
+        return GBTRegressor(**self.parameters(n_rows))
+
+
+@dataclass(frozen=True)
+class ForestRegressor:
+    """A seeded random forest."""
+
+    trees: int = 100
+    depth: int = 8
+    min_leaf_rows: int = 5
+    feature_share: float = 1 / 3
+    bins: int = 32
+    seed: int = 0
+
+    def estimator(self, n_rows: int) -> Estimator:
+        """The MLlib estimator, which is the same for any number of rows."""
+        return RandomForestRegressor(
+            numTrees=self.trees,
+            maxDepth=self.depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            featureSubsetStrategy=str(float(self.feature_share)),
+            maxBins=self.bins,
+            seed=self.seed,
+        )
+
+
+Learner = BoostedClassifier | BoostedRegressor | ForestRegressor
+
+
+def feature_vectors(frame: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and the vector ``features``, with ``MISSING`` in place of null."""
+    values = F.expr(f"transform({double_array(columns)}, x -> coalesce(x, {MISSING}D))")
+    return frame.select(*quote_all(keep), array_to_vector(values).alias("features"))
+
+
+def with_prediction(vectors: DataFrame, model: Model, name: str) -> DataFrame:
+    """Add a regressor's output, or a classifier's probability of label 1, as the column ``name``."""
+    is_classifier = isinstance(model, GBTClassificationModel)
+    columns = {model.predictionCol: "_prediction"}
+    if is_classifier:
+        columns |= {model.rawPredictionCol: "_margins", model.probabilityCol: "_probabilities"}
+    output = vector_to_array("_probabilities")[1] if is_classifier else F.col("_prediction")
+    return model.transform(vectors, columns).select(*quote_all(vectors.columns), output.alias(name))
