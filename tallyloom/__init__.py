@@ -1,3 +1,10 @@
 """Feature engineering, sequence matching and model evaluation for tabular data on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run inside tasks travel with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,12 +15,17 @@ _INTEGER = r"\A[+-]?+[0-9]++\z"
 _DECIMAL = r"\A[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
 
+def has_open_quote(line: str) -> str:
+    """Whether the line ends inside double quotes."""
+    return f"""((octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 1)"""
+
+
 def split_fields(line: str) -> str:
     """The line's fields without their enclosing quotes; null if a quote is left open."""
     unquoted = """IF(f LIKE '"%"', replace(substring(f, 2, length(f) - 2), '""', '"'), f)"""
     return f"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN (octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 0
+        WHEN NOT {has_open_quote(line)}
         THEN transform(regexp_extract_all({line} || ',', r'{_FIELD}'), f -> {unquoted})
     END"""
 

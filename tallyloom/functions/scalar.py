@@ -27,6 +27,11 @@ def periodic_flags(position: str, periods: Iterable[int], offset: int = 0) -> di
     return {period: flag(f"({position} + {offset}) % {period} = 0") for period in periods}
 
 
+def array_total(values: str, term: str = "v") -> str:
+    """The sum, as a double, of ``term`` over the elements ``v`` of an array without nulls."""
+    return f"aggregate({values}, 0D, (total, v) -> total + {term})"
+
+
 def sorted_quantile(values: str, share: float) -> str:
     """The linearly interpolated quantile of a sorted array without nulls; null if it is empty."""
     place = f"({share}D * (size({values}) - 1))"

@@ -1,15 +1,29 @@
-"""The statistics that features are made of, defined once for roll-ups, peers and recent rows."""
+"""The statistics that features are made of.
+
+Each has two forms with the same meaning: an aggregate over a group of any size, and an expression over
+an array that holds a whole, bounded group. Nulls are skipped. Without values a sum is 0 and the others
+are null. ``var`` and ``std`` are the sample forms. ``skew`` is corrected for the sample size, while
+``skew_pop`` and the excess kurtosis ``kurt`` are not.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from tallyloom.functions.names import quote
+from tallyloom.functions.scalar import array_total, sorted_quantile
+
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def _corrected_skew(n: str, plain: str) -> str:
+    return f"IF({n} < 3, NULL, coalesce({plain}, 0) * sqrt({n} * ({n} - 1D)) / ({n} - 2))"
+
 
-# Statistics whose partial results merge, so that a group of any size is reduced before the shuffle.
-# Nulls are skipped. Without values a sum is 0 and the others are null. A constant group is recognised
-# by its extremes, because merged moments can leave it a variance a little above 0.
+# Their partial results merge, so a group is reduced before the shuffle. A constant group is recognised by
+# its extremes, because merged moments can leave it a variance a little above 0.
+_PLAIN_SKEW = "IF(min({x}) < max({x}), skewness({x}), NULL)"
 MERGEABLE_STATISTICS = {
     "size": "count(1)",
     "count": "count({x})",
@@ -20,22 +34,51 @@ MERGEABLE_STATISTICS = {
     "max": "max({x})",
     "var": "var_samp({x})",
     "std": "stddev_samp({x})",
-    "skew": (
-        "CASE WHEN count({x}) < 3 THEN NULL WHEN min({x}) = max({x}) THEN 0D "
-        "ELSE skewness({x}) * sqrt(count({x}) * (count({x}) - 1D)) / (count({x}) - 2) END"
-    ),
-    "skew_pop": "IF(min({x}) < max({x}), skewness({x}), NULL)",
+    "skew": _corrected_skew("count({x})", _PLAIN_SKEW),
+    "skew_pop": _PLAIN_SKEW,
     "kurt": "IF(min({x}) < max({x}), kurtosis({x}), NULL)",
-    # The least-squares slope against the ``recency`` column. A gap in the series makes it unknown.
-    "trend": (
-        "CASE WHEN count({x}) < count(1) THEN NULL WHEN count(1) = 1 THEN 0D "
-        "ELSE regr_slope({x}, recency) END"
-    ),
 }
 
-# Statistics that are read from the array of a group's three exact quartiles.
-QUARTILES = (0.25, 0.5, 0.75)
-QUARTILE_STATISTICS = {"median": "{quartiles}[1]", "iqr": "{quartiles}[2] - {quartiles}[0]"}
+# These are read from ``{x}_quartiles``, the array of a group's three exact quartiles.
+QUARTILE_STATISTICS = {"median": "{x}_quartiles[1]", "iqr": "{x}_quartiles[2] - {x}_quartiles[0]"}
+
+# Intermediate results for an array ``{x}``, in layers that build on each other. Deviations are measured
+# from one of the values before they are centred, which keeps nearly equal values apart.
+ARRAY_STEPS = (
+    {"{x}_known": "array_compact({x})"},
+    {
+        "{x}_n": "size({x}_known)",
+        "{x}_sum": "aggregate({x}_known, {zero}, (total, v) -> total + v)",
+        "{x}_sorted": "CAST(sort_array({x}_known) AS ARRAY<DOUBLE>)",
+        "{x}_deviations": """aggregate({x}_known, 0D, (total, v) -> total + (double(v) - {x}_known[0]),
+            total -> transform({x}_known, v -> double(v) - {x}_known[0] - total / size({x}_known)))""",
+    },
+    {
+        "{x}_m2": array_total("{x}_deviations", "v * v"),
+        "{x}_m3": array_total("{x}_deviations", "v * v * v"),
+        "{x}_m4": array_total("{x}_deviations", "v * v * v * v"),
+        "{x}_drift": array_total("transform({x}_deviations, (v, place) -> v * place)"),
+        "{x}_quartiles": f"array({', '.join(sorted_quantile('{x}_sorted', share) for share in QUARTILES)})",
+    },
+)
+_ARRAY_SKEW = "try_divide(sqrt({x}_n) * {x}_m3, {x}_m2 * sqrt({x}_m2))"
+ARRAY_STATISTICS = {
+    "size": "bigint(size({x}))",
+    "count": "bigint({x}_n)",
+    "nunique": "bigint(size(array_distinct({x}_known)))",
+    "sum": "{x}_sum",
+    "mean": "try_divide({x}_sum, {x}_n)",
+    "min": "array_min({x})",
+    "max": "array_max({x})",
+    "var": "IF({x}_n > 1, {x}_m2 / ({x}_n - 1), NULL)",
+    "std": "IF({x}_n > 1, sqrt({x}_m2 / ({x}_n - 1)), NULL)",
+    "skew": _corrected_skew("{x}_n", _ARRAY_SKEW),
+    "skew_pop": _ARRAY_SKEW,
+    "kurt": "try_divide({x}_n * {x}_m4, {x}_m2 * {x}_m2) - 3",
+    **QUARTILE_STATISTICS,
+    # The least-squares slope against the place in the array. A gap in the series makes it unknown.
+    "trend": "IF({x}_n < size({x}), NULL, IF({x}_n = 1, 0D, 12 * {x}_drift / (pow({x}_n, 3) - {x}_n)))",
+}
 
 
 class Feature(NamedTuple):
@@ -55,11 +98,23 @@ class Feature(NamedTuple):
         return self.stat in QUARTILE_STATISTICS
 
     def aggregate(self) -> str:
-        """The feature as an aggregate expression."""
-        if self.stat not in MERGEABLE_STATISTICS:
-            raise ValueError(f"{self.name}: {self.stat!r} is not one of {sorted(MERGEABLE_STATISTICS)}")
-        value = MERGEABLE_STATISTICS[self.stat].format(x=quote(self.column))
-        return f"IF(count({quote(self.column)}) = count(1), {value}, NULL)" if self.strict else value
+        """The feature as a mergeable aggregate."""
+        x = quote(self.column)
+        return self._expression(MERGEABLE_STATISTICS, x, complete=f"count({x}) = count(1)")
+
+    def of_array(self, x: str) -> str:
+        """The feature of the array column ``x``, once ``ARRAY_STEPS`` have been applied to it."""
+        return self._expression(ARRAY_STATISTICS, x, complete=f"{x}_n = size({x})")
+
+    def of_quartiles(self, x: str) -> str:
+        """The feature from ``{x}_quartiles`` and ``{x}_complete``, which tells that no value was null."""
+        return self._expression(QUARTILE_STATISTICS, x, complete=f"{x}_complete")
+
+    def _expression(self, forms: Mapping[str, str], x: str, complete: str) -> str:
+        if self.stat not in forms:
+            raise ValueError(f"{self.name}: {self.stat!r} is not one of {', '.join(forms)}")
+        value = forms[self.stat].format(x=x)
+        return f"IF({complete}, {value}, NULL)" if self.strict else value
 
 
 def recipe(stats: Iterable[str], columns: Sequence[str], name: str = "{stat}_{column}") -> list[Feature]:

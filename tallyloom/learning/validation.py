@@ -50,7 +50,8 @@ class TrainingSet:
             labels = assign_folds(labels, [row_id], folding.n_folds, ["label"] if folding.stratified else [])
         else:
             labels = labels.selectExpr("*", "0 AS fold")
-        sizes = dict(sorted(collect_metadata(labels.groupBy("fold").count(), folding.n_folds if folding else 1, "folds")))
+        n_folds = folding.n_folds if folding else 1
+        sizes = dict(sorted(collect_metadata(labels.groupBy("fold").count(), n_folds, "folds")))
         if not sizes:
             raise ValueError("There are no training rows")
 

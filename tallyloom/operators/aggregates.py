@@ -2,28 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyloom.functions.names import aliased, quote, quote_all
-from tallyloom.functions.scalar import sorted_quantile
-from tallyloom.functions.statistics import QUARTILE_STATISTICS, QUARTILES, Feature
+from tallyloom.functions.statistics import ARRAY_STEPS, QUARTILES, Feature
 from tallyloom.operators.joins import attach
 from tallyloom.operators.ordering import running_total
 from tallyloom.operators.reshape import long_form
 from tallyloom.operators.skew import by_group_size
 
+# The column in which a bounded group's rows lie together, as an array of structs.
+MEMBERS = "members"
+
 
 def with_known_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that belong to a group, which are those without a null key."""
     return frame.where(" AND ".join(f"{key} IS NOT NULL" for key in quote_all(keys)))
 
 
-def aggregates(features: Sequence[Feature]) -> list[Column]:
-    """Features as named aggregate columns, for ``agg``."""
+def feature_columns(features: Iterable[Feature]) -> list[str]:
+    """The distinct input columns of the features."""
+    return list(dict.fromkeys(feature.column for feature in features))
+
+
+def aggregates(features: Iterable[Feature]) -> list[Column]:
+    """Mergeable features as named aggregate columns, for ``agg``."""
     return [F.expr(f"{feature.aggregate()} AS {quote(feature.name)}") for feature in features]
 
 
@@ -33,28 +41,35 @@ def group_statistics(frame: DataFrame, keys: Sequence[str], features: Sequence[F
     Mergeable statistics take one aggregation. Medians and quartile ranges need a group's values in
     order: ordinary groups are sorted inside a task, hot ones across the cluster.
     """
+    if any(feature.stat == "trend" for feature in features):
+        raise ValueError("A trend needs rows in time order; take it over the latest rows")
     frame = with_known_keys(frame, keys)
-    if not _quartile_columns(features):
+    if not any(feature.needs_quartiles for feature in features):
         return frame.groupBy(*quote_all(keys)).agg(*aggregates(features))
-    return by_group_size(
-        frame,
-        keys,
-        # Value lists do not shrink on the map side, so the bare rows are the cheaper thing to shuffle.
-        whole=lambda rows: bounded_group_statistics(rows.repartition(*quote_all(keys)), keys, features),
-        spread=partial(spread_group_statistics, keys=keys, features=features),
-    )
 
+    def whole(rows: DataFrame) -> DataFrame:
+        return member_statistics(gather_members(rows, keys, feature_columns(features)), keys, features)
+
+    return by_group_size(frame, keys, whole, partial(spread_group_statistics, keys=keys, features=features))
 
-def bounded_group_statistics(frame: DataFrame, keys: Sequence[str], features: Sequence[Feature]) -> DataFrame:
-    """``group_statistics`` for groups that are known to fit one task's memory."""
-    columns = _quartile_columns(features)
-    lists = [F.expr(f"sort_array(collect_list(double({quote(c)}))) AS _sorted{i}") for i, c in enumerate(columns)]
-    quartiles = [
-        f"array({', '.join(sorted_quantile(f'_sorted{i}', share) for share in QUARTILES)}) AS _quartiles{i}"
-        for i in range(len(columns))
-    ]
-    groups = frame.groupBy(*quote_all(keys)).agg(*_mergeable_parts(features), *lists)
-    return _finish(groups.selectExpr("*", *quartiles), keys, features)
+
+def gather_members(frame: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per group with its rows' ``columns`` in ``MEMBERS``. Only for groups known to fit a task."""
+    members = F.expr(f"collect_list(struct({', '.join(quote_all(columns))})) AS {MEMBERS}")
+    # Lists do not shrink on the map side, so the bare rows are the cheaper thing to shuffle.
+    return frame.repartition(*quote_all(keys)).groupBy(*quote_all(keys)).agg(members)
+
+
+def member_statistics(groups: DataFrame, keep: Sequence[str], features: Sequence[Feature]) -> DataFrame:
+    """The ``keep`` columns and the features of each row's ``MEMBERS``. Unused steps are never computed."""
+    fields = groups.schema[MEMBERS].dataType.elementType
+    arrays = {column: f"_x{i}" for i, column in enumerate(feature_columns(features))}
+    zeros = {x: "0L" if isinstance(fields[c].dataType, IntegralType) else "0D" for c, x in arrays.items()}
+    groups = groups.selectExpr(*quote_all(keep), *[f"{MEMBERS}.{quote(c)} AS {x}" for c, x in arrays.items()])
+    for layer in ARRAY_STEPS:
+        steps = [step.format(x=x, zero=zero) for step in aliased(layer) for x, zero in zeros.items()]
+        groups = groups.selectExpr("*", *steps)
+    return groups.selectExpr(*quote_all(keep), *aliased({f.name: f.of_array(arrays[f.column]) for f in features}))
 
 
 def spread_group_statistics(frame: DataFrame, keys: Sequence[str], features: Sequence[Feature]) -> DataFrame:
@@ -63,18 +78,24 @@ def spread_group_statistics(frame: DataFrame, keys: Sequence[str], features: Seq
     Equal values are counted first. A running total then gives each distinct value its range of ranks,
     and a quartile is read from the two values around its rank.
     """
-    columns = _quartile_columns(features)
-    measure = [*keys, "column_no"]
-    counts = long_form(frame, keys, columns).where("cell IS NOT NULL").groupBy(*quote_all(measure), "cell").count()
-    ranked = running_total(counts, "count", ["cell"], measure)
-    per_measure = ranked.groupBy(*quote_all(measure), "total").agg(
-        F.expr(f"array({', '.join(map(_ranked_quantile, QUARTILES))}) AS quartiles")
-    )
-    quartiles = per_measure.groupBy(*quote_all(keys)).agg(
-        *[F.expr(f"max(IF(column_no = {i}, quartiles, NULL)) AS _quartiles{i}") for i in range(len(columns))]
+    arrays = {c: f"_x{i}" for i, c in enumerate(feature_columns(f for f in features if f.needs_quartiles))}
+    aliases = {f"_key{i}": key for i, key in enumerate(keys)}
+    values = frame.selectExpr(*quote_all([*keys, *arrays])).toDF(*aliases, *arrays.values())
+    measure = [*aliases, "column_no"]
+    cells = long_form(values, list(aliases), list(arrays.values())).where("cell IS NOT NULL")
+    per_column = [f"max(IF(column_no = {i}, q, NULL)) AS {x}_quartiles" for i, x in enumerate(arrays.values())]
+    quartiles = (
+        running_total(cells.groupBy(*measure, "cell").count(), "count", ["cell"], measure)
+        .groupBy(*measure, "total")
+        .agg(F.expr(f"array({', '.join(map(_ranked_quantile, QUARTILES))}) AS q"))
+        .groupBy(*aliases)
+        .agg(*map(F.expr, per_column))
+        .withColumnsRenamed(aliases)
     )
-    groups = frame.groupBy(*quote_all(keys)).agg(*_mergeable_parts(features))
-    return _finish(attach(groups, quartiles, keys), keys, features)
+    complete = [F.expr(f"count({quote(c)}) = count(1) AS {x}_complete") for c, x in arrays.items()]
+    merged = frame.groupBy(*quote_all(keys)).agg(*complete, *aggregates(f for f in features if not f.needs_quartiles))
+    results = {f.name: f.of_quartiles(arrays[f.column]) if f.needs_quartiles else quote(f.name) for f in features}
+    return attach(merged, quartiles, keys).selectExpr(*quote_all(keys), *aliased(results))
 
 
 def approximate_quartiles(frame: DataFrame, keys: Sequence[str], column: str, accuracy: int = 1000) -> DataFrame:
@@ -98,29 +119,7 @@ def unique_key_rows(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return groups.where("_rows = 1").selectExpr(*quote_all(frame.columns))
 
 
-def _quartile_columns(features: Sequence[Feature]) -> list[str]:
-    return list(dict.fromkeys(feature.column for feature in features if feature.needs_quartiles))
-
-
-def _mergeable_parts(features: Sequence[Feature]) -> list[Column]:
-    complete = [f"count({quote(c)}) = count(1) AS _complete{i}" for i, c in enumerate(_quartile_columns(features))]
-    return aggregates([f for f in features if not f.needs_quartiles]) + [F.expr(check) for check in complete]
-
-
 def _ranked_quantile(share: float) -> str:
     place = f"({share}D * (total - 1))"
     low, high = (f"max(IF(before <= {edge}({place}), cell, NULL))" for edge in ("floor", "ceil"))
     return f"{low} + ({high} - {low}) * ({place} - floor({place}))"
-
-
-def _finish(groups: DataFrame, keys: Sequence[str], features: Sequence[Feature]) -> DataFrame:
-    columns = _quartile_columns(features)
-
-    def value(feature: Feature) -> str:
-        if not feature.needs_quartiles:
-            return quote(feature.name)
-        i = columns.index(feature.column)
-        statistic = QUARTILE_STATISTICS[feature.stat].format(quartiles=f"_quartiles{i}")
-        return f"IF(_complete{i}, {statistic}, NULL)" if feature.strict else statistic
-
-    return groups.selectExpr(*quote_all(keys), *aliased({feature.name: value(feature) for feature in features}))

@@ -6,7 +6,8 @@ row count. A profile has one row per column, so its size is bound by the schema.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,9 @@ from tallyloom.runtime import collect_metadata, materialize
 
 MAX_COLUMNS = 200_000
 SKETCH_BITS = 14
+# A very wide table is profiled in a few disjoint bands of columns. That reads no more bytes from Parquet,
+# but a band's batch fits the processor's cache, which nearly halves the time per cell.
+MIN_BAND_COLUMNS, MAX_BANDS = 250, 4
 
 
 @dataclass(frozen=True)
@@ -112,7 +116,7 @@ def profiled_names(profile: DataFrame) -> list[str]:
     return [name for _, name in sorted(rows)]
 
 
-def drop_columns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+def drop_columns(frame: DataFrame, columns: Collection[str]) -> DataFrame:
     """The frame without the given columns, order kept."""
     dropped = set(columns)
     return frame.selectExpr(*quote_all(column for column in frame.columns if column not in dropped))
@@ -120,7 +124,12 @@ def drop_columns(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _per_column(frame: DataFrame, keep: Sequence[str], columns: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Aggregate each column's null and non-zero cells, together with one 0 that keeps the column listed."""
-    occupied = long_form(frame, keep, columns).where("NOT cell <=> 0")
+    width = max(MIN_BAND_COLUMNS, math.ceil(len(columns) / MAX_BANDS))
+    bands = [
+        long_form(frame, keep, columns[start : start + width]).withColumn("column_no", F.col("column_no") + start)
+        for start in range(0, max(len(columns), 1), width)
+    ]
+    occupied = union_all(bands).where("NOT cell <=> 0")
     listed = counter(frame.sparkSession, len(columns), "column_no").withColumn("cell", F.lit(0.0))
     counts = ["count_if(cell IS NULL) AS n_null", "count_if(cell != 0) AS n_nonzero"]
     totals = union_all([occupied, listed]).groupBy("column_no").agg(*map(F.expr, [*counts, *measures]))

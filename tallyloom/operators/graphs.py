@@ -11,16 +11,12 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-import tallyloom
 from tallyloom.operators.joins import attach, salted_join
 from tallyloom.runtime import materialize
 
-cloudpickle.register_pickle_by_value(tallyloom)
-
 # How many Arrow batches of links a task holds at a time.
 BATCHES_PER_CHUNK = 100
 
@@ -46,7 +42,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     roots = merges.pop()
     while merges:
         above = roots.selectExpr("id AS leader", "leader AS root")
-        roots = materialize(attach(merges.pop(), above, ["leader"]).selectExpr("id", "coalesce(root, leader) AS leader"))
+        below = attach(merges.pop(), above, ["leader"])
+        roots = materialize(below.selectExpr("id", "coalesce(root, leader) AS leader"))
     components = roots.groupBy("leader").agg(F.min("id").alias("component"), F.count("*").alias("size"))
     return salted_join(roots, components, ["leader"]).drop("leader")
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
+from pyspark.sql.types import BooleanType, DoubleType, NumericType
 
-from tallyloom.functions.names import quote, quote_all
-from tallyloom.operators.reshape import stack_tables
+from tallyloom.functions.names import aliased, double_array, quote, quote_all
+from tallyloom.operators.cleaning import select_names
+from tallyloom.operators.reshape import stack_tables, union_all
 from tallyloom.operators.skew import hot_key_test
 from tallyloom.runtime import materialize
 
@@ -53,16 +54,51 @@ def join_one_to_one(
     return attach(left, right, keys, suffixes=suffixes)
 
 
-def assert_unique(frame: DataFrame, key: str, side: str, within: Sequence[str] = ()) -> DataFrame:
-    """Pass the rows on, but fail the job that reads them if ``key`` repeats inside a ``within`` group.
+def attach_features(
+    entities: DataFrame, tables: Mapping[str, DataFrame], key: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Left-join any number of named feature tables to a table of entities, in one shuffle and one sort.
 
-    Unlike ``join_one_to_one`` this needs no pass of its own: it shares the shuffle and sort of a
-    following join on ``key``, so an expensive side is computed once.
+    The job that reads the result fails if a feature table repeats ``key``, matched or not, or the entities
+    repeat it inside a ``within`` group. Unlike in ``join_one_to_one`` the check needs no pass of its own, so
+    costly features are computed once: all sides are stacked, and a window over each key's few rows both
+    counts them and hands their features to the entity's row.
+    """
+    own, columns = _packed(entities, key, "_own", within)
+    sides, gathered = [own.withColumn("_is_own", F.lit(True))], {}
+    order = f"PARTITION BY {quote(key)} ORDER BY {', '.join(['_is_own', *quote_all(within)])}"
+    whole = f"({order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    is_copy = f"_is_own AND row_number() OVER ({order}) > rank() OVER ({order})"
+    offender = F.when(F.expr(is_copy), "entity table")
+    for i, (name, table) in enumerate(tables.items()):
+        side, added = _packed(table.where(f"{quote(key)} IS NOT NULL"), key, f"_side{i}")
+        if clashing := sorted(set(added).intersection(columns) - {key}):
+            raise ValueError(f"The features of {name} repeat the columns {', '.join(clashing)}")
+        sides.append(side)
+        columns |= added
+        gathered[f"_side{i}"] = f"first(_side{i}, true) OVER {whole}"
+        offender = offender.when(F.expr(f"count(_side{i}) OVER {whole} > 1"), f"features of {name}")
+
+    met = union_all(sides).repartition(quote(key)).select(
+        quote(key), "_own", offender.alias("_offender"), *map(F.expr, aliased(gathered))
+    )
+    failure = F.raise_error(F.format_string("Not a one-to-one join: %s repeats in the %s", quote(key), "_offender"))
+    checked = met.where(F.when(F.col("_offender").isNotNull(), failure).otherwise(F.col("_own").isNotNull()))
+    return checked.selectExpr(*aliased(columns))
+
+
+def _packed(frame: DataFrame, key: str, name: str, keep: Sequence[str] = ()) -> tuple[DataFrame, dict[str, str]]:
+    """The frame as ``key``, ``keep`` and one struct, with the SQL that restores each original column.
+
+    The doubles form one array, so that Spark need not generate code for hundreds of fields at every step.
     """
-    place = Window.partitionBy(quote(key)).orderBy(quote(key), *quote_all(within))
-    message = F.format_string(f"Not a one-to-one join: {key} %s repeats in {side}", quote(key))
-    check = F.when(F.row_number().over(place) > F.rank().over(place), F.raise_error(message))
-    return frame.withColumn("_check", check.isNull()).where("_check").drop("_check")
+    doubles = select_names(frame, DoubleType, [key])
+    others = select_names(frame, exclude={key, *doubles})
+    restore = {key: quote(key), **{column: f"{name}.{quote(column)}" for column in others}}
+    restore |= {column: f"{name}._doubles[{i}]" for i, column in enumerate(doubles)}
+    fields = ", ".join([*quote_all(others), f"{double_array(doubles)} AS _doubles"])
+    packed = frame.selectExpr(*quote_all([key, *keep]), f"struct({fields}) AS {name}")
+    return packed, {column: restore[column] for column in frame.columns}
 
 
 def salted_join(

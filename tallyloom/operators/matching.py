@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.names import double_array, quote_all
 from tallyloom.operators.joins import attach
 from tallyloom.operators.reshape import counter, union_all
+from tallyloom.runtime import use_all_cores
 
 # How many steps after a window's newest cell its target lies.
 HORIZON = 2
@@ -90,9 +91,10 @@ def tally_overlaps(digests: DataFrame, lags: Iterable[int]) -> DataFrame:
     )
 
 
-def match_digests(digests: DataFrame, lags: Iterable[int]) -> DataFrame:
+def match_digests(digests: DataFrame, lags: Sequence[int]) -> DataFrame:
     """``(id, lag, partner_id, value)`` for every match among digested rows. The value may be 0."""
-    return tally_overlaps(digests, lags).where("n_heads = 1 AND n_tails = 1").select("id", "lag", "partner_id", "value")
+    tallies = tally_overlaps(use_all_cores(digests, "id") if len(lags) > 1 else digests, lags)
+    return tallies.where("n_heads = 1 AND n_tails = 1").select("id", "lag", "partner_id", "value")
 
 
 def shifted_matches(frame: DataFrame, layout: SeriesLayout, lags: Sequence[int] | None = None) -> DataFrame:
@@ -120,7 +122,7 @@ def lag_table(ids: DataFrame, matches: DataFrame, lags: Sequence[int], cutoff: i
     per_lag = [F.expr(f"max(IF(lag = {lag}, value, NULL)) AS {name}") for lag, name in names.items()]
     found = matches.where("value != 0").groupBy("id").agg(*per_lag)
     usable = [name for lag, name in names.items() if lag < cutoff]
-    return attach(ids, found, ["id"]).selectExpr("*", f"coalesce({', '.join([*usable, 'double(NULL)'])}) AS compiled_leak")
+    return attach(ids, found, ["id"]).withColumn("compiled_leak", F.coalesce(*usable, F.lit(None).cast("double")))
 
 
 def group_agreement(frame: DataFrame, pairs: DataFrame, groups: Mapping[int, Sequence[str]]) -> DataFrame:

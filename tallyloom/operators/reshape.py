@@ -27,11 +27,13 @@ def long_form(frame: DataFrame, keep: Sequence[str], columns: Sequence[str], as_
     """One row per cell: ``keep``, ``column_no``, ``column_name`` and the ``cell``, nulls included.
 
     ``DataFrame.unpivot`` plans one projection per column. Exploding one array keeps the plan small at any
-    width. The array is built in a step of its own, which keeps the explosion in generated code.
+    width. The array is built in a step of its own, which keeps the explosion in generated code, and the
+    outer form stops Spark from building it a second time just to test that it is not empty.
     """
     cells = f"CAST(array({', '.join(quote_all(columns))}) AS ARRAY<{as_type}>) AS _cells"
+    explode = "posexplode_outer" if columns else "posexplode"
     exploded = frame.selectExpr(*quote_all(keep), cells).selectExpr(
-        *quote_all(keep), "posexplode(_cells) AS (column_no, cell)"
+        *quote_all(keep), f"{explode}(_cells) AS (column_no, cell)"
     )
     return with_column_names(exploded, columns)
 

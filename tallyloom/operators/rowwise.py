@@ -7,36 +7,31 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tallyloom.functions.names import aliased, double_array, quote_all
-from tallyloom.functions.scalar import ratio, sorted_quantile
-
-
-def _total(values: str, term: str = "x") -> str:
-    return f"aggregate({values}, 0D, (total, x) -> total + {term})"
-
+from tallyloom.functions.scalar import array_total, ratio, sorted_quantile
 
 # Views of a row's cells, each made from those before it. Spark computes only the ones that are used.
 # Zeros go first and without a lambda, so that a sparse row costs little more than its occupied cells.
 _VIEWS = {
     "_occupied": "array_remove(_cells, 0D)",
     "_nonzero": "array_compact(_occupied)",
-    "_positive": "filter(_nonzero, x -> x > 0)",
+    "_positive": "filter(_nonzero, v -> v > 0)",
     "_sorted": "sort_array(array_compact(_cells))",
 }
 _ZEROS = "(size(_cells) - size(_occupied))"
-_MEAN_LOG = ratio(_total("_positive", "log1p(x)"), "size(_positive)")
+_MEAN_LOG = ratio(array_total("_positive", "log1p(v)"), "size(_positive)")
 
 # Null cells are skipped. Without cells the sum is 0 and the others are null.
 ROW_STATISTICS = {
     "min": "array_min(_cells)",
     "max": "array_max(_cells)",
-    "sum": _total("_nonzero"),
-    "mean": ratio(_total("_nonzero"), f"size(_nonzero) + {_ZEROS}"),
+    "sum": array_total("_nonzero"),
+    "mean": ratio(array_total("_nonzero"), f"size(_nonzero) + {_ZEROS}"),
     "median": sorted_quantile("_sorted", 0.5),
     "n_zeros": _ZEROS,
     "n_nonzero": "size(_nonzero)",
     "nonzero_min": "array_min(_nonzero)",
     "nonzero_max": "array_max(_nonzero)",
-    "nonzero_mean": ratio(_total("_nonzero"), "size(_nonzero)"),
+    "nonzero_mean": ratio(array_total("_nonzero"), "size(_nonzero)"),
     "positive_mean_log": _MEAN_LOG,
     "positive_log_mean": f"expm1({_MEAN_LOG})",
 }

@@ -3,25 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tallyloom.functions.names import quote_all
 from tallyloom.runtime import materialize
 
-# Where a row is stored in its Parquet table. This tells copies apart however the files are split into tasks.
-PARQUET_ROW = ("_metadata.file_name", "_metadata.row_index")
 
-
-def sample_rows(frame: DataFrame, size: int, seed: int, identity: Sequence[str] = PARQUET_ROW) -> DataFrame:
+def sample_rows(frame: DataFrame, size: int, seed: int) -> DataFrame:
     """Draw ``size`` rows without replacement, or all if there are fewer. A seed always draws the same.
 
-    Each row's ticket is a hash of the seed, its values and the SQL expressions in ``identity``, and the
-    lowest tickets win. Only rows with a ticket low enough to have a chance are stored and sorted.
+    Each row's ticket is a hash of the seed, its values and its address, which gives copies of a row
+    independent chances. The lowest tickets win, and only rows that can be among them are stored and sorted.
     """
     columns = quote_all(frame.columns)
-    ticket = f"shiftrightunsigned(xxhash64({seed}L, {', '.join([*identity, *columns])}), 11) / {2**53}D"
+    ticket = f"shiftrightunsigned(xxhash64({seed}L, {', '.join([_row_address(frame), *columns])}), 11) / {2**53}D"
     tickets = frame.selectExpr(*columns, f"{ticket} AS _ticket")
     share = (size + 6 * math.sqrt(size) + 10) / max(frame.count(), 1)
     while share < 1:
@@ -31,3 +28,12 @@ def sample_rows(frame: DataFrame, size: int, seed: int, identity: Sequence[str]
             break
         share *= 2
     return tickets.orderBy("_ticket", *columns).limit(size).drop("_ticket")
+
+
+def _row_address(frame: DataFrame) -> str:
+    """A row's place in its Parquet file, which no split into tasks changes; else its place in its partition."""
+    try:
+        stored = frame.select(frame.metadataColumn("_metadata")).schema[0].dataType.names
+    except AnalysisException:
+        stored = []
+    return "_metadata.file_name, _metadata.row_index" if "row_index" in stored else "monotonically_increasing_id()"

@@ -7,28 +7,23 @@ caller's equivalent in DataFrame operations. Without one, such a group fails the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import Any
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-import tallyloom
 from tallyloom.functions.names import double_array, quote, quote_all
 from tallyloom.functions.statistics import Feature
-from tallyloom.operators.aggregates import aggregates, with_known_keys
+from tallyloom.operators.aggregates import MEMBERS, feature_columns, gather_members, member_statistics, with_known_keys
 from tallyloom.operators.skew import MAX_GROUP_ROWS_SETTING, by_group_size
 
-# Functions of this package travel with their task, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(tallyloom)
-
 # Gets a float array with NaN for null; returns a number, or None or NaN for null.
 Reducer = Callable[[np.ndarray], float | None]
 GroupFunction = Callable[[pd.DataFrame], Mapping[str, Any]]
@@ -43,8 +38,7 @@ def apply_to_rows(
     frame: DataFrame, keep: Sequence[str], columns: Sequence[str], functions: Mapping[str, Reducer]
 ) -> DataFrame:
     """The ``keep`` columns and, under each function's name, its result on the row's ``columns``."""
-    packed = frame.selectExpr(*quote_all(keep), f"{double_array(columns)} AS _values")
-    return packed.select(*quote_all(keep), *_reduced(functions))
+    return _reduce_values(frame.selectExpr(*quote_all(keep), f"{double_array(columns)} AS _values"), functions)
 
 
 def aggregate_groups(
@@ -55,12 +49,12 @@ def aggregate_groups(
     features: Sequence[Feature] = (),
     hot_groups: Distributed | None = None,
 ) -> DataFrame:
-    """One row per group: mergeable ``features``, and each function's result on the values of ``column``."""
+    """One row per group: built-in ``features``, and each function's result on the values of ``column``."""
 
     def whole(rows: DataFrame) -> DataFrame:
-        values = F.expr(f"collect_list(struct(double({quote(column)}) AS value)).value AS _values")
-        groups = rows.repartition(*quote_all(keys)).groupBy(*quote_all(keys)).agg(values, *aggregates(features))
-        return groups.select(*quote_all([*keys, *(feature.name for feature in features)]), *_reduced(functions))
+        groups = gather_members(rows, keys, list(dict.fromkeys([column, *feature_columns(features)])))
+        groups = groups.selectExpr("*", f"CAST({MEMBERS}.{quote(column)} AS ARRAY<DOUBLE>) AS _values")
+        return _reduce_values(member_statistics(groups, [*keys, "_values"], features), functions)
 
     return by_group_size(with_known_keys(frame, keys), keys, whole, hot_groups or _refuse)
 
@@ -78,24 +72,26 @@ def apply_to_groups(
         return pa.array(results, arrow_type, from_pandas=True)
 
     def whole(rows: DataFrame) -> DataFrame:
-        members = F.collect_list(F.struct(*quote_all(rows.columns))).alias("_rows")
-        groups = rows.repartition(*quote_all(keys)).groupBy(*quote_all(keys)).agg(members)
-        results = groups.withColumn("_result", F.arrow_udf(run, result_type)("_rows"))
+        results = gather_members(rows, keys, rows.columns).withColumn("_result", F.arrow_udf(run, result_type)(MEMBERS))
         return results.select(*quote_all(keys), "_result.*")
 
     return by_group_size(with_known_keys(frame, keys), keys, whole, hot_groups or _refuse)
 
 
-def _reduced(functions: Mapping[str, Reducer]) -> list[Column]:
-    def on_lists(function: Reducer) -> Column:
-        def run(lists: pa.Array) -> pa.Array:
-            values = lists.values.to_numpy(zero_copy_only=False, writable=True)
-            results = [function(values[start:end]) for start, end in pairwise(lists.offsets.to_pylist())]
-            return pa.array(results, pa.float64(), from_pandas=True)
+def _reduce_values(frame: DataFrame, functions: Mapping[str, Reducer]) -> DataFrame:
+    """Replace the array column ``_values`` by each function's result on it."""
 
-        return F.arrow_udf(run, "double")("_values")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists, batch = batch["_values"], batch.drop_columns("_values")
+            for name, function in functions.items():
+                numbers = lists.values.to_numpy(zero_copy_only=False, writable=True)
+                results = [function(numbers[start:end]) for start, end in pairwise(lists.offsets.to_pylist())]
+                batch = batch.append_column(name, pa.array(results, pa.float64(), from_pandas=True))
+            yield batch
 
-    return [on_lists(function).alias(name) for name, function in functions.items()]
+    results = [StructField(name, DoubleType()) for name in functions]
+    return frame.mapInArrow(run, StructType([*frame.drop("_values").schema, *results]))
 
 
 def _refuse(rows: DataFrame) -> DataFrame:

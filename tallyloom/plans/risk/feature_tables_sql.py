@@ -23,9 +23,11 @@ def _per_statistic(query: str, prefix: str) -> str:
     return _cells(query, "sk_id_curr, stat", name)
 
 
+_OWN_NUMBERS = f"SELECT split, sk_id_curr, target, {', '.join(NUMBERS)} FROM ({CLEAN_APPLICATIONS})"
+
 RISK_FEATURES_STAGE_ONE = " UNION ALL ".join(
     [
-        _cells(f"SELECT split, sk_id_curr, target, {', '.join(NUMBERS)} FROM ({CLEAN_APPLICATIONS})", "split, sk_id_curr"),
+        _cells(_OWN_NUMBERS, "split, sk_id_curr"),
         f"""SELECT split, sk_id_curr, column_name, NULL, cell
         FROM ({cells(CLEAN_APPLICATIONS, TEXTS, "VARCHAR")}) WHERE cell IS NOT NULL""",
         _cells(applications_sql.APPLICATION_FEATURES, "split, sk_id_curr"),

@@ -52,6 +52,10 @@ def _payment_features(flag_stats: tuple[str, ...], skew: str) -> list[Feature]:
     ]
 
 
+def _with_strict_shapes(features: list[Feature], strict: bool) -> list[Feature]:
+    return [f._replace(strict=strict and f.stat in ("skew_pop", "kurt", "iqr")) for f in features]
+
+
 HISTORY_FEATURES = _payment_features(("sum", "mean"), skew="skew")
 RECENT_FEATURES = _payment_features(("count", "mean"), skew="skew_pop")
 TREND_FEATURES = {
@@ -69,9 +73,9 @@ def summarize_installments(payments: DataFrame) -> DataFrame:
     return group_statistics(payments, [APPLICANT], rollup("installments", sorted(measures_of(TABLE))))
 
 
-def summarize_payment_history(payments: DataFrame) -> DataFrame:
+def summarize_payment_history(payments: DataFrame, strict: bool = False) -> DataFrame:
     """One row per applicant with 31 statistics of all their payments."""
-    return group_statistics(with_gaps(payments), [APPLICANT], HISTORY_FEATURES)
+    return group_statistics(with_gaps(payments), [APPLICANT], _with_strict_shapes(HISTORY_FEATURES, strict))
 
 
 def summarize_recent_payments(payments: DataFrame) -> DataFrame:
@@ -92,18 +96,21 @@ def installment_rollup(spark: SparkSession, input_dir: Folders) -> DataFrame:
     return summarize_installments(read_table(spark, input_dir, TABLE))
 
 
-def installment_history_stats(spark: SparkSession, input_dir: Folders) -> DataFrame:
+def installment_history_stats(spark: SparkSession, input_dir: Folders, strict: bool = False) -> DataFrame:
     """Give moments and exact quartile statistics of lateness, overpayment and schedule version per applicant.
 
-    Skewness is corrected for the sample size here, and uncorrected in the statistics of the latest rows.
+    Skewness is corrected for the sample size. With ``strict``, one missing value voids kurtosis and quartile range.
     """
-    return summarize_payment_history(read_table(spark, input_dir, TABLE))
+    return summarize_payment_history(read_table(spark, input_dir, TABLE), strict)
 
 
-def installment_last_k_stats(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Give 31 payment statistics over each applicant's latest 1, 5, 10, 20, 50 and 100 rows."""
-    payments = installment_payment_gaps(spark, input_dir)
-    return last_k_statistics(payments, [APPLICANT], PAYMENT_ORDER, RECENT_COUNTS, RECENT_FEATURES)
+def installment_last_k_stats(spark: SparkSession, input_dir: Folders, strict: bool = False) -> DataFrame:
+    """Give 31 payment statistics over each applicant's latest 1, 5, 10, 20, 50 and 100 rows.
+
+    Skewness is uncorrected. With ``strict``, one missing value voids skewness, kurtosis and quartile range.
+    """
+    payments, features = installment_payment_gaps(spark, input_dir), _with_strict_shapes(RECENT_FEATURES, strict)
+    return last_k_statistics(payments, [APPLICANT], PAYMENT_ORDER, RECENT_COUNTS, features)
 
 
 def installment_trends(spark: SparkSession, input_dir: Folders) -> DataFrame:

@@ -36,9 +36,8 @@ _MEASURE = """
     quantile_cont({x}, 0.75) - quantile_cont({x}, 0.25) AS {x}_iqr
 """
 _PLAIN_SKEW = "if(min({x}) < max({x}), avg({x}_d ** 3) / avg({x}_d ** 2) ** 1.5, NULL)"
-_CORRECTED_SKEW = (
-    "if(count({x}) < 3, NULL, coalesce(" + _PLAIN_SKEW + ", 0) * sqrt(count({x}) * (count({x}) - 1)) / (count({x}) - 2))"
-)
+_CORRECTION = "if(count({x}) < 3, NULL, sqrt(count({x}) * (count({x}) - 1)) / (count({x}) - 2))"
+_CORRECTED_SKEW = f"coalesce({_PLAIN_SKEW}, 0) * {_CORRECTION}"
 
 
 def _payment_statistics(rows: str, keys: str, skew: str, flag_stat: str) -> str:

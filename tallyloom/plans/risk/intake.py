@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.operators.cleaning import with_expressions
 from tallyloom.operators.outliers import fit_fences, mark_outliers
 from tallyloom.operators.profiling import table_shapes
 from tallyloom.runtime import collect_metadata, concurrently, materialize
@@ -26,7 +27,8 @@ def application_csv_ingest(spark: SparkSession, input_dir: Folders, output_dir:
     Returns every line with its status.
     """
     outputs = Outputs(spark, output_dir)
-    lines = materialize(parse_lines(read_table(spark, input_dir, "application_lines"), DELIVERY_SCHEMA))
+    parsed = parse_lines(read_table(spark, input_dir, "application_lines"), DELIVERY_SCHEMA)
+    lines = materialize(with_expressions(parsed, {RAW_LINE: f"IF(status = 'ok', NULL, {RAW_LINE})"}))
     accepted = lines.where("status = 'ok'").selectExpr(LINE_ID, *DELIVERY_SCHEMA)
     rejected = lines.where("status != 'ok'").selectExpr(LINE_ID, "file_name", RAW_LINE, "status AS reason")
     counts, *_ = concurrently(

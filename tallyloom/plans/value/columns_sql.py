@@ -28,5 +28,7 @@ FROM ({_TRAIN_CELLS}) GROUP BY column_name
 
 HEADER_COLUMN_GROUPS = f"""
 SELECT * FROM ({GROUP_FIELDS})
-JOIN (SELECT column_name, count(*) FILTER (cell <> 0) AS n_nonzero FROM ({_TRAIN_CELLS}) GROUP BY ALL) USING (column_name)
+JOIN (
+    SELECT column_name, count(*) FILTER (cell <> 0) AS n_nonzero FROM ({_TRAIN_CELLS}) GROUP BY ALL
+) USING (column_name)
 """

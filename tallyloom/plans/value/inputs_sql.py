@@ -16,7 +16,9 @@ FROM (
 )
 """
 
-BOTH_SPLITS = "(SELECT 'train' AS split, * FROM value_train UNION ALL BY NAME SELECT 'test' AS split, * FROM value_test)"
+BOTH_SPLITS = """
+(SELECT 'train' AS split, * FROM value_train UNION ALL BY NAME SELECT 'test' AS split, * FROM value_test)
+"""
 
 
 def rows(table: str, keep: str = "id") -> str:

@@ -134,9 +134,10 @@ def recover_stage(input_dir: Folders, root: Outputs, predicted: Stage, reuse: bo
         )
         predictions = stored_predictions(predicted).withColumn("model_prediction", F.col(TARGET))
         final = override(predictions, firsts, ROW_ID, TARGET, "value").selectExpr(
-            ROW_ID, f"value AS {RECOVERED}", "lag AS recovered_lag", "model_prediction", TARGET, f"{best_lag} AS best_lag"
+            ROW_ID, f"value AS {RECOVERED}", "lag AS recovered_lag", "model_prediction", TARGET
         )
-        outputs.export(PREDICTIONS, outputs.store(RECOVERED, final).select(ROW_ID, TARGET))
+        stored = outputs.store(RECOVERED, final.withColumn("best_lag", F.lit(best_lag)))
+        outputs.export(PREDICTIONS, stored.select(ROW_ID, TARGET))
 
     inputs = table_signatures(root.spark, input_dir, [*WIDE_TABLES.values(), GROUPS_TABLE])
     return run_stage(root, "recover", {predicted.name: predicted.build_id, **inputs}, build, reuse)

@@ -3,7 +3,8 @@
 from tallyloom.plans.value.inputs_sql import BOTH_SPLITS, rows
 
 _ROWS = f"""
-SELECT *, [x FOR x IN amounts IF x <> 0] AS nonzero, exp(list_avg([ln(1 + x) FOR x IN amounts IF x > 0])) - 1 AS log_mean
+SELECT *, [x FOR x IN amounts IF x <> 0] AS nonzero,
+    exp(list_avg([ln(1 + x) FOR x IN amounts IF x > 0])) - 1 AS log_mean
 FROM ({rows(BOTH_SPLITS, "split, id, target")})
 """
 

@@ -13,7 +13,7 @@ from tallyloom.operators.joins import attach, salted_join
 from tallyloom.operators.matching import HORIZON, first_matches, group_agreement, shifted_matches
 from tallyloom.plans.value.inputs import GROUPS_TABLE, read_layout, read_split, read_splits, value_columns
 from tallyloom.runtime import materialize
-from tallyloom.sources.column_groups import COLUMN_PREFIX
+from tallyloom.sources.column_groups import COLUMN_PREFIX, group_fields
 from tallyloom.sources.outputs import Outputs
 from tallyloom.sources.schemas import ROW_ID, TARGET
 from tallyloom.sources.tables import Folders, read_table
@@ -57,7 +57,8 @@ def column_group_agreement(spark: SparkSession, input_dir: Folders) -> DataFrame
     train = read_split(spark, input_dir, "train")
     layout = read_layout(spark, input_dir, train)
     counts = group_agreement(train, shifted_matches(train, layout.primary_only()), layout.groups)
-    return counts.withColumnRenamed("lag", "match_lag").withColumn("agreement", F.try_divide("n_agree", "n_informative"))
+    agreement = F.try_divide("n_agree", "n_informative")
+    return counts.withColumnRenamed("lag", "match_lag").withColumn("agreement", agreement)
 
 
 def series_components(spark: SparkSession, input_dir: Folders) -> DataFrame:
@@ -79,7 +80,10 @@ def series_timeline(spark: SparkSession, input_dir: Folders) -> DataFrame:
     successors = first_matches(matches).selectExpr(ROW_ID, "partner_id AS next_id", f"lag + {HORIZON} AS steps")
     ends = chain_ends(materialize(successors)).withColumn("linked", F.lit(True))
     return attach(test.select(ROW_ID), ends, [ROW_ID]).selectExpr(
-        ROW_ID, "IF(linked, end_id, id) AS end_id", "IF(linked, n_hops, 0) AS n_hops", "IF(linked, n_steps, 0) AS n_steps"
+        ROW_ID,
+        "IF(linked, end_id, id) AS end_id",
+        "IF(linked, n_hops, 0) AS n_hops",
+        "IF(linked, n_steps, 0) AS n_steps",
     )
 
 
@@ -88,8 +92,9 @@ def column_group_discovery(
 ) -> DataFrame:
     """Find column groups that are not listed yet, from the matched rows of both wide tables.
 
-    Returns one row per new group and step, with the evidence for the group. The listed and the new groups
-    are stored together as ``column_groups``, for jobs that are given this output folder ahead of the raw one.
+    Returns the final match key, one row per group and step. A ``discovered`` group carries the pass that found
+    it, the pairs that tested it and the share that agreed. All groups are also stored as ``column_groups``,
+    for jobs that are given this output folder ahead of the raw one.
     """
     outputs = Outputs(spark, output_dir)
     train, test = read_splits(spark, input_dir).values()
@@ -99,11 +104,12 @@ def column_group_discovery(
 
     header = f"array_join(transform(columns, name -> substring(name, {len(COLUMN_PREFIX) + 1})), ',') AS header_line"
     headers = groups.selectExpr("group_no", "'discovered' AS origin", header)
-    outputs.store(GROUPS_TABLE, read_table(spark, input_dir, GROUPS_TABLE).unionByName(headers))
+    listed = read_table(spark, input_dir, GROUPS_TABLE).select(headers.columns)
+    fields = group_fields(outputs.store(GROUPS_TABLE, listed.unionByName(headers)))
     outputs.report(listed_groups=len(layout.groups), discovered_groups=len(found))
-    return groups.selectExpr(
-        "group_no",
-        "posexplode(columns) AS (step, column_name)",
+    return attach(fields, groups, ["group_no"]).selectExpr(
+        *fields.columns,
+        "search_pass IS NOT NULL AS discovered",
         "search_pass",
         "n_informative",
         "n_agree / n_informative AS agreement",

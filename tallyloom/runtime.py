@@ -19,6 +19,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+# The JVM interprets methods above 8,000 bytes, which Spark generates for stages with many columns. With
+# this limit such a stage runs operator by operator instead, about twice as fast. No result changes.
+MANY_COLUMN_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -28,6 +31,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def tune_for_many_columns(spark: SparkSession) -> None:
+    """Apply those ``MANY_COLUMN_SETTINGS`` for which the session has no value of its own."""
+    for name, value in MANY_COLUMN_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -55,6 +65,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def use_all_cores(frame: DataFrame, key: str) -> DataFrame:
+    """Spread rows by a unique ``key`` ahead of costly work, if they come from fewer files than there are cores."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, key) if len(frame._jdf.inputFiles()) < cores else frame
+
+
 def collect_metadata(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Fetch rows that describe a schema or a model, refusing more than ``max_rows`` of them."""
     rows = frame.limit(max_rows + 1).collect()

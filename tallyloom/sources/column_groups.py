@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.names import text_array
 from tallyloom.operators.matching import SeriesLayout
 from tallyloom.runtime import collect_metadata
 from tallyloom.sources.tables import InputError
@@ -19,6 +20,13 @@ COLUMN_PREFIX = "v_"
 MAX_GROUP_FIELDS = 500_000
 
 
+def file_headers(spark: SparkSession, paths: Sequence[str], first_no: int = 1) -> DataFrame:
+    """``(group_no, origin, header_line)`` for CSV files whose headers each list a group. Their rows are not read."""
+    lines = text_array([spark.read.text(path).first().value for path in paths])
+    numbered = spark.range(1, numPartitions=1).select(F.posexplode(lines).alias("place", "header_line"))
+    return numbered.selectExpr(f"place + {first_no}L AS group_no", "'file' AS origin", "header_line")
+
+
 def group_fields(
     headers: DataFrame,
     prefix: str = COLUMN_PREFIX,

@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyloom.functions.csv_text import has_open_quote
+from tallyloom.sources import files
+
+# Up to this size a table is simply read with one task per file, which allows line breaks inside quotes.
+WHOLE_FILE_BYTES = 32 * 1024 * 1024
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -16,31 +22,28 @@ _DIALECT = {
 }
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Write a folder of CSV files, each with a header, in place of any earlier ones."""
-    frame.write.mode("overwrite").options(**_DIALECT, emptyValue="", lineSep="\n").csv(path)
+def write_csv(frame: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a folder of CSV files, each with a header."""
+    frame.write.mode(mode).options(**_DIALECT, emptyValue="", lineSep="\n").csv(path)
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str | None = None,
-    *,
-    multiline: bool = False,
-    null_token: str = "",
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, null_token: str = "") -> DataFrame:
     """Read CSV files, failing on a malformed row or a header that contradicts ``schema``.
 
-    Without a schema the types are inferred, at the price of one more pass. ``multiline`` allows line
-    breaks inside quotes, but then one task reads each file, so leave it off for tables without free text.
-    Fields equal to ``null_token`` are null, like empty ones.
+    Without a schema the types are inferred, at the price of one more pass. Fields equal to ``null_token``
+    are null, like empty ones.
     """
-    reader = spark.read.options(
-        **_DIALECT, multiLine=multiline, nullValue=null_token, mode="FAILFAST", enforceSchema=False
-    )
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    reader = spark.read.options(**_DIALECT, nullValue=null_token, mode="FAILFAST", enforceSchema=False)
+    return reader.csv(path, schema=schema, inferSchema=schema is None, multiLine=not _worth_splitting(spark, path))
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names in the first line."""
     return spark.read.options(**_DIALECT).csv(path).columns
+
+
+def _worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether the table is large and can safely be cut at any line break, because none lies inside quotes."""
+    if files.size(spark, path) <= WHOLE_FILE_BYTES:
+        return False
+    return spark.read.text(path).where(has_open_quote("value")).isEmpty()

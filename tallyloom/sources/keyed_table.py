@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ from tallyloom.sources import files
 
 _VERSION, _DELETED = "_version", "_deleted"
 _CHANGE_ID = r"[\w.-]+"
-_MARKER = re.compile(rf"((\d+)-(full|changes)-({_CHANGE_ID}))\.done")
+_MARKER = re.compile(rf"((\d+)-(full|changes)-[0-9a-f]+-({_CHANGE_ID}))\.done")
 
 
 class _Commit(NamedTuple):
@@ -72,8 +73,9 @@ class KeyedTable:
         compact = len(live) > self.compact_after
         if compact:
             rows = self._newest(self._scan(live).unionByName(rows)).where(~F.col(_DELETED))
-        folder = f"{self.folder}/{version:010d}-{'full' if compact or not live else 'changes'}-{change_id}"
-        rows.write.mode("overwrite").parquet(folder)
+        kind, attempt = "full" if compact or not live else "changes", uuid.uuid4().hex[:8]
+        folder = f"{self.folder}/{version:010d}-{kind}-{attempt}-{change_id}"
+        rows.write.parquet(folder)
         files.write_json(self.spark, f"{folder}.done", {"keys": self.keys})
         return True
 

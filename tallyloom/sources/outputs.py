@@ -20,7 +20,7 @@ class Outputs:
     """A job's output folder; without ``folder``, a new one under the cluster's shared folder.
 
     Tables are named like inputs, so one job's output folder can be another's input folder. Writing a
-    table again replaces that table and nothing else.
+    table again replaces it, but only if a job wrote it: anything else at its path makes the write fail.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -35,7 +35,7 @@ class Outputs:
     def store(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``NAME.parquet`` and return the stored table."""
         path = self.path(f"{name}.parquet")
-        frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        frame.write.mode(self._claim(f"{name}.parquet", frame)).partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
     def store_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -48,12 +48,12 @@ class Outputs:
 
     def export(self, name: str, frame: DataFrame) -> DataFrame:
         """Write headered ``NAME.csv`` and return the rows as read back from those files."""
-        write_csv(frame, self.path(f"{name}.csv"))
+        write_csv(frame, self.path(f"{name}.csv"), self._claim(f"{name}.csv", frame))
         return self.load_export(name, frame.schema.toDDL())
 
     def load_export(self, name: str, schema: str) -> DataFrame:
         """Read a table that ``export`` wrote, in this run or an earlier one."""
-        return read_csv(self.spark, self.path(f"{name}.csv"), schema, multiline=True)
+        return read_csv(self.spark, self.path(f"{name}.csv"), schema)
 
     def report(self, **facts: Any) -> None:
         """Log counts, scores or timings and add them to the folder's ``report.json``."""
@@ -61,3 +61,16 @@ class Outputs:
             log.info("%s: %s", name, value)
         self._facts.update(facts)
         files.write_json(self.spark, self.path("report.json"), self._facts)
+
+    def _claim(self, entry: str, frame: DataFrame) -> str:
+        """Record that a job writes ``frame`` to this entry, and return the write mode for it."""
+        path, marker = self.path(entry), self.path(f"_written/{entry}")
+        if not files.exists(self.spark, path):
+            files.write_json(self.spark, marker, {})
+            return "errorifexists"
+        if not files.exists(self.spark, marker):
+            raise FileExistsError(f"{path} was not written by a job, so it is not replaced")
+        prefix = files.qualified(self.spark, path) + "/"
+        if any(source.startswith(prefix) for source in frame.inputFiles()):
+            raise FileExistsError(f"{path} is an input of the table that would replace it")
+        return "overwrite"

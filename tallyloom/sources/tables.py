@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.functions.names import aliased, quote
 from tallyloom.operators.cleaning import nan_to_null
-from tallyloom.runtime import concurrently
+from tallyloom.runtime import concurrently, tune_for_many_columns
 from tallyloom.sources import files
 from tallyloom.sources.csv_files import read_csv, read_header
 from tallyloom.sources.schemas import SCHEMAS, WIDE_TABLES
@@ -34,6 +34,7 @@ def read_table(spark: SparkSession, input_dir: Folders, name: str) -> DataFrame:
 
     Columns are found by name in any order and case. Further columns are kept.
     """
+    tune_for_many_columns(spark)
     path = locate_table(spark, input_dir, name)
     if path is None:
         raise InputError(f"Input table {name} is missing: no {name}.parquet or {name}.csv in {input_dir}")
@@ -82,8 +83,8 @@ def _read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
         return read_csv(spark, path, _schema(header, types), null_token="NaN")
     types = declared
     if len(header) > len(declared):
-        types = dict(read_csv(spark, path, multiline=True).dtypes) | declared
-    return nan_to_null(read_csv(spark, path, _schema(header, types), multiline="string" in types.values()))
+        types = dict(read_csv(spark, path).dtypes) | declared
+    return nan_to_null(read_csv(spark, path, _schema(header, types)))
 
 
 def _schema(header: Sequence[str], types: Mapping[str, str]) -> str:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.names import aliased
 from tallyloom.functions.statistics import Feature, recipe
-from tallyloom.operators.aggregates import aggregates, group_statistics
+from tallyloom.operators.aggregates import MEMBERS, group_statistics, member_statistics
 from tallyloom.operators.joins import attach
-from tallyloom.operators.recency import last_k_rows
+from tallyloom.operators.recency import last_k_members
 from tallyloom.plans.risk.installments import DAYS_LATE, IS_LATE, PAYMENT_ORDER, with_gaps
 from tallyloom.plans.risk.prior_applications import DECISION_FLAGS, DECISION_ORDER
 from tallyloom.sources.keyed_table import KeyedTable
@@ -50,9 +50,9 @@ def keep_latest_decisions(applications: DataFrame, folder: str, interval: str |
         .groupBy(APPLICANT)
         .agg(newest, F.count("*").alias("n_applications"))
         .select(APPLICANT, "newest.*", "n_applications")
-        .selectExpr(APPLICANT, LOAN, "days_decision", "name_contract_status", *aliased(DECISION_FLAGS), "n_applications")
     )
-    return upsert_stream(decisions, folder, [APPLICANT], interval)
+    columns = [APPLICANT, LOAN, "days_decision", "name_contract_status", *aliased(DECISION_FLAGS), "n_applications"]
+    return upsert_stream(decisions.selectExpr(*columns), folder, [APPLICANT], interval)
 
 
 def keep_recent_lateness(payments: DataFrame, folder: str, interval: str | None = None, k: int = 10) -> StoredStream:
@@ -65,13 +65,10 @@ def keep_recent_lateness(payments: DataFrame, folder: str, interval: str | None
     def merge(batch: DataFrame, table: KeyedTable) -> DataFrame:
         if table.exists():
             touched = attach(table.read(), batch.select(APPLICANT).distinct(), [APPLICANT], "left_semi")
-            batch = batch.unionByName(touched.selectExpr(APPLICANT, "inline(latest_rows)"))
-        latest = with_gaps(last_k_rows(batch, [APPLICANT], PAYMENT_ORDER, k))
-        return latest.groupBy(APPLICANT).agg(
-            F.count("*").cast("int").alias("n_rows"),
-            *aggregates(RECENT_LATENESS),
-            F.collect_list(F.struct(*PAYMENT_ORDER)).alias("latest_rows"),
-        )
+            batch = batch.unionByName(touched.select(APPLICANT, F.inline(MEMBERS)).select(batch.columns))
+        latest = last_k_members(with_gaps(batch), [APPLICANT], PAYMENT_ORDER, k, [*PAYMENT_ORDER, DAYS_LATE, IS_LATE])
+        counted = latest.withColumn("n_rows", F.size(MEMBERS))
+        return member_statistics(counted, counted.columns, RECENT_LATENESS)
 
     rows = payments.select(APPLICANT, *PAYMENT_ORDER)
-    return upsert_stream(rows, folder, [APPLICANT], interval, merge=merge, hidden=["latest_rows"])
+    return upsert_stream(rows, folder, [APPLICANT], interval, merge=merge, hidden=[MEMBERS])

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import os
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -15,6 +17,15 @@ from pyspark.sql.types import StructType
 from tallyloom.sources.schemas import SCHEMAS
 
 
+class Stop(Exception):
+    """Stands in for a crash or a kill."""
+
+
+def stop(*args, **kwargs):
+    """A replacement for any function, which ends the run at that point."""
+    raise Stop
+
+
 def sample_dir(scale: str) -> str:
     """The folder with the sample tables at one scale."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -28,7 +39,7 @@ def run_sql(folder: str, sql: str) -> pa.Table:
             if path.exists():
                 source = f"{path}/*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM '{source}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def frame_of(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
@@ -59,3 +70,29 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-6, err_msg=field.name)
         else:
             assert left.equals(right), f"values differ in {field.name}"
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan with which Spark would start to run a frame."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def read_report(folder: Path | str) -> dict:
+    """The ``report.json`` of an output folder."""
+    return json.loads((Path(folder) / "report.json").read_text())
+
+
+def read_csv_folder(folder: Path | str) -> pd.DataFrame:
+    """The headered CSV files of a folder, read without Spark."""
+    files = sorted(Path(folder).glob("*.csv"))
+    parts = [pd.read_csv(file, dtype={"id": str}, float_precision="round_trip") for file in files]
+    return pd.concat([part for part in parts if len(part)])
+
+
+def pairwise_auc(labels, scores) -> float | None:
+    """The ROC area by its definition, from all pairs of a positive and a negative."""
+    labels, scores = np.asarray(labels), np.asarray(scores, dtype=float)
+    positives, negatives = (scores[(labels == label) & ~np.isnan(scores)] for label in (1, 0))
+    if not len(positives) or not len(negatives):
+        return None
+    return float(np.mean((np.sign(positives[:, None] - negatives[None, :]) + 1) / 2))
