@@ -28,7 +28,7 @@ def periodic_flags(position: str, periods: Iterable[int], offset: int = 0) -> di
 
 
 def array_total(values: str, term: str = "v") -> str:
-    """The sum, as a double, of ``term`` over the elements ``v`` of an array without nulls."""
+    """The sum, as a double, of ``term`` over the elements ``v`` of an array; null if any term is."""
     return f"aggregate({values}, 0D, (total, v) -> total + {term})"
 
 

@@ -45,7 +45,10 @@ QUARTILE_STATISTICS = {"median": "{x}_quartiles[1]", "iqr": "{x}_quartiles[2] -
 # Intermediate results for an array ``{x}``, in layers that build on each other. Deviations are measured
 # from one of the values before they are centred, which keeps nearly equal values apart.
 ARRAY_STEPS = (
-    {"{x}_known": "array_compact({x})"},
+    {
+        "{x}_known": "array_compact({x})",
+        "{x}_drift": array_total("transform({x}, (v, place) -> v * (2D * place + 1 - size({x})))"),
+    },
     {
         "{x}_n": "size({x}_known)",
         "{x}_sum": "aggregate({x}_known, {zero}, (total, v) -> total + v)",
@@ -57,7 +60,6 @@ ARRAY_STEPS = (
         "{x}_m2": array_total("{x}_deviations", "v * v"),
         "{x}_m3": array_total("{x}_deviations", "v * v * v"),
         "{x}_m4": array_total("{x}_deviations", "v * v * v * v"),
-        "{x}_drift": array_total("transform({x}_deviations, (v, place) -> v * place)"),
         "{x}_quartiles": f"array({', '.join(sorted_quantile('{x}_sorted', share) for share in QUARTILES)})",
     },
 )
@@ -76,8 +78,8 @@ ARRAY_STATISTICS = {
     "skew_pop": _ARRAY_SKEW,
     "kurt": "try_divide({x}_n * {x}_m4, {x}_m2 * {x}_m2) - 3",
     **QUARTILE_STATISTICS,
-    # The least-squares slope against the place in the array. A gap in the series makes it unknown.
-    "trend": "IF({x}_n < size({x}), NULL, IF({x}_n = 1, 0D, 12 * {x}_drift / (pow({x}_n, 3) - {x}_n)))",
+    # The least-squares slope against the place in the array: 0 for one value, and null if any is missing.
+    "trend": "6 * {x}_drift / greatest(pow(size({x}), 3) - size({x}), 1)",
 }
 
 

@@ -21,9 +21,9 @@ from tallyloom.operators.joins import attach
 from tallyloom.operators.reshape import union_all
 from tallyloom.runtime import collect_metadata, concurrently, materialize
 
-# Every task of a tree fit ships its histograms, whatever its rows, so partitions should not be small.
-# Their number depends on the data alone, which makes a seeded fit the same on any cluster.
-MIN_PARTITION_CELLS, MAX_PARTITION_CELLS, PREFERRED_PARTITIONS = 2_000_000, 30_000_000, 16
+MIN_PARTITION_CELLS = 2_000_000
+MAX_PARTITION_CELLS = 30_000_000
+PREFERRED_PARTITIONS = 16
 
 
 class Folding(NamedTuple):
@@ -55,12 +55,10 @@ class TrainingSet:
         if not sizes:
             raise ValueError("There are no training rows")
 
-        cells = sum(sizes.values()) * max(len(columns), 1)
-        partitions = max(
-            math.ceil(cells / MAX_PARTITION_CELLS), min(math.ceil(cells / MIN_PARTITION_CELLS), PREFERRED_PARTITIONS)
-        )
-        rows = attach(feature_vectors(frame, [row_id], columns), labels, [row_id])
-        return cls(materialize(rows.repartition(partitions, quote(row_id)).sortWithinPartitions(quote(row_id))), sizes)
+        partitions = _partitions_for(sum(sizes.values()) * len(columns))
+        vectors = feature_vectors(frame, [row_id], columns)
+        rows = attach(*(side.repartition(partitions, quote(row_id)) for side in (vectors, labels)), [row_id])
+        return cls(materialize(rows.sortWithinPartitions(quote(row_id))), sizes)
 
     def fit(self, learner: Learner, without: int | None = None) -> Model:
         """Fit on all rows, or on those outside the fold ``without``."""
@@ -136,3 +134,12 @@ def grid_search(
             record |= {f"mean_{part}_score": fmean(scores), f"std_{part}_score": pstdev(scores)}
     best = max(combinations, key=lambda record: record["mean_test_score"])
     return [{**record, "is_best": record is best} for record in combinations]
+
+
+def _partitions_for(cells: int) -> int:
+    """Every task of a tree fit ships its histograms, however few rows it has, so partitions should not be small.
+
+    Their number depends on the data alone, which makes a seeded fit the same on any cluster.
+    """
+    for_speed = min(math.ceil(cells / MIN_PARTITION_CELLS), PREFERRED_PARTITIONS)
+    return max(2, for_speed, math.ceil(cells / MAX_PARTITION_CELLS))

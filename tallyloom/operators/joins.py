@@ -104,7 +104,7 @@ def _packed(frame: DataFrame, key: str, name: str, keep: Sequence[str] = ()) ->
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", sizes_from: DataFrame | None = None
 ) -> DataFrame:
-    """Left- or inner-join rows to a lookup of any size, dealing each hot key's rows out over all tasks.
+    """Left-, semi- or inner-join rows to a lookup of any size, dealing each hot key's rows out over all tasks.
 
     Only the hot keys' lookup rows are copied. Both sides need the same key types. ``sizes_from`` is a
     cheaper frame with the same keys as ``rows``, in which to look for the hot ones.

@@ -53,7 +53,7 @@ def csv_export_round_trip(spark: SparkSession, input_dir: Folders, output_dir: s
 
     Every value survives, except that an empty string comes back as null.
     """
-    return Outputs(spark, output_dir).export("applications", read_table(spark, input_dir, "application_train"))
+    return Outputs(spark, output_dir).deliver("applications", read_table(spark, input_dir, "application_train"))
 
 
 def drop_outlier_applications(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tallyloom.plans.value.inputs import read_layout, read_splits
+from tallyloom.plans.value.inputs import check_inputs
 from tallyloom.plans.value.models import VALUE_MODEL, predict_stage
 from tallyloom.plans.value.recovery import recover_stage
 from tallyloom.sources.outputs import Outputs
@@ -24,9 +24,7 @@ def value_flow(
     """
     if stage not in STAGES:
         raise ValueError(f"Unknown stage {stage!r}; choose from {', '.join(STAGES)}")
-    splits = read_splits(spark, input_dir)
-    if stage == "recover":
-        read_layout(spark, input_dir, splits["train"])
+    check_inputs(spark, input_dir, with_groups=stage == "recover")
     root = Outputs(spark, output_dir)
     stages = [predict_stage(input_dir, root, trees)]
     if stage == "recover":

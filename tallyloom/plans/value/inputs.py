@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.operators.matching import SeriesLayout
 from tallyloom.sources.column_groups import group_fields, series_layout
 from tallyloom.sources.schemas import ROW_ID, TARGET
-from tallyloom.sources.tables import Folders, InputError, read_table, read_tables
+from tallyloom.sources.tables import Folders, InputError, read_table, read_tables, table_columns
 
 WIDE_TABLES = {"train": "value_train", "test": "value_test"}
 GROUPS_TABLE = "column_groups"
@@ -15,7 +15,7 @@ GROUPS_TABLE = "column_groups"
 
 def value_columns(table: DataFrame) -> list[str]:
     """The columns that hold amounts, in table order."""
-    return [column for column in table.columns if column not in (ROW_ID, TARGET)]
+    return _amounts(table.columns)
 
 
 def read_split(spark: SparkSession, input_dir: Folders, split: str) -> DataFrame:
@@ -26,13 +26,28 @@ def read_split(spark: SparkSession, input_dir: Folders, split: str) -> DataFrame
 def read_splits(spark: SparkSession, input_dir: Folders) -> dict[str, DataFrame]:
     """Both wide tables, keyed by split. Fails if their value columns differ."""
     splits = dict(zip(WIDE_TABLES, read_tables(spark, input_dir, list(WIDE_TABLES.values())).values()))
-    train, test = (value_columns(table) for table in splits.values())
-    if train != test:
-        detail = ", ".join(sorted(set(train) ^ set(test))) or "their order"
-        raise InputError(f"Train and test differ in their value columns: {detail}")
+    _require_same_value_columns(*(table.columns for table in splits.values()))
     return splits
 
 
 def read_layout(spark: SparkSession, input_dir: Folders, table: DataFrame) -> SeriesLayout:
     """The cleaned column groups, checked against the columns of a wide table."""
     return series_layout(group_fields(read_table(spark, input_dir, GROUPS_TABLE)), value_columns(table))
+
+
+def check_inputs(spark: SparkSession, input_dir: Folders, with_groups: bool) -> None:
+    """Fail as ``read_splits`` and ``read_layout`` would, from the wide tables' headers alone."""
+    train, test = (table_columns(spark, input_dir, name) for name in WIDE_TABLES.values())
+    _require_same_value_columns(train, test)
+    if with_groups:
+        series_layout(group_fields(read_table(spark, input_dir, GROUPS_TABLE)), _amounts(train))
+
+
+def _amounts(columns: list[str]) -> list[str]:
+    return [column for column in columns if column not in (ROW_ID, TARGET)]
+
+
+def _require_same_value_columns(train: list[str], test: list[str]) -> None:
+    if _amounts(train) != _amounts(test):
+        detail = ", ".join(sorted(set(_amounts(train)) ^ set(_amounts(test)))) or "their order"
+        raise InputError(f"Train and test differ in their value columns: {detail}")

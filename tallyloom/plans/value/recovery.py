@@ -33,7 +33,7 @@ from tallyloom.sources.schemas import ROW_ID, SPLIT, TARGET
 from tallyloom.sources.stages import Stage, run_stage
 from tallyloom.sources.tables import Folders, table_signatures
 
-RECOVERED = "recovered"
+RECOVERED, LAG_MATCHES = "recovered", "lag_matches"
 
 
 def trusted_cutoff(layout: SeriesLayout) -> int:
@@ -58,7 +58,7 @@ def multi_lag_match(spark: SparkSession, input_dir: Folders, output_dir: str | N
     """Match the test rows at every lag, and export the value found at each beside the first trusted one."""
     test = read_split(spark, input_dir, "test")
     layout = read_layout(spark, input_dir, test)
-    return _export_lag_table(Outputs(spark, output_dir), test, shifted_matches(test, layout), layout)
+    return Outputs(spark, output_dir).deliver(LAG_MATCHES, _lag_table(test, shifted_matches(test, layout), layout))
 
 
 def pooled_first_match(spark: SparkSession, input_dir: Folders) -> DataFrame:
@@ -90,7 +90,7 @@ def match_coverage_curve(spark: SparkSession, input_dir: Folders, output_dir: st
     def export(split: str) -> DataFrame:
         firsts = first_matches(shifted_matches(splits[split], layout))
         targets = splits[split].select(ROW_ID, TARGET) if split == "train" else None
-        return outputs.export(f"{split}_coverage", coverage_curve(firsts, len(layout.lags), targets))
+        return outputs.deliver(f"{split}_coverage", coverage_curve(firsts, len(layout.lags), targets))
 
     return stack_tables(dict(zip(splits, concurrently(spark, [partial(export, split) for split in splits]))), SPLIT)
 
@@ -161,15 +161,15 @@ class PredictionStore:
 
     def export(self) -> DataFrame:
         """Write the current predictions as CSV and return them."""
-        return self._outputs.export(PREDICTIONS, self._table.read())
+        return self._outputs.deliver(PREDICTIONS, self._table.read())
 
 
 def _scored_rows(train: DataFrame, layout: SeriesLayout) -> DataFrame:
     return attach(with_log_guess(train), first_matches(shifted_matches(train, layout)), [ROW_ID])
 
 
-def _export_lag_table(outputs: Outputs, table: DataFrame, matches: DataFrame, layout: SeriesLayout) -> DataFrame:
-    return outputs.export("lag_matches", lag_table(table.select(ROW_ID), matches, layout.lags, trusted_cutoff(layout)))
+def _lag_table(table: DataFrame, matches: DataFrame, layout: SeriesLayout) -> DataFrame:
+    return lag_table(table.select(ROW_ID), matches, layout.lags, trusted_cutoff(layout))
 
 
 def _tune_on_train(outputs: Outputs, train: DataFrame, layout: SeriesLayout) -> int:
@@ -190,5 +190,5 @@ def _match_test(outputs: Outputs, test: DataFrame, layout: SeriesLayout) -> Data
     matches = materialize(shifted_matches(test, layout).where("value != 0"))
     counts = coverage_curve(first_matches(matches), len(layout.lags))
     outputs.export("test_lags", counts.selectExpr("max_lag AS lag", "leaky_count"))
-    _export_lag_table(outputs, test, matches, layout)
+    outputs.export(LAG_MATCHES, _lag_table(test, matches, layout))
     return first_matches(matches, trusted_cutoff(layout))

@@ -37,16 +37,21 @@ def shared_window_join(spark: SparkSession, input_dir: Folders) -> DataFrame:
     train, test = read_splits(spark, input_dir).values()
     layout = read_layout(spark, input_dir, train)
     cells = ", ".join(f"coalesce({quote(column)}, 0D)" for column in layout.groups[layout.primary])
+
+    def windows(table: DataFrame, *keep: str) -> DataFrame:
+        # The digest leads the key only to make sorting cheap; the cells themselves decide equality.
+        return table.selectExpr(*keep, f"array({cells}) AS cells").withColumn("digest", F.xxhash64("cells"))
+
     known = (
-        train.selectExpr(ROW_ID, TARGET, f"array({cells}) AS cells")
-        .groupBy("cells")
+        windows(train, ROW_ID, TARGET)
+        .groupBy("digest", "cells")
         .agg(
             F.count("*").alias("n_train_rows"),
             F.min(ROW_ID).alias("first_train_id"),
             F.avg(TARGET).alias("mean_target"),
         )
     )
-    shared = salted_join(test.selectExpr(ROW_ID, f"array({cells}) AS cells"), known, ["cells"], "inner")
+    shared = salted_join(windows(test, ROW_ID), known, ["digest", "cells"], "inner")
     return shared.selectExpr(
         ROW_ID, "size(array_remove(cells, 0D)) AS n_nonzero", "n_train_rows", "first_train_id", "mean_target"
     )

@@ -18,6 +18,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One feature table takes more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 # The JVM interprets methods above 8,000 bytes, which Spark generates for stages with many columns. With
 # this limit such a stage runs operator by operator instead, about twice as fast. No result changes.

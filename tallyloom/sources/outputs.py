@@ -8,6 +8,7 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyloom.runtime import concurrently, new_folder
 from tallyloom.sources import files
@@ -19,8 +20,9 @@ log = logging.getLogger("tallyloom")
 class Outputs:
     """A job's output folder; without ``folder``, a new one under the cluster's shared folder.
 
-    Tables are named like inputs, so one job's output folder can be another's input folder. Writing a
-    table again replaces it, but only if a job wrote it: anything else at its path makes the write fail.
+    Tables are named like inputs, so one job's output folder can be another's input folder. The schema of
+    each is recorded under ``_schemas``. Writing a table again replaces it, but only if it has such a record:
+    anything else at its path makes the write fail.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -34,9 +36,9 @@ class Outputs:
 
     def store(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``NAME.parquet`` and return the stored table."""
-        path = self.path(f"{name}.parquet")
-        frame.write.mode(self._claim(f"{name}.parquet", frame)).partitionBy(*partition_by).parquet(path)
-        return self.spark.read.schema(frame.schema).parquet(path)
+        mode = self._claim(f"{name}.parquet", frame)
+        frame.write.mode(mode).partitionBy(*partition_by).parquet(self.path(f"{name}.parquet"))
+        return self.load(name)
 
     def store_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """``store`` several tables side by side."""
@@ -44,16 +46,20 @@ class Outputs:
 
     def load(self, name: str) -> DataFrame:
         """Read a table that ``store`` wrote, in this run or an earlier one."""
-        return self.spark.read.parquet(self.path(f"{name}.parquet"))
+        return self.spark.read.schema(self._schema(f"{name}.parquet")).parquet(self.path(f"{name}.parquet"))
 
-    def export(self, name: str, frame: DataFrame) -> DataFrame:
-        """Write headered ``NAME.csv`` and return the rows as read back from those files."""
+    def export(self, name: str, frame: DataFrame) -> None:
+        """Write headered ``NAME.csv``."""
         write_csv(frame, self.path(f"{name}.csv"), self._claim(f"{name}.csv", frame))
-        return self.load_export(name, frame.schema.toDDL())
 
-    def load_export(self, name: str, schema: str) -> DataFrame:
-        """Read a table that ``export`` wrote, in this run or an earlier one."""
-        return read_csv(self.spark, self.path(f"{name}.csv"), schema)
+    def load_export(self, name: str) -> DataFrame:
+        """Read a table that ``export`` wrote, in this run or an earlier one, with its original types."""
+        return read_csv(self.spark, self.path(f"{name}.csv"), self._schema(f"{name}.csv"))
+
+    def deliver(self, name: str, frame: DataFrame) -> DataFrame:
+        """``export`` a table and return its rows as read back from those files."""
+        self.export(name, frame)
+        return self.load_export(name)
 
     def report(self, **facts: Any) -> None:
         """Log counts, scores or timings and add them to the folder's ``report.json``."""
@@ -62,15 +68,24 @@ class Outputs:
         self._facts.update(facts)
         files.write_json(self.spark, self.path("report.json"), self._facts)
 
+    def _record(self, entry: str) -> str:
+        return self.path(f"_schemas/{entry}.json")
+
+    def _schema(self, entry: str) -> StructType:
+        recorded = files.read_json(self.spark, self._record(entry))
+        if recorded is None:
+            raise FileNotFoundError(f"No job has written {self.path(entry)}")
+        return StructType.fromJson(recorded)
+
     def _claim(self, entry: str, frame: DataFrame) -> str:
         """Record that a job writes ``frame`` to this entry, and return the write mode for it."""
-        path, marker = self.path(entry), self.path(f"_written/{entry}")
-        if not files.exists(self.spark, path):
-            files.write_json(self.spark, marker, {})
-            return "errorifexists"
-        if not files.exists(self.spark, marker):
-            raise FileExistsError(f"{path} was not written by a job, so it is not replaced")
-        prefix = files.qualified(self.spark, path) + "/"
-        if any(source.startswith(prefix) for source in frame.inputFiles()):
-            raise FileExistsError(f"{path} is an input of the table that would replace it")
-        return "overwrite"
+        path = self.path(entry)
+        replaces = files.exists(self.spark, path)
+        if replaces:
+            if not files.exists(self.spark, self._record(entry)):
+                raise FileExistsError(f"{path} was not written by a job, so it is not replaced")
+            prefix = files.qualified(self.spark, path) + "/"
+            if any(source.startswith(prefix) for source in frame.inputFiles()):
+                raise FileExistsError(f"{path} is an input of the table that would replace it")
+        files.write_json(self.spark, self._record(entry), frame.schema.jsonValue())
+        return "overwrite" if replaces else "errorifexists"

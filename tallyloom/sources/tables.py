@@ -7,8 +7,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.functions.names import aliased, quote
-from tallyloom.operators.cleaning import nan_to_null
+from tallyloom.functions.names import quote
+from tallyloom.operators.cleaning import nan_to_null, with_expressions
 from tallyloom.runtime import concurrently, tune_for_many_columns
 from tallyloom.sources import files
 from tallyloom.sources.csv_files import read_csv, read_header
@@ -29,20 +29,20 @@ def locate_table(spark: SparkSession, input_dir: Folders, name: str) -> str | No
     return next((path for path in candidates if files.exists(spark, path)), None)
 
 
+def table_columns(spark: SparkSession, input_dir: Folders, name: str) -> list[str]:
+    """A table's column names, read without its rows. Fails if the table or a declared column is missing."""
+    path = _require_table(spark, input_dir, name)
+    return _checked_names(name, read_header(spark, path) if path.endswith(".csv") else spark.read.parquet(path).columns)
+
+
 def read_table(spark: SparkSession, input_dir: Folders, name: str) -> DataFrame:
     """Read a table with its declared types, failing at once if it or a declared column is missing.
 
     Columns are found by name in any order and case. Further columns are kept.
     """
     tune_for_many_columns(spark)
-    path = locate_table(spark, input_dir, name)
-    if path is None:
-        raise InputError(f"Input table {name} is missing: no {name}.parquet or {name}.csv in {input_dir}")
-    if path.endswith(".csv"):
-        return _read_csv_table(spark, path, name)
-    frame = spark.read.parquet(path)
-    _require_columns(name, frame.columns)
-    return _conform(frame, SCHEMAS[name])
+    path = _require_table(spark, input_dir, name)
+    return _read_csv_table(spark, path, name) if path.endswith(".csv") else _read_parquet_table(spark, path, name)
 
 
 def read_tables(spark: SparkSession, input_dir: Folders, names: Sequence[str]) -> dict[str, DataFrame]:
@@ -56,28 +56,31 @@ def table_signatures(spark: SparkSession, input_dir: Folders, names: Sequence[st
     return {name: files.signature(spark, path) for name, path in paths.items() if path}
 
 
-def _require_columns(name: str, found: Sequence[str]) -> None:
-    present = {column.lower() for column in found}
-    if missing := [column for column in SCHEMAS[name] if column not in present]:
+def _require_table(spark: SparkSession, input_dir: Folders, name: str) -> str:
+    path = locate_table(spark, input_dir, name)
+    if path is None:
+        raise InputError(f"Input table {name} is missing: no {name}.parquet or {name}.csv in {input_dir}")
+    return path
+
+
+def _checked_names(name: str, found: Sequence[str]) -> list[str]:
+    """The names, with the declared ones in their declared spelling."""
+    names = [column.lower() if column.lower() in SCHEMAS[name] else column for column in found]
+    if missing := [column for column in SCHEMAS[name] if column not in names]:
         raise InputError(f"Input table {name} lacks the columns {', '.join(missing)}")
+    return names
 
 
-def _conform(frame: DataFrame, declared: Mapping[str, str]) -> DataFrame:
+def _read_parquet_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    frame, declared = spark.read.parquet(path), SCHEMAS[name]
     if declared.items() <= dict(frame.dtypes).items():
         return frame
-    columns = {}
-    for column in frame.columns:
-        if column.lower() in declared:
-            columns[column.lower()] = f"CAST({quote(column)} AS {declared[column.lower()]})"
-        else:
-            columns[column] = quote(column)
-    return frame.selectExpr(*aliased(columns))
+    casts = {column: f"CAST({column} AS {type_name})" for column, type_name in declared.items()}
+    return with_expressions(frame.toDF(*_checked_names(name, frame.columns)), casts)
 
 
 def _read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    declared = SCHEMAS[name]
-    header = [column.lower() if column.lower() in declared else column for column in read_header(spark, path)]
-    _require_columns(name, header)
+    header, declared = _checked_names(name, read_header(spark, path)), SCHEMAS[name]
     if name in WIDE_TABLES:
         types = dict.fromkeys(header, "double") | declared
         return read_csv(spark, path, _schema(header, types), null_token="NaN")

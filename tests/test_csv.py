@@ -36,6 +36,13 @@ def test_written_values_come_back_exactly(spark, tmp_path, monkeypatch, counts_a
     assert rows_of(read_csv(spark, str(tmp_path / "table"), frame.schema)) == rows_of(frame)
 
 
+def test_a_lone_carriage_return_survives_in_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+    frame = frame_of(spark, "id int, text string", [(1, "a\rb"), (2, "c")])
+    write_csv(frame, str(tmp_path / "table"))
+    assert rows_of(read_csv(spark, str(tmp_path / "table"), frame.schema)) == rows_of(frame)
+
+
 def test_a_large_file_without_inner_line_breaks_is_read_by_many_tasks(spark, tmp_path, monkeypatch, configure):
     monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
     configure("spark.sql.files.maxPartitionBytes", 1000)

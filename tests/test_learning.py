@@ -9,7 +9,7 @@ import pytest
 from tallyloom.learning.classifier import TableClassifier
 from tallyloom.learning.metrics import approximate_roc_auc, regression_errors, roc_auc
 from tallyloom.learning.predictions import average_predictions, fill_template, override
-from tallyloom.learning.trees import BoostedClassifier, BoostedRegressor
+from tallyloom.learning.trees import BoostedClassifier, BoostedRegressor, with_prediction
 from tallyloom.learning.validation import Folding, TrainingSet, cross_validate, grid_search
 from tests.support import assert_same_table, frame_of, pairwise_auc, rows_of
 
@@ -77,6 +77,16 @@ def test_held_out_predictions_never_see_their_own_fold(spark):
     assert result.model.predict(training.rows.where("id = 0").first().features) == pytest.approx(100, abs=5)
 
 
+def test_a_seeded_fit_does_not_depend_on_partitioning_or_folds(spark, configure):
+    rows = spark.range(200).selectExpr("id", "id * 37 % 50 AS x", "sin(id) AS y")
+    learner = replace(SMALL_REGRESSOR, row_share=0.5)
+    first = TrainingSet.build(rows, "id", "y", ["x"], Folding(3))
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    second = TrainingSet.build(rows.repartition(3), "id", "y", ["x"])
+    scores = [with_prediction(first.rows, training.fit(learner), "p").select("id", "p") for training in (first, second)]
+    assert rows_of(scores[0]) == rows_of(scores[1])
+
+
 def test_shared_fits_score_like_separate_ones(spark):
     rows = spark.range(120).selectExpr("id", "id * 37 % 50 AS x", "sin(id * 37 % 50 / 8) AS y")
     training = TrainingSet.build(rows, "id", "y", ["x"], Folding(2))

@@ -33,7 +33,7 @@ def test_concurrent_actions_keep_their_order_and_raise_their_errors(spark):
         concurrently(spark, [spark.range(1).count, stop])
 
 
-@pytest.mark.parametrize("write", [Outputs.store, Outputs.export])
+@pytest.mark.parametrize("write", [Outputs.store, Outputs.deliver])
 def test_a_rerun_replaces_a_jobs_own_table(spark, tmp_path, write):
     write(Outputs(spark, str(tmp_path)), "table", spark.range(50))
     assert rows_of(write(Outputs(spark, str(tmp_path)), "table", spark.range(1))) == [(0,)]
