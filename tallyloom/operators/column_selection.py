@@ -6,7 +6,6 @@ row count. A profile has one row per column, so its size is bound by the schema.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -14,14 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.names import double_array, quote, quote_all, text_array
+from tallyloom.operators.bands import bands
 from tallyloom.operators.reshape import counter, long_form, union_all, with_column_names
 from tallyloom.runtime import collect_metadata, materialize
 
 MAX_COLUMNS = 200_000
 SKETCH_BITS = 14
-# A very wide table is profiled in a few disjoint bands of columns. That reads no more bytes from Parquet,
-# but a band's batch fits the processor's cache, which nearly halves the time per cell.
-MIN_BAND_COLUMNS, MAX_BANDS = 250, 4
 
 
 @dataclass(frozen=True)
@@ -124,12 +121,10 @@ def drop_columns(frame: DataFrame, columns: Collection[str]) -> DataFrame:
 
 def _per_column(frame: DataFrame, keep: Sequence[str], columns: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Aggregate each column's null and non-zero cells, together with one 0 that keeps the column listed."""
-    width = max(MIN_BAND_COLUMNS, math.ceil(len(columns) / MAX_BANDS))
-    bands = [
-        long_form(frame, keep, columns[start : start + width]).withColumn("column_no", F.col("column_no") + start)
-        for start in range(0, max(len(columns), 1), width)
-    ]
-    occupied = union_all(bands).where("NOT cell <=> 0")
+    occupied = union_all(
+        long_form(frame, keep, columns[band]).withColumn("column_no", F.col("column_no") + band.start)
+        for band in bands(len(columns))
+    ).where("NOT cell <=> 0")
     listed = counter(frame.sparkSession, len(columns), "column_no").withColumn("cell", F.lit(0.0))
     counts = ["count_if(cell IS NULL) AS n_null", "count_if(cell != 0) AS n_nonzero"]
     totals = union_all([occupied, listed]).groupBy("column_no").agg(*map(F.expr, [*counts, *measures]))

@@ -10,13 +10,15 @@ from collections.abc import Iterable, Sequence
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyloom.functions.names import quote_all
 from tallyloom.operators.aggregates import unique_key_rows
 from tallyloom.operators.column_selection import nonzero_cells
 from tallyloom.operators.joins import attach
-from tallyloom.operators.matching import HORIZON, SeriesLayout, group_agreement, shifted_matches
+from tallyloom.operators.matching import HORIZON, SeriesLayout, group_agreement, match_digests, window_digests
+from tallyloom.operators.reshape import union_all
 from tallyloom.runtime import collect_metadata, materialize
 
 
@@ -40,9 +42,9 @@ class Vote(NamedTuple):
 
 
 def discover_groups(
-    frame: DataFrame, columns: Sequence[str], layout: SeriesLayout, min_agreement: float = 0.9
+    tables: Sequence[DataFrame], columns: Sequence[str], layout: SeriesLayout, min_agreement: float = 0.9
 ) -> list[FoundGroup]:
-    """Search the ``columns`` outside ``layout`` for whole groups, until a pass finds none.
+    """Search the ``columns`` outside ``layout`` for whole groups, in the pooled rows, until a pass finds none.
 
     A candidate is accepted if at least ``min_agreement`` of the matched pairs with amounts in it continue
     each other there too. It then joins the match key, which changes the pairs of the next pass.
@@ -53,18 +55,16 @@ def discover_groups(
         free = [column for column in columns if column not in listed]
         if len(free) < layout.length:
             break
-        pairs = materialize(shifted_matches(frame, layout).where("value != 0"))
-        lines = line_up(_votes(frame, free, pairs, len(layout.lags)), layout.length)
-        candidates = dict(enumerate([free[column_no] for column_no in line] for line in lines))
-        first_no = max(layout.groups) + 1
-        accepted = [
-            FoundGroup(group_no, candidates[row.group_no], search_pass, row.n_informative, row.n_agree)
-            for group_no, row in enumerate(_confirmed(frame, pairs, candidates, min_agreement), first_no)
-        ]
-        if not accepted:
+        digests = union_all(window_digests(table, layout) for table in tables)
+        pairs = materialize(match_digests(digests, layout.lags).where("value != 0"))
+        lines = line_up(_votes(tables, free, pairs, len(layout.lags)), layout.length)
+        candidates = [[free[column_no] for column_no in line] for line in lines]
+        confirmed = _confirmed(tables, pairs, candidates, min_agreement) if candidates else []
+        if not confirmed:
             break
-        found += accepted
-        layout = SeriesLayout({**layout.groups, **{g.group_no: g.columns for g in accepted}}, layout.primary)
+        for group_no, (place, n_informative, n_agree) in enumerate(confirmed, max(layout.groups) + 1):
+            found.append(FoundGroup(group_no, candidates[place], search_pass, n_informative, n_agree))
+        layout = SeriesLayout({**layout.groups, **{g.group_no: g.columns for g in found}}, layout.primary)
     return found
 
 
@@ -87,12 +87,13 @@ def line_up(votes: Iterable[Vote], length: int) -> list[list[int]]:
     return [sorted(line, key=line.get) for _, line in sorted(complete.items())]
 
 
-def _votes(frame: DataFrame, columns: Sequence[str], pairs: DataFrame, n_lags: int) -> list[Vote]:
+def _votes(tables: Sequence[DataFrame], columns: Sequence[str], pairs: DataFrame, n_lags: int) -> list[Vote]:
     """For each column and shift, the column in which its amounts reappear most often.
 
     Only an amount that occurs once in its row says where it went, and so each cell has one partner at most.
     """
-    cells = unique_key_rows(nonzero_cells(frame, ["id"], columns).drop("column_name"), ["id", "cell"])
+    amounts = union_all(nonzero_cells(table, ["id"], columns).drop("column_name") for table in tables)
+    cells = materialize(unique_key_rows(amounts, ["id", "cell"]))
     before = attach(pairs, cells.withColumnRenamed("column_no", "newer"), ["id"], "inner")
     after = cells.selectExpr("id AS partner_id", "cell", "column_no AS older")
     best = (
@@ -106,11 +107,14 @@ def _votes(frame: DataFrame, columns: Sequence[str], pairs: DataFrame, n_lags: i
     return [Vote(*row) for row in collect_metadata(best, len(columns) * n_lags, "column links")]
 
 
-def _confirmed(frame: DataFrame, pairs: DataFrame, candidates: dict[int, list[str]], min_agreement: float) -> list:
-    if not candidates:
-        return []
+def _confirmed(
+    tables: Sequence[DataFrame], pairs: DataFrame, candidates: Sequence[Sequence[str]], min_agreement: float
+) -> list[Row]:
+    """The place, informative pairs and agreeing pairs of each candidate that the pairs bear out."""
+    columns = quote_all(column for candidate in candidates for column in candidate)
+    pooled = union_all(table.selectExpr("id", *columns) for table in tables)
     totals = (
-        group_agreement(frame, pairs, candidates)
+        group_agreement(pooled, pairs, dict(enumerate(candidates)))
         .groupBy("group_no")
         .agg(F.sum("n_informative").alias("n_informative"), F.sum("n_agree").alias("n_agree"))
         .where(f"try_divide(n_agree, n_informative) >= {min_agreement}D")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, NumericType
 
@@ -65,25 +65,24 @@ def attach_features(
     counts them and hands their features to the entity's row.
     """
     own, columns = _packed(entities, key, "_own", within)
-    sides, gathered = [own.withColumn("_is_own", F.lit(True))], {}
-    order = f"PARTITION BY {quote(key)} ORDER BY {', '.join(['_is_own', *quote_all(within)])}"
-    whole = f"({order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    is_copy = f"_is_own AND row_number() OVER ({order}) > rank() OVER ({order})"
-    offender = F.when(F.expr(is_copy), "entity table")
-    for i, (name, table) in enumerate(tables.items()):
-        side, added = _packed(table.where(f"{quote(key)} IS NOT NULL"), key, f"_side{i}")
+    stacked = own.withColumn("_is_own", F.lit(True))
+    sides = {f"_side{i}": name for i, name in enumerate(tables)}
+    for side, name in sides.items():
+        rows, added = _packed(tables[name].where(f"{quote(key)} IS NOT NULL"), key, side)
         if clashing := sorted(set(added).intersection(columns) - {key}):
             raise ValueError(f"The features of {name} repeat the columns {', '.join(clashing)}")
-        sides.append(side)
-        columns |= added
-        gathered[f"_side{i}"] = f"first(_side{i}, true) OVER {whole}"
-        offender = offender.when(F.expr(f"count(_side{i}) OVER {whole} > 1"), f"features of {name}")
-
-    met = union_all(sides).repartition(quote(key)).select(
-        quote(key), "_own", offender.alias("_offender"), *map(F.expr, aliased(gathered))
-    )
+        stacked, columns = union_all([stacked, rows]), columns | added
+
+    ordered = Window.partitionBy(quote(key)).orderBy("_is_own", *quote_all(within))
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offender = F.when(F.col("_is_own") & (F.row_number().over(ordered) > F.rank().over(ordered)), "entity table")
+    for side, name in sides.items():
+        offender = offender.when(F.count(side).over(whole) > 1, f"features of {name}")
+    shared = [F.first(side, ignorenulls=True).over(whole).alias(side) for side in sides]
+    met = stacked.repartition(quote(key)).select(quote(key), "_own", "_is_own", offender.alias("_offender"), *shared)
+
     failure = F.raise_error(F.format_string("Not a one-to-one join: %s repeats in the %s", quote(key), "_offender"))
-    checked = met.where(F.when(F.col("_offender").isNotNull(), failure).otherwise(F.col("_own").isNotNull()))
+    checked = met.where(F.when(F.col("_offender").isNotNull(), failure).otherwise(F.col("_is_own")))
     return checked.selectExpr(*aliased(columns))
 
 

@@ -5,6 +5,8 @@ A row's head is every group without its oldest ``shift`` steps, and its tail eve
 newest. Row A matches row B if A's head equals B's tail, no other row has that head and no other row has
 that tail. B then is the same series ``shift`` steps later, and step ``g`` of its primary group is the
 value that A's series takes ``HORIZON`` steps after A ends. Null cells count as 0.
+
+Rows are identified by a unique column ``id``.
 """
 
 from __future__ import annotations
@@ -16,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.names import double_array, quote_all
+from tallyloom.operators.bands import arrays_by_band, bands
 from tallyloom.operators.joins import attach
 from tallyloom.operators.reshape import counter, union_all
-from tallyloom.runtime import use_all_cores
 
 # How many steps after a window's newest cell its target lies.
 HORIZON = 2
@@ -54,15 +56,17 @@ class SeriesLayout:
 def window_digests(frame: DataFrame, layout: SeriesLayout) -> DataFrame:
     """Reduce wide rows to what matching needs: ``id``, the ``primary`` cells and 128 bits per step."""
     groups = list(dict.fromkeys(map(tuple, layout.groups.values())))
-    packed = frame.selectExpr(
-        "id", f"{double_array(layout.groups[layout.primary])} AS primary", f"{_sparse_steps(groups)} AS steps"
-    )
-    return packed.selectExpr(
-        "id",
-        "primary",
-        "transform(steps, step -> xxhash64(1, step)) AS high",
-        "transform(steps, step -> xxhash64(2, step)) AS low",
-    )
+
+    def digests(steps: slice) -> DataFrame:
+        primary, cells = layout.groups[layout.primary][steps], _sparse_steps([group[steps] for group in groups])
+        return frame.selectExpr("id", f"{double_array(primary)} AS primary", f"{cells} AS steps").selectExpr(
+            "id",
+            "primary",
+            "transform(steps, step -> xxhash64(1, step)) AS high",
+            "transform(steps, step -> xxhash64(2, step)) AS low",
+        )
+
+    return arrays_by_band(frame, ["id"], bands(layout.length, len(groups)), digests)
 
 
 def tally_overlaps(digests: DataFrame, lags: Iterable[int]) -> DataFrame:
@@ -93,8 +97,8 @@ def tally_overlaps(digests: DataFrame, lags: Iterable[int]) -> DataFrame:
 
 def match_digests(digests: DataFrame, lags: Sequence[int]) -> DataFrame:
     """``(id, lag, partner_id, value)`` for every match among digested rows. The value may be 0."""
-    tallies = tally_overlaps(use_all_cores(digests, "id") if len(lags) > 1 else digests, lags)
-    return tallies.where("n_heads = 1 AND n_tails = 1").select("id", "lag", "partner_id", "value")
+    unique = tally_overlaps(digests, lags).where("n_heads = 1 AND n_tails = 1")
+    return unique.select("id", "lag", "partner_id", "value")
 
 
 def shifted_matches(frame: DataFrame, layout: SeriesLayout, lags: Sequence[int] | None = None) -> DataFrame:

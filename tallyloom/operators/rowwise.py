@@ -9,25 +9,24 @@ from pyspark.sql import DataFrame
 from tallyloom.functions.names import aliased, double_array, quote_all
 from tallyloom.functions.scalar import array_total, ratio, sorted_quantile
 
-# Views of a row's cells, each made from those before it. Spark computes only the ones that are used.
-# Zeros go first and without a lambda, so that a sparse row costs little more than its occupied cells.
+# Views of a row, each made from those before it. Spark computes only the ones that are used. They start from
+# the cells that are not 0 and the count of zeros, so that a sparse row costs little more than its amounts.
 _VIEWS = {
-    "_occupied": "array_remove(_cells, 0D)",
     "_nonzero": "array_compact(_occupied)",
     "_positive": "filter(_nonzero, v -> v > 0)",
-    "_sorted": "sort_array(array_compact(_cells))",
+    "_known": "concat(_nonzero, array_repeat(0D, _zeros))",
+    "_sorted": "sort_array(_known)",
 }
-_ZEROS = "(size(_cells) - size(_occupied))"
 _MEAN_LOG = ratio(array_total("_positive", "log1p(v)"), "size(_positive)")
 
 # Null cells are skipped. Without cells the sum is 0 and the others are null.
 ROW_STATISTICS = {
-    "min": "array_min(_cells)",
-    "max": "array_max(_cells)",
+    "min": "array_min(_known)",
+    "max": "array_max(_known)",
     "sum": array_total("_nonzero"),
-    "mean": ratio(array_total("_nonzero"), f"size(_nonzero) + {_ZEROS}"),
+    "mean": ratio(array_total("_nonzero"), "size(_nonzero) + _zeros"),
     "median": sorted_quantile("_sorted", 0.5),
-    "n_zeros": _ZEROS,
+    "n_zeros": "_zeros",
     "n_nonzero": "size(_nonzero)",
     "nonzero_min": "array_min(_nonzero)",
     "nonzero_max": "array_max(_nonzero)",
@@ -41,8 +40,8 @@ def row_statistics(
     frame: DataFrame, keep: Sequence[str], columns: Sequence[str], statistics: Mapping[str, str]
 ) -> DataFrame:
     """The ``keep`` columns and, for each ``{name: statistic}``, that entry of ``ROW_STATISTICS``."""
-    views = frame.selectExpr(*quote_all(keep), f"{double_array(columns)} AS _cells")
-    for name, view in _VIEWS.items():
-        views = views.selectExpr("*", f"{view} AS {name}")
+    views = frame.selectExpr(*quote_all(keep), f"array_remove({double_array(columns)}, 0D) AS _occupied")
+    for view in aliased({"_zeros": f"{len(columns)} - size(_occupied)", **_VIEWS}):
+        views = views.selectExpr("*", view)
     wanted = {name: ROW_STATISTICS[stat] for name, stat in statistics.items()}
     return views.selectExpr(*quote_all(keep), *aliased(wanted))

@@ -39,7 +39,8 @@ def row_nonzero_stats(spark: SparkSession, input_dir: Folders) -> DataFrame:
     }
     splits = read_splits(spark, input_dir)
     columns = value_columns(splits["train"])
-    return stack_tables({s: row_statistics(table, [ROW_ID], columns, statistics) for s, table in splits.items()}, SPLIT)
+    summaries = {split: row_statistics(table, [ROW_ID], columns, statistics) for split, table in splits.items()}
+    return stack_tables(summaries, SPLIT)
 
 
 def union_train_test(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:

@@ -104,7 +104,7 @@ def column_group_discovery(
     outputs = Outputs(spark, output_dir)
     train, test = read_splits(spark, input_dir).values()
     layout = read_layout(spark, input_dir, train)
-    found = discover_groups(train.drop(TARGET).unionByName(test), value_columns(train), layout, min_agreement)
+    found = discover_groups([train, test], value_columns(train), layout, min_agreement)
     groups = spark.createDataFrame(pa.Table.from_pylist([group._asdict() for group in found], _FOUND_GROUP))
 
     header = f"array_join(transform(columns, name -> substring(name, {len(COLUMN_PREFIX) + 1})), ',') AS header_line"

@@ -67,12 +67,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def use_all_cores(frame: DataFrame, key: str) -> DataFrame:
-    """Spread rows by a unique ``key`` ahead of costly work, if they come from fewer files than there are cores."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key) if len(frame._jdf.inputFiles()) < cores else frame
-
-
 def collect_metadata(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Fetch rows that describe a schema or a model, refusing more than ``max_rows`` of them."""
     rows = frame.limit(max_rows + 1).collect()

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyloom.sources import files
 
@@ -76,7 +77,7 @@ class KeyedTable:
         kind, attempt = "full" if compact or not live else "changes", uuid.uuid4().hex[:8]
         folder = f"{self.folder}/{version:010d}-{kind}-{attempt}-{change_id}"
         rows.write.parquet(folder)
-        files.write_json(self.spark, f"{folder}.done", {"keys": self.keys})
+        files.write_json(self.spark, f"{folder}.done", rows.schema.jsonValue())
         return True
 
     def _commits(self) -> list[_Commit]:
@@ -84,7 +85,9 @@ class KeyedTable:
         return [_Commit(f"{self.folder}/{m[1]}", int(m[2]), m[3] == "full", m[4]) for m in markers]
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        return self.spark.read.parquet(*[commit.folder for commit in commits])
+        recorded = files.read_json(self.spark, f"{commits[-1].folder}.done")
+        reader = self.spark.read.schema(StructType.fromJson(recorded)) if recorded else self.spark.read
+        return reader.parquet(*[commit.folder for commit in commits])
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from tallyloom.sources.csv_files import read_csv, read_header
 from tallyloom.sources.schemas import SCHEMAS, WIDE_TABLES
 
 # One input folder, or several that are searched in order, such as a cleaned table ahead of the raw ones.
-Folders = str | Sequence[str]
+Folders = str | PathLike | Sequence[str | PathLike]
 
 
 class InputError(ValueError):
@@ -24,7 +25,7 @@ class InputError(ValueError):
 
 def locate_table(spark: SparkSession, input_dir: Folders, name: str) -> str | None:
     """The path of a table, or None if it is absent."""
-    folders = [input_dir] if isinstance(input_dir, str) else input_dir
+    folders = [input_dir] if isinstance(input_dir, str | PathLike) else input_dir
     candidates = (f"{folder}/{name}.{suffix}" for folder in folders for suffix in ("parquet", "csv"))
     return next((path for path in candidates if files.exists(spark, path)), None)
 

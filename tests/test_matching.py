@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from tallyloom.operators import bands
 from tallyloom.operators.group_discovery import Vote, discover_groups, line_up
 from tallyloom.operators.match_curves import best_cutoff, coverage_curve, error_curve
 from tallyloom.operators.matching import SeriesLayout, first_matches, group_agreement, lag_table, shifted_matches
@@ -74,8 +75,20 @@ def test_matches_equal_brute_force_among_many_repeats(spark, seed):
     assert rows_of(shifted_matches(*wide_table(spark, windows))) == expected
 
 
-def test_matching_joins_nothing(spark):
-    assert "Join" not in physical_plan(shifted_matches(*wide_table(spark, WINDOWS)))
+def test_a_table_in_many_files_is_matched_with_one_scan_one_shuffle_and_no_join(spark, tmp_path):
+    windows = cut_windows(4, lambda draw: draw.choice([0.0, None, 1.0, 2.0]), spark.sparkContext.defaultParallelism)
+    frame, layout = wide_table(spark, windows)
+    frame.write.option("maxRecordsPerFile", 5).parquet(str(tmp_path / "wide"))
+    matches = shifted_matches(spark.read.parquet(str(tmp_path / "wide")), layout)
+    plan = physical_plan(matches)
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 1, 0)
+    assert rows_of(matches) == brute_force_matches(windows)
+
+
+def test_uneven_bands_give_the_same_matches(spark, monkeypatch):
+    monkeypatch.setattr(bands, "BAND_COLUMNS", 1)
+    windows = cut_windows(4, lambda draw: draw.choice([0.0, None, 1.0, 2.0]))
+    assert rows_of(shifted_matches(*wide_table(spark, windows))) == brute_force_matches(windows)
 
 
 def test_impossible_lags_and_ragged_groups_are_refused(spark):
@@ -127,7 +140,8 @@ def test_hidden_groups_are_found_in_order_and_noise_is_not(spark):
         spark, {row_id: [*row, [float(draw.randrange(9)) for _ in range(6)]] for row_id, row in windows.items()}
     )
     shuffled = draw.sample(frame.columns[1:], 24)
-    found = discover_groups(frame, shuffled, layout.primary_only())
+    tables = [frame.where("id LIKE '%1'"), frame.where("id NOT LIKE '%1'")]
+    found = discover_groups(tables, shuffled, layout.primary_only())
     assert sorted(group.columns for group in found) == [layout.groups[1], layout.groups[2]]
     assert sorted(group.group_no for group in found) == [1, 2]
 
