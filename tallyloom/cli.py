@@ -55,16 +55,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     job = jobs()[arguments.job]
-    accepted = inspect.signature(job).parameters
     settings = dict(arguments.set)
-    if unknown := set(settings).difference(accepted):
+    if unknown := set(settings).difference(_settings_of(job)):
         parser.error(f"{arguments.job} has no setting {', '.join(sorted(unknown))}")
-    if "output_dir" in accepted:
+    if "output_dir" in inspect.signature(job).parameters:
         settings["output_dir"] = arguments.output
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyloom").setLevel(logging.INFO)
-    spark = build_session(arguments.master)
+    spark = build_session(arguments.master, dict(arguments.conf))
     result = job(spark, arguments.input, **settings)
     if isinstance(result, DataFrame):
         Outputs(spark, arguments.output).store("result", result)
@@ -76,20 +75,35 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
-        tunable = [p for p in inspect.signature(job).parameters.values() if p.default not in (p.empty, None)]
-        defaults = ", ".join(f"{p.name}={json.dumps(p.default)}" for p in tunable) or "none"
+        tunable = _settings_of(job)
+        defaults = ", ".join(f"{setting}={json.dumps(default)}" for setting, default in tunable.items()) or "none"
         command.add_argument("--input", action="append", required=True, help="input folder; repeat to search several")
         command.add_argument("--output", required=True, help="output folder")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
+        command.add_argument(
+            "--conf", action="append", default=[], type=_pair, metavar="NAME=VALUE", help="a Spark setting"
+        )
         command.add_argument(
             "--set", action="append", default=[], type=_setting, metavar="NAME=VALUE", help=f"settings: {defaults}"
         )
     return parser
 
 
+def _settings_of(job: Callable[..., Any]) -> dict[str, Any]:
+    """A job's tunable parameters with their defaults."""
+    return {p.name: p.default for p in inspect.signature(job).parameters.values() if p.default not in (p.empty, None)}
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
 def _setting(text: str) -> tuple[str, Any]:
     """Split ``NAME=VALUE``; the value is JSON, or else plain text."""
-    name, _, value = text.partition("=")
+    name, value = _pair(text)
     try:
         return name, json.loads(value)
     except json.JSONDecodeError:

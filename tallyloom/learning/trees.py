@@ -11,7 +11,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.names import double_array, quote_all
@@ -103,10 +103,14 @@ class ForestRegressor:
 Learner = BoostedClassifier | BoostedRegressor | ForestRegressor
 
 
+def as_features(values: str) -> Column:
+    """An SQL array of doubles as the vector ``features``, with ``MISSING`` in place of null."""
+    return array_to_vector(F.expr(f"transform({values}, v -> coalesce(v, {MISSING}D))")).alias("features")
+
+
 def feature_vectors(frame: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns and the vector ``features``, with ``MISSING`` in place of null."""
-    values = F.expr(f"transform({double_array(columns)}, x -> coalesce(x, {MISSING}D))")
-    return frame.select(*quote_all(keep), array_to_vector(values).alias("features"))
+    """The ``keep`` columns, and the numeric ``columns`` as the vector ``features``."""
+    return frame.select(*quote_all(keep), as_features(double_array(columns)))
 
 
 def with_prediction(vectors: DataFrame, model: Model, name: str) -> DataFrame:

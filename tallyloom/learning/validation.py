@@ -13,17 +13,18 @@ from typing import Any, NamedTuple
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyloom.functions.names import quote
+from tallyloom.functions.names import double_array, quote
 from tallyloom.learning.folds import assign_folds
-from tallyloom.learning.trees import BoostedRegressor, Learner, feature_vectors, with_prediction
+from tallyloom.learning.trees import BoostedRegressor, Learner, as_features, with_prediction
 from tallyloom.operators.joins import attach
 from tallyloom.operators.reshape import union_all
 from tallyloom.runtime import collect_metadata, concurrently, materialize
 
-MIN_PARTITION_CELLS = 2_000_000
-MAX_PARTITION_CELLS = 30_000_000
-PREFERRED_PARTITIONS = 16
+# Every task of a tree fit ships its histograms, however few rows it has, so partitions should be large.
+# Their number depends on the data alone, which makes a seeded fit the same on any cluster.
+PARTITION_CELLS = 20_000_000
 
 
 class Folding(NamedTuple):
@@ -45,7 +46,13 @@ class TrainingSet:
         cls, frame: DataFrame, row_id: str, label: str, columns: Sequence[str], folding: Folding | None = None
     ) -> TrainingSet:
         """Prepare the numeric ``columns`` and the SQL expression ``label``. Without folding, all is fold 0."""
-        labels = frame.selectExpr(quote(row_id), f"double({label}) AS label")
+        vectors = frame.select(quote(row_id), F.expr(label).alias("label"), as_features(double_array(columns)))
+        return cls.from_vectors(vectors, row_id, len(columns), folding)
+
+    @classmethod
+    def from_vectors(cls, vectors: DataFrame, row_id: str, width: int, folding: Folding | None = None) -> TrainingSet:
+        """``build`` for rows that already have a ``label`` and ``features`` of the given width."""
+        labels = vectors.selectExpr(quote(row_id), "double(label) AS label")
         if folding:
             labels = assign_folds(labels, [row_id], folding.n_folds, ["label"] if folding.stratified else [])
         else:
@@ -55,9 +62,9 @@ class TrainingSet:
         if not sizes:
             raise ValueError("There are no training rows")
 
-        partitions = _partitions_for(sum(sizes.values()) * len(columns))
-        vectors = feature_vectors(frame, [row_id], columns)
-        rows = attach(*(side.repartition(partitions, quote(row_id)) for side in (vectors, labels)), [row_id])
+        partitions = max(2, math.ceil(sum(sizes.values()) * width / PARTITION_CELLS))
+        sides = [side.repartition(partitions, quote(row_id)) for side in (vectors.drop("label"), labels)]
+        rows = attach(*sides, [row_id])
         return cls(materialize(rows.sortWithinPartitions(quote(row_id))), sizes)
 
     def fit(self, learner: Learner, without: int | None = None) -> Model:
@@ -134,12 +141,3 @@ def grid_search(
             record |= {f"mean_{part}_score": fmean(scores), f"std_{part}_score": pstdev(scores)}
     best = max(combinations, key=lambda record: record["mean_test_score"])
     return [{**record, "is_best": record is best} for record in combinations]
-
-
-def _partitions_for(cells: int) -> int:
-    """Every task of a tree fit ships its histograms, however few rows it has, so partitions should not be small.
-
-    Their number depends on the data alone, which makes a seeded fit the same on any cluster.
-    """
-    for_speed = min(math.ceil(cells / MIN_PARTITION_CELLS), PREFERRED_PARTITIONS)
-    return max(2, for_speed, math.ceil(cells / MAX_PARTITION_CELLS))

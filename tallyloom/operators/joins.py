@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, DoubleType, NumericType
 from tallyloom.functions.names import aliased, double_array, quote, quote_all
 from tallyloom.operators.cleaning import select_names
 from tallyloom.operators.reshape import stack_tables, union_all
-from tallyloom.operators.skew import hot_key_test
+from tallyloom.operators.skew import find_hot_keys
 from tallyloom.runtime import materialize
 
 MAX_BROADCAST_BYTES_SETTING = "spark.tallyloom.maxBroadcastBytes"
@@ -103,15 +103,15 @@ def _packed(frame: DataFrame, key: str, name: str, keep: Sequence[str] = ()) ->
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", sizes_from: DataFrame | None = None
 ) -> DataFrame:
-    """Left-, semi- or inner-join rows to a lookup of any size, dealing each hot key's rows out over all tasks.
+    """Left-, semi- or inner-join rows to a lookup of any size, dealing the hottest keys' rows out over all tasks.
 
-    Only the hot keys' lookup rows are copied. Both sides need the same key types. ``sizes_from`` is a
+    Only those keys' lookup rows are copied. Both sides need the same key types. ``sizes_from`` is a
     cheaper frame with the same keys as ``rows``, in which to look for the hot ones.
     """
-    is_hot = None if rows.isStreaming else hot_key_test(rows if sizes_from is None else sizes_from, keys)
-    if is_hot is None:
+    hot = None if rows.isStreaming else find_hot_keys(rows if sizes_from is None else sizes_from, keys)
+    if hot is None:
         return attach(rows, lookup, keys, how)
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot, ways = hot.condition, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The input partition survives a retry unchanged, and it separates even exact copies of a row.
     dealt = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % ways).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))

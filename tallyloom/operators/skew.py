@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,18 +20,24 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def hot_key_test(frame: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition on ``keys`` that holds for every hot key of ``frame``; None if it has none.
+class HotKeys(NamedTuple):
+    """A ``condition`` that holds for the hottest keys, and whether those are all the hot ones.
 
-    This reads the key columns once. The condition may hold for ordinary keys too, and holds for all if
-    the hot ones are too many to list, so whatever handles hot keys must be right for any key.
+    It may hold for an ordinary key too, so whatever handles hot keys must be right for any key.
     """
+
+    condition: Column
+    complete: bool
+
+
+def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """Read the key columns once and list the hottest keys by their digests. None if no key is hot."""
     digest = f"xxhash64({', '.join(quote_all(keys))})"
     sizes = frame.selectExpr(f"{digest} AS digest").groupBy("digest").count()
-    hot = sizes.where(f"count > {max_group_rows(frame.sparkSession)}").take(MAX_LISTED_KEYS + 1)
-    if len(hot) > MAX_LISTED_KEYS:
-        return F.lit(True)
-    return F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in hot)})") if hot else None
+    hot = sizes.where(f"count > {max_group_rows(frame.sparkSession)}").orderBy(F.desc("count")).take(MAX_LISTED_KEYS)
+    if not hot:
+        return None
+    return HotKeys(F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in hot)})"), len(hot) < MAX_LISTED_KEYS)
 
 
 def by_group_size(
@@ -39,8 +46,13 @@ def by_group_size(
     whole: Callable[[DataFrame], DataFrame],
     spread: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Send groups that fit a task through ``whole`` and hot groups through its equivalent ``spread``."""
-    is_hot = hot_key_test(frame, keys)
-    if is_hot is None:
+    """Send groups that fit a task through ``whole`` and hot groups through its equivalent ``spread``.
+
+    If the hot groups are too many to list, all groups go through ``spread``.
+    """
+    hot = find_hot_keys(frame, keys)
+    if hot is None:
         return whole(frame)
-    return whole(frame.where(~is_hot)).unionByName(spread(frame.where(is_hot)))
+    if not hot.complete:
+        return spread(frame)
+    return whole(frame.where(~hot.condition)).unionByName(spread(frame.where(hot.condition)))

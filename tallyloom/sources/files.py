@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from typing import Any
 
+from py4j.java_gateway import JavaClass, JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -25,7 +31,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # Joined inside the JVM, a listing of any length takes the same few calls.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 def size(spark: SparkSession, path: str) -> int:
@@ -41,11 +50,15 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def signature(spark: SparkSession, path: str) -> str:
-    """A text that changes when the file or folder is rewritten: file count, bytes and time of change."""
+    """A text that changes when a file or folder is written anew.
+
+    It holds the size, and a file's time of change or a folder's names. Object stores keep no time for folders.
+    """
     system, location = _locate(spark, path)
-    content = system.getContentSummary(location)
-    changed = system.getFileStatus(location).getModificationTime()
-    return f"{content.getFileCount()}:{content.getLength()}:{changed}"
+    status = system.getFileStatus(location)
+    if status.isFile():
+        return f"{status.getLen()}:{status.getModificationTime()}"
+    return f"{size(spark, path)}:{hashlib.sha256('/'.join(list_names(spark, path)).encode()).hexdigest()}"
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:

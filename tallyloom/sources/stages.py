@@ -31,7 +31,8 @@ def run_stage(
 
     ``basis`` describes what the result depends on: inputs, earlier stages and settings. The manifest is
     voided before the first write and completed after the last, so a stop in between is never taken for
-    a finished stage. Neither is a result with another basis, nor one whose tables are gone.
+    a finished stage. Neither is a result whose tables were damaged, nor one with another value for any entry
+    of ``basis``. An entry that is left out, such as an input since archived, is not compared.
     """
     spark = root.spark
     outputs = Outputs(spark, root.path(name))
