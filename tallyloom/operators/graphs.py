@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import attach, salted_join
+from tallyloom.operators.joins import salted_join
 from tallyloom.runtime import materialize
 
 # How many Arrow batches of links a task holds at a time.
@@ -34,15 +34,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not merges or not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(merges)))
         merges.append(leaders)
+        merged = edges
         for end, other in ("ab", "ba"):
-            renamed = attach(edges, leaders.withColumnRenamed("id", end), [end], "inner")
-            edges = renamed.selectExpr(f"leader AS {end}", other)
-        edges = _distinct_edges(edges)
+            renamed = salted_join(merged, leaders.withColumnRenamed("id", end), [end], "inner", sizes_from=edges)
+            merged = renamed.selectExpr(f"leader AS {end}", other)
+        edges = _distinct_edges(merged)
 
     roots = merges.pop()
     while merges:
         above = roots.selectExpr("id AS leader", "leader AS root")
-        below = attach(merges.pop(), above, ["leader"])
+        below = salted_join(merges.pop(), above, ["leader"])
         roots = materialize(below.selectExpr("id", "coalesce(root, leader) AS leader"))
     components = roots.groupBy("leader").agg(F.min("id").alias("component"), F.count("*").alias("size"))
     return salted_join(roots, components, ["leader"]).drop("leader")
@@ -56,7 +57,7 @@ def chain_ends(successors: DataFrame) -> DataFrame:
     some path closes in each pass, so a pass that closes none has only cycles left.
     """
     has_next = successors.selectExpr("id AS next_id", "true AS open")
-    paths = attach(successors, has_next, ["next_id"]).selectExpr(
+    paths = salted_join(successors, has_next, ["next_id"]).selectExpr(
         "id", "next_id AS end_id", "1L AS n_hops", "bigint(steps) AS n_steps", "open <=> true AS open"
     )
     open_before = None
@@ -67,12 +68,23 @@ def chain_ends(successors: DataFrame) -> DataFrame:
             return paths.selectExpr("id", *[f"IF(open, NULL, {c}) AS {c}" for c in ("end_id", "n_hops", "n_steps")])
         open_before = n_open
         onward = paths.selectExpr("id AS end_id", "struct(end_id, n_hops, n_steps, open) AS rest")
-        doubled = attach(paths.where("open"), onward, ["end_id"], "inner").selectExpr(
+        doubled = salted_join(paths.where("open"), onward, ["end_id"], "inner").selectExpr(
             "id", "rest.end_id", "n_hops + rest.n_hops AS n_hops", "n_steps + rest.n_steps AS n_steps", "rest.open"
         )
         paths = paths.where("NOT open").unionByName(doubled)
 
 
+def smallest_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For the nodes 0, 1, ... of a graph that fits one task, the smallest node that the edges ``a``-``b`` lead to."""
+    leader = np.arange(n_nodes)
+    while (apart := leader[a] != leader[b]).any():
+        a, b = leader[a[apart]], leader[b[apart]]
+        np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(leader, leader[leader]):
+            leader = leader[leader]
+    return leader
+
+
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
@@ -93,13 +105,6 @@ def _chunk_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         ranks = np.empty(len(ends.dictionary), np.int64)
         ranks[nodes] = np.concatenate([edges["rank_a"].to_numpy(), edges["rank_b"].to_numpy()])
         by_rank = np.argsort(ranks)
-        a, b = np.split(np.argsort(by_rank)[nodes], 2)
-
-        leader = np.arange(len(ranks))
-        while (apart := leader[a] != leader[b]).any():
-            a, b = leader[a[apart]], leader[b[apart]]
-            np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(leader, leader[leader]):
-                leader = leader[leader]
+        leader = smallest_reachable(len(ranks), *np.split(np.argsort(by_rank)[nodes], 2))
         ids = ends.dictionary.take(by_rank)
         yield pa.record_batch([ids, ids.take(leader)], ["id", "leader"])

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +25,7 @@ SESSION_DEFAULTS = {
 # The JVM interprets methods above 8,000 bytes, which Spark generates for stages with many columns. With
 # this limit such a stage runs operator by operator instead, about twice as fast. No result changes.
 MANY_COLUMN_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -67,6 +69,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the enclosed actions when they end, not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def collect_metadata(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Fetch rows that describe a schema or a model, refusing more than ``max_rows`` of them."""
     rows = frame.limit(max_rows + 1).collect()
