@@ -6,8 +6,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The log odds of an instance without features start here and go no lower: one in a million.
-PRIOR_BIAS = -14.0
+# The log odds of an instance without features: about one in a million, so that a bag's size alone does not raise it.
+BIAS = -14.0
+# At BIAS a new feature has almost no gradient, so the fit lowers the bias from here during its first half.
+FIRST_BIAS = -5.0
 STEPS = 400
 LEARNING_RATE = 0.3
 MOMENTUM, SCALE_MEMORY = 0.8, 0.98
@@ -28,26 +30,31 @@ def hazard(log_odds: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, log_odds)
 
 
-def fit_noisy_or(bags: Bags, penalties: np.ndarray) -> tuple[np.ndarray, float]:
-    """Non-negative weights, each with its own L1 penalty, and a bias, found by projected Adam steps."""
-    floor = np.append(np.zeros(len(penalties)), PRIOR_BIAS)
-    parameters, mean, square = floor.copy(), np.zeros_like(floor), np.zeros_like(floor)
+def fit_noisy_or(bags: Bags, penalties: np.ndarray) -> np.ndarray:
+    """Non-negative weights on top of ``BIAS``, each with its own L1 penalty, found by projected Adam steps.
+
+    Every bag has one further instance, the leak, whose log odds are fitted too. It takes the blame for positive labels
+    that no feature explains, which would otherwise fall on innocent features.
+    """
+    floor = np.append(np.zeros(len(penalties)), BIAS)
+    parameters, mean, square = np.append(floor[:-1], FIRST_BIAS), np.zeros_like(floor), np.zeros_like(floor)
     for step in range(1, STEPS + 1):
-        gradient = loss_gradient(bags, parameters[:-1], parameters[-1]) + np.append(penalties, 0)
+        bias = np.interp(step, [0, STEPS / 2], [FIRST_BIAS, BIAS])
+        gradient = loss_gradient(bags, parameters[:-1], parameters[-1], bias) + np.append(penalties, 0)
         mean = MOMENTUM * mean + (1 - MOMENTUM) * gradient
         square = SCALE_MEMORY * square + (1 - SCALE_MEMORY) * gradient**2
         direction = mean / (1 - MOMENTUM**step) / (np.sqrt(square / (1 - SCALE_MEMORY**step)) + 1e-8)
         parameters = np.maximum(floor, parameters - LEARNING_RATE * (1 - step / STEPS) * direction)
-    return parameters[:-1], float(parameters[-1])
+    return parameters[:-1]
 
 
-def loss_gradient(bags: Bags, weights: np.ndarray, bias: float) -> np.ndarray:
-    """The gradient of the labels' negative log-likelihood, by the weights and then the bias."""
+def loss_gradient(bags: Bags, weights: np.ndarray, leak: float, bias: float) -> np.ndarray:
+    """The gradient of the labels' negative log-likelihood, by the weights and then the leak."""
     n_bags = len(bags.labels)
     blanks = bags.sizes - np.bincount(bags.bag_of_instance, minlength=n_bags)
     hazards = hazard(bias + np.bincount(bags.instance_of_hit, weights[bags.feature_of_hit], len(bags.bag_of_instance)))
-    totals = np.bincount(bags.bag_of_instance, hazards, n_bags) + blanks * hazard(bias)
-    by_total = np.where(bags.labels, -1 / np.expm1(np.clip(totals, 1e-12, 50)), 1)
+    totals = np.bincount(bags.bag_of_instance, hazards, n_bags) + blanks * hazard(bias) + hazard(leak)
+    by_total = np.where(bags.labels, -1 / np.expm1(np.minimum(totals, 50)), 1)
     by_log_odds = by_total[bags.bag_of_instance] * -np.expm1(-hazards)
-    by_bias = by_log_odds.sum() + (by_total * blanks).sum() * -np.expm1(-hazard(bias))
-    return np.append(np.bincount(bags.feature_of_hit, by_log_odds[bags.instance_of_hit], len(weights)), by_bias)
+    by_leak = by_total.sum() * -np.expm1(-hazard(leak))
+    return np.append(np.bincount(bags.feature_of_hit, by_log_odds[bags.instance_of_hit], len(weights)), by_leak)

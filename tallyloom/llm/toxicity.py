@@ -18,17 +18,20 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import expand, lists, map_texts, structs, text_slices
 from tallyloom.llm.expressions import column, text_of, with_fields
-from tallyloom.llm.noisy_or import PRIOR_BIAS, Bags, fit_noisy_or, hazard
-from tallyloom.llm.words import Words, hash_shingles, scramble
+from tallyloom.llm.noisy_or import BIAS, Bags, fit_noisy_or, hazard
+from tallyloom.llm.words import Words, hash_shingles, hash_spans, scramble
 from tallyloom.runtime import materialize
 
-STEM_BYTES = (4, 6)
+# A stem is the beginning of a longer word.
+STEM_BYTES = range(3, 11)
 SENTENCE_ENDS = b".!?"
-# The G statistic that an unrelated feature exceeds once in a thousand times.
-MIN_EVIDENCE = 10.83
+# A candidate feature is this many times as common in toxic documents, with a G statistic beyond the 5% level.
+MIN_LIFT, MIN_EVIDENCE = 3, 3.84
+# The L1 penalty on a feature whose tie to the label may well be luck. It fades as the evidence grows.
+PENALTY = 0.3
 SKETCH_HASHES = 4
 SKETCH_WORDS = 8
-COUNTING_BYTES = 4 << 20
+COUNTING_BYTES = 2 << 20
 SCORE_TYPE = "struct<score:double,n_sentences:int,offending:array<struct<start:int,end:int,score:double>>>"
 
 
@@ -40,7 +43,7 @@ class ToxicityModel(NamedTuple):
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
+    bias: float = BIAS
 
 
 def fit_toxicity(
@@ -67,10 +70,8 @@ def fit_toxicity(
     sample = _thin(texts.join(F.broadcast(chosen), "id").drop("id"), max_documents, max_sample_bytes)
 
     features, luck = _select_features(sample, max_features)
-    if not len(features):
-        return ToxicityModel(features, np.zeros(0), 2 * PRIOR_BIAS)
-    weights, bias = fit_noisy_or(_collect_bags(sample, features), penalties=luck)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
+    weights = fit_noisy_or(_collect_bags(sample, features), PENALTY * luck) if len(features) else np.zeros(0)
+    return ToxicityModel(features[weights > 0], weights[weights > 0])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
@@ -103,14 +104,21 @@ class _Sentences:
 
     def hits(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a sentence and the number of a feature that occurs in it, by sentence."""
-        found = pc.index_in(_word_features(self.words).ravel(), pa.array(features)).fill_null(-1).to_numpy()
+        word, hashes = _word_features(self.words)
+        found = pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()
         places, width = np.flatnonzero(found >= 0), len(features) + 1
-        return np.divmod(np.unique(self.of_word.take(places, mode="wrap") * width + found[places]), width)
+        return np.divmod(np.unique(self.of_word[word[places]] * width + found[places]), width)
 
 
-def _word_features(words: Words) -> np.ndarray:
-    """A row of hashes for the words, and one for each length of stem."""
-    return np.stack([words.hashes(length) for length in (None, *STEM_BYTES)]).view(np.int64)
+def _word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """For every word and every stem of it: the word's number, and a hash."""
+    lengths = words.ends - words.starts
+    numbers, hashes = [np.arange(len(lengths))], [words.hashes()]
+    for size in STEM_BYTES:
+        longer = np.flatnonzero(lengths > size)
+        numbers.append(longer)
+        hashes.append(~hash_spans(words.data, words.starts[longer], np.full(len(longer), size)))
+    return np.concatenate(numbers), np.concatenate(hashes).view(np.int64)
 
 
 def _score(model: ToxicityModel, threshold: float, texts: pa.Array) -> pa.Array:
@@ -168,7 +176,7 @@ def _select_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray,
         return np.zeros(0, np.int64), np.zeros(0)
     tallies = sample.mapInArrow(_count_documents, "feature bigint, toxic bigint, clean bigint")
     totals = tallies.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    leaning = materialize(totals.where(F.col("toxic") / n_toxic > F.col("clean") / n_clean))
+    leaning = materialize(totals.where(F.col("toxic") / n_toxic >= MIN_LIFT * F.col("clean") / n_clean))
     tested = leaning.withColumn("evidence", _g_statistic(F.col("toxic"), F.col("clean"), n_toxic, n_clean))
     ranked = tested.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "feature")
     best = ranked.limit(max_features).toArrow()
@@ -180,10 +188,9 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         for rows in text_slices(batch["text"], COUNTING_BYTES):
             words, labels = Words.alphanumeric(batch["text"][rows]), np.asarray(batch["label"][rows])
-            features = _word_features(words)
-            coded = pa.array(features.ravel()).dictionary_encode()
-            codes = coded.indices.to_numpy().astype(np.int64).reshape(features.shape)
-            pairs = np.sort(codes * len(labels) + expand(np.diff(words.offsets))[0], axis=None)
+            word, hashes = _word_features(words)
+            coded, text_of_word = pa.array(hashes).dictionary_encode(), expand(np.diff(words.offsets))[0]
+            pairs = np.sort(coded.indices.to_numpy().astype(np.int64) * len(labels) + text_of_word[word])
             code, text = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], len(labels))
             clean, toxic = np.bincount(2 * code + labels[text], minlength=2 * len(coded.dictionary)).reshape(-1, 2).T
             yield pa.record_batch({"feature": coded.dictionary, "toxic": toxic, "clean": clean})

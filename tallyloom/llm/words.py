@@ -50,10 +50,9 @@ class Words:
         starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T.copy()
         return cls(data, text_offsets, starts, ends, np.searchsorted(starts, text_offsets))
 
-    def hashes(self, max_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its first ``max_bytes`` bytes."""
-        lengths = self.ends - self.starts
-        return hash_spans(self.data, self.starts, lengths if max_bytes is None else np.minimum(lengths, max_bytes))
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        return hash_spans(self.data, self.starts, self.ends - self.starts)
 
     def code_points(self, positions: np.ndarray) -> np.ndarray:
         """Byte positions in ``data`` as character positions in their own texts."""

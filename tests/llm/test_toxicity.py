@@ -69,13 +69,13 @@ def test_without_both_classes_nothing_is_toxic(spark, labels):
 def test_the_gradient_is_that_of_the_noisy_or_likelihood():
     bags = Bags(*map(np.array, ([True, False], [3, 2], [0, 0, 1], [0, 0, 1, 2], [0, 1, 1, 0])))
 
-    def loss(a, b, bias):
-        clean = 1 / (1 + np.exp(np.array([a + b, b, 0, a, 0]) + bias))
-        return -np.log(1 - clean[:3].prod()) - np.log(clean[3:].prod())
+    def loss(a, b, leak):
+        clean = 1 / (1 + np.exp([a + b - 3, b - 3, -3, leak, a - 3, -3, leak]))
+        return -np.log(1 - clean[:4].prod()) - np.log(clean[4:].prod())
 
     point = np.array([0.7, 1.9, -2.0])
     slopes = [(loss(*point + step) - loss(*point - step)) / 2e-6 for step in 1e-6 * np.eye(3)]
-    np.testing.assert_allclose(loss_gradient(bags, point[:2], point[2]), slopes, rtol=1e-5)
+    np.testing.assert_allclose(loss_gradient(bags, point[:2], point[2], bias=-3), slopes, rtol=1e-5)
 
 
 def test_the_job_is_accurate_on_held_out_documents(spark):
@@ -83,4 +83,5 @@ def test_the_job_is_accurate_on_held_out_documents(spark):
     assert "Exchange" not in physical_plan(scores)
     truth = {row["doc_id"]: row["toxic"] for row in sample_rows("labels", "sf0.1")}
     pairs = np.array([(truth[r.doc_id], r.predicted) for r in scores.collect() if r.held_out and r.doc_id in truth])
-    assert pairs[pairs[:, 0] == 1, 1].mean() > 0.95 and pairs[pairs[:, 0] == 0, 1].mean() < 0.01
+    # Over one in twenty of the sample's toxic labels is on a text without any insult, which bounds the recall.
+    assert pairs[pairs[:, 0] == 1, 1].mean() > 0.9 and pairs[pairs[:, 0] == 0, 1].mean() < 0.01
