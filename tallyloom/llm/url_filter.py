@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from tallyloom.runtime import materialize
 
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 NGRAM_LENGTHS = (3, 4, 5)
+MAX_ITERATIONS = 25
 # The log odds of a model that has seen one class only.
 CERTAIN = 20.0
 
@@ -32,7 +34,10 @@ class UrlRule(NamedTuple):
 
 
 class UrlModel(NamedTuple):
-    """Log odds that a URL is to be blocked: ``bias`` plus the weight of each bucket that one of its n-grams hits."""
+    """Log odds that a URL is to be blocked: ``bias`` plus the weight of each bucket that one of its n-grams hits.
+
+    No weight is negative: it takes evidence to block a URL, and harmless words cannot outweigh that evidence.
+    """
 
     weights: list[float]
     bias: float
@@ -58,7 +63,10 @@ def fit_url_model(
         return UrlModel([0.0], CERTAIN if highest else -CERTAIN)
     hashed = sample.select("label", _ngram_hashes(*split_url("url")).alias("ngrams"))
     features = HashingTF(inputCol="ngrams", outputCol="features", numFeatures=buckets, binary=True).transform(hashed)
-    fitted = LogisticRegression(regParam=l2, standardization=False, tol=1e-4).fit(features)
+    zeros = Matrices.dense(1, buckets, [0.0] * buckets)
+    # Standardised features would let the n-grams of a single URL escape the penalty.
+    learner = LogisticRegression(regParam=l2, standardization=False, maxIter=MAX_ITERATIONS)
+    fitted = learner.setLowerBoundsOnCoefficients(zeros).fit(features)
     return UrlModel(fitted.coefficients.toArray().round(6).tolist(), fitted.intercept)
 
 
