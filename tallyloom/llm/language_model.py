@@ -17,17 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.batches import expand
+from tallyloom.llm.batches import expand, lists
 from tallyloom.llm.expressions import column, text_of
 from tallyloom.llm.ngram_counts import BLOCK_BYTES, SHARD_TOKENS, Block, count_ngrams
 from tallyloom.runtime import releasing_shuffles
 
 MAX_ORDER = 5
 DOUBLINGS = 24
-# Held-out tokens are tallied by bucket and by their estimates, rounded to LEVELS steps on a log scale.
+# Held-out tokens of a bucket are pooled if their estimates lie on the same levels, of which two make a halving.
 LEVELS = 256
 MAX_TALLIES = 1_000_000
 EM_ROUNDS = 100
+TALLIES_TYPE = "bucket int, levels array<int>, n bigint, sums array<double>"
 SCORES_TYPE = "trains boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -70,7 +71,7 @@ def score_corpus(
     corpus = count_ngrams(rows, order, block_bytes, shard_tokens)
     training = TrainingSize(corpus.n_train_docs, corpus.n_train_tokens, corpus.n_train_types)
 
-    tallies = corpus.map_blocks(partial(_tally_deleted, training), "bucket int, levels array<int>, n bigint")
+    tallies = corpus.map_blocks(partial(_tally_deleted, training), TALLIES_TYPE)
     with releasing_shuffles(docs.sparkSession):
         buckets, estimates, counts = _collect_tallies(tallies, order)
     weights = learn_weights(buckets, _with_uniform(estimates, training), counts)
@@ -125,32 +126,26 @@ def _tally_deleted(training: TrainingSize, block: Block, totals: list[np.ndarray
     buckets, estimates = _estimate(block, counts, training.docs - 1, training.tokens - block.lengths[owner])
 
     deleted = block.trains[owner]
-    levels = np.rint(-2 * np.log2(np.maximum(estimates[:, deleted], _level_estimate(LEVELS - 1)))).astype(np.int64)
+    buckets, estimates = buckets[deleted], estimates[:, deleted]
+    levels = np.minimum(-2 * np.log2(estimates + np.finfo(float).tiny), LEVELS - 1).astype(np.int64)
     shape = ((len(totals) + 1) * DOUBLINGS, *[LEVELS] * len(totals))
-    cells, sizes = np.unique(np.ravel_multi_index((buckets[deleted], *levels), shape), return_counts=True)
-    bucket, *levels = np.array(np.unravel_index(cells, shape), np.int32)
-    by_cell = pa.FixedSizeListArray.from_arrays(np.stack(levels, axis=1).ravel(), len(totals))
-    return pa.table({"bucket": bucket, "levels": by_cell.cast(pa.list_(pa.int32())), "n": sizes})
-
-
-def _level_estimate(levels: np.ndarray | int) -> np.ndarray:
-    """Two levels make a halving. The last one is as good as zero."""
-    return np.exp2(-levels / 2)
+    cells = pa.array(np.ravel_multi_index((buckets, *levels), shape)).dictionary_encode()
+    cell, offsets = cells.indices.to_numpy(), len(totals) * np.arange(len(cells.dictionary) + 1)
+    bucket, *levels = np.array(np.unravel_index(cells.dictionary.to_numpy(), shape), np.int32)
+    sums = np.array([np.bincount(cell, row) for row in estimates], float)
+    levels, sums = (lists(np.ravel(values, "F"), offsets) for values in (levels, sums))
+    return pa.table({"bucket": bucket, "levels": levels, "n": np.bincount(cell), "sums": sums})
 
 
 def _collect_tallies(tallies: DataFrame, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Buckets, estimates and counts of all held-out tokens. The rounding coarsens until ``MAX_TALLIES`` rows hold them."""
-    step = 1
+    """The bucket, mean estimates and size of each pool. Levels are merged until at most ``MAX_TALLIES`` pools remain."""
+    means = [(F.sum(F.col("sums")[n]) / F.sum("n")).alias(f"mean_{n}") for n in range(order)]
     while True:
-        rounded = tallies.withColumn("levels", F.expr(f"transform(levels, level -> int(round(level / {step})) * {step})"))
-        table = rounded.groupBy("bucket", "levels").agg(F.sum("n").alias("n")).limit(MAX_TALLIES + 1).toArrow()
-        if len(table) <= MAX_TALLIES:
-            break
-        step *= 2
-    buckets = table["bucket"].to_numpy()
-    levels = table["levels"].combine_chunks().flatten().to_numpy().reshape(-1, order).T
-    rows = np.lexsort((*levels, buckets))
-    return buckets[rows], _level_estimate(levels[:, rows]), table["n"].to_numpy()[rows]
+        pools = tallies.groupBy("bucket", "levels").agg(F.sum("n"), *means).drop("levels")
+        if len(table := pools.limit(MAX_TALLIES + 1).toArrow()) <= MAX_TALLIES:
+            buckets, sizes, *estimates = (values.to_numpy() for values in table.columns)
+            return buckets, np.array(estimates), sizes
+        tallies = tallies.withColumn("levels", F.transform("levels", lambda level: F.shiftright(level, 1)))
 
 
 def _score(training: TrainingSize, weights: np.ndarray, block: Block, totals: list[np.ndarray]) -> pa.Table:

@@ -72,7 +72,7 @@ def test_fingerprints_of_odd_and_long_texts_follow_the_definition(spark, length)
 
 def test_near_copies_are_grouped_through_chains_of_links(spark):
     random = Random(7)
-    words, texts = prose(random, 900).split(), []
+    words, texts = prose(random, 900).split(), [prose(random, 900)]
     for _ in range(150):
         words[random.randrange(len(words))] = prose(random, 1)
         texts.insert(random.randrange(len(texts) + 1), " ".join(words))
