@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.names import quote
 from tallyloom.functions.statistics import recipe
-from tallyloom.operators.aggregates import group_statistics
+from tallyloom.operators.aggregates import spread_group_statistics
 from tallyloom.operators.reshape import long_form
 from tallyloom.runtime import collect_metadata
 
@@ -24,7 +24,7 @@ def fit_fences(frame: DataFrame, columns: Sequence[str], reach: float) -> Fences
     A column whose middle half is constant has no measurable spread and gets no limits.
     """
     scaled = long_form(frame, [], columns).selectExpr("column_no", "asinh(cell) AS cell")
-    centres = group_statistics(scaled, ["column_no"], recipe(["median", "iqr"], ["cell"], "{stat}"))
+    centres = spread_group_statistics(scaled, ["column_no"], recipe(["median", "iqr"], ["cell"], "{stat}"))
     return {
         columns[no]: (math.sinh(median - reach * iqr), math.sinh(median + reach * iqr))
         for no, median, iqr in sorted(collect_metadata(centres, len(columns), "columns"))

@@ -1,8 +1,8 @@
 """Running a caller's own Python over rows or groups.
 
-Rows and groups reach Python in Arrow batches of many at a time. A function that must see a group whole
-cannot be split over tasks, so groups beyond ``spark.tallyloom.maxGroupRows`` go to ``hot_groups``: the
-caller's equivalent in DataFrame operations. Without one, such a group fails the job before it starts.
+Rows and groups reach Python in Arrow batches of many at a time. The caller's function runs on every group, whatever
+its size. One that sees a group's rows needs them in one task; ``aggregate_counted`` gives it value counts instead,
+which are taken before the shuffle, so a hot group stays spread over the cluster.
 """
 
 from __future__ import annotations
@@ -21,24 +21,22 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tallyloom.functions.names import double_array, quote, quote_all
 from tallyloom.functions.statistics import Feature
-from tallyloom.operators.aggregates import MEMBERS, feature_columns, gather_members, member_statistics, with_known_keys
-from tallyloom.operators.skew import MAX_GROUP_ROWS_SETTING, by_group_size
+from tallyloom.operators.aggregates import MEMBERS, gather_members, group_statistics, with_known_keys
+from tallyloom.operators.joins import attach
 
 # Gets a float array with NaN for null; returns a number, or None or NaN for null.
 Reducer = Callable[[np.ndarray], float | None]
+# Gets the distinct values in ascending order, with NaN for null first, and how often each occurs.
+CountedReducer = Callable[[np.ndarray, np.ndarray], float | None]
 GroupFunction = Callable[[pd.DataFrame], Mapping[str, Any]]
-Distributed = Callable[[DataFrame], DataFrame]
-
-
-class GroupTooLargeError(ValueError):
-    """A group has more rows than one task may hold, and no other way to handle it was given."""
 
 
 def apply_to_rows(
     frame: DataFrame, keep: Sequence[str], columns: Sequence[str], functions: Mapping[str, Reducer]
 ) -> DataFrame:
     """The ``keep`` columns and, under each function's name, its result on the row's ``columns``."""
-    return _reduce_values(frame.selectExpr(*quote_all(keep), f"{double_array(columns)} AS _values"), functions)
+    rows = frame.selectExpr(*quote_all(keep), f"{double_array(columns)} AS _values")
+    return _reduce_arrays(rows, ["_values"], functions)
 
 
 def aggregate_groups(
@@ -47,21 +45,29 @@ def aggregate_groups(
     column: str,
     functions: Mapping[str, Reducer],
     features: Sequence[Feature] = (),
-    hot_groups: Distributed | None = None,
 ) -> DataFrame:
-    """One row per group: built-in ``features``, and each function's result on the values of ``column``."""
+    """One row per group: built-in ``features``, and each function's result on all values of ``column``."""
+    groups = gather_members(_keyed_values(frame, keys, column), keys, ["_values"])
+    results = _reduce_arrays(groups.select(*quote_all(keys), f"{MEMBERS}._values"), ["_values"], functions)
+    return _with_features(results, frame, keys, features)
 
-    def whole(rows: DataFrame) -> DataFrame:
-        groups = gather_members(rows, keys, list(dict.fromkeys([column, *feature_columns(features)])))
-        groups = groups.selectExpr("*", f"CAST({MEMBERS}.{quote(column)} AS ARRAY<DOUBLE>) AS _values")
-        return _reduce_values(member_statistics(groups, [*keys, "_values"], features), functions)
 
-    return by_group_size(with_known_keys(frame, keys), keys, whole, hot_groups or _refuse)
+def aggregate_counted(
+    frame: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    functions: Mapping[str, CountedReducer],
+    features: Sequence[Feature] = (),
+) -> DataFrame:
+    """``aggregate_groups`` for functions of distinct values and their counts. A task holds only those of a group."""
+    counted = _keyed_values(frame, keys, column).groupBy(*quote_all(keys), "_values").agg(F.count("*").alias("_counts"))
+    arrays = ["_values", "_counts"]
+    groups = gather_members(counted, keys, arrays).withColumn(MEMBERS, F.sort_array(MEMBERS))
+    results = _reduce_arrays(groups.select(*quote_all(keys), *[f"{MEMBERS}.{a}" for a in arrays]), arrays, functions)
+    return _with_features(results, frame, keys, features)
 
 
-def apply_to_groups(
-    frame: DataFrame, keys: Sequence[str], function: GroupFunction, schema: str, hot_groups: Distributed | None = None
-) -> DataFrame:
+def apply_to_groups(frame: DataFrame, keys: Sequence[str], function: GroupFunction, schema: str) -> DataFrame:
     """One row per group: its keys, and the fields of ``schema`` that ``function`` makes of its rows."""
     result_type = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(result_type)
@@ -71,28 +77,34 @@ def apply_to_groups(
         results = [function(rows.iloc[start:end]) for start, end in pairwise(groups.offsets.to_pylist())]
         return pa.array(results, arrow_type, from_pandas=True)
 
-    def whole(rows: DataFrame) -> DataFrame:
-        results = gather_members(rows, keys, rows.columns).withColumn("_result", F.arrow_udf(run, result_type)(MEMBERS))
-        return results.select(*quote_all(keys), "_result.*")
+    groups = gather_members(with_known_keys(frame, keys), keys, frame.columns)
+    return groups.withColumn("_result", F.arrow_udf(run, result_type)(MEMBERS)).select(*quote_all(keys), "_result.*")
 
-    return by_group_size(with_known_keys(frame, keys), keys, whole, hot_groups or _refuse)
 
+def _keyed_values(frame: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    return with_known_keys(frame, keys).selectExpr(*quote_all(keys), f"double({quote(column)}) AS _values")
 
-def _reduce_values(frame: DataFrame, functions: Mapping[str, Reducer]) -> DataFrame:
-    """Replace the array column ``_values`` by each function's result on it."""
+
+def _with_features(results: DataFrame, frame: DataFrame, keys: Sequence[str], features: Sequence[Feature]) -> DataFrame:
+    return attach(group_statistics(frame, keys, features), results, keys, "inner") if features else results
+
+
+def _reduce_arrays(
+    frame: DataFrame, arrays: Sequence[str], functions: Mapping[str, Reducer | CountedReducer]
+) -> DataFrame:
+    """Replace the array columns ``arrays`` by each function's result on its own copy of them."""
+
+    def rows_of(lists: pa.Array) -> Iterator[np.ndarray]:
+        numbers = lists.values.to_numpy(zero_copy_only=False, writable=True)
+        return (numbers[start:end] for start, end in pairwise(lists.offsets.to_pylist()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists, batch = batch["_values"], batch.drop_columns("_values")
+            arguments, batch = [batch[name] for name in arrays], batch.drop_columns(arrays)
             for name, function in functions.items():
-                numbers = lists.values.to_numpy(zero_copy_only=False, writable=True)
-                results = [function(numbers[start:end]) for start, end in pairwise(lists.offsets.to_pylist())]
+                results = list(map(function, *map(rows_of, arguments)))
                 batch = batch.append_column(name, pa.array(results, pa.float64(), from_pandas=True))
             yield batch
 
     results = [StructField(name, DoubleType()) for name in functions]
-    return frame.mapInArrow(run, StructType([*frame.drop("_values").schema, *results]))
-
-
-def _refuse(rows: DataFrame) -> DataFrame:
-    raise GroupTooLargeError(f"A group exceeds {MAX_GROUP_ROWS_SETTING}: pass hot_groups, or raise that setting")
+    return frame.mapInArrow(run, StructType([*frame.drop(*arrays).schema, *results]))

@@ -8,17 +8,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.scalar import flag
 from tallyloom.functions.statistics import Feature, recipe
-from tallyloom.operators.aggregates import (
-    approximate_quartiles,
-    group_statistics,
-    spread_group_statistics,
-    unique_key_rows,
-)
+from tallyloom.operators.aggregates import approximate_quartiles, group_statistics, unique_key_rows
 from tallyloom.operators.cleaning import with_expressions
 from tallyloom.operators.ordering import top_rows
 from tallyloom.operators.recency import last_k_features, last_k_statistics
 from tallyloom.operators.sampling import sample_rows
-from tallyloom.operators.user_code import aggregate_groups
+from tallyloom.operators.user_code import aggregate_counted
 from tallyloom.plans.risk.loans import measures_of, rollup
 from tallyloom.sources.schemas import APPLICANT, LOAN, SCHEMAS
 from tallyloom.sources.tables import Folders, read_table
@@ -147,17 +142,13 @@ def user_group_aggregate(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Give the quartile range of lateness for applicants without unpaid rows, with a Python aggregate."""
     payments = installment_payment_gaps(spark, input_dir).select(APPLICANT, DAYS_LATE)
     built_in = [Feature("n_rows", "size", DAYS_LATE), Feature("mean_days_late", "mean", DAYS_LATE)]
+    return aggregate_counted(payments, [APPLICANT], DAYS_LATE, {"strict_iqr": _strict_iqr}, built_in)
 
-    def hot_groups(rows: DataFrame) -> DataFrame:
-        strict_iqr = Feature("strict_iqr", "iqr", DAYS_LATE, strict=True)
-        return spread_group_statistics(rows, [APPLICANT], [*built_in, strict_iqr])
 
-    return aggregate_groups(payments, [APPLICANT], DAYS_LATE, {"strict_iqr": _strict_iqr}, built_in, hot_groups)
-
-
-def _strict_iqr(values: np.ndarray) -> float | None:
-    if np.isnan(values).any():
+def _strict_iqr(values: np.ndarray, counts: np.ndarray) -> float | None:
+    if np.isnan(values[0]):
         return None
-    last = len(values) - 1
-    low, high = np.interp([0.25 * last, 0.75 * last], np.arange(len(values)), np.sort(values))
+    lasts = np.cumsum(counts) - 1
+    ranks = np.column_stack([lasts - counts + 1, lasts]).ravel()
+    low, high = np.interp([0.25 * lasts[-1], 0.75 * lasts[-1]], ranks, np.repeat(values, 2))
     return high - low

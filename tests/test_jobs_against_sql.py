@@ -10,11 +10,11 @@ from tests.support import assert_same_table, physical_plan, run_sql
 
 PYTHON_JOBS = {"grouped_user_features", "user_group_aggregate", "user_row_function"}
 JOBS_WITH_A_PATH_FOR_LARGE_DATA = [
-    "grouped_user_features",
     "installment_history_stats",
+    "one_hot_encode",
     "peer_group_stats",
+    "series_components",
     "shared_window_join",
-    "user_group_aggregate",
 ]
 
 
