@@ -4,22 +4,27 @@ from __future__ import annotations
 
 import math
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyloom.functions.names import quote_all
 from tallyloom.runtime import materialize
 
+COPIES_PER_RUN = 100_000
+
 
 def sample_rows(frame: DataFrame, size: int, seed: int) -> DataFrame:
     """Draw ``size`` rows without replacement, or all if there are fewer. A seed always draws the same.
 
-    Each row's ticket is a hash of the seed, its values and its address, which gives copies of a row
-    independent chances. The lowest tickets win, and only rows that can be among them are stored and sorted.
+    Each row's ticket is a hash of the seed, its values and its number among equal rows. So copies have independent
+    chances, and files, formats and row order play no role. The lowest tickets win, and only rows that can be among
+    them are stored and sorted.
     """
     columns = quote_all(frame.columns)
-    ticket = f"shiftrightunsigned(xxhash64({seed}L, {', '.join([_row_address(frame), *columns])}), 11) / {2**53}D"
-    tickets = frame.selectExpr(*columns, f"{ticket} AS _ticket")
+    # The hash skips nulls, so it is told where they are.
+    identity = ", ".join([*columns, *[f"{column} IS NULL" for column in columns], "_copy"])
+    ticket = f"shiftrightunsigned(xxhash64({seed}L, {identity}), 11) / {2**53}D"
+    tickets = _number_copies(frame).selectExpr(*columns, f"{ticket} AS _ticket")
     share = (size + 6 * math.sqrt(size) + 10) / max(frame.count(), 1)
     while share < 1:
         contenders = materialize(tickets.where(f"_ticket < {share!r}D"))
@@ -30,10 +35,11 @@ def sample_rows(frame: DataFrame, size: int, seed: int) -> DataFrame:
     return tickets.orderBy("_ticket", *columns).limit(size).drop("_ticket")
 
 
-def _row_address(frame: DataFrame) -> str:
-    """A row's place in its Parquet file, which no split into tasks changes; else its place in its partition."""
-    try:
-        stored = frame.select(frame.metadataColumn("_metadata")).schema[0].dataType.names
-    except AnalysisException:
-        stored = []
-    return "_metadata.file_name, _metadata.row_index" if "row_index" in stored else "monotonically_increasing_id()"
+def _number_copies(frame: DataFrame) -> DataFrame:
+    """Add ``_copy``. Equal rows are counted before the shuffle, and very many are written out again by many tasks."""
+    counted = frame.groupBy(*quote_all(frame.columns)).agg(F.count("*").alias("_copies"))
+    later_runs = counted.where(f"_copies > {COPIES_PER_RUN}").selectExpr(
+        "*", f"explode(sequence({COPIES_PER_RUN}L, _copies - 1, {COPIES_PER_RUN}L)) AS _first"
+    )
+    runs = counted.selectExpr("*", "0L AS _first").union(later_runs.repartition("_first"))
+    return runs.selectExpr("*", f"explode(sequence(_first, least(_first + {COPIES_PER_RUN}, _copies) - 1)) AS _copy")
