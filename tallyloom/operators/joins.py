@@ -106,7 +106,8 @@ def salted_join(
     """Left-, semi- or inner-join rows to a lookup of any size, dealing the hottest keys' rows out over all tasks.
 
     Only those keys' lookup rows are copied. Both sides need the same key types. ``sizes_from`` is a
-    cheaper frame with the same keys as ``rows``, in which to look for the hot ones.
+    cheaper frame with the same keys as ``rows``, in which to look for the hot ones. The 10,000 hottest are
+    dealt out, so no other key holds more than a ten-thousandth of the rows.
     """
     hot = None if rows.isStreaming else find_hot_keys(rows if sizes_from is None else sizes_from, keys)
     if hot is None:

@@ -28,7 +28,7 @@ class CardFeatureStore:
         changes = summarize(statements, [APPLICANT], "amt_balance").withColumn("delivery", F.lit(delivery))
         if self._table.exists():
             latest = {"delivery": "greatest(delivery_new, delivery_old)"}
-            changes = merge_summaries(changes, self._table.read(), [APPLICANT], latest)
+            changes = merge_summaries(changes, self._table.lookup(statements), [APPLICANT], latest)
         return self._table.upsert(changes, change_id)
 
     def read(self) -> DataFrame:

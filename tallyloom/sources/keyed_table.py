@@ -11,17 +11,24 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyloom.operators.joins import Lookup
+from tallyloom.operators.reshape import union_all
+from tallyloom.runtime import collect_metadata
 from tallyloom.sources import files
 
-_VERSION, _DELETED = "_version", "_deleted"
+_VERSION, _DELETED, _BUCKET = "_version", "_deleted", "_bucket"
 _CHANGE_ID = r"[\w.-]+"
-_MARKER = re.compile(rf"((\d+)-(full|changes)-[0-9a-f]+-({_CHANGE_ID}))\.done")
+_MARKER = re.compile(rf"((\d+)-(full|merged|changes)-(\d+)-[0-9a-f]+-({_CHANGE_ID}))\.done")
+
+BUCKETS_SETTING = "spark.tallyloom.keyBuckets"
+DEFAULT_BUCKETS = 32
 
 
 class _Commit(NamedTuple):
     folder: str
     version: int
-    is_full: bool
+    kind: str
+    buckets: int
     change_id: str
 
 
@@ -30,16 +37,22 @@ class KeyedTable:
 
     Each upsert writes only its changed rows, to a folder of its own, and then a marker. Readers see
     marked folders only, so a stop in mid-write leaves the previous table in force. After
-    ``compact_after`` upserts the whole table is written once, which bounds the folders that a read
-    merges. Superseded folders stay for running readers; a retention rule may remove them, but must
-    keep the markers, which record the changes already applied.
+    ``compact_after`` upserts their folders are merged into one; the whole table is written again only once
+    they amount to half of it. Superseded folders stay for running readers; a retention rule may remove them,
+    but must keep the markers, which record the changes already applied.
+
+    Folders are partitioned into ``buckets`` by a hash of the key, so that ``lookup`` can skip files. The first
+    upsert fixes their number, by default from ``spark.tallyloom.keyBuckets``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], compact_after: int = 16):
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str], compact_after: int = 16, buckets: int | None = None
+    ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.keys = list(keys)
         self.compact_after = compact_after
+        self.buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
 
     def exists(self) -> bool:
         """Whether any upsert has finished."""
@@ -51,11 +64,17 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        live = _since_last_full(self._commits())
-        if not live:
-            raise FileNotFoundError(f"No table has been stored in {self.folder}")
+        live = self._require_live()
+        return self._current(self._scan(live), live)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows with the keys of ``wanted``. Only their buckets are read, and only those rows ranked."""
+        live = self._require_live()
         rows = self._scan(live)
-        return (self._newest(rows) if len(live) > 1 else rows).where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
+        keys = Lookup.of(wanted.select(*[F.col(key).cast(rows.schema[key].dataType) for key in self.keys]).distinct())
+        buckets = keys.frame.select(self._bucket(live[0].buckets)).distinct()
+        touched = [bucket for (bucket,) in collect_metadata(buckets, live[0].buckets, "buckets")]
+        return self._current(keys.join(rows.where(F.col(_BUCKET).isin(touched)), self.keys, "left_semi"), live)
 
     def upsert(self, changes: DataFrame, change_id: str, deleted: Column | None = None) -> bool:
         """Insert or replace one row per key, or remove the key where ``deleted`` holds.
@@ -67,32 +86,54 @@ class KeyedTable:
         commits = self._commits()
         if any(commit.change_id == change_id for commit in commits):
             return False
-        version = commits[-1].version + 1 if commits else 0
+        version, buckets = (commits[-1].version + 1, commits[-1].buckets) if commits else (0, self.buckets)
         is_deleted = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
-        rows = changes.withColumns({_VERSION: F.lit(version), _DELETED: is_deleted})
-        live = _since_last_full(commits)
-        compact = len(live) > self.compact_after
-        if compact:
-            rows = self._newest(self._scan(live).unionByName(rows)).where(~F.col(_DELETED))
-        kind, attempt = "full" if compact or not live else "changes", uuid.uuid4().hex[:8]
-        folder = f"{self.folder}/{version:010d}-{kind}-{attempt}-{change_id}"
-        rows.write.parquet(folder)
-        files.write_json(self.spark, f"{folder}.done", rows.schema.jsonValue())
+        rows = changes.withColumns({_VERSION: F.lit(version), _DELETED: is_deleted, _BUCKET: self._bucket(buckets)})
+        kind, rows = self._compact(_live(commits), rows)
+        folder = f"{self.folder}/{version:010d}-{kind}-{buckets}-{uuid.uuid4().hex[:8]}-{change_id}"
+        (rows.hint("rebalance", _BUCKET) if buckets > 1 else rows).write.partitionBy(_BUCKET).parquet(folder)
+        files.write_json(self.spark, f"{folder}/_schema.json", rows.schema.jsonValue())
+        files.write_json(self.spark, f"{folder}.done", True)
         return True
 
+    def _compact(self, live: Sequence[_Commit], rows: DataFrame) -> tuple[str, DataFrame]:
+        """The kind of the next commit, and its rows."""
+        if len(live) <= self.compact_after:
+            return "changes" if live else "full", rows
+        full_size, *later_sizes = (files.size(self.spark, commit.folder) for commit in live)
+        if 0 < 2 * sum(later_sizes) < full_size:
+            return "merged", self._newest(self._scan(live[1:]).unionByName(rows))
+        return "full", self._newest(self._scan(live).unionByName(rows)).where(~F.col(_DELETED))
+
     def _commits(self) -> list[_Commit]:
         markers = filter(None, map(_MARKER.fullmatch, files.list_names(self.spark, self.folder)))
-        return [_Commit(f"{self.folder}/{m[1]}", int(m[2]), m[3] == "full", m[4]) for m in markers]
+        return [_Commit(f"{self.folder}/{m[1]}", int(m[2]), m[3], int(m[4]), m[5]) for m in markers]
+
+    def _require_live(self) -> list[_Commit]:
+        live = _live(self._commits())
+        if not live:
+            raise FileNotFoundError(f"No table has been stored in {self.folder}")
+        return live
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(buckets))
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        recorded = files.read_json(self.spark, f"{commits[-1].folder}.done")
-        reader = self.spark.read.schema(StructType.fromJson(recorded)) if recorded else self.spark.read
-        return reader.parquet(*[commit.folder for commit in commits])
+        schema = StructType.fromJson(files.read_json(self.spark, f"{commits[-1].folder}/_schema.json"))
+        return union_all(self.spark.read.schema(schema).parquet(commit.folder) for commit in commits)
+
+    def _current(self, rows: DataFrame, live: Sequence[_Commit]) -> DataFrame:
+        newest = self._newest(rows) if len(live) > 1 else rows
+        return newest.where(~F.col(_DELETED)).drop(_VERSION, _DELETED, _BUCKET)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
-def _since_last_full(commits: Sequence[_Commit]) -> Sequence[_Commit]:
-    return commits[max((i for i, commit in enumerate(commits) if commit.is_full), default=0) :]
+def _live(commits: Sequence[_Commit]) -> list[_Commit]:
+    """The commits that a read merges: the last full one, the last merged one after it, and the changes since."""
+    live: list[_Commit] = []
+    for commit in commits:
+        live = [*{"full": [], "merged": live[:1], "changes": live}[commit.kind], commit]
+    return live

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any
@@ -15,6 +16,7 @@ from tallyloom.sources import files
 from tallyloom.sources.csv_files import read_csv, write_csv
 
 log = logging.getLogger("tallyloom")
+_REPORTING = threading.Lock()
 
 
 class Outputs:
@@ -28,7 +30,6 @@ class Outputs:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/") if folder else new_folder(spark, "output")
-        self._facts: dict[str, Any] = {}
 
     def path(self, name: str) -> str:
         """The path of an entry of the folder."""
@@ -62,11 +63,12 @@ class Outputs:
         return self.load_export(name)
 
     def report(self, **facts: Any) -> None:
-        """Log counts, scores or timings and add them to the folder's ``report.json``."""
+        """Log counts, scores or timings and add them to what any job has put in the folder's ``report.json``."""
         for name, value in facts.items():
             log.info("%s: %s", name, value)
-        self._facts.update(facts)
-        files.write_json(self.spark, self.path("report.json"), self._facts)
+        with _REPORTING:
+            earlier = files.read_json(self.spark, self.path("report.json")) or {}
+            files.write_json(self.spark, self.path("report.json"), earlier | facts)
 
     def _record(self, entry: str) -> str:
         return self.path(f"_schemas/{entry}.json")

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from tallyloom.functions.scalar import ratio
 from tallyloom.functions.statistics import Feature
 from tallyloom.learning.classifier import TableClassifier
-from tallyloom.operators.joins import Lookup
+from tallyloom.operators.joins import attach
 from tallyloom.operators.peers import PeerStatistics
 from tallyloom.plans.risk.applications import RATIOS
 from tallyloom.plans.risk.loans import summarize_bureau
-from tallyloom.runtime import concurrently
+from tallyloom.runtime import concurrently, new_folder
+from tallyloom.sources.keyed_table import KeyedTable
 from tallyloom.sources.schemas import APPLICANT
-from tallyloom.streaming.sinks import StoredStream, append_stream
+from tallyloom.streaming.sinks import StoredStream, append_stream, upsert_stream
 
 PEER_SCORE = {("name_education_type", "occupation_type"): [Feature("peer_mean_score", "mean", "ext_source_2")]}
 
@@ -25,23 +26,27 @@ def enrich_applications(
 ) -> StoredStream:
     """Store each arriving application with its payment rate, its training peers' score and its other loans.
 
-    The two static tables are summarised once at the start, not in every batch.
+    The two static tables are summarised once at the start, and a batch looks up only its own applicants' loans.
+    Each batch is appended once. Should an applicant arrive again later, the newer row is the one that is read.
     """
     debts = summarize_bureau(bureau).selectExpr(
         APPLICANT, "bureau_size_credit_active AS bureau_rows", "bureau_debt_credit_ratio AS debt_credit_ratio"
     )
-    peers, loans = concurrently(
-        train.sparkSession, [partial(PeerStatistics.fit, train, PEER_SCORE), partial(Lookup.of, debts)]
-    )
-    enriched = loans.join(peers.attach(applications), [APPLICANT]).selectExpr(
-        APPLICANT,
-        f"{ratio(*RATIOS['payment_rate'])} AS payment_rate",
-        "peer_mean_score",
-        "ext_source_2 - peer_mean_score AS score_diff",
-        "bureau_rows",
-        "debt_credit_ratio",
-    )
-    return append_stream(enriched, folder, interval)
+    spark = train.sparkSession
+    loans = KeyedTable(spark, new_folder(spark, "loan-summary"), [APPLICANT])
+    peers, _ = concurrently(spark, [partial(PeerStatistics.fit, train, PEER_SCORE), partial(loans.upsert, debts, "all")])
+
+    def enrich(batch: DataFrame, _: KeyedTable) -> DataFrame:
+        return attach(peers.attach(batch), loans.lookup(batch), [APPLICANT]).selectExpr(
+            APPLICANT,
+            f"{ratio(*RATIOS['payment_rate'])} AS payment_rate",
+            "peer_mean_score",
+            "ext_source_2 - peer_mean_score AS score_diff",
+            "bureau_rows",
+            "debt_credit_ratio",
+        )
+
+    return upsert_stream(applications, folder, [APPLICANT], interval, merge=enrich)
 
 
 def score_applications(

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tallyloom.functions.names import aliased
 from tallyloom.functions.statistics import Feature, recipe
 from tallyloom.operators.aggregates import MEMBERS, group_statistics, member_statistics
-from tallyloom.operators.joins import Lookup
 from tallyloom.operators.recency import last_k_members
 from tallyloom.plans.risk.installments import DAYS_LATE, IS_LATE, PAYMENT_ORDER, with_gaps
 from tallyloom.plans.risk.prior_applications import DECISION_FLAGS, DECISION_ORDER
@@ -64,11 +63,10 @@ def keep_recent_lateness(payments: DataFrame, folder: str, interval: str | None
 
     def merge(batch: DataFrame, table: KeyedTable) -> DataFrame:
         if table.exists():
-            touched = Lookup.of(batch.select(APPLICANT).distinct()).join(table.read(), [APPLICANT], "left_semi")
-            batch = batch.unionByName(touched.select(APPLICANT, F.inline(MEMBERS)).select(batch.columns))
+            batch = batch.unionByName(table.lookup(batch).select(APPLICANT, F.inline(MEMBERS)).select(batch.columns))
         latest = last_k_members(with_gaps(batch), [APPLICANT], PAYMENT_ORDER, k, [*PAYMENT_ORDER, DAYS_LATE, IS_LATE])
         counted = latest.withColumn("n_rows", F.size(MEMBERS))
         return member_statistics(counted, counted.columns, RECENT_LATENESS)
 
     rows = payments.select(APPLICANT, *PAYMENT_ORDER)
-    return upsert_stream(rows, folder, [APPLICANT], interval, merge=merge, hidden=[MEMBERS])
+    return upsert_stream(rows, folder, [APPLICANT], interval, merge=merge, bucketed=True, hidden=[MEMBERS])

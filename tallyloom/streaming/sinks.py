@@ -48,14 +48,15 @@ def upsert_stream(
     *,
     deleted: Column | None = None,
     merge: Callable[[DataFrame, KeyedTable], DataFrame] | None = None,
+    bucketed: bool = False,
     hidden: Sequence[str] = (),
 ) -> StoredStream:
     """Upsert each batch's changed rows by ``keys``, removing the keys where ``deleted`` holds.
 
-    ``merge`` derives the changed rows from the batch and the stored table, for jobs that keep their state
-    there. ``hidden`` columns are stored but not read back. ``interval`` is as in ``append_stream``.
+    ``merge`` derives the changed rows from the batch and the stored table, which should be ``bucketed`` if it looks
+    rows up there. ``hidden`` columns are stored but not read back. ``interval`` is as in ``append_stream``.
     """
-    table = KeyedTable(rows.sparkSession, f"{folder}/table", keys)
+    table = KeyedTable(rows.sparkSession, f"{folder}/table", keys, buckets=None if bucketed else 1)
 
     def write(batch: DataFrame, batch_no: int) -> None:
         if not table.upsert(merge(batch, table) if merge else batch, f"batch-{batch_no}", deleted):

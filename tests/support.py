@@ -49,6 +49,13 @@ def frame_of(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def table_of(spark: SparkSession, name: str, columns: str, rows: list[tuple]) -> DataFrame:
+    """Rows of a declared table, with null in the columns that are not listed."""
+    records = [dict(zip(columns.split(), row)) for row in rows]
+    schema = ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items())
+    return frame_of(spark, schema, [tuple(record.get(column) for column in SCHEMAS[name]) for record in records])
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """All rows as sorted tuples, with null first."""
     return sorted(map(tuple, frame.collect()), key=lambda row: [(value is not None, value) for value in row])

@@ -12,7 +12,7 @@ from tallyloom.sources import files
 from tallyloom.sources.keyed_table import KeyedTable
 from tallyloom.sources.outputs import Outputs
 from tallyloom.sources.stages import MANIFEST, run_stage
-from tests.support import Stop, frame_of, rows_of, stop
+from tests.support import Stop, frame_of, physical_plan, read_report, rows_of, stop
 
 
 def test_checkpoints_and_default_outputs_lie_in_the_shared_folder(spark):
@@ -58,10 +58,42 @@ def test_a_keyed_table_follows_a_dictionary_through_compaction(spark, tmp_path):
         assert table.upsert(frame, f"step-{step}", deleted=F.col("text").isNull())
         expected = {key: text for key, text in (expected | changes).items() if text}
         assert rows_of(table.read()) == sorted(expected.items())
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert len({Path(file).parents[1] for file in table.read().inputFiles()}) == 2
     assert not table.upsert(frame_of(spark, "key int, text string", [(1, "again")]), "step-0")
 
 
+def test_small_changes_are_merged_without_writing_the_table_again(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=2, buckets=2)
+    table.upsert(spark.range(20_000).selectExpr("id", "md5(string(id)) AS text"), "load")
+    for key, text in enumerate([None, "a", "b", "c"]):
+        table.upsert(frame_of(spark, "id bigint, text string", [(key, text)]), f"step-{key}", F.isnull("text"))
+    assert len(list(tmp_path.glob("*-full-*.done"))) == 1 and table.read().count() == 19_999
+    assert rows_of(table.lookup(spark.range(4).selectExpr("int(id)"))) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_a_one_key_delivery_reads_one_bucket_and_ranks_only_its_own_rows(spark, tmp_path):
+    store, table = CardFeatureStore(spark, str(tmp_path)), KeyedTable(spark, str(tmp_path), ["sk_id_curr"])
+    everyone = spark.range(500).selectExpr("id AS sk_id_curr", "1D AS amt_balance")
+    one = everyone.where("sk_id_curr = 7")
+    store.merge(everyone, delivery=0)
+    store.merge(one, delivery=1)
+    # The other buckets are deliberately ruined for the test, so that reading any of them would fail.
+    (own_bucket,) = tmp_path.glob("*-changes-*/_bucket=*")
+    others = [file for file in tmp_path.glob("*-full-*/*/*.parquet") if file.parent.name != own_bucket.name]
+    for file in others:
+        file.write_bytes(b"ruined")
+    store.merge(one, delivery=2)
+    found = table.lookup(one)
+    assert "LeftSemi" in physical_plan(found).partition("Exchange hashpartitioning")[2]
+    assert len(others) > 20 and found.select("size").first() == (3,)
+
+
+def test_a_second_job_adds_to_the_report(spark, tmp_path):
+    Outputs(spark, str(tmp_path)).report(first=1, shared=1)
+    Outputs(spark, str(tmp_path)).report(shared=2)
+    assert read_report(tmp_path) == {"first": 1, "shared": 2}
+
+
 def test_a_stopped_merge_leaves_the_previous_features_and_can_be_repeated(spark, tmp_path, monkeypatch):
     schema = "sk_id_curr bigint, amt_balance double"
     store = CardFeatureStore(spark, str(tmp_path))

@@ -9,12 +9,11 @@ from tallyloom.learning.classifier import TableClassifier
 from tallyloom.learning.trees import BoostedClassifier
 from tallyloom.operators.matching import SeriesLayout
 from tallyloom.sources.keyed_table import KeyedTable
-from tallyloom.sources.schemas import SCHEMAS
 from tallyloom.streaming.applications import enrich_applications, score_applications
 from tallyloom.streaming.histories import keep_latest_decisions, keep_payment_totals, keep_recent_lateness
 from tallyloom.streaming.matches import keep_matches
 from tallyloom.streaming.sinks import file_stream
-from tests.support import assert_same_table, frame_of, rows_of, stop
+from tests.support import assert_same_table, frame_of, rows_of, stop, table_of
 
 
 @pytest.fixture
@@ -30,13 +29,6 @@ def deliver(spark, tmp_path):
     return run
 
 
-def table_of(spark, name, columns, rows):
-    """Rows of a declared table, with null in the columns that are not listed."""
-    records = [dict(zip(columns.split(), row)) for row in rows]
-    schema = ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items())
-    return frame_of(spark, schema, [tuple(record.get(column) for column in SCHEMAS[name]) for record in records])
-
-
 def payments(spark, *rows):
     return table_of(spark, "installments_payments", "sk_id_curr days_instalment days_entry_payment amt_payment", rows)
 
@@ -97,6 +89,21 @@ def test_each_application_is_enriched_once(spark, deliver, any_scale):
     ]
 
 
+def test_a_batch_never_reads_a_whole_stored_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "read", stop)
+    applications, bureau = (table_of(spark, name, "sk_id_curr", [(1,)]) for name in ("application_test", "bureau"))
+    jobs = {
+        "recent": (keep_recent_lateness, [payments(spark, (1, -day, 0, 1)) for day in (1, 2)]),
+        "enriched": (partial(enrich_applications, train=applications, bureau=bureau), [applications]),
+    }
+    for name, (job, batches) in jobs.items():
+        for batch in batches:
+            batch.write.mode("append").parquet(f"{tmp_path}/{name}/inbox")
+        query = job(file_stream(spark, f"{tmp_path}/{name}/inbox", batches[0].schema, 1), f"{tmp_path}/{name}").query
+        query.awaitTermination()
+        assert query.lastProgress.batchId == len(batches) - 1
+
+
 def test_streamed_scores_equal_batch_scores(spark, deliver, tmp_path):
     train = spark.range(90).selectExpr("id AS sk_id_curr", "string(id % 3) AS job", "int(id % 3 = 0) AS target")
     classifier = TableClassifier.fit(train, "sk_id_curr", "target", BoostedClassifier(trees=2, leaves=2, bins=4))
