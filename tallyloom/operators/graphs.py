@@ -6,19 +6,19 @@ to the shared folder.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import salted_join
+from tallyloom.operators.joins import Lookup, salted_join
 from tallyloom.runtime import materialize
 
-# How many Arrow batches of links a task holds at a time.
-BATCHES_PER_CHUNK = 100
+# How many links a task holds at a time.
+LINKS_PER_CHUNK = 500_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -31,9 +31,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = _distinct_edges(links.selectExpr("id AS a", "partner_id AS b"))
     merges: list[DataFrame] = []
-    while not merges or not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(merges)))
+    while True:
+        # A pass merges little if its chunks are nearly empty, so their number follows the links that are left.
+        n_chunks = max(1, math.ceil(edges.count() / LINKS_PER_CHUNK))
+        leaders = materialize(_leaders(edges.coalesce(n_chunks), seed=len(merges)))
         merges.append(leaders)
+        if n_chunks == 1:
+            break
         merged = edges
         for end, other in ("ab", "ba"):
             renamed = salted_join(merged, leaders.withColumnRenamed("id", end), [end], "inner", sizes_from=edges)
@@ -46,7 +50,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         below = salted_join(merges.pop(), above, ["leader"])
         roots = materialize(below.selectExpr("id", "coalesce(root, leader) AS leader"))
     components = roots.groupBy("leader").agg(F.min("id").alias("component"), F.count("*").alias("size"))
-    return salted_join(roots, components, ["leader"]).drop("leader")
+    return Lookup.of(components).join(roots, ["leader"]).drop("leader")
 
 
 def chain_ends(successors: DataFrame) -> DataFrame:
@@ -98,8 +102,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _chunk_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Name, for each node of each chunk of edges, the first-ranked node connected to it in that chunk."""
-    while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
-        edges = pa.Table.from_batches(chunk)
+    for edges in _chunks(batches):
         ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
         nodes = ends.indices.to_numpy()
         ranks = np.empty(len(ends.dictionary), np.int64)
@@ -108,3 +111,15 @@ def _chunk_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         leader = smallest_reachable(len(ranks), *np.split(np.argsort(by_rank)[nodes], 2))
         ids = ends.dictionary.take(by_rank)
         yield pa.record_batch([ids, ids.take(leader)], ["id", "leader"])
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, n_links = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_links += len(batch)
+        if n_links >= LINKS_PER_CHUNK:
+            yield pa.Table.from_batches(held)
+            held, n_links = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
