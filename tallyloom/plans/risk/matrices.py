@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType, StringType
 
 from tallyloom.functions.names import quote_all
 from tallyloom.operators.cleaning import fill_null, select_names, sentinel_to_null
-from tallyloom.operators.encoding import CategoryEncoding, binary_vocabulary, label_codes, one_hot_flags, set_flags
+from tallyloom.operators.encoding import CategoryEncoding, binary_vocabulary, label_codes
 from tallyloom.operators.reshape import long_form, stack_tables
 from tallyloom.plans.risk.applications import APPLICANT_KEYS, NUMERIC_SENTINELS, read_splits
 from tallyloom.sources.outputs import Outputs
@@ -33,7 +30,8 @@ def label_encode_binary(spark: SparkSession, input_dir: Folders, output_dir: str
     """
     splits = read_splits(spark, input_dir)
     vocabulary = binary_vocabulary(splits["train"], select_names(splits["train"], StringType))
-    encoded = _deliver(Outputs(spark, output_dir), splits, partial(label_codes, vocabulary=vocabulary))
+    coded = {split: label_codes(table, vocabulary) for split, table in splits.items()}
+    encoded = Outputs(spark, output_dir).store_all(coded)
     codes = long_form(stack_tables(encoded, SPLIT), APPLICANT_KEYS, list(vocabulary), "int")
     return codes.selectExpr(*APPLICANT_KEYS, "column_name", "cell AS code")
 
@@ -41,15 +39,11 @@ def label_encode_binary(spark: SparkSession, input_dir: Folders, output_dir: str
 def one_hot_encode(spark: SparkSession, input_dir: Folders, output_dir: str | None = None) -> DataFrame:
     """Encode the many-valued string columns as 0/1 flags, with one vocabulary learned on train.
 
-    Stores ``train`` and ``test`` with the same flags in the same order, and returns the flags that are set.
+    Stores all flags' numbers and names as ``vocabulary``, and ``train`` and ``test`` with the numbers of each row's
+    set flags, so that a column may have any number of values. Returns the flags that are set.
     """
-    splits = read_splits(spark, input_dir)
-    vocabulary = CategoryEncoding.fit(splits["train"], select_names(splits["train"], StringType)).one_hot
-    _deliver(Outputs(spark, output_dir), splits, partial(one_hot_flags, vocabulary=vocabulary))
-    return set_flags(stack_tables(splits, SPLIT), APPLICANT_KEYS, vocabulary)
-
-
-def _deliver(
-    outputs: Outputs, splits: Mapping[str, DataFrame], encode: Callable[[DataFrame], DataFrame]
-) -> dict[str, DataFrame]:
-    return outputs.store_all({split: encode(table) for split, table in splits.items()})
+    outputs, splits = Outputs(spark, output_dir), read_splits(spark, input_dir)
+    encoding = CategoryEncoding.fit(splits["train"], select_names(splits["train"], StringType))
+    encoded = {split: encoding.sparse_flags(table) for split, table in splits.items()}
+    outputs.store_all({**encoded, "vocabulary": encoding.flag_table()})
+    return encoding.set_flags(stack_tables(splits, SPLIT), APPLICANT_KEYS)
