@@ -24,7 +24,7 @@ from tallyloom.plans.risk import (
 )
 from tallyloom.plans.risk import flow as risk_flow
 from tallyloom.plans.risk import models as risk_models
-from tallyloom.plans.value import columns, features, recovery, rows, series
+from tallyloom.plans.value import columns, features, recovery, rows, series, tuning
 from tallyloom.plans.value import flow as value_flow
 from tallyloom.plans.value import models as value_models
 from tallyloom.runtime import build_session
@@ -33,7 +33,7 @@ from tallyloom.sources.outputs import Outputs
 _JOB_MODULES = (
     *(intake, audits, applications, loans, prior_applications, installments, matrices, evaluation),
     *(feature_tables, risk_models, risk_flow),
-    *(columns, rows, features, value_models, recovery, series, value_flow),
+    *(columns, rows, features, value_models, tuning, recovery, series, value_flow),
 )
 
 
@@ -91,7 +91,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _settings_of(job: Callable[..., Any]) -> dict[str, Any]:
     """A job's tunable parameters with their defaults."""
-    return {p.name: p.default for p in inspect.signature(job).parameters.values() if p.default not in (p.empty, None)}
+    parameters = inspect.signature(job).parameters.values()
+    return {p.name: p.default for p in parameters if p.default is not p.empty and p.name != "output_dir"}
 
 
 def _pair(text: str) -> tuple[str, str]:

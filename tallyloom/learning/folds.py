@@ -12,8 +12,13 @@ from tallyloom.operators.ordering import number_rows
 
 def assign_folds(frame: DataFrame, order: Sequence[str], n_folds: int, strata: Sequence[str] = ()) -> DataFrame:
     """Add ``fold``: the rows of each stratum, in ``order``, are cut into near-equal runs, longer ones first."""
+    fold = fold_of_row(n_folds)
+    return number_rows(frame, order, strata).selectExpr(*quote_all(frame.columns), f"{fold} AS fold")
+
+
+def fold_of_row(n_folds: int) -> str:
+    """SQL for the fold of a row that ``number_rows`` has numbered."""
     if n_folds < 2:
         raise ValueError("Cross-validation needs at least two folds")
     short, n_long = f"(n_rows div {n_folds})", f"(n_rows % {n_folds})"
-    fold = f"IF(row_no < {n_long} * ({short} + 1), row_no div ({short} + 1), (row_no - {n_long}) div {short})"
-    return number_rows(frame, order, strata).selectExpr(*quote_all(frame.columns), f"int({fold}) AS fold")
+    return f"int(IF(row_no < {n_long} * ({short} + 1), row_no div ({short} + 1), (row_no - {n_long}) div {short}))"

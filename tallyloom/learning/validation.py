@@ -25,6 +25,7 @@ from tallyloom.runtime import collect_metadata, concurrently, materialize
 # Every task of a tree fit ships its histograms, however few rows it has, so partitions should be large.
 # Their number depends on the data alone, which makes a seeded fit the same on any cluster.
 PARTITION_CELLS = 20_000_000
+MAX_FOLDS = 10_000
 
 
 class Folding(NamedTuple):
@@ -51,20 +52,21 @@ class TrainingSet:
 
     @classmethod
     def from_vectors(cls, vectors: DataFrame, row_id: str, width: int, folding: Folding | None = None) -> TrainingSet:
-        """``build`` for rows that already have a ``label`` and ``features`` of the given width."""
-        labels = vectors.selectExpr(quote(row_id), "double(label) AS label")
+        """``build`` for rows that already have a ``label`` and ``features`` of the given width, and perhaps a ``fold``."""
+        rows = vectors.withColumn("label", F.col("label").cast("double"))
         if folding:
-            labels = assign_folds(labels, [row_id], folding.n_folds, ["label"] if folding.stratified else [])
+            strata = ["label"] if folding.stratified else []
+            folds = assign_folds(rows.select(quote(row_id), "label"), [row_id], folding.n_folds, strata).drop("label")
         else:
-            labels = labels.selectExpr("*", "0 AS fold")
-        n_folds = folding.n_folds if folding else 1
-        sizes = dict(sorted(collect_metadata(labels.groupBy("fold").count(), n_folds, "folds")))
+            folds = rows = rows if "fold" in rows.columns else rows.withColumn("fold", F.lit(0))
+        sizes = dict(sorted(collect_metadata(folds.groupBy("fold").count(), MAX_FOLDS, "folds")))
         if not sizes:
             raise ValueError("There are no training rows")
 
         partitions = max(2, math.ceil(sum(sizes.values()) * width / PARTITION_CELLS))
-        sides = [side.repartition(partitions, quote(row_id)) for side in (vectors.drop("label"), labels)]
-        rows = attach(*sides, [row_id])
+        rows = rows.repartition(partitions, quote(row_id))
+        if folding:
+            rows = attach(rows, folds.repartition(partitions, quote(row_id)), [row_id])
         return cls(materialize(rows.sortWithinPartitions(quote(row_id))), sizes)
 
     def fit(self, learner: Learner, without: int | None = None) -> Model:
@@ -84,7 +86,7 @@ class TrainingSet:
 
 
 class Validation(NamedTuple):
-    """A learner's ``held_out`` prediction for every row, its total fitting time and its final model."""
+    """A learner's ``held_out`` prediction for every row, the time its fits took and its final model."""
 
     predictions: DataFrame
     seconds: float
@@ -94,23 +96,21 @@ class Validation(NamedTuple):
 def cross_validate(
     training: TrainingSet, learners: Mapping[str, Learner], refit: bool = False
 ) -> dict[str, Validation]:
-    """Fit every learner without each fold in turn and, with ``refit``, on all rows. Fits run side by side."""
-
-    def timed_fit(name: str, fold: int | None) -> tuple[Model, float]:
-        started = time.perf_counter()
-        return training.fit(learners[name], fold), time.perf_counter() - started
+    """Fit every learner without each fold in turn and, with ``refit``, on all rows.
 
+    One learner's fits run side by side. Learners take turns, so that their times can be compared.
+    """
     folds = list(training.fold_sizes)
     left_out = [None, *folds] if refit else folds
-    tasks = list(product(learners, left_out))
-    fits = dict(zip(tasks, concurrently(training.rows.sparkSession, [partial(timed_fit, *task) for task in tasks])))
 
-    def validation(name: str) -> Validation:
-        held_out = union_all(with_prediction(training.inside(fold), fits[name, fold][0], "held_out") for fold in folds)
-        seconds = sum(fits[name, fold][1] for fold in left_out)
-        return Validation(held_out, seconds, fits[name, None][0] if refit else None)
+    def validation(learner: Learner) -> Validation:
+        started = time.perf_counter()
+        fits = concurrently(training.rows.sparkSession, [partial(training.fit, learner, fold) for fold in left_out])
+        models, seconds = dict(zip(left_out, fits)), time.perf_counter() - started
+        held_out = union_all(with_prediction(training.inside(fold), models[fold], "held_out") for fold in folds)
+        return Validation(held_out, seconds, models.get(None))
 
-    return {name: validation(name) for name in learners}
+    return {name: validation(learner) for name, learner in learners.items()}
 
 
 def grid_search(
@@ -118,9 +118,10 @@ def grid_search(
 ) -> list[dict[str, Any]]:
     """Cross-validate every combination of settings. A score is minus the mean squared error.
 
-    Returns one record per combination: its settings, the mean and population standard deviation of its
-    train and test scores, and ``is_best``. A boosted model contains every shorter one, so combinations that
-    differ only in ``trees``, or in ``leaves`` of equal depth, share their fits.
+    Returns one record per combination: its settings, the ``depth`` that its leaves come to, the mean and population
+    standard deviation of its train and test scores, and ``is_best``, which goes to the first on ties. A boosted model
+    contains every shorter one, so combinations that differ only in ``trees``, or in ``leaves`` of equal depth, share
+    their fits.
     """
     combinations = [dict(zip(grid, values)) for values in product(*map(dict.fromkeys, grid.values()))]
     learners = [replace(base, **settings) for settings in combinations]
@@ -136,6 +137,7 @@ def grid_search(
     curves = dict(zip(tasks, concurrently(training.rows.sparkSession, [partial(error_curves, *t) for t in tasks])))
 
     for record, learner in zip(combinations, learners):
+        record["depth"] = learner.depth
         for part in ("train", "test"):
             scores = [-curves[longest[learner], fold][part][learner.trees - 1] for fold in training.fold_sizes]
             record |= {f"mean_{part}_score": fmean(scores), f"std_{part}_score": pstdev(scores)}

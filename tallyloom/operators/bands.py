@@ -8,15 +8,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.names import quote_all
 from tallyloom.operators.reshape import union_all
+from tallyloom.sources import files
 
 BAND_COLUMNS = 250
 MAX_BANDS = 4
+ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def bands(n_items: int, columns_per_item: int = 1) -> list[slice]:
@@ -25,19 +28,31 @@ def bands(n_items: int, columns_per_item: int = 1) -> list[slice]:
     return [slice(n_items * i // count, n_items * (i + 1) // count) for i in range(count)]
 
 
+def is_parquet(frame: DataFrame) -> bool:
+    """Whether the frame reads Parquet files only. From any other source, each band would read whole rows."""
+    paths = [] if frame.isStreaming else frame.inputFiles()
+    return bool(paths) and all(path.endswith(".parquet") for path in paths)
+
+
 def arrays_by_band(
     frame: DataFrame, keys: Sequence[str], slices: Sequence[slice], arrays_of: Callable[[slice], DataFrame]
 ) -> DataFrame:
     """``arrays_of`` all slices at once: the ``keys``, which must identify a row, and some array columns.
 
-    A stream, or a table with a file for every core, takes one pass without a shuffle. A table in fewer files
-    would leave cores idle, so its bands are read side by side and each row's arrays are joined end to end.
+    This takes one pass without a shuffle, except for a Parquet table with too few input splits to keep the cores
+    busy. Its bands are read side by side, and each row's arrays are joined end to end.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or len(frame._jdf.inputFiles()) >= cores:
+    if not is_parquet(frame) or _n_splits(frame, cores) >= cores:
         return arrays_of(slice(None))
     parts = union_all(arrays_of(band).withColumn("_band", F.lit(i)) for i, band in enumerate(slices))
     arrays = quote_all(column for column in parts.columns if column not in (*keys, "_band"))
     in_order = F.expr(f"sort_array(collect_list(struct(_band, {', '.join(arrays)}))) AS _parts")
     rows = parts.repartition(cores, *quote_all(keys)).groupBy(*quote_all(keys)).agg(in_order)
     return rows.selectExpr(*quote_all(keys), *[f"flatten(_parts.{array}) AS {array}" for array in arrays])
+
+
+def _n_splits(frame: DataFrame, enough: int) -> int:
+    """How many tasks a scan keeps busy, counted up to ``enough``. A row group is read by one task."""
+    sizes = (files.size(frame.sparkSession, unquote(path)) for path in frame.inputFiles()[:enough])
+    return sum(math.ceil(size / ROW_GROUP_BYTES) for size in sizes)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.names import double_array, quote, quote_all, text_array
-from tallyloom.operators.bands import bands
+from tallyloom.operators.bands import bands, is_parquet
 from tallyloom.operators.reshape import counter, long_form, union_all, with_column_names
 from tallyloom.runtime import collect_metadata, materialize
 
@@ -123,7 +123,7 @@ def _per_column(frame: DataFrame, keep: Sequence[str], columns: Sequence[str], m
     """Aggregate each column's null and non-zero cells, together with one 0 that keeps the column listed."""
     occupied = union_all(
         long_form(frame, keep, columns[band]).withColumn("column_no", F.col("column_no") + band.start)
-        for band in bands(len(columns))
+        for band in (bands(len(columns)) if is_parquet(frame) else [slice(0, None)])
     ).where("NOT cell <=> 0")
     listed = counter(frame.sparkSession, len(columns), "column_no").withColumn("cell", F.lit(0.0))
     counts = ["count_if(cell IS NULL) AS n_null", "count_if(cell != 0) AS n_nonzero"]

@@ -17,20 +17,35 @@ from tallyloom.functions.names import quote_all
 from tallyloom.operators.aggregates import unique_key_rows
 from tallyloom.operators.column_selection import nonzero_cells
 from tallyloom.operators.joins import attach
-from tallyloom.operators.matching import HORIZON, SeriesLayout, group_agreement, match_digests, window_digests
+from tallyloom.operators.matching import (
+    HORIZON,
+    SeriesLayout,
+    group_agreement,
+    match_digests,
+    store_digests,
+    window_digests,
+)
 from tallyloom.operators.reshape import union_all
 from tallyloom.runtime import collect_metadata, materialize
 
 
 class FoundGroup(NamedTuple):
-    """A new group, newest step first, with the matched pairs that tested it and those that confirmed it."""
+    """A new group, newest step first, with the matched pairs that tested it and those that confirmed it.
+
+    A partial group has None at the steps whose columns are unknown, and counts its steps from its newest known one.
+    """
 
     group_no: int
-    columns: Sequence[str]
+    columns: Sequence[str | None]
     search_pass: int
     n_informative: int
     n_agree: int
 
+    @property
+    def is_whole(self) -> bool:
+        """Whether every step has its column, so that the group can join the match key."""
+        return None not in self.columns
+
 
 class Vote(NamedTuple):
     """``votes`` matched pairs say that column ``older`` lies ``shift`` steps behind column ``newer``."""
@@ -44,34 +59,37 @@ class Vote(NamedTuple):
 def discover_groups(
     tables: Sequence[DataFrame], columns: Sequence[str], layout: SeriesLayout, min_agreement: float = 0.9
 ) -> list[FoundGroup]:
-    """Search the ``columns`` outside ``layout`` for whole groups, in the pooled rows, until a pass finds none.
+    """Search the ``columns`` outside ``layout`` for groups, in the pooled rows, until a pass finds no whole one.
 
-    A candidate is accepted if at least ``min_agreement`` of the matched pairs with amounts in it continue
-    each other there too. It then joins the match key, which changes the pairs of the next pass.
+    A candidate is accepted if at least ``min_agreement`` of the matched pairs with amounts in it continue each other
+    there too. A whole one then joins the match key, which changes the pairs of the next pass. Those that are still
+    partial in the last pass are listed after them.
     """
     found: list[FoundGroup] = []
     for search_pass in count(1):
         listed = {column for group in layout.groups.values() for column in group}
         free = [column for column in columns if column not in listed]
-        if len(free) < layout.length:
+        if 2 * len(free) <= layout.length:
             break
-        digests = union_all(window_digests(table, layout) for table in tables)
-        pairs = materialize(match_digests(digests, layout.lags).where("value != 0"))
+        digests = store_digests(union_all(window_digests(table, layout) for table in tables))
+        pairs = materialize(match_digests(digests, layout.lags))
         lines = line_up(_votes(tables, free, pairs, len(layout.lags)), layout.length)
-        candidates = [[free[column_no] for column_no in line] for line in lines]
+        candidates = [[None if column_no is None else free[column_no] for column_no in line] for line in lines]
         confirmed = _confirmed(tables, pairs, candidates, min_agreement) if candidates else []
-        if not confirmed:
-            break
-        for group_no, (place, n_informative, n_agree) in enumerate(confirmed, max(layout.groups) + 1):
+        whole = [row for row in confirmed if None not in candidates[row.group_no]]
+        for group_no, (place, n_informative, n_agree) in enumerate(whole or confirmed, max(layout.groups) + 1):
             found.append(FoundGroup(group_no, candidates[place], search_pass, n_informative, n_agree))
+        if not whole:
+            break
         layout = SeriesLayout({**layout.groups, **{g.group_no: g.columns for g in found}}, layout.primary)
     return found
 
 
-def line_up(votes: Iterable[Vote], length: int) -> list[list[int]]:
+def line_up(votes: Iterable[Vote], length: int) -> list[list[int | None]]:
     """Join columns into lines of ``length`` consecutive steps, trusting the strongest votes first.
 
-    A vote is ignored if it would put two columns on one step or stretch a line beyond ``length``.
+    A vote is ignored if it would put two columns on one step or stretch a line beyond ``length``. Lines with a column
+    on over half of their steps are returned, with None on the others.
     """
     lines: dict[int, dict[int, int]] = {}
     for _, newer, older, shift in sorted(votes, reverse=True):
@@ -83,8 +101,9 @@ def line_up(votes: Iterable[Vote], length: int) -> list[list[int]]:
         steps = set(joined.values())
         if len(steps) == len(joined) and max(steps) - min(steps) < length:
             lines.update(dict.fromkeys(joined, joined))
-    complete = {min(line): line for line in lines.values() if len(line) == length}
-    return [sorted(line, key=line.get) for _, line in sorted(complete.items())]
+    long = {min(line): line for line in lines.values() if 2 * len(line) > length}
+    by_step = [{step: column for column, step in line.items()} for _, line in sorted(long.items())]
+    return [[line.get(min(line) + step) for step in range(length)] for line in by_step]
 
 
 def _votes(tables: Sequence[DataFrame], columns: Sequence[str], pairs: DataFrame, n_lags: int) -> list[Vote]:
@@ -108,10 +127,10 @@ def _votes(tables: Sequence[DataFrame], columns: Sequence[str], pairs: DataFrame
 
 
 def _confirmed(
-    tables: Sequence[DataFrame], pairs: DataFrame, candidates: Sequence[Sequence[str]], min_agreement: float
+    tables: Sequence[DataFrame], pairs: DataFrame, candidates: Sequence[Sequence[str | None]], min_agreement: float
 ) -> list[Row]:
     """The place, informative pairs and agreeing pairs of each candidate that the pairs bear out."""
-    columns = quote_all(column for candidate in candidates for column in candidate)
+    columns = quote_all(column for candidate in candidates for column in candidate if column)
     pooled = union_all(table.selectExpr("id", *columns) for table in tables)
     totals = (
         group_agreement(pooled, pairs, dict(enumerate(candidates)))

@@ -17,10 +17,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.names import double_array, quote_all
+from tallyloom.functions.names import aliased, double_array, quote_all
 from tallyloom.operators.bands import arrays_by_band, bands
 from tallyloom.operators.joins import attach
 from tallyloom.operators.reshape import counter, union_all
+from tallyloom.runtime import materialize
 
 # How many steps after a window's newest cell its target lies.
 HORIZON = 2
@@ -53,20 +54,34 @@ class SeriesLayout:
         return SeriesLayout({self.primary: self.groups[self.primary]}, self.primary)
 
 
-def window_digests(frame: DataFrame, layout: SeriesLayout) -> DataFrame:
-    """Reduce wide rows to what matching needs: ``id``, the ``primary`` cells and 128 bits per step."""
-    groups = list(dict.fromkeys(map(tuple, layout.groups.values())))
+def window_digests(frame: DataFrame, layout: SeriesLayout, extras: Mapping[str, str] | None = None) -> DataFrame:
+    """Reduce wide rows to what matching needs: ``id``, the ``primary`` cells and 128 bits per step.
+
+    ``extras`` names SQL expressions for further numbers that are wanted from the same scan.
+    """
+    groups, extras = list(dict.fromkeys(map(tuple, layout.groups.values()))), extras or {}
 
     def digests(steps: slice) -> DataFrame:
-        primary, cells = layout.groups[layout.primary][steps], _sparse_steps([group[steps] for group in groups])
-        return frame.selectExpr("id", f"{double_array(primary)} AS primary", f"{cells} AS steps").selectExpr(
+        arrays = {
+            "primary": double_array(layout.groups[layout.primary][steps]),
+            "steps": _sparse_steps([group[steps] for group in groups]),
+            "extras": f"CAST(array({'' if steps.start else ', '.join(extras.values())}) AS ARRAY<DOUBLE>)",
+        }
+        return frame.selectExpr("id", *aliased(arrays)).selectExpr(
             "id",
             "primary",
+            "extras",
             "transform(steps, step -> xxhash64(1, step)) AS high",
             "transform(steps, step -> xxhash64(2, step)) AS low",
         )
 
-    return arrays_by_band(frame, ["id"], bands(layout.length, len(groups)), digests)
+    rows = arrays_by_band(frame, ["id"], bands(layout.length, len(groups)), digests)
+    return rows.withColumns({name: F.col("extras")[place] for place, name in enumerate(extras)}).drop("extras")
+
+
+def store_digests(digests: DataFrame) -> DataFrame:
+    """Compute the digests once, each with a ``serial`` number to stand for its id."""
+    return materialize(digests.withColumn("serial", F.monotonically_increasing_id()))
 
 
 def tally_overlaps(digests: DataFrame, lags: Iterable[int]) -> DataFrame:
@@ -95,10 +110,17 @@ def tally_overlaps(digests: DataFrame, lags: Iterable[int]) -> DataFrame:
     )
 
 
-def match_digests(digests: DataFrame, lags: Sequence[int]) -> DataFrame:
-    """``(id, lag, partner_id, value)`` for every match among digested rows. The value may be 0."""
-    unique = tally_overlaps(digests, lags).where("n_heads = 1 AND n_tails = 1")
-    return unique.select("id", "lag", "partner_id", "value")
+def match_digests(stored: DataFrame, lags: Sequence[int]) -> DataFrame:
+    """``(id, lag, partner_id, value)`` for every match among the rows of ``store_digests``. The value may be 0.
+
+    The tally runs on serial numbers, since Spark would sort all heads and tails to aggregate ids of varying length.
+    """
+    numbered = stored.withColumn("id", F.col("serial"))
+    matches = tally_overlaps(numbered, lags).where("n_heads = 1 AND n_tails = 1")
+    for side in ("partner_id", "id"):
+        ids = stored.select("serial", F.col("id").alias(side))
+        matches = attach(matches.withColumnRenamed(side, "serial"), ids, ["serial"], "inner").drop("serial")
+    return matches.select("id", "lag", "partner_id", "value")
 
 
 def shifted_matches(frame: DataFrame, layout: SeriesLayout, lags: Sequence[int] | None = None) -> DataFrame:
@@ -106,7 +128,7 @@ def shifted_matches(frame: DataFrame, layout: SeriesLayout, lags: Sequence[int]
     lags = layout.lags if lags is None else lags
     if not lags or not set(lags) <= set(layout.lags):
         raise ValueError(f"Lags must lie between 0 and {layout.lags[-1]}")
-    return match_digests(window_digests(frame, layout), sorted(set(lags)))
+    return match_digests(store_digests(window_digests(frame, layout)), sorted(set(lags)))
 
 
 def first_matches(matches: DataFrame, cutoff: int | None = None) -> DataFrame:
@@ -129,15 +151,16 @@ def lag_table(ids: DataFrame, matches: DataFrame, lags: Sequence[int], cutoff: i
     return attach(ids, found, ["id"]).withColumn("compiled_leak", F.coalesce(*usable, F.lit(None).cast("double")))
 
 
-def group_agreement(frame: DataFrame, pairs: DataFrame, groups: Mapping[int, Sequence[str]]) -> DataFrame:
+def group_agreement(frame: DataFrame, pairs: DataFrame, groups: Mapping[int, Sequence[str | None]]) -> DataFrame:
     """How often the matched ``pairs`` also continue each other in each of the numbered ``groups``.
 
     One row per ``group_no`` and ``lag``: ``n_pairs``; ``n_informative``, the pairs with a non-zero cell in
     that group's overlap; and ``n_agree``, those of them whose head and tail are equal, cell by cell.
+    A step whose column is None is unknown, and is left out of the comparison.
     """
     length = len(next(iter(groups.values())))
-    windows = f"array({', '.join(map(double_array, groups.values()))})"
-    series = frame.selectExpr(
+    windows = f"array({', '.join(double_array(column or '_gap' for column in group) for group in groups.values())})"
+    series = frame.withColumn("_gap", F.lit(float("nan"))).selectExpr(
         "id",
         f"""transform({windows}, cells -> IF(array_max(cells) != 0 OR array_min(cells) != 0,
             transform(cells, cell -> coalesce(cell, 0)), NULL)) AS series""",
@@ -158,8 +181,11 @@ def group_agreement(frame: DataFrame, pairs: DataFrame, groups: Mapping[int, Seq
             f"coalesce(slice(both.earlier, 1, {overlap}), {blank}) AS head",
             f"coalesce(slice(both.later, lag + {HORIZON + 1}, {overlap}), {blank}) AS tail",
         )
-        .selectExpr("group_index", "lag", "head = tail AS equal", f"head = {blank} AS blank")
     )
+    if any(None in group for group in groups.values()):
+        known = "zip_with(head, tail, (h, t) -> IF(isnan(h + t), 0D, {}))"
+        compared = compared.withColumns({"head": F.expr(known.format("h")), "tail": F.expr(known.format("t"))})
+    compared = compared.selectExpr("group_index", "lag", "head = tail AS equal", f"head = {blank} AS blank")
     listed = counter(frame.sparkSession, len(groups), "group_index").selectExpr(
         "*", f"explode(sequence(0, {length - HORIZON - 1})) AS lag"
     )

@@ -31,7 +31,6 @@ ROW_STATISTICS = {
     "nonzero_min": "array_min(_nonzero)",
     "nonzero_max": "array_max(_nonzero)",
     "nonzero_mean": ratio(array_total("_nonzero"), "size(_nonzero)"),
-    "positive_mean_log": _MEAN_LOG,
     "positive_log_mean": f"expm1({_MEAN_LOG})",
 }
 

@@ -17,9 +17,9 @@ from tallyloom.operators.column_selection import (
 )
 from tallyloom.operators.joins import attach
 from tallyloom.operators.reshape import stack_tables
-from tallyloom.plans.value.inputs import GROUPS_TABLE, read_split, read_splits, value_columns
+from tallyloom.plans.value.inputs import GROUPS_TABLE, read_parsed_splits, read_split, read_splits, value_columns
 from tallyloom.runtime import collect_metadata, concurrently
-from tallyloom.sources.column_groups import group_fields, series_layout
+from tallyloom.sources.column_groups import common_prefix, group_fields, series_layout
 from tallyloom.sources.outputs import Outputs
 from tallyloom.sources.schemas import ROW_ID, SPLIT, TARGET
 from tallyloom.sources.tables import Folders, read_table
@@ -50,11 +50,12 @@ def drop_constant_columns(spark: SparkSession, input_dir: Folders, output_dir: s
 
     Nulls are no value, so a column of nothing but nulls stays.
     """
-    splits = read_splits(spark, input_dir)
+    outputs = Outputs(spark, output_dir)
+    splits = read_parsed_splits(input_dir, outputs)
     verdicts = _profile(splits["train"]).selectExpr(
         "column_name", "column_no", "constant_value IS NOT NULL AS dropped", "constant_value"
     )
-    _store_only(Outputs(spark, output_dir), splits, verdicts.where("NOT dropped"))
+    _store_only(outputs, splits, verdicts.where("NOT dropped"))
     return verdicts
 
 
@@ -63,9 +64,10 @@ def drop_duplicate_columns(spark: SparkSession, input_dir: Folders, output_dir:
 
     Lists the verdict on each column that is not constant.
     """
-    splits = read_splits(spark, input_dir)
+    outputs = Outputs(spark, output_dir)
+    splits = read_parsed_splits(input_dir, outputs)
     verdicts = _varying_columns(splits["train"]).selectExpr("*", "duplicate_of IS NOT NULL AS dropped")
-    _store_only(Outputs(spark, output_dir), splits, verdicts.where("NOT dropped"))
+    _store_only(outputs, splits, verdicts.where("NOT dropped"))
     return verdicts.select("column_name", "duplicate_of", "dropped")
 
 
@@ -93,7 +95,7 @@ def header_column_groups(spark: SparkSession, input_dir: Folders) -> DataFrame:
     Fails if a line names a column that the wide table lacks.
     """
     train = read_split(spark, input_dir, "train")
-    fields = group_fields(read_table(spark, input_dir, GROUPS_TABLE))
+    fields = group_fields(read_table(spark, input_dir, GROUPS_TABLE), common_prefix(value_columns(train)))
     layout = series_layout(fields, value_columns(train))
     listed = sorted({column for group in layout.groups.values() for column in group})
     counts = column_occupancy(train, listed).select("column_name", "n_nonzero")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from typing import Any
+
 from pyspark.sql import SparkSession
 
-from tallyloom.plans.value.inputs import check_inputs
-from tallyloom.plans.value.models import VALUE_MODEL, predict_stage
+from tallyloom.plans.value.inputs import GroupSource, check_inputs
+from tallyloom.plans.value.models import VALUE_MODEL, predict_stage, value_learner
 from tallyloom.plans.value.recovery import recover_stage
+from tallyloom.sources.column_groups import MANGLED_FIELDS
 from tallyloom.sources.outputs import Outputs
 from tallyloom.sources.stages import Stage
 from tallyloom.sources.tables import Folders
@@ -15,19 +19,30 @@ STAGES = ("predict", "recover")
 
 
 def value_flow(
-    spark: SparkSession, input_dir: Folders, output_dir: str, stage: str = STAGES[-1], trees: int = VALUE_MODEL.trees
+    spark: SparkSession,
+    input_dir: Folders,
+    output_dir: str,
+    stage: str = STAGES[-1],
+    trees: int = VALUE_MODEL.trees,
+    settings: Mapping[str, Any] | None = None,
+    template: str | None = None,
+    cutoff: int | None = None,
+    header_files: Sequence[str] = (),
+    repairs: Mapping[str, str] = MANGLED_FIELDS,
 ) -> list[Stage]:
     """Run the value flow up to ``stage``, taking finished stages from ``output_dir``.
 
     Tables that differ in their value columns, or groups that name unknown ones, fail the run before the
-    model is fitted. After a stop in 'recover', the model is not fitted again.
+    model is fitted. After a stop in 'recover', the model is not fitted again. The other parameters are those of
+    ``value_prediction_run`` and ``value_recovery_run``.
     """
     if stage not in STAGES:
         raise ValueError(f"Unknown stage {stage!r}; choose from {', '.join(STAGES)}")
-    check_inputs(spark, input_dir, with_groups=stage == "recover")
+    groups = GroupSource(header_files, repairs)
+    check_inputs(spark, input_dir, groups if stage == "recover" else None)
     root = Outputs(spark, output_dir)
-    stages = [predict_stage(input_dir, root, trees)]
+    stages = [predict_stage(input_dir, root, value_learner(trees, settings), template)]
     if stage == "recover":
-        stages.append(recover_stage(input_dir, root, stages[-1]))
+        stages.append(recover_stage(input_dir, root, stages[-1], groups, cutoff))
     root.report(reused_stages=[done.name for done in stages if done.reused])
     return stages

@@ -2,17 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from typing import Any, NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.matching import SeriesLayout
-from tallyloom.sources.column_groups import group_fields, series_layout
+from tallyloom.sources import files
+from tallyloom.sources.column_groups import MANGLED_FIELDS, common_prefix, file_headers, group_fields, series_layout
+from tallyloom.sources.outputs import Outputs
 from tallyloom.sources.schemas import ROW_ID, TARGET
-from tallyloom.sources.tables import Folders, InputError, read_table, read_tables, table_columns
+from tallyloom.sources.stages import parsed_inputs
+from tallyloom.sources.tables import Folders, InputError, read_table, read_tables, table_columns, table_signatures
 
 WIDE_TABLES = {"train": "value_train", "test": "value_test"}
 GROUPS_TABLE = "column_groups"
 
 
+class GroupSource(NamedTuple):
+    """Where column groups are listed: in the headers of files, the primary group's first, or else in a table.
+
+    ``repairs`` gives the true spelling of fields that a spreadsheet has mangled.
+    """
+
+    header_files: Sequence[str] = ()
+    repairs: Mapping[str, str] = MANGLED_FIELDS
+    table: str = GROUPS_TABLE
+
+    def layout(self, spark: SparkSession, input_dir: Folders, columns: Sequence[str]) -> SeriesLayout:
+        """The cleaned groups, checked against the value columns of a wide table."""
+        paths = self.header_files
+        headers = file_headers(spark, paths) if paths else read_table(spark, input_dir, self.table)
+        return series_layout(group_fields(headers, common_prefix(columns), repairs=self.repairs), columns)
+
+    def signature(self, spark: SparkSession, input_dir: Folders) -> list[Any]:
+        """A value that changes whenever the groups may have."""
+        listed = [files.signature(spark, path) for path in self.header_files]
+        return [self.header_files, listed or table_signatures(spark, input_dir, [self.table]), dict(self.repairs)]
+
+
+# In the second bank's headers, a spreadsheet took one name for a date.
+LEDGER_GROUPS = GroupSource(repairs={"2-Sep": "sep02"}, table="ledger_groups")
+
+
 def value_columns(table: DataFrame) -> list[str]:
     """The columns that hold amounts, in table order."""
     return _amounts(table.columns)
@@ -30,17 +62,29 @@ def read_splits(spark: SparkSession, input_dir: Folders) -> dict[str, DataFrame]
     return splits
 
 
-def read_layout(spark: SparkSession, input_dir: Folders, table: DataFrame) -> SeriesLayout:
+def read_parsed_splits(input_dir: Folders, root: Outputs) -> dict[str, DataFrame]:
+    """``read_splits`` for jobs that make many passes. CSV is parsed once, and kept as Parquet under ``root``."""
+    return read_splits(root.spark, parsed_inputs(input_dir, root, list(WIDE_TABLES.values())))
+
+
+def read_parsed_train(input_dir: Folders, root: Outputs) -> DataFrame:
+    """The training table of ``read_parsed_splits`` alone."""
+    return read_split(root.spark, parsed_inputs(input_dir, root, [WIDE_TABLES["train"]]), "train")
+
+
+def read_layout(
+    spark: SparkSession, input_dir: Folders, table: DataFrame, groups: GroupSource = GroupSource()
+) -> SeriesLayout:
     """The cleaned column groups, checked against the columns of a wide table."""
-    return series_layout(group_fields(read_table(spark, input_dir, GROUPS_TABLE)), value_columns(table))
+    return groups.layout(spark, input_dir, value_columns(table))
 
 
-def check_inputs(spark: SparkSession, input_dir: Folders, with_groups: bool) -> None:
+def check_inputs(spark: SparkSession, input_dir: Folders, groups: GroupSource | None) -> None:
     """Fail as ``read_splits`` and ``read_layout`` would, from the wide tables' headers alone."""
     train, test = (table_columns(spark, input_dir, name) for name in WIDE_TABLES.values())
     _require_same_value_columns(train, test)
-    if with_groups:
-        series_layout(group_fields(read_table(spark, input_dir, GROUPS_TABLE)), _amounts(train))
+    if groups:
+        groups.layout(spark, input_dir, _amounts(train))
 
 
 def _amounts(columns: list[str]) -> list[str]:

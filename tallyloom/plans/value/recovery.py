@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +20,24 @@ from tallyloom.operators.matching import (
     lag_table,
     match_digests,
     shifted_matches,
+    store_digests,
     window_digests,
 )
 from tallyloom.operators.reshape import stack_tables
-from tallyloom.plans.value.inputs import GROUPS_TABLE, WIDE_TABLES, read_layout, read_split, read_splits
-from tallyloom.plans.value.models import PREDICTIONS, QUICK_TREES, predict_stage, stored_predictions
-from tallyloom.plans.value.rows import with_log_guess
+from tallyloom.plans.value.corrections import read_predictions, recovered_values, trusted_cutoff
+from tallyloom.plans.value.inputs import (
+    WIDE_TABLES,
+    GroupSource,
+    read_layout,
+    read_parsed_splits,
+    read_split,
+    read_splits,
+)
+from tallyloom.plans.value.models import PREDICTIONS, any_predict_stage, stored_predictions
+from tallyloom.plans.value.rows import log_guess
 from tallyloom.runtime import concurrently, materialize
+from tallyloom.sources import files
+from tallyloom.sources.column_groups import MANGLED_FIELDS
 from tallyloom.sources.keyed_table import KeyedTable
 from tallyloom.sources.outputs import Outputs
 from tallyloom.sources.schemas import ROW_ID, SPLIT, TARGET
@@ -36,16 +47,6 @@ from tallyloom.sources.tables import Folders, table_signatures
 RECOVERED, LAG_MATCHES = "recovered", "lag_matches"
 
 
-def trusted_cutoff(layout: SeriesLayout) -> int:
-    """Deliveries use the lags below this one. At the last lag a single step overlaps, which proves too little."""
-    return layout.lags[-1]
-
-
-def recovered_values(table: DataFrame, layout: SeriesLayout) -> DataFrame:
-    """The first match at a trusted lag, for each row that has one."""
-    return first_matches(shifted_matches(table, layout, range(trusted_cutoff(layout))))
-
-
 def shifted_match(spark: SparkSession, input_dir: Folders, lag: int = 0) -> DataFrame:
     """Find the training row that continues each row's series at one lag, and the future value it reveals."""
     train = read_split(spark, input_dir, "train")
@@ -58,21 +59,19 @@ def multi_lag_match(spark: SparkSession, input_dir: Folders, output_dir: str | N
     """Match the test rows at every lag, and export the value found at each beside the first trusted one."""
     test = read_split(spark, input_dir, "test")
     layout = read_layout(spark, input_dir, test)
-    return Outputs(spark, output_dir).deliver(LAG_MATCHES, _lag_table(test, shifted_matches(test, layout), layout))
+    digests = store_digests(window_digests(test, layout))
+    table = lag_table(digests.select(ROW_ID), match_digests(digests, layout.lags), layout.lags, trusted_cutoff(layout))
+    return Outputs(spark, output_dir).deliver(LAG_MATCHES, table)
 
 
 def pooled_first_match(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Match train and test together, which also finds continuations in the other table."""
     splits = read_splits(spark, input_dir)
     layout = read_layout(spark, input_dir, splits["train"])
-
-    def pooled(parts: Mapping[str, DataFrame]) -> DataFrame:
-        return stack_tables(parts, SPLIT).withColumn(ROW_ID, F.struct(SPLIT, ROW_ID))
-
-    digests = pooled({split: window_digests(table, layout) for split, table in splits.items()})
+    pooled = stack_tables({split: window_digests(table, layout) for split, table in splits.items()}, SPLIT)
+    digests = store_digests(pooled.withColumn(ROW_ID, F.struct(SPLIT, ROW_ID)))
     firsts = first_matches(match_digests(digests, range(trusted_cutoff(layout))))
-    ids = pooled({split: table.select(ROW_ID) for split, table in splits.items()})
-    return attach(ids, firsts, [ROW_ID]).selectExpr(
+    return attach(digests.select(ROW_ID), firsts, [ROW_ID]).selectExpr(
         "id.*",
         "lag AS first_lag",
         f"value AS {RECOVERED}",
@@ -113,34 +112,51 @@ def best_lag_recompile(spark: SparkSession, input_dir: Folders) -> DataFrame:
 
 
 def value_recovery_run(
-    spark: SparkSession, input_dir: Folders, output_dir: str | None = None, trees: int = QUICK_TREES
+    spark: SparkSession,
+    input_dir: Folders,
+    output_dir: str | None = None,
+    predictions: str | None = None,
+    cutoff: int | None = None,
+    header_files: Sequence[str] = (),
+    repairs: Mapping[str, str] = MANGLED_FIELDS,
 ) -> DataFrame:
-    """Replace the model's stored test predictions by recovered targets, and report what matching achieves.
+    """Replace test predictions by recovered targets, and report what matching achieves.
 
-    The model is fitted first unless ``output_dir`` holds its predictions for these inputs and ``trees``.
+    ``predictions`` is a CSV file. Without it, those that any model stored in ``output_dir`` for these inputs are used,
+    and left as they are; the default model is fitted only if there are none. Test uses the lags below ``cutoff``, by
+    default all but the last. ``header_files`` may list the column groups in place of the table.
     """
-    root = Outputs(spark, output_dir)
-    return recover_stage(input_dir, root, predict_stage(input_dir, root, trees), reuse=False).outputs.load(RECOVERED)
+    root, groups = Outputs(spark, output_dir), GroupSource(header_files, repairs)
+    predicted = predictions or any_predict_stage(input_dir, root)
+    return recover_stage(input_dir, root, predicted, groups, cutoff, reuse=False).outputs.load(RECOVERED)
 
 
-def recover_stage(input_dir: Folders, root: Outputs, predicted: Stage, reuse: bool = True) -> Stage:
-    """The final predictions under ``root``, with each split's statistics per lag and the test match table."""
+def recover_stage(
+    input_dir: Folders, root: Outputs, predicted: Stage | str, groups: GroupSource, cutoff: int | None, reuse: bool = True
+) -> Stage:
+    """A stage's or a CSV file's predictions made final under ``root``, with the statistics and matches per lag."""
+    spark, is_file = root.spark, isinstance(predicted, str)
 
     def build(outputs: Outputs) -> None:
-        train, test = read_splits(root.spark, input_dir).values()
-        layout = read_layout(root.spark, input_dir, train)
-        best_lag, firsts = concurrently(
-            root.spark, [partial(_tune_on_train, outputs, train, layout), partial(_match_test, outputs, test, layout)]
-        )
-        predictions = stored_predictions(predicted).withColumn("model_prediction", F.col(TARGET))
+        given = read_predictions(spark, predicted) if is_file else stored_predictions(predicted)
+        train, test = read_parsed_splits(input_dir, root).values()
+        layout = read_layout(spark, input_dir, train, groups)
+        match_test = partial(_match_test, outputs, test, layout, trusted_cutoff(layout, cutoff))
+        best_lag, firsts = concurrently(spark, [partial(_tune_on_train, outputs, train, layout), match_test])
+        predictions = given.withColumn("model_prediction", F.col(TARGET))
         final = override(predictions, firsts, ROW_ID, TARGET, "value").selectExpr(
             ROW_ID, f"value AS {RECOVERED}", "lag AS recovered_lag", "model_prediction", TARGET
         )
         stored = outputs.store(RECOVERED, final.withColumn("best_lag", F.lit(best_lag)))
         outputs.export(PREDICTIONS, stored.select(ROW_ID, TARGET))
 
-    inputs = table_signatures(root.spark, input_dir, [*WIDE_TABLES.values(), GROUPS_TABLE])
-    return run_stage(root, "recover", {predicted.name: predicted.build_id, **inputs}, build, reuse)
+    basis = {
+        "predictions": files.signature(spark, predicted) if is_file else predicted.build_id,
+        "groups": groups.signature(spark, input_dir),
+        "cutoff": cutoff,
+        **table_signatures(spark, input_dir, list(WIDE_TABLES.values())),
+    }
+    return run_stage(root, "recover", basis, build, reuse)
 
 
 class PredictionStore:
@@ -165,11 +181,10 @@ class PredictionStore:
 
 
 def _scored_rows(train: DataFrame, layout: SeriesLayout) -> DataFrame:
-    return attach(with_log_guess(train), first_matches(shifted_matches(train, layout)), [ROW_ID])
-
-
-def _lag_table(table: DataFrame, matches: DataFrame, layout: SeriesLayout) -> DataFrame:
-    return lag_table(table.select(ROW_ID), matches, layout.lags, trusted_cutoff(layout))
+    """Each row's target, fallback guess and first match, from one scan."""
+    extras = {TARGET: TARGET, "fallback": log_guess(train)}
+    digests = store_digests(window_digests(train, layout, extras))
+    return attach(digests.select(ROW_ID, *extras), first_matches(match_digests(digests, layout.lags)), [ROW_ID])
 
 
 def _tune_on_train(outputs: Outputs, train: DataFrame, layout: SeriesLayout) -> int:
@@ -181,14 +196,15 @@ def _tune_on_train(outputs: Outputs, train: DataFrame, layout: SeriesLayout) ->
     curves = attach(scores.withColumnRenamed("cutoff", "lag"), coverage.withColumnRenamed("max_lag", "lag"), ["lag"])
     outputs.export("train_lags", curves)
     cutoff, score = best_cutoff(scores, n_lags)
-    outputs.report(best_lag=cutoff, best_score=score, test_cutoff=trusted_cutoff(layout))
+    outputs.report(best_lag=cutoff, best_score=score)
     return cutoff
 
 
-def _match_test(outputs: Outputs, test: DataFrame, layout: SeriesLayout) -> DataFrame:
-    """Export test's counts and match table per lag, and return its first trusted matches."""
+def _match_test(outputs: Outputs, test: DataFrame, layout: SeriesLayout, cutoff: int) -> DataFrame:
+    """Export test's counts and match table per lag, and return its first matches below the cutoff."""
     matches = materialize(shifted_matches(test, layout).where("value != 0"))
     counts = coverage_curve(first_matches(matches), len(layout.lags))
     outputs.export("test_lags", counts.selectExpr("max_lag AS lag", "leaky_count"))
-    outputs.export(LAG_MATCHES, _lag_table(test, matches, layout))
-    return first_matches(matches, trusted_cutoff(layout))
+    outputs.export(LAG_MATCHES, lag_table(test.select(ROW_ID), matches, layout.lags, cutoff))
+    outputs.report(test_cutoff=cutoff)
+    return first_matches(matches, cutoff)

@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.names import double_array
+from tallyloom.functions.scalar import array_total, ratio
 from tallyloom.learning.metrics import regression_errors
 from tallyloom.operators.column_selection import nonzero_cells
 from tallyloom.operators.profiling import table_shapes
@@ -21,11 +23,11 @@ from tallyloom.sources.tables import Folders
 TYPICAL_LOG_TARGET = 14.49
 
 
-def with_log_guess(table: DataFrame) -> DataFrame:
-    """The id, any target, and ``fallback``: the mean log1p of the row's amounts, as a guess at its log target."""
-    keep = [column for column in (ROW_ID, TARGET) if column in table.columns]
-    guesses = row_statistics(table, keep, value_columns(table), {"fallback": "positive_mean_log"})
-    return guesses.fillna({"fallback": TYPICAL_LOG_TARGET})
+def log_guess(table: DataFrame) -> str:
+    """SQL for the mean log1p of a row's amounts, as a guess at its log target."""
+    amounts = f"filter(array_remove({double_array(value_columns(table))}, 0D), v -> v > 0)"
+    mean = ratio(array_total("amounts", "log1p(v)"), "size(amounts)")
+    return f"coalesce(transform(array({amounts}), amounts -> {mean})[0], {TYPICAL_LOG_TARGET}D)"
 
 
 def row_nonzero_stats(spark: SparkSession, input_dir: Folders) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +12,15 @@ from tallyloom.functions.names import quote
 from tallyloom.operators.graphs import chain_ends, connected_components
 from tallyloom.operators.group_discovery import discover_groups
 from tallyloom.operators.joins import attach, salted_join
-from tallyloom.operators.matching import HORIZON, first_matches, group_agreement, shifted_matches
-from tallyloom.plans.value.inputs import GROUPS_TABLE, read_layout, read_split, read_splits, value_columns
+from tallyloom.operators.matching import HORIZON, SeriesLayout, first_matches, group_agreement, shifted_matches
+from tallyloom.plans.value.inputs import GROUPS_TABLE, LEDGER_GROUPS, read_layout, read_split, read_splits, value_columns
 from tallyloom.runtime import materialize
-from tallyloom.sources.column_groups import COLUMN_PREFIX, group_fields
+from tallyloom.sources.column_groups import common_prefix
 from tallyloom.sources.outputs import Outputs
 from tallyloom.sources.schemas import ROW_ID, TARGET
 from tallyloom.sources.tables import Folders, read_table
 
-_FOUND_GROUP = pa.schema(
+_GROUP = pa.schema(
     {
         "group_no": pa.int64(),
         "columns": pa.list_(pa.string()),
@@ -97,25 +99,50 @@ def column_group_discovery(
 ) -> DataFrame:
     """Find column groups that are not listed yet, from the matched rows of both wide tables.
 
-    Returns the final match key, one row per group and step. A ``discovered`` group carries the pass that found
-    it, the pairs that tested it and the share that agreed. All groups are also stored as ``column_groups``,
-    for jobs that are given this output folder ahead of the raw one.
+    Returns one row per group and step. A ``discovered`` group carries the pass that found it, the pairs that tested it
+    and the share that agreed. One with unknown steps has no column there, and is not ``in_match_key``. The others are
+    also stored as ``column_groups``, for jobs that are given this output folder ahead of the raw one.
     """
-    outputs = Outputs(spark, output_dir)
     train, test = read_splits(spark, input_dir).values()
     layout = read_layout(spark, input_dir, train)
-    found = discover_groups([train, test], value_columns(train), layout, min_agreement)
-    groups = spark.createDataFrame(pa.Table.from_pylist([group._asdict() for group in found], _FOUND_GROUP))
-
-    header = f"array_join(transform(columns, name -> substring(name, {len(COLUMN_PREFIX) + 1})), ',') AS header_line"
-    headers = groups.selectExpr("group_no", "'discovered' AS origin", header)
-    listed = read_table(spark, input_dir, GROUPS_TABLE).select(headers.columns)
-    fields = group_fields(outputs.store(GROUPS_TABLE, listed.unionByName(headers)))
-    outputs.report(listed_groups=len(layout.groups), discovered_groups=len(found))
-    return attach(fields, groups, ["group_no"]).selectExpr(
-        *fields.columns,
+    return _discover(Outputs(spark, output_dir), [train, test], layout, GROUPS_TABLE, min_agreement)
+
+
+def ledger_group_discovery(
+    spark: SparkSession, input_dir: Folders, output_dir: str | None = None, min_agreement: float = 0.9
+) -> DataFrame:
+    """Find the unlisted series of the second bank's ledger, as ``column_group_discovery`` does for the value tables.
+
+    Many of its accounts move in no listed series, so some series only show once others have joined the match key.
+    """
+    ledger = read_table(spark, input_dir, "ledger_windows").drop("forecast").withColumnRenamed("row_id", ROW_ID)
+    layout = read_layout(spark, input_dir, ledger, LEDGER_GROUPS)
+    return _discover(Outputs(spark, output_dir), [ledger], layout, LEDGER_GROUPS.table, min_agreement)
+
+
+def _discover(
+    outputs: Outputs, tables: Sequence[DataFrame], layout: SeriesLayout, store_as: str, min_agreement: float
+) -> DataFrame:
+    columns = value_columns(tables[0])
+    found = discover_groups(tables, columns, layout, min_agreement)
+    records = [{"group_no": no, "columns": names} for no, names in layout.groups.items()] + [g._asdict() for g in found]
+    groups = outputs.spark.createDataFrame(pa.Table.from_pylist(records, _GROUP)).selectExpr(
+        "*",
+        f"group_no = {layout.primary} AS is_primary",
         "search_pass IS NOT NULL AS discovered",
-        "search_pass",
-        "n_informative",
+        "forall(columns, name -> name IS NOT NULL) AS in_match_key",
+    )
+    headers = groups.where("in_match_key").selectExpr(
+        "group_no",
+        "CASE WHEN is_primary THEN 'primary' WHEN discovered THEN 'discovered' ELSE 'listed' END AS origin",
+        f"array_join(transform(columns, name -> substr(name, {len(common_prefix(columns)) + 1})), ',') AS header_line",
+    )
+    outputs.store(store_as, headers)
+    n_whole = sum(group.is_whole for group in found)
+    outputs.report(listed_groups=len(layout.groups), discovered_groups=n_whole, partial_groups=len(found) - n_whole)
+    return groups.selectExpr(
+        "group_no",
+        "posexplode(columns) AS (step, column_name)",
+        *["is_primary", "discovered", "in_match_key", "search_pass", "n_informative"],
         "n_agree / n_informative AS agreement",
     )

@@ -20,11 +20,20 @@ COLUMN_PREFIX = "v_"
 MAX_GROUP_FIELDS = 500_000
 
 
-def file_headers(spark: SparkSession, paths: Sequence[str], first_no: int = 1) -> DataFrame:
-    """``(group_no, origin, header_line)`` for CSV files whose headers each list a group. Their rows are not read."""
+def file_headers(spark: SparkSession, paths: Sequence[str], first_no: int = 0) -> DataFrame:
+    """``(group_no, origin, header_line)`` for CSV files whose headers each list a group. Their rows are not read.
+
+    Group 0 is the primary one.
+    """
     lines = text_array([spark.read.text(path).first().value for path in paths])
     numbered = spark.range(1, numPartitions=1).select(F.posexplode(lines).alias("place", "header_line"))
-    return numbered.selectExpr(f"place + {first_no}L AS group_no", "'file' AS origin", "header_line")
+    number = f"place + {first_no}L"
+    return numbered.selectExpr(f"{number} AS group_no", f"IF({number} = 0, 'primary', 'file') AS origin", "header_line")
+
+
+def common_prefix(columns: Collection[str]) -> str:
+    """What header lines leave out of the names: ``COLUMN_PREFIX`` if every value column has it, else nothing."""
+    return COLUMN_PREFIX if all(column.startswith(COLUMN_PREFIX) for column in columns) else ""
 
 
 def group_fields(
@@ -35,15 +44,12 @@ def group_fields(
 ) -> DataFrame:
     """Turn ``(group_no, origin, header_line)`` into ``(group_no, step, column_name, is_primary)``."""
     fields = F.filter(F.split("header_line", ","), lambda field: ~field.isin(*ignored))
-    return (
-        headers.select("group_no", "origin", F.posexplode(fields).alias("step", "field"))
-        .replace(dict(repairs), subset="field")
-        .select(
-            "group_no",
-            "step",
-            F.concat(F.lit(prefix), "field").alias("column_name"),
-            (F.col("origin") == "primary").alias("is_primary"),
-        )
+    repaired = F.map_from_arrays(text_array(list(repairs)), text_array(list(repairs.values())))[F.col("field")]
+    return headers.select("group_no", "origin", F.posexplode(fields).alias("step", "field")).select(
+        "group_no",
+        "step",
+        F.concat(F.lit(prefix), F.coalesce(repaired, "field")).alias("column_name"),
+        (F.col("origin") == "primary").alias("is_primary"),
     )
 
 

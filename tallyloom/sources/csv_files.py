@@ -1,16 +1,24 @@
-"""Headered UTF-8 CSV files: quotes are doubled, nothing is trimmed, and null is an empty field."""
+"""Headered UTF-8 CSV files: quotes are doubled, nothing is trimmed, and null is an empty field.
+
+Files of any size are read in the same way. Every line end, be it LF, CRLF or CR, ends a row, blank lines are skipped,
+and a large file is read by many tasks. Line breaks inside quotes must be declared, and then a file takes one task.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.functions.csv_text import has_open_quote
+from tallyloom.functions.names import quote
 from tallyloom.sources import files
 
-# Up to this size a table is simply read with one task per file, which allows line breaks inside quotes.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+QUOTED_LINE_BREAKS_SETTING = "spark.tallyloom.csv.quotedLineBreaks"
 
+_LINE_BREAK = r"[\r\n]"
+_LINE_BREAKS_MARKER = "_QUOTED_LINE_BREAKS"
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -23,27 +31,38 @@ _DIALECT = {
 
 
 def write_csv(frame: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of CSV files, each with a header."""
-    frame.write.mode(mode).options(**_DIALECT, emptyValue="", lineSep="\n").csv(path)
+    """Write a folder of CSV files, each with a header. If a field holds a line break, a marker there declares it."""
+    texts = F.concat_ws("", *[quote(column) for column, type_name in frame.dtypes if type_name == "string"])
+    seen = Observation()
+    watched = frame.observe(seen, F.count_if(texts.rlike(_LINE_BREAK)).alias("rows_with_breaks"))
+    watched.write.mode(mode).options(**_DIALECT, emptyValue="", lineSep="\n").csv(path)
+    if seen.get["rows_with_breaks"] or re.search(_LINE_BREAK, "".join(frame.columns)):
+        files.write_json(frame.sparkSession, f"{path}/{_LINE_BREAKS_MARKER}", True)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, null_token: str = "") -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    null_token: str = "",
+    quoted_line_breaks: bool = False,
+) -> DataFrame:
     """Read CSV files, failing on a malformed row or a header that contradicts ``schema``.
 
     Without a schema the types are inferred, at the price of one more pass. Fields equal to ``null_token``
-    are null, like empty ones.
+    are null, like empty ones. ``quoted_line_breaks`` also holds where ``write_csv`` has declared them, and for all
+    files if the session sets ``spark.tallyloom.csv.quotedLineBreaks``.
     """
     reader = spark.read.options(**_DIALECT, nullValue=null_token, mode="FAILFAST", enforceSchema=False)
-    return reader.csv(path, schema=schema, inferSchema=schema is None, multiLine=not _worth_splitting(spark, path))
+    multi_line = quoted_line_breaks or _declares_line_breaks(spark, path)
+    return reader.csv(path, schema=schema, inferSchema=schema is None, multiLine=multi_line)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names in the first line."""
-    return spark.read.options(**_DIALECT).csv(path).columns
+    """The column names in the first row."""
+    return spark.read.options(**_DIALECT).csv(path, multiLine=_declares_line_breaks(spark, path)).columns
 
 
-def _worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether the table is large and can safely be cut at any line break, because none lies inside quotes."""
-    if files.size(spark, path) <= WHOLE_FILE_BYTES:
-        return False
-    return spark.read.text(path).where(has_open_quote("value")).isEmpty()
+def _declares_line_breaks(spark: SparkSession, path: str) -> bool:
+    for_all_files = spark.conf.get(QUOTED_LINE_BREAKS_SETTING, "false").lower() == "true"
+    return for_all_files or files.exists(spark, f"{path}/{_LINE_BREAKS_MARKER}")

@@ -29,6 +29,8 @@ _APPLICATION_FIELDS = {
     ),
 }
 
+_GROUP_FIELDS = {"group_no": "bigint", "origin": "string", "header_line": "string"}
+
 SCHEMAS: dict[str, dict[str, str]] = {
     "application_train": {APPLICANT: "bigint", TARGET: "int", **_APPLICATION_FIELDS},
     "application_test": {APPLICANT: "bigint", **_APPLICATION_FIELDS},
@@ -77,8 +79,10 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
     "value_train": {ROW_ID: "string", TARGET: "double"},
     "value_test": {ROW_ID: "string"},
-    "column_groups": {"group_no": "bigint", "origin": "string", "header_line": "string"},
+    "column_groups": _GROUP_FIELDS,
+    "ledger_windows": {"row_id": "bigint", "forecast": "double"},
+    "ledger_groups": _GROUP_FIELDS,
 }
 
 # Tables of any width, in which every column that is not declared above holds amounts.
-WIDE_TABLES = ("value_train", "value_test")
+WIDE_TABLES = ("value_train", "value_test", "ledger_windows")

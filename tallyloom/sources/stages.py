@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
+from tallyloom.runtime import concurrently
 from tallyloom.sources import files
 from tallyloom.sources.outputs import Outputs
+from tallyloom.sources.tables import Folders, folder_list, locate_table, read_table, table_signatures
 
 MANIFEST = "_stage.json"
 
@@ -34,14 +37,10 @@ def run_stage(
     a finished stage. Neither is a result whose tables were damaged, nor one with another value for any entry
     of ``basis``. An entry that is left out, such as an input since archived, is not compared.
     """
+    if reuse and (finished := finished_stage(root, name, basis)):
+        return finished
     spark = root.spark
     outputs = Outputs(spark, root.path(name))
-    basis = json.loads(json.dumps(basis))
-    manifest = files.read_json(spark, outputs.path(MANIFEST)) or {}
-    if reuse and manifest.get("finished") and all(manifest["basis"].get(k) == v for k, v in basis.items()):
-        if manifest["tables"].items() <= _table_signatures(outputs).items():
-            return Stage(name, outputs, manifest["build_id"], reused=True)
-
     files.write_json(spark, outputs.path(MANIFEST), {"finished": False})
     build(outputs)
     build_id = uuid.uuid4().hex
@@ -50,6 +49,31 @@ def run_stage(
     return Stage(name, outputs, build_id, reused=False)
 
 
+def finished_stage(root: Outputs, name: str, basis: Mapping[str, Any]) -> Stage | None:
+    """The stage that ``run_stage`` would reuse on this ``basis``, if there is one."""
+    outputs = Outputs(root.spark, root.path(name))
+    manifest = files.read_json(root.spark, outputs.path(MANIFEST)) or {}
+    wanted = json.loads(json.dumps(basis))
+    if not manifest.get("finished") or any(manifest["basis"].get(entry) != value for entry, value in wanted.items()):
+        return None
+    is_intact = manifest["tables"].items() <= _table_signatures(outputs).items()
+    return Stage(name, outputs, manifest["build_id"], reused=True) if is_intact else None
+
+
+def parsed_inputs(input_dir: Folders, root: Outputs, names: Sequence[str]) -> Folders:
+    """Input folders in which the named tables are Parquet. A CSV delivery is parsed once, into a stage of its own."""
+    spark = root.spark
+
+    def parse(name: str) -> str:
+        def build(outputs: Outputs) -> None:
+            outputs.store(name, read_table(spark, input_dir, name))
+
+        return run_stage(root, f"parsed/{name}", table_signatures(spark, input_dir, [name]), build).outputs.folder
+
+    as_text = [name for name in names if (locate_table(spark, input_dir, name) or "").endswith(".csv")]
+    return [*concurrently(spark, [partial(parse, name) for name in as_text]), *folder_list(input_dir)]
+
+
 def _table_signatures(outputs: Outputs) -> dict[str, str]:
     names = files.list_names(outputs.spark, outputs.folder)
     tables = [name for name in names if name.endswith((".parquet", ".csv"))]

@@ -23,10 +23,14 @@ class InputError(ValueError):
     """An input table is absent or lacks what a job needs."""
 
 
+def folder_list(input_dir: Folders) -> Sequence[str | PathLike]:
+    """The input folders, be they one or several."""
+    return [input_dir] if isinstance(input_dir, str | PathLike) else input_dir
+
+
 def locate_table(spark: SparkSession, input_dir: Folders, name: str) -> str | None:
     """The path of a table, or None if it is absent."""
-    folders = [input_dir] if isinstance(input_dir, str | PathLike) else input_dir
-    candidates = (f"{folder}/{name}.{suffix}" for folder in folders for suffix in ("parquet", "csv"))
+    candidates = (f"{folder}/{name}.{suffix}" for folder in folder_list(input_dir) for suffix in ("parquet", "csv"))
     return next((path for path in candidates if files.exists(spark, path)), None)
 
 
@@ -51,6 +55,16 @@ def read_tables(spark: SparkSession, input_dir: Folders, names: Sequence[str]) -
     return dict(zip(names, concurrently(spark, [partial(read_table, spark, input_dir, name) for name in names])))
 
 
+def read_csv_columns(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """Some columns, found in any case, of headered CSV that a caller supplies. Fails at once if one is missing."""
+    spellings = {column.lower(): column for column in types}
+    header = [spellings.get(column.lower(), column) for column in read_header(spark, path)]
+    if missing := [column for column in types if column not in header]:
+        raise InputError(f"{path} lacks the columns {', '.join(missing)}")
+    table = read_csv(spark, path, _schema(header, dict.fromkeys(header, "string") | types))
+    return table.select(*map(quote, types))
+
+
 def table_signatures(spark: SparkSession, input_dir: Folders, names: Sequence[str]) -> dict[str, str]:
     """For each table that is present, a text that changes when the table is delivered anew."""
     paths = {name: locate_table(spark, input_dir, name) for name in names}

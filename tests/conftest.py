@@ -19,7 +19,7 @@ from tallyloom.sources.schemas import SCHEMAS, WIDE_TABLES
 from tests.support import sample_dir
 
 NEVER_NULL = """sk_id_curr sk_id_prev sk_id_bureau id target line_id file_name raw_line
-    group_no origin header_line""".split()
+    group_no origin header_line row_id""".split()
 # Rows that share one of these ids are copies of one record, and must stay so.
 RECORD_IDS = {"bureau": "sk_id_bureau", "previous_application": "sk_id_prev"}
 HISTORIES = ("bureau", "previous_application", "installments_payments", "pos_cash_balance", "credit_card_balance")

@@ -9,9 +9,8 @@ from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 
 from tallyloom.functions.csv_text import split_fields
-from tallyloom.sources import csv_files
 from tallyloom.sources.column_groups import file_headers, group_fields, series_layout
-from tallyloom.sources.csv_files import read_csv, write_csv
+from tallyloom.sources.csv_files import QUOTED_LINE_BREAKS_SETTING, read_csv, write_csv
 from tallyloom.sources.raw_lines import infer_types, parse_lines
 from tallyloom.sources.tables import InputError, read_table
 from tests.support import frame_of, rows_of
@@ -26,25 +25,38 @@ def lines_of(spark, lines):
     return frame_of(spark, "line_id bigint, raw_line string", list(enumerate(lines)))
 
 
-@pytest.mark.parametrize("counts_as_large", [False, True])
-def test_written_values_come_back_exactly(spark, tmp_path, monkeypatch, counts_as_large):
-    if counts_as_large:
-        monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+def test_written_values_come_back_exactly(spark, tmp_path):
     rows = [(text, x, text) for text in TEXTS for x in NUMBERS]
     frame = frame_of(spark, "first string, x double, last string", rows)
     write_csv(frame, str(tmp_path / "table"))
     assert rows_of(read_csv(spark, str(tmp_path / "table"), frame.schema)) == rows_of(frame)
 
 
-def test_a_lone_carriage_return_survives_in_a_large_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
-    frame = frame_of(spark, "id int, text string", [(1, "a\rb"), (2, "c")])
+@pytest.mark.parametrize("rows", [[(1, "a\rb"), (2, "c")], [(1, ' "a", \\ '), (None, " "), (None, None)], []])
+def test_exports_come_back_with_a_lone_carriage_return_without_breaks_and_without_rows(spark, tmp_path, rows):
+    frame = frame_of(spark, "id int, text string", rows)
     write_csv(frame, str(tmp_path / "table"))
     assert rows_of(read_csv(spark, str(tmp_path / "table"), frame.schema)) == rows_of(frame)
 
 
-def test_a_large_file_without_inner_line_breaks_is_read_by_many_tasks(spark, tmp_path, monkeypatch, configure):
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+@pytest.mark.parametrize("split_bytes", [7, 1 << 20])
+def test_mixed_line_ends_and_blank_lines_read_alike_however_a_file_is_split(spark, tmp_path, configure, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    (tmp_path / "mixed.csv").write_bytes(b"a,b\n1,x\r\n\n   \n2,y\r3,z")
+    assert rows_of(read_csv(spark, str(tmp_path / "mixed.csv"), "a int, b string")) == [(1, "x"), (2, "y"), (3, "z")]
+
+
+def test_quoted_line_breaks_in_a_foreign_file_must_be_declared(spark, tmp_path, configure):
+    path, schema = tmp_path / "notes.csv", "a int, b string"
+    path.write_text('a,b\n1,"x\ny"\n')
+    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+        read_csv(spark, str(path), schema).collect()
+    assert rows_of(read_csv(spark, str(path), schema, quoted_line_breaks=True)) == [(1, "x\ny")]
+    configure(QUOTED_LINE_BREAKS_SETTING, True)
+    assert rows_of(read_csv(spark, str(path), schema)) == [(1, "x\ny")]
+
+
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 1000)
     (tmp_path / "big.csv").write_text("id,text\n" + "".join(f'{i},"a,""b"""\n' for i in range(500)))
     table = read_csv(spark, str(tmp_path / "big.csv"))
@@ -126,7 +138,7 @@ def test_missing_tables_and_columns_fail_at_once_and_bad_numbers_on_reading(spar
 def test_groups_come_from_file_headers_and_are_checked(spark, tmp_path):
     (tmp_path / "pattern.csv").write_text(",7.31E+32,007,Unnamed: 0,1e5,value_count\n0,1,2,3,4,5\n")
     primary = frame_of(spark, "group_no bigint, origin string, header_line string", [(0, "primary", "c,b,a")])
-    fields = group_fields(primary.union(file_headers(spark, [str(tmp_path / "pattern.csv")])))
+    fields = group_fields(primary.union(file_headers(spark, [str(tmp_path / "pattern.csv")], first_no=1)))
     columns = ["v_a", "v_b", "v_c", "v_731054e27", "v_007", "v_1e5"]
     layout = series_layout(fields, columns)
     assert layout.groups == {0: ["v_c", "v_b", "v_a"], 1: columns[3:]} and layout.primary == 0

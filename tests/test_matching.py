@@ -9,7 +9,16 @@ import pytest
 from tallyloom.operators import bands
 from tallyloom.operators.group_discovery import Vote, discover_groups, line_up
 from tallyloom.operators.match_curves import best_cutoff, coverage_curve, error_curve
-from tallyloom.operators.matching import SeriesLayout, first_matches, group_agreement, lag_table, shifted_matches
+from tallyloom.operators.matching import (
+    SeriesLayout,
+    first_matches,
+    group_agreement,
+    lag_table,
+    match_digests,
+    shifted_matches,
+    store_digests,
+    window_digests,
+)
 from tests.support import frame_of, physical_plan, rows_of
 
 WINDOWS = {
@@ -75,22 +84,24 @@ def test_matches_equal_brute_force_among_many_repeats(spark, seed):
     assert rows_of(shifted_matches(*wide_table(spark, windows))) == expected
 
 
-def test_a_table_in_many_files_is_matched_with_one_scan_one_shuffle_and_no_join(spark, tmp_path):
+@pytest.mark.parametrize(("layout_on_disk", "n_scans"), [("many files", 1), ("one file", 4), ("csv", 1)])
+def test_only_parquet_in_few_splits_is_banded_and_the_tally_never_sorts(
+    spark, tmp_path, monkeypatch, layout_on_disk, n_scans
+):
+    monkeypatch.setattr(bands, "BAND_COLUMNS", 1)
     windows = cut_windows(4, lambda draw: draw.choice([0.0, None, 1.0, 2.0]), spark.sparkContext.defaultParallelism)
     frame, layout = wide_table(spark, windows)
-    frame.write.option("maxRecordsPerFile", 5).parquet(str(tmp_path / "wide"))
-    matches = shifted_matches(spark.read.parquet(str(tmp_path / "wide")), layout)
-    plan = physical_plan(matches)
-    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 1, 0)
+    path, source = str(tmp_path / "wide table"), "csv" if layout_on_disk == "csv" else "parquet"
+    frame.coalesce(1).write.save(path, source, maxRecordsPerFile=5 if layout_on_disk == "many files" else 0)
+    digests = window_digests(spark.read.load(path, source, frame.schema), layout, {"newest": "g0_0"})
+    assert physical_plan(digests).count("FileScan") == n_scans
+    assert rows_of(digests.select("id", "newest")) == rows_of(frame.select("id", "g0_0"))
+
+    matches = match_digests(store_digests(digests), layout.lags)
+    assert "SortAggregate" not in physical_plan(matches) and "FileScan" not in physical_plan(matches)
     assert rows_of(matches) == brute_force_matches(windows)
 
 
-def test_uneven_bands_give_the_same_matches(spark, monkeypatch):
-    monkeypatch.setattr(bands, "BAND_COLUMNS", 1)
-    windows = cut_windows(4, lambda draw: draw.choice([0.0, None, 1.0, 2.0]))
-    assert rows_of(shifted_matches(*wide_table(spark, windows))) == brute_force_matches(windows)
-
-
 def test_impossible_lags_and_ragged_groups_are_refused(spark):
     frame, layout = wide_table(spark, WINDOWS)
     with pytest.raises(ValueError, match="between 0 and 2"):
@@ -146,6 +157,23 @@ def test_hidden_groups_are_found_in_order_and_noise_is_not(spark):
     assert sorted(group.group_no for group in found) == [1, 2]
 
 
+def test_a_second_pass_finds_what_the_first_cannot_and_a_partial_group_keeps_its_gap(spark):
+    # Some accounts move in groups 0 and 1, and the others in 1, 2 and 3 only.
+    still = {"a": (2, 3), "b": (0,)}
+    windows = {
+        kind + row_id: [[0.0] * 6 if group in still[kind] else cells for group, cells in enumerate(row)]
+        for seed, kind in enumerate(still)
+        for row_id, row in cut_windows(seed, lambda draw: draw.random(), n_groups=4).items()
+    }
+    frame, layout = wide_table(spark, windows)
+    found = discover_groups([frame], frame.drop("id", "g3_2").columns, layout.primary_only())
+    assert [(group.columns, group.search_pass, group.is_whole) for group in found] == [
+        (layout.groups[1], 1, True),
+        (layout.groups[2], 2, True),
+        (["g3_0", "g3_1", None, "g3_3", "g3_4", "g3_5"], 3, False),
+    ]
+
+
 def test_weak_votes_that_contradict_strong_ones_are_ignored():
     votes = [Vote(9, 10, 12, 2), Vote(9, 11, 13, 2), Vote(8, 10, 13, 3), Vote(1, 10, 99, 2), Vote(1, 13, 98, 2)]
     assert line_up(votes, 4) == [[10, 11, 12, 13]]

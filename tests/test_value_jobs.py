@@ -9,13 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyloom.operators.matching import SeriesLayout
-from tallyloom.plans.value import columns, models, recovery, recovery_sql, rows, series
+from tallyloom.plans.value import columns, models, recovery, recovery_sql, rows, series, tuning
 from tallyloom.plans.value.flow import value_flow
 from tallyloom.plans.value.inputs import read_layout, read_split
 from tallyloom.sources.outputs import Outputs
 from tests.support import Stop, frame_of, read_csv_folder, read_report, rows_of, run_sql, sample_dir, stop
 
 SAMPLES = sample_dir("sf0.01")
+SHORT_GRID = {"leaves": (7, 15), "rate": (0.025,), "trees": (5, 10)}
 
 
 def sample(split):
@@ -32,7 +33,7 @@ def label():
 
 
 def test_all_baselines_beat_the_mean(spark, tmp_path, label):
-    scores = models.value_baseline_comparison(spark, SAMPLES, str(tmp_path)).toPandas()
+    scores = models.value_baseline_comparison(spark, SAMPLES, str(tmp_path), trees=10).toPandas()
     report = read_report(tmp_path)
     assert len(scores) == 12 and (-scores.mean_neg_mse < 0.8 * label.var()).all()
     assert set(scores.n_features) == {report["value_columns"]["without_duplicates"]}
@@ -40,7 +41,7 @@ def test_all_baselines_beat_the_mean(spark, tmp_path, label):
 
 
 def test_the_forest_predicts_within_the_range_of_the_targets(spark, label):
-    result = by_id(models.forest_regressor(spark, SAMPLES).toPandas())
+    result = by_id(models.forest_regressor(spark, SAMPLES, trees=16).toPandas())
     logs = np.log1p(result.prediction)
     assert len(result) == len(label) + len(sample("test")) and list(result.fold.isna()) == list(result.split == "test")
     assert logs.between(label.min() - 1e-9, label.max() + 1e-9).all()
@@ -48,17 +49,32 @@ def test_the_forest_predicts_within_the_range_of_the_targets(spark, label):
 
 
 def test_the_grid_search_reports_its_best_combination(spark, tmp_path, label):
-    results = models.value_grid_search(spark, SAMPLES, str(tmp_path)).toPandas()
+    results = tuning.value_grid_search(spark, SAMPLES, str(tmp_path), SHORT_GRID).toPandas()
     (best,) = results[results.is_best].to_dict("records")
     report = read_report(tmp_path)
     assert len(results) == 4 and best["mean_test_score"] == results.mean_test_score.max() == report["best_score"]
     assert report["best_settings"].items() <= best.items() and -best["mean_test_score"] < 0.8 * label.var()
     with pytest.raises(ValueError, match="Cannot tune colour"):
-        models.tune_value_model(spark, SAMPLES, grid={"colour": [1]})
+        tuning.value_grid_search(spark, SAMPLES, grid={"colour": [1]})
+
+
+def test_the_winner_of_the_grid_is_fitted_and_delivered_on_the_template(spark, tmp_path, label):
+    wanted = [*sample("test").index[:5], "absent"]
+    (tmp_path / "ids.csv").write_text("ID,target\n" + "".join(f"{row_id},0\n" for row_id in wanted))
+    delivery = tuning.tune_and_deliver(spark, SAMPLES, str(tmp_path), SHORT_GRID, str(tmp_path / "ids.csv"))
+    result, scores = by_id(delivery.toPandas()), read_csv_folder(tmp_path / "grid_scores.csv")
+    train, test = result[result.split == "train"], result[result.split == "test"]
+    assert test.prediction.isna().to_dict() == {row_id: row_id == "absent" for row_id in wanted}
+    held_out_score = -((np.log1p(train.held_out) - label) ** 2).groupby(train.fold).mean().mean()
+    assert list(result.best_score.unique()) == pytest.approx([held_out_score]) == [scores.mean_test_score.max()]
+    assert dict(zip(scores.leaves, scores.depth)) == {7: 3, 15: 4}
+    report = read_report(tmp_path)
+    assert tuning.stored_settings(spark, str(tmp_path)) == report["best_settings"]
+    assert report["best_settings"].items() <= report["settings"].items()
 
 
 def test_recovery_overrides_the_stored_predictions_of_the_validated_model(spark, tmp_path, monkeypatch, label):
-    result = by_id(models.value_prediction_run(spark, SAMPLES, str(tmp_path)).toPandas())
+    result = by_id(models.value_prediction_run(spark, SAMPLES, str(tmp_path), trees=15).toPandas())
     train, test = result[result.split == "train"], result[result.split == "test"]
     fold_errors = ((np.log1p(train.held_out) - label) ** 2).groupby(train.fold).mean()
     assert list(result.cv_neg_mse.unique()) == pytest.approx([-fold_errors.mean()])
@@ -66,7 +82,9 @@ def test_recovery_overrides_the_stored_predictions_of_the_validated_model(spark,
     assert fold_errors.mean() < 0.8 * label.var()
 
     monkeypatch.setattr(models, "sparse_features", stop)
+    stored = {file: file.stat().st_mtime_ns for file in (tmp_path / "predict").rglob("*")}
     final = by_id(recovery.value_recovery_run(spark, SAMPLES, str(tmp_path)).toPandas())
+    assert {file: file.stat().st_mtime_ns for file in (tmp_path / "predict").rglob("*")} == stored
     matches = by_id(run_sql(SAMPLES, recovery_sql.MULTI_LAG_MATCH).to_pandas())
     assert final.model_prediction.equals(test.prediction) and final.recovered.equals(matches.compiled_leak)
     assert final.target.equals(final.recovered.fillna(final.model_prediction))
@@ -143,4 +161,12 @@ def test_discovered_groups_extend_the_layout_of_later_jobs(spark, tmp_path):
     assert len(found) > 0 and (found.agreement > 0.95).all()
     assert not set(found.column_name) & set(fields.column_name[~fields.discovered])
     layout = read_layout(spark, [str(tmp_path), SAMPLES], read_split(spark, SAMPLES, "test"))
+    fields = fields[fields.in_match_key]
     assert layout.groups == fields.sort_values("step").groupby("group_no").column_name.agg(list).to_dict()
+
+
+def test_the_ledger_needs_several_passes_and_has_a_partial_series(spark):
+    fields = series.ledger_group_discovery(spark, sample_dir("sf0.1")).toPandas()
+    whole, partial = fields[fields.discovered & fields.in_match_key], fields[~fields.in_match_key]
+    assert whole.search_pass.max() > 1 and whole.column_name.notna().all()
+    assert partial.column_name.isna().any() and fields.column_name.dropna().is_unique
