@@ -20,7 +20,7 @@ from tallyloom.llm.expressions import column
 from tallyloom.llm.golay import MAX_DISTANCE, fuzzy_keys
 from tallyloom.llm.words import Words
 from tallyloom.operators.graphs import connected_components, smallest_reachable
-from tallyloom.operators.joins import Lookup, attach, salted_join
+from tallyloom.operators.joins import Lookup, attach
 from tallyloom.operators.reshape import union_all
 from tallyloom.runtime import materialize
 
@@ -40,13 +40,15 @@ def near_duplicate_groups(
     """
     marked = docs.select(column(id_col).alias("doc"), fingerprint(text_col, shingle_words).alias("fingerprint"))
     rows = materialize(marked)
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc").alias("first_doc")))
-    linked = connected_components(fingerprint_links(distinct, max_distance)).selectExpr("id AS fingerprint", "component")
-    placed = attach(distinct, linked, ["fingerprint"]).withColumn("component", F.coalesce("component", "fingerprint"))
-    members = materialize(placed)
-    names = members.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    named = salted_join(members, names, ["component"]).select("fingerprint", "component_id")
-    return salted_join(rows, named, ["fingerprint"]).select(F.col("doc").alias(id_col), "fingerprint", "component_id")
+    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc").alias("least"), F.count("*").alias("n_rows")))
+    components = connected_components(fingerprint_links(distinct, max_distance)).withColumnRenamed("id", "fingerprint")
+    members = materialize(attach(components, distinct, ["fingerprint"], "inner"))
+    names = Lookup.of(members.groupBy("component").agg(F.min("least").alias("least")))
+
+    # Only fingerprints with a link or a copy need looking up; any other row is its own component.
+    shared = union_all([names.join(members.drop("least"), ["component"]), distinct.where("n_rows > 1")])
+    named = Lookup.of(shared.groupBy("fingerprint").agg(F.min("least").alias("least"))).join(rows, ["fingerprint"])
+    return named.select(F.col("doc").alias(id_col), "fingerprint", F.coalesce("least", "doc").alias("component_id"))
 
 
 def drop_near_duplicates(
