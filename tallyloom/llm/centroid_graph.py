@@ -21,7 +21,8 @@ def balanced_centroids(points: np.ndarray, count: int, random: np.random.Generat
     for _ in range(SPLIT_ROUNDS):
         low, high = np.split(points[np.argpartition(points @ direction, cut)], [cut])
         direction = high.mean(axis=0) - low.mean(axis=0)
-    return np.vstack([balanced_centroids(low, count // 2, random), balanced_centroids(high, count - count // 2, random)])
+    halves = [(low, count // 2), (high, count - count // 2)]
+    return np.vstack([balanced_centroids(*half, random) for half in halves])
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -48,7 +49,7 @@ class CentroidGraph(NamedTuple):
         return cls(centroids, np.vstack(links))
 
     def search(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers and distances of the ``width`` nearest centroids that a best-first search finds, nearest first."""
+        """The numbers and distances of the ``width`` nearest centroids found by best-first search, in order."""
         cells = max(len(self.centroids), self.links.shape[1] * vectors.shape[1])
         steps = np.array_split(vectors, len(vectors) * cells // CELLS_PER_STEP + 1)
         numbers, squares = zip(*(self._search(step, min(width, len(self.centroids))) for step in steps))

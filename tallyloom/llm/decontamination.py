@@ -186,7 +186,8 @@ def _parts(benchmark: DataFrame, shingle_words: int, part_words: int) -> Iterato
     distinct = benchmark.select(column("item_id"), column("text")).distinct()
     items = with_fields(distinct, map_texts("text", hashed, "struct<words:array<bigint>,shingles:array<bigint>>"))
     sized = items.where("size(shingles) > 0").selectExpr("item_id", "words", "shingles", "size(words) AS n_words")
-    placed = running_total(sized, "n_words", ["n_words", "item_id"]).withColumn("part", F.expr(f"before DIV {part_words}"))
+    counted = running_total(sized, "n_words", ["n_words", "item_id"])
+    placed = counted.withColumn("part", F.expr(f"before DIV {part_words}"))
     n_items, last_part = placed.agg(F.count("*"), F.max("part")).first()
 
     uses = placed.select("part", F.explode(F.array_distinct("shingles")).alias("shingle"))

@@ -71,7 +71,7 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def simhash_groups(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every document's SimHash over 3-word shingles, in hex, and the smallest id linked to it by up to 3 bits a step."""
+    """Every document's SimHash over 3-word shingles, in hex, and the smallest id that links of 3 bits reach."""
     groups = near_duplicate_groups(_texts(spark, input_dir), shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 

@@ -138,7 +138,7 @@ def _tally_deleted(training: TrainingSize, block: Block, totals: list[np.ndarray
 
 
 def _collect_tallies(tallies: DataFrame, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bucket, mean estimates and size of each pool. Levels are merged until at most ``MAX_TALLIES`` pools remain."""
+    """The bucket, mean estimates and size of each pool. Levels are merged until at most ``MAX_TALLIES`` remain."""
     means = [(F.sum(F.col("sums")[n]) / F.sum("n")).alias(f"mean_{n}") for n in range(order)]
     while True:
         pools = tallies.groupBy("bucket", "levels").agg(F.sum("n"), *means).drop("levels")

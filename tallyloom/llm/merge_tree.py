@@ -28,7 +28,7 @@ class MergeTable:
         self.merged = np.array([merged for _, _, merged in merges], np.int64)
 
     def merge(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge words that lie end to end until none has a mergeable pair. Returns the tokens and the words' offsets."""
+        """Merge words that lie end to end until none has a mergeable pair. Returns their tokens and offsets."""
         offsets, result = offsets_of(lengths), symbols.astype(np.int64)
         depths = np.frexp(lengths)[1]
         for depth in np.unique(depths[lengths > 1]).tolist():

@@ -29,7 +29,7 @@ VARIANTS_PER_LAYOUT = 3
 
 
 def starter_urls(spark: SparkSession) -> DataFrame:
-    """``url`` and ``blocked``: each topic in each layout. Both classes get the same surroundings, so only topics tell."""
+    """``url`` and ``blocked``: each topic in each layout. Both classes get the same surroundings."""
     random, rows = Random(0), []
     for place, layout, _ in product(range(len(BLOCKED_TOPICS)), LAYOUTS, range(VARIANTS_PER_LAYOUT)):
         subdomain, site, page, other = map(random.choice, (SUBDOMAINS, SITES, PAGES, ALLOWED_TOPICS))

@@ -40,7 +40,7 @@ class IndexSettings(NamedTuple):
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``entries`` has each vector's ``id``, ``vector`` and ``lists``, nearest first. The rest is per list, and small."""
+    """``entries`` has each vector's ``id``, ``vector`` and ``lists``, nearest first. The rest is per list."""
 
     entries: DataFrame
     graph: CentroidGraph

@@ -69,7 +69,8 @@ def test_copies_and_light_edits_are_found_with_exact_similarities_in_any_number_
     docs, table = documents(spark, texts), benchmark(spark, enumerate(items))
     matches = by_id(find_contamination(docs, table), "matches")
     found = {(text, match["item_id"]): match["similarity"] for text, listed in enumerate(matches) for match in listed}
-    truth = {(n, item): s for n, text in enumerate(texts) for item, s in best_similarities(text, items).items() if s >= 0.8}
+    best = {(n, item): s for n, text in enumerate(texts) for item, s in best_similarities(text, items).items()}
+    truth = {pair: similarity for pair, similarity in best.items() if similarity >= 0.8}
     assert found == pytest.approx({pair: truth.get(pair) for pair in found})
     assert {pair for pair, similarity in truth.items() if similarity == 1} <= found.keys()
     assert len(found) >= 0.95 * len(truth) > 2 * len(items)

@@ -75,7 +75,7 @@ def test_odd_and_long_texts_are_scanned_whole(spark):
 
 def test_redaction_masks_overlapping_secrets_once_and_knows_further_formats(spark):
     key = "-----BEGIN RSA PRIVATE KEY-----\nTm90QUtleQ==\n-----END RSA PRIVATE KEY-----"
-    texts = [f"é token = '{'ab' * 20}' é", f"ghp_{'X' * 36}, {key}.", "ftp://ann:notreal@example.com", "ghp_short", None]
+    texts = [f"é token = '{'ab' * 20}' é", f"ghp_{'X' * 36}, {key}.", "ftp://ann:fake@example.com", "ghp_short", None]
     masked = ["é [REDACTED]' é", "[REDACTED], [REDACTED].", "ftp[REDACTED]example.com", "ghp_short", None]
     assert by_id(redact_secrets(documents(spark, texts)), "text") == masked
 
