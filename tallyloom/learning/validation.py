@@ -52,22 +52,19 @@ class TrainingSet:
 
     @classmethod
     def from_vectors(cls, vectors: DataFrame, row_id: str, width: int, folding: Folding | None = None) -> TrainingSet:
-        """``build`` for rows that already have a ``label`` and ``features`` of the given width, and perhaps a ``fold``."""
+        """``build`` for rows that have a ``label``, ``features`` of the given width, and perhaps a ``fold``."""
         rows = vectors.withColumn("label", F.col("label").cast("double"))
         if folding:
             strata = ["label"] if folding.stratified else []
             folds = assign_folds(rows.select(quote(row_id), "label"), [row_id], folding.n_folds, strata).drop("label")
+            rows = attach(rows, folds, [row_id])
         else:
             folds = rows = rows if "fold" in rows.columns else rows.withColumn("fold", F.lit(0))
         sizes = dict(sorted(collect_metadata(folds.groupBy("fold").count(), MAX_FOLDS, "folds")))
         if not sizes:
             raise ValueError("There are no training rows")
-
         partitions = max(2, math.ceil(sum(sizes.values()) * width / PARTITION_CELLS))
-        rows = rows.repartition(partitions, quote(row_id))
-        if folding:
-            rows = attach(rows, folds.repartition(partitions, quote(row_id)), [row_id])
-        return cls(materialize(rows.sortWithinPartitions(quote(row_id))), sizes)
+        return cls(materialize(rows.repartition(partitions, quote(row_id)).sortWithinPartitions(quote(row_id))), sizes)
 
     def fit(self, learner: Learner, without: int | None = None) -> Model:
         """Fit on all rows, or on those outside the fold ``without``."""

@@ -54,8 +54,8 @@ def correct_predictions(
 
     Each of the ``header_files`` lists one group of the table's columns in its header, the primary group first, with
     ``repairs`` for mangled names. All rows are matched, predicted or not, at the lags below ``cutoff``. A row of the
-    result has its id, its ``target``, and the ``recovered_lag`` if it was replaced. No model is fitted, and the supplied
-    file is only read. Unknown names and repeated ids fail the job before any matching.
+    result has its id, its ``target``, and the ``recovered_lag`` if it was replaced. No model is fitted, and the
+    supplied file is only read. Unknown names and repeated ids fail the job before any matching.
     """
     spark = table.sparkSession
     fields = group_fields(file_headers(spark, header_files), prefix="", repairs=repairs or {})

@@ -132,7 +132,12 @@ def value_recovery_run(
 
 
 def recover_stage(
-    input_dir: Folders, root: Outputs, predicted: Stage | str, groups: GroupSource, cutoff: int | None, reuse: bool = True
+    input_dir: Folders,
+    root: Outputs,
+    predicted: Stage | str,
+    groups: GroupSource,
+    cutoff: int | None,
+    reuse: bool = True,
 ) -> Stage:
     """A stage's or a CSV file's predictions made final under ``root``, with the statistics and matches per lag."""
     spark, is_file = root.spark, isinstance(predicted, str)

@@ -13,7 +13,14 @@ from tallyloom.operators.graphs import chain_ends, connected_components
 from tallyloom.operators.group_discovery import discover_groups
 from tallyloom.operators.joins import attach, salted_join
 from tallyloom.operators.matching import HORIZON, SeriesLayout, first_matches, group_agreement, shifted_matches
-from tallyloom.plans.value.inputs import GROUPS_TABLE, LEDGER_GROUPS, read_layout, read_split, read_splits, value_columns
+from tallyloom.plans.value.inputs import (
+    GROUPS_TABLE,
+    LEDGER_GROUPS,
+    read_layout,
+    read_split,
+    read_splits,
+    value_columns,
+)
 from tallyloom.runtime import materialize
 from tallyloom.sources.column_groups import common_prefix
 from tallyloom.sources.outputs import Outputs

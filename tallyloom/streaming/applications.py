@@ -34,7 +34,8 @@ def enrich_applications(
     )
     spark = train.sparkSession
     loans = KeyedTable(spark, new_folder(spark, "loan-summary"), [APPLICANT])
-    peers, _ = concurrently(spark, [partial(PeerStatistics.fit, train, PEER_SCORE), partial(loans.upsert, debts, "all")])
+    summaries = [partial(PeerStatistics.fit, train, PEER_SCORE), partial(loans.upsert, debts, "all")]
+    peers, _ = concurrently(spark, summaries)
 
     def enrich(batch: DataFrame, _: KeyedTable) -> DataFrame:
         return attach(peers.attach(batch), loans.lookup(batch), [APPLICANT]).selectExpr(

@@ -68,8 +68,7 @@ def test_the_recovery_job_takes_a_prediction_file_and_fits_nothing(spark, inputs
 
 def test_the_flow_takes_unprefixed_columns_header_files_settings_and_a_template(spark, inputs, headers, tmp_path):
     settings, template = {"trees": 2, "leaves": 4}, write(tmp_path / "ids.csv", "ID,target", "2,0", "3,0", "absent,0")
-    predicted, recovered = value_flow(
-        spark, inputs, str(tmp_path / "out"), settings=settings, template=template, header_files=headers, repairs=REPAIRS
-    )
+    options = {"settings": settings, "template": template, "header_files": headers, "repairs": REPAIRS}
+    predicted, recovered = value_flow(spark, inputs, str(tmp_path / "out"), **options)
     assert settings.items() <= files.read_json(spark, predicted.outputs.path(MANIFEST))["basis"]["model"].items()
     assert rows_of(models.stored_predictions(recovered)) == [("2", 9.0), ("3", pytest.approx(20)), ("absent", None)]

@@ -178,7 +178,8 @@ def test_sparse_features(spark):
     rows = [("b", 4, 4, 1, 0, 90, 4), ("a", 2, 2, 1, 6, 80, 6), ("c", 0, 0, 1, 0, 70, 5)]
     train, test = frame_of(spark, f"{schema}, target double", rows), frame_of(spark, schema, [("z", 3, 0, 0, 5, 0)])
     table, features = sparse_features({"train": train, "test": test}, Outputs(spark))
-    assert features[:11] == "v_a v_b nz_mean nz_max nz_min ez mean max min index2 index3".split() and len(features) == 107
+    assert features[:11] == "v_a v_b nz_mean nz_max nz_min ez mean max min index2 index3".split()
+    assert len(features) == 107
     assert [tuple(row) for row in table.orderBy("id").select("id", *features[:11]).collect()] == [
         ("a", 2, 6, 4, 6, 2, None, 4, 6, 2, 1, None),
         ("b", 4, None, 4, 4, 4, 1, 2, 4, None, None, 1),
