@@ -6,8 +6,10 @@ further back in the same series. Counting such reappearances places the columns
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Sequence
 from itertools import count
+from statistics import median
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -28,6 +30,9 @@ from tallyloom.operators.matching import (
 from tallyloom.operators.reshape import union_all
 from tallyloom.runtime import collect_metadata, materialize
 
+# A column with less than this share of its line's usual votes has only strayed into a gap.
+MIN_SUPPORT = 0.1
+
 
 class FoundGroup(NamedTuple):
     """A new group, newest step first, with the matched pairs that tested it and those that confirmed it.
@@ -85,7 +90,7 @@ def discover_groups(
     return found
 
 
-def line_up(votes: Iterable[Vote], length: int) -> list[list[int | None]]:
+def line_up(votes: Sequence[Vote], length: int) -> list[list[int | None]]:
     """Join columns into lines of ``length`` consecutive steps, trusting the strongest votes first.
 
     A vote is ignored if it would put two columns on one step or stretch a line beyond ``length``. Lines with a column
@@ -101,9 +106,18 @@ def line_up(votes: Iterable[Vote], length: int) -> list[list[int | None]]:
         steps = set(joined.values())
         if len(steps) == len(joined) and max(steps) - min(steps) < length:
             lines.update(dict.fromkeys(joined, joined))
-    long = {min(line): line for line in lines.values() if 2 * len(line) > length}
-    by_step = [{step: column for column, step in line.items()} for _, line in sorted(long.items())]
-    return [[line.get(min(line) + step) for step in range(length)] for line in by_step]
+
+    support: Counter[int] = Counter()
+    for strength, newer, older, shift in votes:
+        if lines[newer].get(older) == lines[newer][newer] + shift:
+            support.update({newer: strength, older: strength})
+    result = []
+    for _, line in sorted({min(line): line for line in lines.values()}.items()):
+        least = MIN_SUPPORT * median(support[column] for column in line)
+        by_step = {step: column for column, step in line.items() if support[column] >= least}
+        if 2 * len(by_step) > length:
+            result.append([by_step.get(min(by_step) + step) for step in range(length)])
+    return result
 
 
 def _votes(tables: Sequence[DataFrame], columns: Sequence[str], pairs: DataFrame, n_lags: int) -> list[Vote]:
