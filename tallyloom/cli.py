@@ -6,7 +6,8 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -37,11 +38,11 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., Any]]:
-    """All jobs by name: the public functions of the plan modules that start with ``(spark, input_dir)``."""
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., Any]]:
+    """All jobs by name: the public functions of the modules that start with ``(spark, input_dir)``."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -50,11 +51,12 @@ def jobs() -> dict[str, Callable[..., Any]]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
     """Run one job. If it returns a table, that is stored as ``result.parquet`` in the output folder."""
-    parser = _parser()
+    available = jobs(modules)
+    parser = _parser(available)
     arguments = parser.parse_args(argv)
-    job = jobs()[arguments.job]
+    job = available[arguments.job]
     settings = dict(arguments.set)
     if unknown := set(settings).difference(_settings_of(job)):
         parser.error(f"{arguments.job} has no setting {', '.join(sorted(unknown))}")
@@ -69,10 +71,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         Outputs(spark, arguments.output).store("result", result)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyloom", description="Run a feature, matching or model job on Spark.")
+def _parser(available: Mapping[str, Callable[..., Any]]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallyloom", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in available.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         tunable = _settings_of(job)

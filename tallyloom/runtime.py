@@ -35,9 +35,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def tune_for_many_columns(spark: SparkSession) -> None:
-    """Apply those ``MANY_COLUMN_SETTINGS`` for which the session has no value of its own."""
-    for name, value in MANY_COLUMN_SETTINGS.items():
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those ``settings`` for which the session has no value of its own."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
