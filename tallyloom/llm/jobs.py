@@ -27,6 +27,7 @@ from tallyloom.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tallyloom.llm.url_examples import starter_urls
 from tallyloom.llm.url_filter import UrlRule, fit_url_model, judge_urls
 from tallyloom.llm.vector_index import build_index
+from tallyloom.sources.tables import Folders, InputError, locate_table
 
 URL_RULES = (
     UrlRule("block", "net", "/"),
@@ -40,26 +41,29 @@ CONTEXT_TOKENS = 4096
 QUERY_SPACING = 100
 
 
-def read_corpus_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """One Parquet table of the input folder."""
-    return spark.read.parquet(f"{input_dir}/{name}.parquet")
+def read_corpus_table(spark: SparkSession, input_dir: Folders, name: str) -> DataFrame:
+    """One Parquet table, from the first input folder that has it."""
+    path = locate_table(spark, input_dir, name)
+    if path is None or not path.endswith(".parquet"):
+        raise InputError(f"Input table {name} is missing: no {name}.parquet in {input_dir}")
+    return spark.read.parquet(path)
 
 
-def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Allow or block every page: by ``URL_RULES``, else by the model fitted on the starter URLs."""
     judged = judge_urls(read_corpus_table(spark, input_dir, "pages"), fit_url_model(starter_urls(spark)), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 
-def toxicity_model(spark: SparkSession, input_dir: str) -> ToxicityModel:
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """The toxicity model of the labelled documents. A fifth of them is held out, so that it can be evaluated."""
-    docs, labels = (read_corpus_table(spark, input_dir, name) for name in ("documents", "labels"))
     return fit_toxicity(docs, labels.where(~_in_fold(0, of=5)))
 
 
-def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Every document's probability of being toxic, with its offending sentences as ``start:end``."""
-    scored = score_toxicity(_texts(spark, input_dir), toxicity_model(spark, input_dir))
+    docs = _texts(spark, input_dir)
+    scored = score_toxicity(docs, toxicity_model(docs, read_corpus_table(spark, input_dir, "labels")))
     return scored.select(
         "doc_id",
         _in_fold(0, of=5).alias("held_out"),
@@ -70,20 +74,20 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def simhash_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+def simhash_groups(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Every document's SimHash over 3-word shingles, in hex, and the smallest id that links of 3 bits reach."""
     groups = near_duplicate_groups(_texts(spark, input_dir), shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def embedding_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
+def embedding_neighbours(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """The ten nearest of all embeddings, by Euclidean distance, for each one whose id is divisible by 100."""
     vectors = read_corpus_table(spark, input_dir, "embeddings")
     found = nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % QUERY_SPACING == 0))
     return found.selectExpr("bigint(query_id)", "rank", "bigint(neighbour_id) AS vec_id", "distance AS score")
 
 
-def secret_report(spark: SparkSession, input_dir: str) -> DataFrame:
+def secret_report(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Every document's secrets as ``kind:start:end``, with counts and a SHA-256 digest of those of the base rules."""
     kinds = [rule.kind for rule in BASE_RULES]
 
@@ -98,7 +102,7 @@ def secret_report(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def bpe_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(spark: SparkSession, input_dir: Folders, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document: its token count, and SHA-256 digests of its ids and its decoded text."""
     path = tokenizer_file(ENCODING_TOKENIZER, tokenizer_dir)
     return bpe.decode(bpe.encode(_texts(spark, input_dir), path), path).select(
@@ -109,7 +113,7 @@ def bpe_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | Non
     )
 
 
-def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+def language_model_scores(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Every document's log10 probability under a trigram model of the corpus, of which a seventh is held out."""
     scored = score_corpus(_texts(spark, input_dir), trains=~_in_fold(2, of=7), order=3)
     return scored.scores.select(
@@ -124,13 +128,13 @@ def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def license_report(spark: SparkSession, input_dir: str) -> DataFrame:
+def license_report(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Every document's best-matching licence, if any, and all its matches as ``license:unit:position``."""
     matches = _listing(F.col("license_matches"), "license", "unit", "position")
     return scan_licenses(_texts(spark, input_dir)).select("doc_id", "license", "dice", matches.alias("matches"))
 
 
-def contamination_report(spark: SparkSession, input_dir: str) -> DataFrame:
+def contamination_report(spark: SparkSession, input_dir: Folders) -> DataFrame:
     """Whether each document holds benchmark items: how many, the highest similarity, and ``item_id:start:end``."""
     found = find_contamination(_texts(spark, input_dir), read_corpus_table(spark, input_dir, "benchmark"))
     return found.select(
@@ -142,7 +146,7 @@ def contamination_report(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def token_count_report(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_count_report(spark: SparkSession, input_dir: Folders, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it exceeds a context of 4,096 tokens."""
     return count_tokens(_texts(spark, input_dir), tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir)).select(
         "doc_id",
@@ -152,7 +156,7 @@ def token_count_report(spark: SparkSession, input_dir: str, tokenizer_dir: str |
     )
 
 
-def _texts(spark: SparkSession, input_dir: str) -> DataFrame:
+def _texts(spark: SparkSession, input_dir: Folders) -> DataFrame:
     return read_corpus_table(spark, input_dir, "documents").select("doc_id", "text")
 
 
