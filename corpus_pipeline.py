@@ -22,7 +22,8 @@ from tallyloom.runtime import new_folder
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the model learned from the folder's labels finds toxic."""
-    return drop_toxic(docs, toxicity_model(spark, sf_dir))
+    labelled, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return drop_toxic(docs, toxicity_model(labelled, labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
