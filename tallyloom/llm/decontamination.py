@@ -21,12 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.batches import expand, lists, map_texts, offsets_of, per_worker
-from tallyloom.llm.expressions import column, with_fields
+from tallyloom.llm.batches import expand, lists, map_texts, offsets_of, per_worker, structs
+from tallyloom.llm.expressions import column, text_of, unused_name, with_fields
 from tallyloom.llm.hamming import HammingIndex, WindowVotes
 from tallyloom.llm.words import Words, hash_shingles, owners, scramble
-from tallyloom.operators.joins import attach
+from tallyloom.operators.joins import Lookup, attach
 from tallyloom.operators.ordering import running_total
+from tallyloom.operators.reshape import union_all
 from tallyloom.runtime import materialize
 
 WINDOWS_PER_TILE = 1 << 14
@@ -52,39 +53,48 @@ class BenchmarkPart(NamedTuple):
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings(), text_col: str = "text"
-) -> DataFrame:
-    """Add ``matches``, replacing a column of that name: the list that ``benchmark_matches`` describes."""
-    return docs.withColumn("matches", benchmark_matches(text_col, benchmark, settings))
-
-
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings(), text_col: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    settings: MatchSettings = MatchSettings(),
+    text_col: str = "text",
+    matches_col: str = "matches",
+    part_words: int = PART_WORDS,
 ) -> DataFrame:
-    """The rows that match no item, with all their columns unchanged. Null and empty texts stay."""
-    return docs.where(F.size(benchmark_matches(text_col, benchmark, settings)) == 0)
-
+    """Add ``matches_col``, replacing a column of that name: the items of ``benchmark`` (item_id, text) in each text.
 
-def benchmark_matches(
-    text_col: str, benchmark: DataFrame, settings: MatchSettings = MatchSettings(), part_words: int = PART_WORDS
-) -> Column:
-    """For each ``item_id`` of ``benchmark`` whose ``text`` a document holds: ``similarity``, ``start`` and ``end``.
-
-    These describe its most similar passage, the first on ties, in characters from 0 with the end excluded. Words are
-    runs of letters and digits in lower case. A shingle that many items share, such as a prompt, weighs less.
+    A match has the ``item_id``, and the ``similarity``, ``start`` and ``end`` of its most similar passage, the first on
+    ties, in characters from 0 with the end excluded. Words are runs of letters and digits in lower case. A shingle
+    that many items share, such as a prompt, weighs less.
 
     Null and empty texts match nothing, nor do items shorter than a shingle or an empty benchmark. Repeated items count
     once, and a null ``item_id`` is reported as null. Every row is searched whole. A benchmark of over ``part_words``
-    is broadcast in parts, with the same result.
+    gives the same result, with one pass over the texts for each part.
     """
     match_type = f"array<struct<item_id:{dict(benchmark.dtypes)['item_id']},similarity:double,start:int,end:int>>"
+    nothing = F.array().cast(match_type)
 
     def search(part: BenchmarkPart) -> Column:
-        matcher = per_worker(benchmark.sparkSession, tuple(part), lambda sent: Matcher(BenchmarkPart(*sent), settings))
+        matcher = per_worker(docs.sparkSession, tuple(part), lambda sent: Matcher(BenchmarkPart(*sent), settings))
         return map_texts(text_col, lambda texts: matcher().matches(texts), match_type)
 
-    found = [search(part) for part in _parts(benchmark, settings.shingle_words, part_words)]
-    return F.sort_array(F.concat(F.array().cast(match_type), *found))
+    searches = map(search, _parts(benchmark, settings.shingle_words, part_words))
+    found = docs.withColumn(matches_col, F.sort_array(next(searches, nothing)))
+    key, more, digest = unused_name(), unused_name(), F.sha2(text_of(text_col), 256)
+    hits = [materialize(docs.select(digest.alias(key), part.alias(more)).where(F.size(more) > 0)) for part in searches]
+    if not hits:
+        return found
+    by_text = Lookup.of(union_all(hits).groupBy(key).agg(F.flatten(F.collect_set(more)).alias(more)))
+    joined = by_text.join(found.withColumn(key, digest), [key], sizes_from=docs.select(digest.alias(key)))
+    together = F.sort_array(F.concat(column(matches_col), F.coalesce(more, nothing)))
+    return joined.withColumn(matches_col, together).drop(key, more)
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings(), text_col: str = "text"
+) -> DataFrame:
+    """The rows that match no item, with all their columns unchanged. Null and empty texts stay."""
+    matches = unused_name()
+    return find_contamination(docs, benchmark, settings, text_col, matches).where(F.size(matches) == 0).drop(matches)
 
 
 def window_size(n_words: int) -> int:
@@ -180,8 +190,10 @@ def _parts(benchmark: DataFrame, shingle_words: int, part_words: int) -> Iterato
         hashes, counts = words.hashes(), np.maximum(np.diff(words.offsets) - shingle_words + 1, 0)
         text, shift = expand(counts)
         shingles = hash_shingles(hashes, shingle_words)[words.offsets[text] + shift]
-        fields = [lists(hashes.view(np.int64), words.offsets), lists(shingles.view(np.int64), offsets_of(counts))]
-        return pa.StructArray.from_arrays(fields, ["words", "shingles"])
+        return structs(
+            words=lists(hashes.view(np.int64), words.offsets),
+            shingles=lists(shingles.view(np.int64), offsets_of(counts)),
+        )
 
     distinct = benchmark.select(column("item_id"), column("text")).distinct()
     items = with_fields(distinct, map_texts("text", hashed, "struct<words:array<bigint>,shingles:array<bigint>>"))

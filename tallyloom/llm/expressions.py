@@ -32,8 +32,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def unused_name() -> str:
+    """A name for a working column, which no column of the caller's can have."""
+    return f"work_{uuid.uuid4().hex}"
+
+
 def with_fields(frame: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns. They replace columns of the same names."""
-    name = f"fields_{uuid.uuid4().hex}"
+    name = unused_name()
     packed = frame.withColumn(name, fields)
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)

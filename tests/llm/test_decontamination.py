@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.llm.decontamination import benchmark_matches, drop_contaminated, find_contamination
+from tallyloom.llm.decontamination import drop_contaminated, find_contamination
 from tallyloom.llm.hamming import HammingIndex, WindowVotes
 from tallyloom.llm.jobs import contamination_report
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_rows, sample_texts
@@ -74,7 +74,7 @@ def test_copies_and_light_edits_are_found_with_exact_similarities_in_any_number_
     assert found == pytest.approx({pair: truth.get(pair) for pair in found})
     assert {pair for pair, similarity in truth.items() if similarity == 1} <= found.keys()
     assert len(found) >= 0.95 * len(truth) > 2 * len(items)
-    assert by_id(docs.withColumn("matches", benchmark_matches("text", table, part_words=600)), "matches") == matches
+    assert by_id(find_contamination(docs, table, part_words=600), "matches") == matches
 
 
 def test_odd_texts_and_items_have_defined_results(spark):
@@ -91,9 +91,9 @@ def test_odd_texts_and_items_have_defined_results(spark):
 
 def test_empty_tables_match_nothing(spark):
     assert drop_contaminated(documents(spark, ODD_TEXTS), benchmark(spark, [])).count() == len(ODD_TEXTS)
-    matches = benchmark_matches("text", benchmark(spark, [(1, "a b c d e f")]))
+    table = benchmark(spark, [(1, "a b c d e f")])
     for texts in ([], [None], ["one"]):
-        assert by_id(documents(spark, texts).withColumn("matches", matches), "matches") == [[]] * len(texts)
+        assert by_id(find_contamination(documents(spark, texts), table), "matches") == [[]] * len(texts)
 
 
 def test_the_job_flags_the_documents_that_quote_an_item_without_a_shuffle(spark):
