@@ -16,7 +16,7 @@ from tallyloom.llm.expressions import constant, let, text_of
 from tallyloom.llm.license_texts import TEMPLATES
 
 NOT_A_WORD = r"[^\p{L}\p{N}]+"
-PASSAGE_BREAKS = {"paragraph": r"\n\s*\n", "line": r"\n"}
+PASSAGE_BREAKS = {"paragraph": r"\n\s*\n", "line": r"\n", "sentence": r"(?<=[.!?])\s+"}
 MATCHES_TYPE = "array<struct<license:string,dice:double,unit:string,position:int>>"
 TEMPLATES_TYPE = "array<struct<license:string,bigrams:array<bigint>,min_size:int,max_size:int>>"
 
@@ -26,8 +26,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``license_matches`` and the best one's ``license`` and ``dice``, replacing columns of those names.
 
-    ``templates`` maps each licence to its wordings. The whole text, each paragraph and each line are compared with
-    them, as sets of bigrams of lower-cased words without punctuation. A match of ``min_dice`` or more names its
+    ``templates`` maps each licence to its wordings. The whole text and each paragraph, line and sentence are compared
+    with them, as sets of bigrams of lower-cased words without punctuation. A match of ``min_dice`` or more names its
     ``unit`` and its ``position`` from 0 among such units. Matches are listed best first, ties by licence, unit and
     position. A null, empty or one-word text has none, and a null ``license`` and ``dice``. Repeated rows all stay.
     """

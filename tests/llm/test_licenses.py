@@ -23,6 +23,7 @@ WORDINGS = [(name, bigrams(text)) for name, texts in TEMPLATES.items() for text
 
 def brute_force(text, min_dice=0.8):
     units = {"text": [text], "paragraph": re.split(r"(?a)\n\s*\n", text), "line": text.split("\n")}
+    units["sentence"] = re.split(r"(?a)(?<=[.!?])\s+", text)
     passages = [(unit, place, bigrams(part)) for unit, parts in units.items() for place, part in enumerate(parts)]
     scored = {
         (-2 * len(own & theirs) / (len(own) + len(theirs)), name, unit, place)
@@ -55,9 +56,10 @@ def test_whole_texts_comment_blocks_and_lines_in_long_texts_are_recognised(spark
         f"{header}\n\n{prose(Random(0), 300)}",
         prose(Random(1), 100_000) + "\nRELEASED under the *MIT* licence",
         "The MIT campus has a license plate museum.",
+        "Copyright by Somebody and others. All rights reserved. Printed on paper.",
     ]
     docs = documents(spark, texts).withColumns({"license": F.lit(0), "license_matches": F.lit(0)})
-    assert by_id(scan_licenses(docs), "license") == ["MIT", "Apache-2.0", "MIT", None]
+    assert by_id(scan_licenses(docs), "license") == ["MIT", "Apache-2.0", "MIT", None, "all-rights-reserved"]
 
 
 def test_ties_go_to_the_first_name_and_empty_inputs_match_nothing(spark):
