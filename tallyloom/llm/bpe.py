@@ -21,10 +21,13 @@ from tallyloom.llm.batches import binaries, bounded_slices, lists, map_texts, of
 from tallyloom.llm.expressions import column
 from tallyloom.llm.merge_tree import MergeTable
 from tallyloom.llm.pre_tokens import WordCache, require_independent_words, split_pre_tokens
+from tallyloom.runtime import apply_defaults
 
 # A larger slice repeats more of its words.
 SLICE_BYTES = 4 << 20
 SLICE_TOKENS = 1 << 20
+# Ids and decoded texts are larger than their input, and each worker and the JVM hold a batch of all three.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 # Byte-level vocabularies write these bytes as themselves, and the others, in order, as the characters from U+0100.
@@ -40,6 +43,7 @@ def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> Data
     Nothing is added, cut or padded. A special token's string in a text becomes that token. Null and empty texts have
     no tokens. Texts and words of any length are encoded whole, and repeated rows each time.
     """
+    apply_defaults(docs.sparkSession, BATCH_SETTINGS)
     encoder = per_worker(docs.sparkSession, _read_definition(tokenizer_path), BpeEncoder)
     ids = map_texts(text_col, lambda texts: encoder().encode(texts), "array<int>", SLICE_BYTES)
     return docs.withColumn("token_ids", ids)
@@ -51,6 +55,7 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids_col: str = "token_ids")
     A byte-level decoder restores the text; a file without a decoder joins the tokens by spaces. Null and unknown ids
     are skipped, and a null list gives the empty text.
     """
+    apply_defaults(encoded.sparkSession, BATCH_SETTINGS)
     decoder = per_worker(encoded.sparkSession, _read_definition(tokenizer_path), BpeDecoder)
 
     def texts(ids: pa.Array) -> pa.Array:
