@@ -86,7 +86,8 @@ def build_index(
     dimension, _ = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     copies = Window.partitionBy("vector").orderBy("id")
     ranked = usable.where(F.size("vector") == dimension).withColumn("copy", F.dense_rank().over(copies))
-    vectors = materialize(ranked.where(F.col("copy") <= settings.neighbours + 1).drop("copy").distinct())
+    firsts = ranked.where(F.col("copy") <= settings.neighbours + 1).withColumn("previous", F.lag("id").over(copies))
+    vectors = materialize(firsts.where(~F.col("id").eqNullSafe(F.col("previous"))).select("id", "vector"))
 
     n_vectors = vectors.count()
     sample = _sample(vectors, n_vectors, max(1, settings.max_sample_values // dimension), dimension)
