@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 from typing import NamedTuple
 
@@ -33,7 +34,7 @@ class IndexSettings(NamedTuple):
     neighbours: int = 10
     list_size: int = 256
     max_replicas: int = 4
-    replica_ratio: float = 1.1
+    boundary_margin: float = 0.1
     target_recall: float = 0.97
     max_sample_values: int = 1 << 23
 
@@ -93,7 +94,7 @@ def build_index(
     sample = _sample(vectors, n_vectors, max(1, settings.max_sample_values // dimension), dimension)
     n_lists = max(1, min(ceil(n_vectors / settings.list_size), len(sample) // MIN_SAMPLE_PER_LIST))
     graph = CentroidGraph.of(balanced_centroids(sample, n_lists, np.random.default_rng(0)))
-    filed = _list_numbers("vector", lambda batch: file_vectors(graph, batch, settings), FILING_WIDTH * dimension)
+    filed = _list_numbers("vector", partial(file_vectors, graph, settings=settings), settings.max_replicas * dimension)
     entries = materialize(vectors.withColumn("lists", filed))
 
     postings = entries.select(F.posexplode("lists").alias("replica", "list"))
@@ -106,17 +107,13 @@ def build_index(
 def file_vectors(graph: CentroidGraph, vectors: np.ndarray, settings: IndexSettings) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's nearest lists, and which of them get it.
 
-    A further list gets a replica if it is almost as near as the first, unless its centroid is nearer to that of a list
-    already chosen than to the vector: queries would visit both lists anyway.
+    A further list gets a replica if the vector lies near its boundary with the first: within ``boundary_margin`` of the
+    way from there to the first centroid. Unlike a ratio of distances, that means the same in any dimension.
     """
-    numbers, distances = graph.search(vectors, FILING_WIDTH)
+    numbers, distances = (found[:, : settings.max_replicas] for found in graph.search(vectors, FILING_WIDTH))
     centroids = graph.centroids[numbers]
-    chosen = distances <= settings.replica_ratio * distances[:, :1]
-    for place in range(1, numbers.shape[1]):
-        apart = np.linalg.norm(centroids[:, :place] - centroids[:, place, None], axis=2)
-        shadowed = (chosen[:, :place] & (apart < distances[:, place, None])).any(axis=1)
-        chosen[:, place] &= ~shadowed & (chosen[:, :place].sum(axis=1) < settings.max_replicas)
-    return numbers, chosen
+    separations = ((centroids - centroids[:, :1]) ** 2).sum(axis=2)
+    return numbers, distances**2 - distances[:, :1] ** 2 <= settings.boundary_margin * separations
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
