@@ -2,7 +2,8 @@
 
 A leaf holds its pair's rank and position, and an inner node the minimum below it, so the root names the leftmost
 merge of the lowest rank. A merge changes three leaves, and each change climbs one path to the root. A word of n
-symbols thus takes O(n log n) steps. Words of similar length have trees of the same shape and advance together.
+symbols thus takes O(n log n) steps. Words of similar length have trees of the same shape and advance together,
+as arrays; a word with too few companions for that advances alone.
 """
 
 from __future__ import annotations
@@ -14,6 +15,10 @@ import numpy as np
 from tallyloom.llm.batches import expand, offsets_of
 
 LEAVES_PER_BATCH = 1 << 16
+MIN_WORDS_TOGETHER = 12
+
+Index = np.ndarray | int
+Cells = np.ndarray | memoryview
 
 
 class MergeTable:
@@ -22,9 +27,9 @@ class MergeTable:
     def __init__(self, merges: Sequence[tuple[int, int, int]], n_ids: int):
         # The blank stands before and after each word, and where a symbol has been merged away.
         self.blank, self.no_rank = n_ids, len(merges)
-        ranks = {self._pair(left, right): rank for rank, (left, right, _) in enumerate(merges)}
-        ranks[self._pair(self.blank, self.blank)] = self.no_rank
-        self.pairs, self.ranks = np.array(sorted(ranks.items())).T.copy()
+        self.rank_of = {self._pair(left, right): rank for rank, (left, right, _) in enumerate(merges)}
+        self.rank_of[self._pair(self.blank, self.blank)] = self.no_rank
+        self.pairs, self.ranks = np.array(sorted(self.rank_of.items())).T.copy()
         self.merged = np.array([merged for _, _, merged in merges], np.int64)
 
     def merge(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,30 +47,40 @@ class MergeTable:
         kept = result != self.blank
         return result[kept], offsets_of(kept)[offsets]
 
-    def _pair(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray | int:
+    def _pair(self, left: Index, right: Index) -> Index:
         return left * (self.blank + 1) + right
 
-    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    def _rank(self, left: Index, right: Index) -> np.ndarray:
         pairs = self._pair(left, right)
         places = np.searchsorted(self.pairs, pairs)
         return np.where(self.pairs[places] == pairs, self.ranks[places], self.no_rank)
 
     def _merge_rows(self, grid: np.ndarray, depth: int) -> np.ndarray:
-        cells = np.arange(grid.size + 1)
-        symbols, following, preceding = np.append(grid, self.blank), cells + 1, cells - 1
+        symbols, numbers = np.append(grid, self.blank), np.arange(grid.size + 1)
+        chain = (self.merged, symbols, numbers + 1, numbers - 1)
         trees = _RankTrees(self._rank(symbols[:-1], symbols[1:]).reshape(grid.shape), depth)
         rows = np.arange(len(grid))
-        while len(rows := rows[trees.lowest(rows)[0] < self.no_rank]):
-            ranks, at = trees.lowest(rows)
-            before, gone = preceding[at], following[at]
-            after = following[gone]
-            symbols[at], symbols[gone] = self.merged[ranks], self.blank
-            following[at], preceding[after] = after, at
-            trees.update(gone, self.no_rank)
-            trees.update(at, self._rank(symbols[at], symbols[after]))
-            trees.update(before, self._rank(symbols[before], symbols[at]))
+        while len(rows := rows[trees.lowest(rows)[0] < self.no_rank]) >= MIN_WORDS_TOGETHER:
+            for cells, left, right in self._join(*trees.lowest(rows), *chain):
+                trees.update(cells, self._rank(left, right))
+        # Single elements are read several times faster through memory views.
+        views = list(map(memoryview, chain))
+        for row in rows.tolist():
+            while (root := trees.lowest_of(row))[0] < self.no_rank:
+                for cell, left, right in self._join(*root, *views):
+                    trees.update_one(cell, self.rank_of.get(self._pair(left, right), self.no_rank))
         return symbols[:-1].reshape(grid.shape)
 
+    def _join(
+        self, rank: Index, at: Index, merged: Cells, symbols: Cells, following: Cells, preceding: Cells
+    ) -> list[tuple[Index, Index, Index]]:
+        """Merge the pair ``at`` one cell, or one per word. Returns the three changed cells with their new pairs."""
+        before, gone, token = preceding[at], following[at], merged[rank]
+        after = following[gone]
+        symbols[at], symbols[gone] = token, self.blank
+        following[at], preceding[after] = after, at
+        return [(gone, self.blank, self.blank), (at, token, symbols[after]), (before, symbols[before], token)]
+
 
 class _RankTrees:
     """One tree per row of ``2 ** depth`` ranks. Node 1 is the root, and node i has the children 2i and 2i + 1."""
@@ -77,6 +92,7 @@ class _RankTrees:
         for size in self.width >> self.levels[1:]:
             children = self.nodes[:, 2 * size : 4 * size]
             self.nodes[:, size : 2 * size] = np.minimum(children[:, ::2], children[:, 1::2])
+        self.view = memoryview(self.nodes.ravel())
 
     def lowest(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each row's lowest rank, and the leftmost cell that has it. Cells are numbered across all rows."""
@@ -90,3 +106,16 @@ class _RankTrees:
         passed = np.empty_like(path)
         passed[:, 0], passed[:, 1:] = ranks << self.depth | places, self.nodes.take(path[:, :-1] ^ 1)
         self.nodes.put(path, np.minimum.accumulate(passed, axis=1))
+
+    def lowest_of(self, row: int) -> tuple[int, int]:
+        """``lowest`` for a single row."""
+        rank, place = divmod(self.view[2 * row * self.width + 1], self.width)
+        return rank, row * self.width + place
+
+    def update_one(self, cell: int, rank: int) -> None:
+        """``update`` for a single cell. It climbs only as far as anything changes."""
+        row, place = divmod(cell, self.width)
+        nodes, base, node, value = self.view, 2 * row * self.width, self.width + place, rank << self.depth | place
+        while node and nodes[base + node] != value:
+            nodes[base + node] = value
+            node, value = node >> 1, min(value, nodes[base + (node ^ 1)])

@@ -26,9 +26,9 @@ from tests.support import frame_of, physical_plan, rows_of, sample_dir
 WORD_BPE, BYTE_BPE, PIECES = map(tokenizer_file, ("word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"))
 MERGES = [(0, 0, 2), (0, 1, 3), (2, 2, 4), (1, 2, 5), (3, 3, 6), (1, 1, 7), (4, 3, 8)]
 # Deliberately jumbled fragments, made up for the tests.
-FRAGMENTS = [*"    \n\t\xa0\u2003\u3000\x85▁'.1éÉΣİ\u0301字😀ā", "the", "ing", "'s", "'LL", "<|endoftext|>", "<s>", "\r\n"]
+FRAGMENTS = [*"    \n\t\xa0\u2003\u3000\x85▁'.1éÉΣİ\u0301字😀ā", "the", "ing", "'s", "'LL", "<|endoftext|>", "<s>", "\r"]
 JUMBLED = ["".join(Random(seed).choices(FRAGMENTS, k=seed % 30)) for seed in range(3000)]
-TEXTS = [*ODD_TEXTS, *JUMBLED, "Some words, over and over again. " * 20_000]
+TEXTS = [*ODD_TEXTS, *JUMBLED, "Some words, over and over again. " * 20_000, "a" * 50_000]
 
 
 def merge_by_scanning(word):
@@ -48,8 +48,9 @@ def library_ids(path, texts):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(0, 1), max_size=70), min_size=1, max_size=10))
-def test_the_tree_takes_the_leftmost_merge_of_lowest_rank(words):
+@given(st.lists(st.lists(st.integers(0, 1), max_size=70), min_size=1, max_size=10), st.sampled_from([1, 3, 12]))
+def test_the_tree_takes_the_leftmost_merge_of_lowest_rank_for_few_words_or_many(words, copies):
+    words = words * copies
     tokens, offsets = MergeTable(MERGES, 9).merge(np.array(sum(words, []), int), np.array(list(map(len, words))))
     assert [tokens[a:b].tolist() for a, b in pairwise(offsets)] == list(map(merge_by_scanning, words))
 
