@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from math import fsum, log
 from typing import NamedTuple
 
@@ -31,6 +32,7 @@ from tallyloom.operators.reshape import union_all
 from tallyloom.runtime import materialize
 
 WINDOWS_PER_TILE = 1 << 14
+REMEMBERED_PASSAGES = 4096
 # One broadcast holds this many benchmark words, plus at most one item. Its index takes about 100 MB in a worker.
 PART_WORDS = 1_000_000
 
@@ -108,6 +110,8 @@ class Matcher:
 
     def __init__(self, part: BenchmarkPart, settings: MatchSettings):
         self.part, self.settings = part, settings
+        # Copies and repetitive texts offer the same passage again and again.
+        self.similarity = lru_cache(REMEMBERED_PASSAGES)(self._similarity)
         by_size = defaultdict(list)
         for item, words in enumerate(np.split(part.words, part.offsets[1:-1])):
             size = window_size(len(words))
@@ -126,7 +130,7 @@ class Matcher:
             for text, item, start, end in self._passages(*candidates, words.offsets):
                 to_beat = best.get((text, item), (self.settings.min_similarity, -len(hashes)))
                 if (1, -start) > to_beat:
-                    found = (self._similarity(item, hashes[start:end]), -start, end)
+                    found = (self.similarity(item, hashes[start:end].tobytes()), -start, end)
                     if found > to_beat:
                         best[text, item] = found
 
@@ -165,9 +169,10 @@ class Matcher:
         ends = np.minimum(starts + lengths, offsets[texts + 1])
         return np.unique(np.column_stack([texts, items, starts, ends]), axis=0).tolist()
 
-    def _similarity(self, item: int, passage: np.ndarray) -> float:
+    def _similarity(self, item: int, passage: bytes) -> float:
         words = self.part.words[self.part.offsets[item] : self.part.offsets[item + 1]]
-        ours, theirs = (Counter(hash_shingles(run, self.settings.shingle_words).tolist()) for run in (words, passage))
+        runs = (words, np.frombuffer(passage, np.uint64))
+        ours, theirs = (Counter(hash_shingles(run, self.settings.shingle_words).tolist()) for run in runs)
 
         def weight(shingles: Counter) -> float:
             return fsum(self.part.weights.get(shingle, 1) * count for shingle, count in shingles.items())
