@@ -18,8 +18,8 @@ def column(name: str) -> Column:
 
 
 def text_of(name: str) -> Column:
-    """A text column in which null counts as the empty text."""
-    return F.coalesce(column(name).cast("string"), F.lit(""))
+    """A text column in which null counts as the empty text, and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
 
 
 def constant(value: object, data_type: str) -> Column:
