@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm import bpe
 from tallyloom.llm.decontamination import drop_contaminated
+from tallyloom.llm.expressions import unused_name
 from tallyloom.llm.jobs import ENCODING_TOKENIZER, read_corpus_table, toxicity_model
 from tallyloom.llm.pre_tokens import tokenizer_file
 from tallyloom.llm.secret_scan import redact_secrets
@@ -37,8 +38,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the secrets in every text, and set ``n_chars`` to the new length. A null text keeps its ``n_chars``."""
-    return redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    """Mask the secrets in every text, and change ``n_chars`` by as much as that changes the text's length."""
+    before = unused_name()
+    masked = redact_secrets(docs.withColumn(before, F.length("text")))
+    return masked.withColumn("n_chars", F.col("n_chars") + F.zeroifnull(F.length("text") - F.col(before))).drop(before)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
