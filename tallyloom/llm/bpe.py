@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyloom.llm.batches import binaries, bounded_slices, lists, map_texts, offsets_of, per_worker, raw_bytes
-from tallyloom.llm.expressions import column
+from tallyloom.llm.batches import binaries, bounded_slices, lists, map_texts, offsets_of, per_worker, raw_bytes, structs
+from tallyloom.llm.expressions import column, with_fields
 from tallyloom.llm.merge_tree import MergeTable
 from tallyloom.llm.pre_tokens import WordCache, require_independent_words, split_pre_tokens
 from tallyloom.runtime import apply_defaults
 
 # A larger slice repeats more of its words.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 SLICE_TOKENS = 1 << 20
 # Ids and decoded texts are larger than their input, and each worker and the JVM hold a batch of all three.
 BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
@@ -65,11 +65,30 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids_col: str = "token_ids")
     return encoded.withColumn("decoded", F.arrow_udf(texts, "string")(ids))
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
+    """``encode`` and ``decode`` in one step, which takes half as many Python workers as one after the other.
+
+    Adds ``decoded`` and ``packed_ids``: the ids as little-endian unsigned 32-bit integers, as token files hold them.
+    """
+    apply_defaults(docs.sparkSession, BATCH_SETTINGS)
+    definition = _read_definition(tokenizer_path)
+    coders = per_worker(docs.sparkSession, definition, lambda sent: (BpeEncoder(sent), BpeDecoder(sent)))
+
+    def both(texts: pa.Array) -> pa.Array:
+        encoder, decoder = coders()
+        ids = encoder.encode(texts)
+        packed = binaries(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())
+        return structs(packed_ids=packed, decoded=decoder.decode(ids))
+
+    return with_fields(docs, map_texts(text_col, both, "struct<packed_ids:binary,decoded:string>", SLICE_BYTES))
+
+
 class BpeEncoder:
     """A tokenizer's vocabulary and merges as arrays, with a cache of encoded words."""
 
     def __init__(self, definition: str):
-        settings, library = json.loads(definition), Tokenizer.from_str(definition)
+        settings = json.loads(definition)
+        library = Tokenizer.from_str(json.dumps(settings | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
         vocabulary, suffix = settings["model"]["vocab"], settings["model"].get("end_of_word_suffix") or ""
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in settings["model"]["merges"]]
         self.special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}

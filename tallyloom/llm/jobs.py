@@ -7,9 +7,6 @@ outputs, so that two runs can be compared cheaply.
 
 from __future__ import annotations
 
-from hashlib import sha256
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,10 +102,10 @@ def secret_report(spark: SparkSession, input_dir: Folders) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, input_dir: Folders, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document: its token count, and SHA-256 digests of its ids and its decoded text."""
     path = tokenizer_file(ENCODING_TOKENIZER, tokenizer_dir)
-    return bpe.decode(bpe.encode(_texts(spark, input_dir), path), path).select(
+    return bpe.round_trip(_texts(spark, input_dir), path).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")("token_ids").alias("ids_sha256"),
+        F.expr("length(packed_ids) DIV 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -169,7 +166,3 @@ def _listing(structs: Column, *fields: str) -> Column:
     """A list of structs as text: fields joined by colons, distinct entries by commas."""
     entries = F.transform(structs, lambda entry: F.concat_ws(":", *[entry[field] for field in fields]))
     return F.array_join(F.array_distinct(entries), ",")
-
-
-def _digest_ids(ids: pa.Array) -> pa.Array:
-    return pa.array([sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids], pa.string())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Sequence
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +15,7 @@ from tallyloom.llm.batches import binaries, raw_bytes
 # The first UTF-8 bytes of white space beyond ASCII, and the last byte of SentencePiece's sign for a space.
 WIDE_BLANK_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 SPACE_SIGN_TAIL = "▁".encode()[-1]
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 300_000
 MAX_CACHED_CHARS = 48
 
 
@@ -47,7 +48,10 @@ def require_independent_words(encode: Callable[[str], list[int]], lead: str = ""
 
 
 class WordCache:
-    """Results of ``compute`` by pre-token, for one Python worker. It starts afresh whenever it is full."""
+    """Results of ``compute`` by pre-token, for one Python worker.
+
+    When it is full, the newer half goes: frequent words are met early, so the older half holds most of them.
+    """
 
     def __init__(self, compute: Callable[[list[str]], Sequence], value_type: pa.DataType, size: int = CACHE_ENTRIES):
         self.compute, self.value_type, self.size = compute, value_type, size
@@ -62,7 +66,7 @@ class WordCache:
         for place, value in zip(missing, self.compute([words[place] for place in missing]), strict=True):
             values[place] = value
             if len(self.entries) >= self.size:
-                self.entries.clear()
+                self.entries = dict(islice(self.entries.items(), self.size // 2))
             if len(words[place]) <= MAX_CACHED_CHARS:
                 self.entries[words[place]] = value
         return pa.array(values, self.value_type).take(coded.indices)
