@@ -1,8 +1,8 @@
 """Each operator applied, with its production settings, to a whole table of an input folder.
 
 The folder holds Parquet tables: ``documents`` (doc_id, text), ``labels`` (doc_id, toxic), ``benchmark`` (item_id,
-text), ``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding). The reports carry digests in place of long
-outputs, so that two runs can be compared cheaply.
+text), ``pages`` (page_id, url), ``embeddings`` (vec_id, embedding) and, optionally, ``url_labels`` (url, blocked). The
+reports carry digests in place of long outputs, so that two runs can be compared cheaply.
 """
 
 from __future__ import annotations
@@ -47,8 +47,10 @@ def read_corpus_table(spark: SparkSession, input_dir: Folders, name: str) -> Dat
 
 
 def url_verdicts(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Allow or block every page: by ``URL_RULES``, else by the model fitted on the starter URLs."""
-    judged = judge_urls(read_corpus_table(spark, input_dir, "pages"), fit_url_model(starter_urls(spark)), URL_RULES)
+    """Allow or block every page: by ``URL_RULES``, else by a model of ``url_labels`` or, without them, starter URLs."""
+    has_labels = locate_table(spark, input_dir, "url_labels") is not None
+    labelled = read_corpus_table(spark, input_dir, "url_labels") if has_labels else starter_urls(spark)
+    judged = judge_urls(read_corpus_table(spark, input_dir, "pages"), fit_url_model(labelled), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 

@@ -72,3 +72,11 @@ def test_the_job_judges_every_page_without_python_or_a_shuffle(spark):
     assert len(rows) == len(sample_rows("pages", "sf0.01"))
     # In the sample pages, the hosts with a hyphen are the spam sites.
     assert all((row.verdict == "block") == ("-" in row.host) for row in rows if row.rule is None)
+
+
+def test_the_job_learns_from_the_folders_own_labels_in_place_of_the_starter_urls(spark, tmp_path):
+    labels = [(f"http://{topic}{n}.test/", topic == "garden") for topic in ("garden", "casino") for n in range(20)]
+    frame_of(spark, "url string, blocked boolean", labels).write.parquet(str(tmp_path / "url_labels.parquet"))
+    pages = [(1, "http://garden.test/a"), (2, "http://casino.test/a")]
+    frame_of(spark, "page_id bigint, url string", pages).write.parquet(str(tmp_path / "pages.parquet"))
+    assert dict(url_verdicts(spark, str(tmp_path)).select("page_id", "verdict").collect()) == {1: "block", 2: "allow"}
