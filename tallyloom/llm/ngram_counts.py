@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import binaries, lists, offsets_of, raw_bytes, text_slices
+from tallyloom.llm.varints import decode_counts, encode_counts
 from tallyloom.llm.words import Words, scramble
 from tallyloom.operators.reshape import union_all
 from tallyloom.runtime import materialize, releasing_shuffles
@@ -132,24 +133,23 @@ def _request(n: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterat
             counts = np.bincount(places[np.repeat(block.trains, block.lengths)], minlength=len(keys))
             shards, firsts = np.unique(((keys >> 32) * n_shards >> 32).astype(np.int64), return_index=True)
             offsets = np.append(firsts, len(keys))
-            parts = {"keys": binaries(keys, offsets), "counts": binaries(counts.astype(np.uint32), offsets)}
+            parts = {"keys": binaries(keys, offsets), "counts": encode_counts(counts, offsets)}
             yield pa.record_batch({"block": np.full(len(shards), number), "shard": shards, **parts})
 
 
 def _answer(requests: pa.Table) -> pa.Table:
     """Add up one shard. Its first row also tells how many of its n-grams occur in training."""
     keys, offsets = raw_bytes(requests["keys"].combine_chunks())
-    counts, _ = raw_bytes(requests["counts"].combine_chunks())
     places = np.unique(keys.view(np.uint64), return_inverse=True)[1]
-    totals = np.bincount(places, counts.view(np.uint32)).astype(np.int64)
+    totals = np.bincount(places, decode_counts(requests["counts"])).astype(np.int64)
     n_seen = np.where(np.arange(len(requests)) == 0, np.count_nonzero(totals), 0)
-    answers = requests.select(["block", "shard"]).append_column("totals", binaries(totals[places], offsets // 8))
+    answers = requests.select(["block", "shard"]).append_column("totals", encode_counts(totals[places], offsets // 8))
     return answers.append_column("n_seen", pa.array(n_seen))
 
 
 def _gatherer(n: int) -> Callable[[pa.Table], pa.Table]:
     def gather(answers: pa.Table) -> pa.Table:
-        totals = raw_bytes(answers.sort_by("shard")["totals"].combine_chunks())[0].view(np.int64)
+        totals = decode_counts(answers.sort_by("shard")["totals"])
         named = {"block": answers["block"][:1], "n": pa.array([n], pa.int32())}
         return pa.table({**named, "totals": [_pack(totals)], "n_seen": [answers["n_seen"].to_numpy().sum()]})
 
