@@ -17,6 +17,9 @@ from tallyloom.llm.license_texts import TEMPLATES
 
 NOT_A_WORD = r"[^\p{L}\p{N}]+"
 PASSAGE_BREAKS = {"paragraph": r"\n\s*\n", "line": r"\n", "sentence": r"(?<=[.!?])\s+"}
+PIECE_BREAKS = f"{PASSAGE_BREAKS['sentence']}|{PASSAGE_BREAKS['line']}"
+RUNS_TYPE = "array<struct<order:double,reach:int,first:int>>"
+SWEEP_TYPE = f"struct<open:array<struct<first:int,bigrams:array<bigint>,shared:int>>,found:{RUNS_TYPE}>"
 MATCHES_TYPE = "array<struct<license:string,dice:double,unit:string,position:int>>"
 TEMPLATES_TYPE = "array<struct<license:string,bigrams:array<bigint>,min_size:int,max_size:int>>"
 
@@ -30,6 +33,11 @@ def scan_licenses(
     with them, as sets of bigrams of lower-cased words without punctuation. A match of ``min_dice`` or more names its
     ``unit`` and its ``position`` from 0 among such units. Matches are listed best first, ties by licence, unit and
     position. A null, empty or one-word text has none, and a null ``license`` and ``dice``. Repeated rows all stay.
+
+    A wording may also span several passages. The text is cut into pieces at every line break and sentence end, and
+    every run of consecutive pieces is compared. Its ``unit`` is ``run``, and its ``position`` that of its first piece.
+    A wording's runs are taken best first, then shortest, then earliest, skipping those that overlap one already taken.
+    A run of one piece is not listed again where a passage gives the same licence and coefficient.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
@@ -46,13 +54,17 @@ def scan_licenses(
 
 def _bigrams(text: Column) -> Column:
     """The 64-bit hashes of a text's adjacent words, with repeats."""
+    return let(_words(text), _pairs)
 
-    def pairs(words: Column) -> Column:
-        n_pairs = F.greatest(F.size(words) - 1, F.lit(0))
-        return F.zip_with(F.slice(words, 1, n_pairs), F.slice(words, 2, n_pairs), lambda a, b: F.xxhash64(a, b))
 
+def _words(text: Column) -> Column:
     normalised = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return let(F.array_remove(F.split(normalised, NOT_A_WORD), ""), pairs)
+    return F.array_remove(F.split(normalised, NOT_A_WORD), "")
+
+
+def _pairs(words: Column) -> Column:
+    n_pairs = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, 1, n_pairs), F.slice(words, 2, n_pairs), lambda a, b: F.xxhash64(a, b))
 
 
 def _prepare(spark: SparkSession, templates: Mapping[str, Sequence[str]], min_dice: float) -> list[dict]:
@@ -88,9 +100,15 @@ def _matches(text: Column, templates: Column, min_dice: float) -> Column:
         sets = F.transform(passages, lambda passage: F.array_distinct(_bigrams(passage)))
         return F.flatten(F.transform(sets, lambda bigrams, position: _compare(bigrams, templates, unit, position)))
 
+    def with_runs(listed: Column) -> Column:
+        def in_pieces(pieces: Column) -> Column:
+            return F.flatten(F.transform(templates, lambda template: _run_matches(pieces, template, listed, min_dice)))
+
+        return F.concat(listed, let(_pieces(text), in_pieces))
+
     units = {"text": F.array(text)} | {unit: F.split(text, breaks) for unit, breaks in PASSAGE_BREAKS.items()}
     compared = F.concat(*[in_passages(unit, passages) for unit, passages in units.items()])
-    found = F.filter(compared, lambda match: match["dice"] >= min_dice)
+    found = let(F.filter(compared, lambda match: match["dice"] >= min_dice), with_runs)
     ranked = F.transform(found, lambda match: F.struct((-match["dice"]).alias("order"), match.alias("match")))
     return F.array_distinct(F.sort_array(ranked)["match"])
 
@@ -100,12 +118,87 @@ def _compare(bigrams: Column, templates: Column, unit: str, position: Column) ->
 
     def match(template: Column) -> Column:
         dice = 2 * _shared(template, bigrams) / (F.size(bigrams) + F.size(template["bigrams"]))
-        fields = {"license": template["license"], "dice": dice, "unit": F.lit(unit), "position": position}
-        return F.struct(*[value.alias(name) for name, value in fields.items()])
+        return _struct(license=template["license"], dice=dice, unit=F.lit(unit), position=position)
 
     sized = F.filter(templates, lambda template: F.size(bigrams).between(template["min_size"], template["max_size"]))
     return F.transform(sized, match)
 
 
+def _pieces(text: Column) -> Column:
+    """The pieces that have words, each with its own bigrams and the one that links it to the piece before."""
+
+    def linked(pieces: Column) -> Column:
+        def describe(piece: Column, place: Column) -> Column:
+            link = F.xxhash64(F.element_at(F.get(pieces, place - 1)["words"], -1), piece["words"][0])
+            return _struct(position=piece["position"], bigrams=F.array_distinct(_pairs(piece["words"])), link=link)
+
+        return F.transform(pieces, describe)
+
+    cut = F.transform(F.split(text, PIECE_BREAKS), lambda piece, place: _struct(position=place, words=_words(piece)))
+    return let(F.filter(cut, lambda piece: F.size(piece["words"]) > 0), linked)
+
+
+def _run_matches(pieces: Column, template: Column, listed: Column, min_dice: float) -> Column:
+    """A template's best runs that do not overlap, without the single pieces that repeat a ``listed`` match."""
+
+    def take(taken: Column, run: Column) -> Column:
+        def overlaps(other: Column) -> Column:
+            return (other["first"] - run["first"]).between(-other["reach"], run["reach"])
+
+        return F.when(F.exists(taken, overlaps), taken).otherwise(F.concat(taken, F.array(run)))
+
+    def is_new(run: Column) -> Column:
+        repeats = F.exists(listed, lambda match: (match["license"] == name) & (match["dice"] == -run["order"]))
+        return (run["reach"] > 0) | ~repeats
+
+    def match(run: Column) -> Column:
+        return _struct(license=name, dice=-run["order"], unit=F.lit("run"), position=run["first"])
+
+    name = template["license"]
+    best = F.aggregate(F.sort_array(_runs(pieces, template, min_dice)), F.array().cast(RUNS_TYPE), take)
+    return F.transform(F.filter(best, is_new), match)
+
+
+def _runs(pieces: Column, template: Column, min_dice: float) -> Column:
+    """The matching runs from piece ``first`` to ``first + reach``, with their negated coefficients as ``order``.
+
+    One sweep extends all open runs by each piece. A run is closed once it has too many bigrams outside the template
+    ever to match, or shares no more than the next shorter run, which it can then never beat. So the template's size
+    bounds the number of open runs, however long or repetitive the text is.
+    """
+    size = F.size(template["bigrams"])
+
+    def opened(first: Column, bigrams: Column) -> Column:
+        return let(bigrams, lambda own: _struct(first=first, bigrams=own, shared=_shared(template, own)))
+
+    def promising(runs: Column) -> Column:
+        def stays_open(run: Column, place: Column) -> Column:
+            fits = F.size(run["bigrams"]) - run["shared"] <= template["max_size"] - size
+            return fits & ~run["shared"].eqNullSafe(F.get(runs, place + 1)["shared"])
+
+        return F.filter(runs, stays_open)
+
+    def step(state: Column, piece: Column) -> Column:
+        def extended(run: Column) -> Column:
+            return opened(run["first"], F.array_union(run["bigrams"], F.array_append(piece["bigrams"], piece["link"])))
+
+        def scored(run: Column) -> Column:
+            dice = 2 * run["shared"] / (F.size(run["bigrams"]) + size)
+            return _struct(order=-dice, reach=piece["position"] - run["first"], first=run["first"])
+
+        def recorded(runs: Column) -> Column:
+            matching = F.filter(F.transform(runs, scored), lambda run: -run["order"] >= min_dice)
+            return _struct(open=runs, found=F.concat(state["found"], matching))
+
+        runs = F.concat(F.transform(state["open"], extended), F.array(opened(piece["position"], piece["bigrams"])))
+        return let(let(runs, promising), recorded)
+
+    return F.aggregate(pieces, F.struct(F.array(), F.array()).cast(SWEEP_TYPE), step)["found"]
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
 def _shared(template: Column, bigrams: Column) -> Column:
     return F.size(F.array_intersect(template["bigrams"], bigrams))

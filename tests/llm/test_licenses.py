@@ -1,7 +1,7 @@
 """The licence scan against an unpruned comparison of every passage with every template."""
 
 import re
-from itertools import pairwise
+from itertools import combinations, pairwise
 from random import Random
 
 import pytest
@@ -21,6 +21,21 @@ def bigrams(text):
 WORDINGS = [(name, bigrams(text)) for name, texts in TEMPLATES.items() for text in texts]
 
 
+def best_runs(text, min_dice):
+    pieces, whole = re.split(r"(?a)(?<=[.!?])\s+|\n", text), bigrams(text)
+    # No part of a text scores higher than one that has all its shared bigrams and nothing else.
+    wordings = [(name, own) for name, own in WORDINGS if 2 * (n := len(whole & own)) / (n + len(own)) >= min_dice]
+    spans = combinations(range(len(pieces) + 1), 2) if wordings else []
+    runs = [(first, end, bigrams(" ".join(pieces[first:end]))) for first, end in spans]
+    for name, theirs in wordings:
+        scored = [(-2 * len(own & theirs) / (len(own) + len(theirs)), end - first, first) for first, end, own in runs]
+        taken = set()
+        for negated, length, first in sorted(scored):
+            if -negated >= min_dice and taken.isdisjoint(range(first, first + length)):
+                taken.update(range(first, first + length))
+                yield negated, name, length, first
+
+
 def brute_force(text, min_dice=0.8):
     units = {"text": [text], "paragraph": re.split(r"(?a)\n\s*\n", text), "line": text.split("\n")}
     units["sentence"] = re.split(r"(?a)(?<=[.!?])\s+", text)
@@ -30,6 +45,12 @@ def brute_force(text, min_dice=0.8):
         for unit, place, own in passages
         for name, theirs in WORDINGS
     }
+    listed = {(negated, name) for negated, name, _, _ in scored}
+    scored |= {
+        (negated, name, "run", first)
+        for negated, name, length, first in best_runs(text, min_dice)
+        if length > 1 or (negated, name) not in listed
+    }
     return [
         {"license": name, "dice": -negated, "unit": unit, "position": place}
         for negated, name, unit, place in sorted(scored)
@@ -62,6 +83,38 @@ def test_whole_texts_comment_blocks_and_lines_in_long_texts_are_recognised(spark
     assert by_id(scan_licenses(docs), "license") == ["MIT", "Apache-2.0", "MIT", None, "all-rights-reserved"]
 
 
+def test_licences_of_several_paragraphs_are_recognised_inside_long_texts(spark):
+    random, names, texts = Random(3), ["MIT", "BSD-2-Clause", "BSD-3-Clause"], []
+    # Published wordings inside documents that are made up for the test.
+    for name in names:
+        spaced = TEMPLATES[name][0].replace(".\n", ".\n\n").replace(":\n", ":\n\n")
+        unwrapped = re.sub(r"(?<!\n)\n(?!\n)", " ", spaced).strip()
+        for wording in (spaced, spaced.replace("\n", "\r\n# "), spaced.replace(" ", "\n"), unwrapped):
+            texts.append(f"{prose(random, 2000)}\n\n{wording} {prose(random, 2000)}")
+    scanned = scan_licenses(documents(spark, texts))
+    assert by_id(scanned, "license") == [name for name in names for _ in range(4)]
+    assert by_id(scanned, "dice") == [1] * len(texts)
+
+
+def test_every_copy_is_listed_however_many_lines_it_spans(spark):
+    text = "free\nfor\n" + "for\n" * 20_000 + "one\nand\nall\n" + prose(Random(4), 50) + "\nfree for\none and all"
+    (found,) = by_id(scan_licenses(documents(spark, [text]), {"a": ["Free for one and all"]}), "license_matches")
+    assert [(match["dice"], match["position"]) for match in found] == [(1, 20_006), (8 / 9, 0)]
+
+
+@pytest.mark.parametrize("min_dice", [0.5, 0.8, 1.0])
+def test_the_sweep_equals_a_comparison_of_every_run(spark, min_dice):
+    random, texts = Random(5), []
+    # Licence wordings, deliberately edited, repeated and broken up for the test.
+    for wording in (listed[0] for listed in TEMPLATES.values()):
+        words = f"{prose(random, 30)} {wording} {prose(random, random.randrange(9))} {wording}".split()
+        edited = [word if random.random() > 0.03 else random.choice(words) for word in words]
+        texts.append("".join(word + random.choices([" ", "\n", ". ", "\n\n"], [30, 1, 1, 1])[0] for word in edited))
+    found = by_id(scan_licenses(documents(spark, texts), min_dice=min_dice), "license_matches")
+    assert found == [brute_force(text, min_dice) for text in texts]
+    assert any(match["unit"] == "run" for listed in found for match in listed)
+
+
 def test_ties_go_to_the_first_name_and_empty_inputs_match_nothing(spark):
     docs = documents(spark, ["free for all"])
     assert by_id(scan_licenses(docs, {"b": ["Free for all"], "a": ["free, for all!", ""]}), "license") == ["a"]
