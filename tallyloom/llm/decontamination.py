@@ -7,6 +7,9 @@ weighted Jaccard similarity of the item's shingles with those of the passage of
 Sizes are rounded down to four binary digits, by less than an eighth, and an item is indexed under each of its own
 windows of that size. The passes thus grow with the logarithm of the longest item, and a copy is still sure to be
 found. The benchmark is broadcast, so no text is shuffled.
+
+An edit can move a fingerprint beyond any useful radius. So an index of the items' shingles then offers every passage
+that could still match or beat the best one so far, and the result does not depend on the radius.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.batches import expand, lists, map_texts, offsets_of, per_worker, structs
 from tallyloom.llm.expressions import column, text_of, unused_name, with_fields
 from tallyloom.llm.hamming import HammingIndex, WindowVotes
+from tallyloom.llm.shingle_index import ShingleIndex
 from tallyloom.llm.words import Words, hash_shingles, owners, scramble
 from tallyloom.operators.joins import Lookup, attach
 from tallyloom.operators.ordering import running_total
@@ -38,7 +42,7 @@ PART_WORDS = 1_000_000
 
 
 class MatchSettings(NamedTuple):
-    """Passages within ``radius`` bits of an item are verified, and match from ``min_similarity``."""
+    """All passages match from ``min_similarity``. Those within ``radius`` bits of an item are verified first."""
 
     shingle_words: int = 5
     min_similarity: float = 0.8
@@ -112,8 +116,9 @@ class Matcher:
         self.part, self.settings = part, settings
         # Copies and repetitive texts offer the same passage again and again.
         self.similarity = lru_cache(REMEMBERED_PASSAGES)(self._similarity)
-        by_size = defaultdict(list)
-        for item, words in enumerate(np.split(part.words, part.offsets[1:-1])):
+        by_size, item_words = defaultdict(list), np.split(part.words, part.offsets[1:-1])
+        self.shingles = ShingleIndex(item_words, part.weights, settings.shingle_words, settings.min_similarity)
+        for item, words in enumerate(item_words):
             size = window_size(len(words))
             prints = WindowVotes(_pairs(words), size).sliding(size - 1)
             by_size[size].append((prints, np.full(len(prints), item), np.arange(len(prints))))
@@ -126,13 +131,12 @@ class Matcher:
         """For each text, ``(item id, similarity, start, end)`` of the items that it holds."""
         words = Words.alphanumeric(texts)
         hashes, best = words.hashes(), {}
-        for candidates in self._candidates(hashes, words.offsets):
-            for text, item, start, end in self._passages(*candidates, words.offsets):
-                to_beat = best.get((text, item), (self.settings.min_similarity, -len(hashes)))
-                if (1, -start) > to_beat:
-                    found = (self.similarity(item, hashes[start:end].tobytes()), -start, end)
-                    if found > to_beat:
-                        best[text, item] = found
+        for text, item, start, end, at_most in self._offers(hashes, words.offsets):
+            to_beat = best.get((text, item), (self.settings.min_similarity, -len(hashes)))
+            if (at_most, -start) > to_beat:
+                found = (self.similarity(item, hashes[start:end].tobytes()), -start, end)
+                if found > to_beat:
+                    best[text, item] = found
 
         spans = [(words.starts[-negated], words.ends[end - 1]) for _, negated, end in best.values()]
         positions = words.code_points(np.array(spans, np.int64).reshape(-1, 2)).tolist()
@@ -141,6 +145,13 @@ class Matcher:
             result[text].append((self.part.ids[item], similarity, *span))
         return result
 
+    def _offers(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """Text, item, start and end of the passages to verify, and a similarity that each cannot exceed."""
+        for candidates in self._candidates(hashes, offsets):
+            for passage in self._passages(*candidates, offsets):
+                yield *passage, 1
+        yield from self.shingles.search(hashes, offsets)
+
     def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Texts, items, and the words at which the items would begin, for all windows within the radius."""
         features, longest = _pairs(hashes), max(self.indexes)

@@ -1,0 +1,103 @@
+"""Finding every passage whose shingles reach a given weighted Jaccard similarity with an item's.
+
+Such a passage can lack only so much of the item. An item's rarest shingles, up to twice that weight, are its anchors,
+so the passage holds at least half of them. Only where that many lie close together are the passages weighed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+
+from tallyloom.llm.batches import bounded_slices, expand, offsets_of
+from tallyloom.llm.words import hash_shingles, owners
+
+HITS_PER_STEP = 1 << 18
+# Similarities are rounded up by this much, so that floating-point error rules out no passage.
+ROUNDING = 1e-6
+
+
+class ShingleIndex:
+    """Items, as the word hashes of one shingle or more, filed under their anchors. Unlisted shingles weigh 1."""
+
+    def __init__(self, items: list[np.ndarray], weights: dict[int, float], shingle_words: int, threshold: float):
+        self.items, self.weights, self.shingle_words, self.threshold = items, weights, shingle_words, threshold
+        self.lengths = np.array(list(map(len, items)))
+        anchors, shares, needed = zip(*map(self._anchors, range(len(items))))
+        self.anchors, self.codes = np.unique(np.concatenate(anchors), return_inverse=True)
+        self.offsets = offsets_of(list(map(len, anchors)))
+        self.shares, self.needed = np.concatenate(shares), np.array(needed)
+
+    def search(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
+        """``(text, item, start, end, similarity)`` of all item-long passages, or shorter texts, from the threshold."""
+        shingles = hash_shingles(words, self.shingle_words)
+        for text, item, first_hit, last_hit in self._clusters(shingles, offsets):
+            begin = int(max(first_hit + self.shingle_words - self.lengths[item], offsets[text]))
+            end = int(min(last_hit + self.lengths[item], offsets[text + 1]))
+            length = int(min(self.lengths[item], end - begin))
+            near = shingles[begin : end - self.shingle_words + 1]
+            scores = self._similarities(item, near, length - self.shingle_words + 1)
+            enough = np.flatnonzero(scores >= self.threshold)
+            for place in enough[np.argsort(-scores[enough], kind="stable")].tolist():
+                yield text, item, begin + place, begin + place + length, scores[place]
+
+    def _weigh(self, shingles: np.ndarray) -> np.ndarray:
+        return np.array([self.weights.get(shingle, 1.0) for shingle in shingles.tolist()])
+
+    def _profile(self, item: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An item's distinct shingles in order, how often each occurs, and their weights."""
+        shingles, counts = np.unique(hash_shingles(self.items[item], self.shingle_words), return_counts=True)
+        return shingles, counts, self._weigh(shingles)
+
+    def _anchors(self, item: int) -> tuple[np.ndarray, np.ndarray, float]:
+        """An item's anchors, their shares of its weight, and the sum of those that no match can do without."""
+        shingles, counts, weights = self._profile(item)
+        shares = weights / (weights * counts).sum()
+        order, spare = np.argsort(-shares, kind="stable"), 1 - self.threshold + ROUNDING
+        covered = np.cumsum((shares * counts)[order])
+        chosen = order[: np.searchsorted(covered, 2 * spare) + 1]
+        return shingles[chosen], shares[chosen], covered[len(chosen) - 1] - spare
+
+    def _clusters(self, shingles: np.ndarray, offsets: np.ndarray) -> Iterator[list[int]]:
+        """Text, item, first and last place of each chain of enough anchors that lie less than the item apart."""
+        for entries, places in self._hits(shingles, offsets):
+            items = owners(self.offsets, entries)
+            order = np.lexsort((places, items))
+            items, places, shares = items[order], places[order], self.shares[entries[order]]
+            texts = owners(offsets, places)
+            breaks = (np.diff(items) != 0) | (np.diff(texts) != 0) | (np.diff(places) >= self.lengths[items[1:]])
+            firsts, lasts = np.flatnonzero(np.r_[True, breaks]), np.flatnonzero(np.r_[breaks, True])
+            enough = np.add.reduceat(shares, firsts) >= self.needed[items[firsts]]
+            yield from np.column_stack([texts[firsts], items[firsts], places[firsts], places[lasts]])[enough].tolist()
+
+    def _hits(self, shingles: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Entries of the index and the places where a text has them, in bounded steps of whole items."""
+        codes = np.searchsorted(self.anchors, shingles)
+        places = np.flatnonzero(self.anchors.take(codes, mode="clip") == shingles)
+        places = places[places + self.shingle_words <= offsets[owners(offsets, places) + 1]]
+        places = places[np.argsort(codes[places], kind="stable")]
+        counts = np.bincount(codes[places], minlength=len(self.anchors))
+        firsts, sizes = offsets_of(counts)[self.codes], counts[self.codes]
+        for items in bounded_slices(np.add.reduceat(sizes, self.offsets[:-1]), HITS_PER_STEP):
+            entries, shifts = expand(sizes[self.offsets[items.start] : self.offsets[items.stop]])
+            if len(entries):
+                entries += self.offsets[items.start]
+                yield entries, places[firsts[entries] + shifts]
+
+    def _similarities(self, item: int, shingles: np.ndarray, size: int) -> np.ndarray:
+        """An item's similarity with every ``size`` consecutive shingles, rounded up, from running totals."""
+        own, counts, weights = self._profile(item)
+        codes = np.searchsorted(own, shingles)
+        places = np.flatnonzero(own.take(codes, mode="clip") == shingles)
+        places = places[np.argsort(codes[places], kind="stable")]
+        codes = codes[places]
+        # An occurrence is surplus in the windows that hold as many earlier ones as the item has.
+        earlier = np.arange(len(places)) - counts[codes]
+        surplus = (earlier >= 0) & (codes.take(earlier, mode="clip") == codes)
+        starts = np.maximum(places - size + 1, np.where(surplus, places.take(earlier, mode="clip") + 1, 0))
+        gained, lost = (np.bincount(at, weights[codes], len(shingles) + 1) for at in (starts, places + 1))
+        common = np.cumsum(gained - lost)[: len(shingles) - size + 1]
+        totals = np.r_[0, np.cumsum(self._weigh(shingles))]
+        either = (weights * counts).sum() + totals[size:] - totals[:-size] - common
+        return np.minimum(common / either + ROUNDING, 1)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.llm.decontamination import drop_contaminated, find_contamination
+from tallyloom.llm.decontamination import MatchSettings, drop_contaminated, find_contamination
 from tallyloom.llm.hamming import HammingIndex, WindowVotes
 from tallyloom.llm.jobs import contamination_report
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_rows, sample_texts
@@ -73,10 +73,41 @@ def test_copies_and_light_edits_are_found_with_exact_similarities_in_any_number_
     truth = {pair: similarity for pair, similarity in best.items() if similarity >= 0.8}
     assert found == pytest.approx({pair: truth.get(pair) for pair in found})
     assert {pair for pair, similarity in truth.items() if similarity == 1} <= found.keys()
-    assert len(found) >= 0.95 * len(truth) > 2 * len(items)
+    assert found.keys() == truth.keys() and 0.95 * len(truth) > 2 * len(items)
     assert by_id(find_contamination(docs, table, part_words=600), "matches") == matches
 
 
+def similarities(spark, texts, items, settings=MatchSettings()):
+    found = find_contamination(documents(spark, texts), benchmark(spark, enumerate(items)), settings)
+    return [{match["item_id"]: match["similarity"] for match in listed} for listed in by_id(found, "matches")]
+
+
+def test_every_edited_copy_at_the_threshold_is_found_at_any_item_length(spark):
+    random, texts = Random(5), []
+    items = [prose(random, size) for size in (22, 59, 96, 128, 256, 512) for _ in range(40)]
+    # The end of each item is deliberately replaced for the test, as far as a similarity of 0.8 allows.
+    for words in map(str.split, items):
+        n_edited = (len(words) - 4) // 9
+        edited = " ".join(words[:-n_edited]) + " " + prose(random, n_edited).replace("w", "x")
+        texts.append(random.choice([edited, f"{prose(random, 30)} {edited} {prose(random, 30)}"]))
+    assert [list(found) for found in similarities(spark, texts, items)] == [[item] for item in range(len(items))]
+
+
+@pytest.mark.parametrize("min_similarity", [0.31, 0.79, 1.0])
+def test_repetitive_texts_get_their_best_passages_whatever_the_radius(spark, min_similarity):
+    random, texts = Random(6), []
+    items = [prose(random, random.randrange(5, 60), random.choice([1, 2, 3, 50])) for _ in range(12)]
+    # Copies that are deliberately cut, padded and repeated for the test.
+    for words in map(str.split, items * 5):
+        place = random.randrange(len(words))
+        words[place : place + random.randrange(3)] = prose(random, random.randrange(3), 2).split()
+        texts.append(" ".join([prose(random, random.choice([0, 20]), 2), *words * random.choice([1, 2])]))
+    best = [best_similarities(text, items) for text in texts]
+    truth = [{item: value for item, value in own.items() if value >= min_similarity - 1e-12} for own in best]
+    found = similarities(spark, texts, items, MatchSettings(min_similarity=min_similarity, radius=0))
+    assert found == list(map(pytest.approx, truth)) and any(truth)
+
+
 def test_odd_texts_and_items_have_defined_results(spark):
     item, long_item = "één twee drie vier vijf zes", prose(Random(3), 600)
     table = benchmark(spark, [(1, item), (1, item), (2, None), (3, ""), (4, "The same row"), (None, long_item)])
