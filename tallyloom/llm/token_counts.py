@@ -1,4 +1,4 @@
-"""Exact token counts without tokenizing most of the text, and without a shuffle.
+"""Exact token counts without tokenizing most of the text, and without shuffling it.
 
 A text's count is the sum over its pre-tokens. Frequent ones are looked up in a compact table that is broadcast. The
 others go through the worker's cache, and only what that lacks reaches the tokenizer.
@@ -6,7 +6,6 @@ others go through the worker's cache, and only what that lacks reaches the token
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -14,13 +13,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tallyloom.llm.batches import lists, map_texts, offsets_of, per_worker, raw_bytes, text_slices
+from tallyloom.llm.batches import map_texts, offsets_of, per_worker, raw_bytes, text_slices
 from tallyloom.llm.expressions import text_of
 from tallyloom.llm.pre_tokens import WordCache, require_independent_words, split_pre_tokens
 from tallyloom.llm.words import read_integers, scramble
+from tallyloom.runtime import materialize
 
 SLICE_BYTES = 4 << 20
 # A slot holds a pre-token itself, as 15 bytes and their number, so a hit is never a collision.
@@ -28,18 +29,16 @@ KEY_BYTES = 15
 SLOT = np.dtype([("head", "<u8"), ("tail", "<u8"), ("n_tokens", "<u2")])
 
 
-def count_tokens(
-    docs: DataFrame, tokenizer_path: str, text_col: str = "text", table_slots: int = 1 << 18, sample_slices: int = 4
-) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text", table_slots: int = 1 << 18) -> DataFrame:
     """Add ``n_tokens``, replacing a column of that name: the count by a SentencePiece ``.model`` or a ``.json`` file.
 
     No begin, end or padding tokens are counted, and nothing is cut. Null and empty texts count 0, and repeated rows
-    each time. The table has ``table_slots`` of 18 bytes, filled from ``sample_slices`` slices of 4 MB. Both only affect
+    each time. The table has ``table_slots`` of 18 bytes, filled by a first pass over all texts. Its size only affects
     speed: every pre-token of every text is counted exactly.
     """
     model = (tokenizer_path.endswith(".json"), Path(tokenizer_path).read_bytes())
     tokenizer = WordTokenizer(*model)
-    frequent = _frequent_pre_tokens(docs.select(text_of(text_col)), tokenizer.lead, table_slots, sample_slices)
+    frequent = _frequent_pre_tokens(docs.select(text_of(text_col)), tokenizer.lead, table_slots)
     table = build_table(frequent, tokenizer.lengths(frequent), table_slots)
     counter = per_worker(docs.sparkSession, (model, table), lambda sent: TokenCounter(WordTokenizer(*sent[0]), sent[1]))
     return docs.withColumn("n_tokens", map_texts(text_col, lambda texts: counter().count(texts), "bigint", SLICE_BYTES))
@@ -103,19 +102,22 @@ def _keys(pre_tokens: pa.Array, n_slots: int) -> tuple[np.ndarray, np.ndarray, n
     return heads, tails, (scramble(heads + scramble(tails)) % n_slots).astype(np.int64)
 
 
-def _frequent_pre_tokens(texts: DataFrame, lead: str, limit: int, n_slices: int) -> list[str]:
-    """The short pre-tokens that repeat in the first slices, most frequent first. Each slice sends at most ``limit``."""
+def _frequent_pre_tokens(texts: DataFrame, lead: str, limit: int) -> list[str]:
+    """The ``limit`` most frequent of the short pre-tokens that repeat in all texts, most frequent first."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch[0], SLICE_BYTES):
                 pre_tokens, _ = split_pre_tokens(pc.utf8_replace_slice(batch[0][rows], 0, 0, lead))
                 counted = pc.value_counts(pre_tokens.filter(pc.less_equal(pc.binary_length(pre_tokens), KEY_BYTES)))
-                top = counted.filter(pc.greater(counted.field("counts"), 1)).sort("descending", by="counts")[:limit]
-                fields = {"words": top.field("values").cast(pa.string()), "counts": top.field("counts")}
-                yield pa.record_batch({name: lists(values, [0, len(top)]) for name, values in fields.items()})
-
-    totals: Counter[str] = Counter()
-    for words, counts in texts.mapInArrow(tally, "words array<string>, counts array<bigint>").take(n_slices):
-        totals.update(dict(zip(words, counts)))
-    return [word for word, _ in totals.most_common(limit)]
+                yield pa.record_batch({"word": counted.field("values").cast(pa.string()), "n": counted.field("counts")})
+
+    tallies = texts.mapInArrow(tally, "word string, n bigint")
+    totals = materialize(tallies.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
+    # With the lowest count that makes the list known, not every partition has to send ``limit`` words of its own.
+    lowest, n_words = 0, 0
+    for lowest, n_tied in sorted(totals.groupBy("n").count().collect(), reverse=True):
+        n_words += n_tied
+        if n_words >= limit:
+            break
+    return [word for word, _ in totals.where(F.col("n") >= lowest).orderBy(F.desc("n"), "word").take(limit)]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tallyloom.llm import bpe
+from tallyloom.llm import bpe, token_counts
 from tallyloom.llm.jobs import bpe_round_trip, token_count_report
 from tallyloom.llm.merge_tree import MergeTable
 from tallyloom.llm.pre_tokens import WordCache, tokenizer_file
@@ -83,6 +83,20 @@ def test_counts_equal_the_library_whatever_the_table_holds(spark, path, table_sl
     assert by_id(counted, "n_tokens") == list(map(len, library_ids(path, TEXTS)))
 
 
+@pytest.mark.parametrize("table_slots", [2, 99])
+def test_the_table_is_filled_from_all_documents(spark, monkeypatch, table_slots):
+    offered = []
+
+    def recording(pre_tokens, lengths, n_slots):
+        offered.extend(pre_tokens)
+        return build_table(pre_tokens, lengths, n_slots)
+
+    monkeypatch.setattr(token_counts, "build_table", recording)
+    text = F.when(F.col("id") < 4, "early early spread").otherwise("late late spread")
+    count_tokens(spark.range(10, numPartitions=10).select(text.alias("text")), PIECES, table_slots=table_slots)
+    assert offered == [" late", " spread", " early"][:table_slots]
+
+
 def test_only_misses_of_the_table_reach_the_cache():
     table = build_table([" fourteenletter", " the"], [100, 10], 1024)
     counter = TokenCounter(WordTokenizer(False, Path(PIECES).read_bytes()), table)
