@@ -1,8 +1,9 @@
 """Each operator applied, with its production settings, to a whole table of an input folder.
 
-The folder holds Parquet tables: ``documents`` (doc_id, text), ``labels`` (doc_id, toxic), ``benchmark`` (item_id,
-text), ``pages`` (page_id, url), ``embeddings`` (vec_id, embedding) and, optionally, ``url_labels`` (url, blocked). The
-reports carry digests in place of long outputs, so that two runs can be compared cheaply.
+The folder holds Parquet tables: ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic, quality),
+``benchmark`` (item_id, text), ``pages`` (page_id, url), ``embeddings`` (vec_id, embedding), ``conversations`` (conv_id,
+turn, role, text) and, optionally, ``url_labels`` (url, blocked). The reports carry digests in place of long outputs, so
+that two runs can be compared cheaply.
 """
 
 from __future__ import annotations
@@ -12,11 +13,14 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm import bpe
 from tallyloom.llm.decontamination import find_contamination
+from tallyloom.llm.divergence import audit_sources
 from tallyloom.llm.expressions import text_of
 from tallyloom.llm.language_model import score_corpus
 from tallyloom.llm.licenses import scan_licenses
 from tallyloom.llm.neighbours import nearest_neighbours
 from tallyloom.llm.pre_tokens import tokenizer_file
+from tallyloom.llm.prefix_trie import PrefixTrie, build_trie, with_end_digests
+from tallyloom.llm.quality import fit_quality, score_quality
 from tallyloom.llm.secret_scan import BASE_RULES, find_secrets
 from tallyloom.llm.simhash import near_duplicate_groups
 from tallyloom.llm.token_counts import count_tokens
@@ -36,6 +40,7 @@ ENCODING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 QUERY_SPACING = 100
+QUALITY_THRESHOLD = 0.3
 
 
 def read_corpus_table(spark: SparkSession, input_dir: Folders, name: str) -> DataFrame:
@@ -155,6 +160,43 @@ def token_count_report(spark: SparkSession, input_dir: Folders, tokenizer_dir: s
     )
 
 
+def quality_scores(spark: SparkSession, input_dir: Folders) -> DataFrame:
+    """Every document's share of good neighbours among the labelled ones, of which a fifth is held out."""
+    docs, held_out = _texts(spark, input_dir), _in_fold(0, of=5)
+    model = fit_quality(docs, read_corpus_table(spark, input_dir, "labels").where(~held_out))
+    return score_quality(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+        "nearest_similarity",
+    )
+
+
+def source_divergence(spark: SparkSession, input_dir: Folders) -> DataFrame:
+    """For every source of every language: its distance to each other source, and its 200 most overused terms."""
+    return audit_sources(read_corpus_table(spark, input_dir, "documents"), min_documents=3, top_terms=200)
+
+
+def conversation_prefixes(spark: SparkSession, input_dir: Folders) -> DataFrame:
+    """Every distinct beginning of the conversations: who shares it, and what caching it would save."""
+    return prefix_report(build_trie(read_corpus_table(spark, input_dir, "conversations")))
+
+
+def prefix_report(trie: PrefixTrie) -> DataFrame:
+    """A trie's nodes, each named by its smallest member and its depth. A byte counts as a token."""
+    return with_end_digests(trie).selectExpr(
+        "bigint(conv_id)",
+        "depth",
+        "bigint(parent_conv_id)",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_bytes AS saved_tokens",
+        "ends_sha256",
+    )
+
+
 def _texts(spark: SparkSession, input_dir: Folders) -> DataFrame:
     return read_corpus_table(spark, input_dir, "documents").select("doc_id", "text")
 

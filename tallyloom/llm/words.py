@@ -45,6 +45,12 @@ class Words:
             inside[found[:, None] + np.arange(length)] = False
         return cls._runs(data, text_offsets, inside)
 
+    @classmethod
+    def letters(cls, texts: pa.Array) -> Words:
+        """The runs of ASCII letters, in lower case, and of any characters beyond ASCII."""
+        data, text_offsets = _closed(pc.ascii_lower(texts))
+        return cls._runs(data, text_offsets, (data >= 0x80) | ((data >= ord("a")) & (data <= ord("z"))))
+
     @classmethod
     def _runs(cls, data: np.ndarray, text_offsets: np.ndarray, inside: np.ndarray) -> Words:
         starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T.copy()

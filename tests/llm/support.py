@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
+from hashlib import sha256
 from pathlib import Path
 from random import Random
 from string import ascii_lowercase, ascii_uppercase
@@ -61,3 +63,20 @@ def prose(random: Random, n_words: int, vocabulary: int = 5000) -> str:
 def blank_separated(text: str | None) -> list[str]:
     """The words between ASCII white space, with A to Z in lower case."""
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
+
+
+def trie_by_definition(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """The sorted rows of a prefix report, from every prefix of every conversation's (role, text) turns."""
+    members = defaultdict(list)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    children, rows = Counter(prefix[:-1] for prefix in members if prefix), []
+    for prefix, ids in members.items():
+        subtree = [other for other in members if other[: len(prefix)] == prefix]
+        ends = ",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(prefix))
+        n_leaves = sum(not children[other] for other in subtree)
+        saved = sum((len(members[other]) - 1) * len(other[-1][1].encode()) for other in subtree if other)
+        place = (ids[0], len(prefix), members[prefix[:-1]][0] if prefix else None)
+        rows.append((*place, len(ids), children[prefix], n_leaves, saved, sha256(ends.encode()).hexdigest()))
+    return sorted(rows)
