@@ -25,16 +25,17 @@ from tallyloom.plans.risk import (
 )
 from tallyloom.plans.risk import flow as risk_flow
 from tallyloom.plans.risk import models as risk_models
-from tallyloom.plans.value import columns, features, recovery, rows, series, tuning
+from tallyloom.plans.value import columns, features, recovery, rows, series, stored_model, tuning
 from tallyloom.plans.value import flow as value_flow
 from tallyloom.plans.value import models as value_models
 from tallyloom.runtime import build_session
 from tallyloom.sources.outputs import Outputs
 
+_REQUIRED = inspect.Parameter.empty
 _JOB_MODULES = (
     *(intake, audits, applications, loans, prior_applications, installments, matrices, evaluation),
     *(feature_tables, risk_models, risk_flow),
-    *(columns, rows, features, value_models, tuning, recovery, series, value_flow),
+    *(columns, rows, features, value_models, stored_model, tuning, recovery, series, value_flow),
 )
 
 
@@ -60,6 +61,8 @@ def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB
     settings = dict(arguments.set)
     if unknown := set(settings).difference(_settings_of(job)):
         parser.error(f"{arguments.job} has no setting {', '.join(sorted(unknown))}")
+    if missing := [name for name, value in _settings_of(job).items() if value is _REQUIRED and name not in settings]:
+        parser.error(f"{arguments.job} needs the setting {', '.join(missing)}")
     if "output_dir" in inspect.signature(job).parameters:
         settings["output_dir"] = arguments.output
 
@@ -78,7 +81,8 @@ def _parser(available: Mapping[str, Callable[..., Any]]) -> argparse.ArgumentPar
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         tunable = _settings_of(job)
-        defaults = ", ".join(f"{setting}={json.dumps(default)}" for setting, default in tunable.items()) or "none"
+        shown = {setting: "REQUIRED" if value is _REQUIRED else json.dumps(value) for setting, value in tunable.items()}
+        defaults = ", ".join(map("=".join, shown.items())) or "none"
         command.add_argument("--input", action="append", required=True, help="input folder; repeat to search several")
         command.add_argument("--output", required=True, help="output folder")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -93,8 +97,8 @@ def _parser(available: Mapping[str, Callable[..., Any]]) -> argparse.ArgumentPar
 
 def _settings_of(job: Callable[..., Any]) -> dict[str, Any]:
     """A job's tunable parameters with their defaults."""
-    parameters = inspect.signature(job).parameters.values()
-    return {p.name: p.default for p in parameters if p.default is not p.empty and p.name != "output_dir"}
+    _, _, *parameters = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.name != "output_dir"}
 
 
 def _pair(text: str) -> tuple[str, str]:

@@ -32,15 +32,3 @@ def double_array(columns: Iterable[str]) -> str:
 def text_array(values: Sequence[str]) -> Column:
     """A constant array of arbitrary strings, sent to the JVM in one call."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
-
-
-def distinct_names(names: Iterable[str]) -> list[str]:
-    """Number the names that repeat when case is ignored, since Spark takes those for one column."""
-    taken: dict[str, str] = {}
-    for name in names:
-        candidate, copy = name, 1
-        while candidate.lower() in taken:
-            copy += 1
-            candidate = f"{name}__{copy}"
-        taken[candidate.lower()] = candidate
-    return list(taken.values())

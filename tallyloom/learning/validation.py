@@ -1,31 +1,41 @@
-"""Fitting, cross-validating and tuning models on one stored training set."""
+"""Fitting and cross-validating models on one stored training set."""
 
 from __future__ import annotations
 
 import math
 import time
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
-from itertools import product
-from statistics import fmean, pstdev
-from typing import Any, NamedTuple
-
-from pyspark.ml import Model
-from pyspark.sql import DataFrame
+from dataclasses import dataclass, field, replace
+from itertools import islice
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.names import double_array, quote
+from tallyloom.learning.binning import Bins, find_bins, store_blocks
+from tallyloom.learning.boosting import Fit, boost
+from tallyloom.learning.ensembles import Ensemble, with_held_out
+from tallyloom.learning.features import Shape
 from tallyloom.learning.folds import assign_folds
-from tallyloom.learning.trees import BoostedRegressor, Learner, as_features, with_prediction
+from tallyloom.learning.learners import Booster, ForestRegressor, Learner
 from tallyloom.operators.joins import attach
-from tallyloom.operators.reshape import union_all
-from tallyloom.runtime import collect_metadata, concurrently, materialize
+from tallyloom.runtime import collect_metadata, materialize
 
-# Every task of a tree fit ships its histograms, however few rows it has, so partitions should be large.
-# Their number depends on the data alone, which makes a seeded fit the same on any cluster.
-PARTITION_CELLS = 20_000_000
+# Every task of a pass ships its histograms, however few rows it has. So a partition is only added for each so many
+# cells, and only until every core has some.
+PARTITION_CELLS_SETTING = "spark.tallyloom.trainingPartitionCells"
+DEFAULT_PARTITION_CELLS = 8_000_000
 MAX_FOLDS = 10_000
+# Labels are summed as decimals, whose total does not depend on the order of the rows.
+_FOLD_SUMMARY = (
+    "count(*) AS size",
+    "sum(try_cast(label AS DECIMAL(38, 15))) AS total",
+    "count_if(try_cast(label AS DECIMAL(38, 15)) IS NULL) AS n_unusable",
+    "min(label) AS low",
+    "max(label) AS high",
+)
 
 
 class Folding(NamedTuple):
@@ -37,57 +47,98 @@ class Folding(NamedTuple):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Materialized rows with their id, ``label``, ``fold`` and ``features``, which all fits share."""
+    """Materialized rows with their ``row_id``, ``label``, ``fold`` and ``features``. All fits share one binned copy."""
 
     rows: DataFrame
-    fold_sizes: Mapping[int, int]
+    row_id: str
+    shape: Shape
+    folds: Sequence[Row]
+    _binned: dict[int, tuple[DataFrame, Bins]] = field(default_factory=dict, repr=False)
 
     @classmethod
     def build(
         cls, frame: DataFrame, row_id: str, label: str, columns: Sequence[str], folding: Folding | None = None
     ) -> TrainingSet:
         """Prepare the numeric ``columns`` and the SQL expression ``label``. Without folding, all is fold 0."""
-        vectors = frame.select(quote(row_id), F.expr(label).alias("label"), as_features(double_array(columns)))
-        return cls.from_vectors(vectors, row_id, len(columns), folding)
+        vectors = frame.selectExpr(quote(row_id), f"{label} AS label", f"{double_array(columns)} AS features")
+        return cls.from_vectors(vectors, row_id, Shape(len(columns)), folding)
 
     @classmethod
-    def from_vectors(cls, vectors: DataFrame, row_id: str, width: int, folding: Folding | None = None) -> TrainingSet:
-        """``build`` for rows that have a ``label``, ``features`` of the given width, and perhaps a ``fold``."""
+    def from_vectors(cls, vectors: DataFrame, row_id: str, shape: Shape, folding: Folding | None = None) -> TrainingSet:
+        """``build`` for rows that have a ``label``, ``features`` of the given shape, and perhaps a ``fold``."""
         rows = vectors.withColumn("label", F.col("label").cast("double"))
         if folding:
             strata = ["label"] if folding.stratified else []
-            folds = assign_folds(rows.select(quote(row_id), "label"), [row_id], folding.n_folds, strata).drop("label")
-            rows = attach(rows, folds, [row_id])
+            labelled = assign_folds(rows.select(quote(row_id), "label"), [row_id], folding.n_folds, strata)
+            rows = attach(rows, labelled.drop("label"), [row_id])
         else:
-            folds = rows = rows if "fold" in rows.columns else rows.withColumn("fold", F.lit(0))
-        sizes = dict(sorted(collect_metadata(folds.groupBy("fold").count(), MAX_FOLDS, "folds")))
-        if not sizes:
-            raise ValueError("There are no training rows")
-        partitions = max(2, math.ceil(sum(sizes.values()) * width / PARTITION_CELLS))
-        return cls(materialize(rows.repartition(partitions, quote(row_id)).sortWithinPartitions(quote(row_id))), sizes)
-
-    def fit(self, learner: Learner, without: int | None = None) -> Model:
+            labelled = rows = rows if "fold" in rows.columns else rows.withColumn("fold", F.lit(0))
+        folds = sorted(collect_metadata(labelled.groupBy("fold").agg(*map(F.expr, _FOLD_SUMMARY)), MAX_FOLDS, "folds"))
+        if not folds or not shape.width:
+            raise ValueError(f"There are no {'features' if folds else 'training rows'}")
+        if any(fold.n_unusable for fold in folds):
+            raise ValueError("Every training row needs a finite label")
+        partitions = _partitions(rows.sparkSession, sum(fold.size for fold in folds) * shape.n_columns)
+        return cls(materialize(rows.repartition(partitions, quote(row_id))), row_id, shape, folds)
+
+    @property
+    def fold_sizes(self) -> dict[int, int]:
+        """The number of rows in each fold."""
+        return {fold.fold: fold.size for fold in self.folds}
+
+    def fit(self, learner: Learner, without: int | None = None) -> Ensemble:
         """Fit on all rows, or on those outside the fold ``without``."""
-        n_rows = sum(size for fold, size in self.fold_sizes.items() if fold != without)
-        if n_rows == 0:
+        return self.fit_all([(learner, without)])[0]
+
+    def fit_all(self, wanted: Sequence[tuple[Learner, int | None]]) -> list[Ensemble]:
+        """``fit`` each learner without its fold. Those with equal ``bins`` share every pass over the rows."""
+        members = [learner.members() if isinstance(learner, ForestRegressor) else [learner] for learner, _ in wanted]
+        fits = [(member, without) for own, (_, without) in zip(members, wanted) for member in own]
+        models = {}
+        for n_bins in sorted({learner.bins for learner, _ in fits}):
+            alike = list(dict.fromkeys(fit for fit in fits if fit[0].bins == n_bins))
+            models |= zip(alike, self._boost(alike, n_bins))
+        fitted = map(models.get, fits)
+        return [
+            Ensemble.mean_of(list(islice(fitted, len(own)))) if isinstance(learner, ForestRegressor) else next(fitted)
+            for own, (learner, _) in zip(members, wanted)
+        ]
+
+    def _boost(self, wanted: Sequence[tuple[Booster, int | None]], n_bins: int) -> list[Ensemble]:
+        sizes, n_rows = self.fold_sizes, sum(self.fold_sizes.values())
+        low, high = min(fold.low for fold in self.folds), max(fold.high for fold in self.folds)
+        if any(sizes.get(without) == n_rows for _, without in wanted):
             raise ValueError("Cross-validation needs training rows in at least two folds")
-        return learner.estimator(n_rows).fit(self.rows if without is None else self.outside(without))
+        if any(learner.is_classifier for learner, _ in wanted):
+            if low < 0 or high > 1:
+                raise ValueError("A classifier needs labels of 0 and 1")
+            low, high = 0, 1
 
-    def inside(self, fold: int) -> DataFrame:
-        """The rows of a fold."""
-        return self.rows.where(f"fold = {fold}")
+        def mean_label(without: int | None) -> float:
+            total = sum(fold.total for fold in self.folds if fold.fold != without)
+            return float(total / (n_rows - sizes.get(without, 0)))
 
-    def outside(self, fold: int) -> DataFrame:
-        """The rows of all other folds."""
-        return self.rows.where(f"fold != {fold}")
+        if n_bins not in self._binned:
+            keyed = self.rows.select(F.xxhash64(quote(self.row_id)).alias("key"), "label", "fold", "features")
+            bins = find_bins(keyed, self.shape, n_bins)
+            self._binned[n_bins] = store_blocks(keyed, bins), bins
+        fits = [Fit(learner, without, mean_label(without)) for learner, without in wanted]
+        models = boost(*self._binned[n_bins], fits, gradient_bound=n_rows * (high - low))
+        parts = [[n_rows - sizes.get(without, 0), sizes.get(without, np.nan)] for _, without in wanted]
+        return [replace(model, losses=model.losses / own) for model, own in zip(models, parts)]
 
 
 class Validation(NamedTuple):
-    """A learner's ``held_out`` prediction for every row, the time its fits took and its final model."""
+    """A learner's ``held_out`` prediction for every row, the time its fits took, its final model and the folds'."""
 
     predictions: DataFrame
     seconds: float
-    model: Model | None
+    model: Ensemble | None
+    fold_models: Mapping[int, Ensemble]
+
+    def loss_curve(self) -> list[float]:
+        """A boosted learner's held-out loss after each tree, averaged over the folds."""
+        return np.mean([model.losses[:, 1] for model in self.fold_models.values()], axis=0).tolist()
 
 
 def cross_validate(
@@ -95,48 +146,20 @@ def cross_validate(
 ) -> dict[str, Validation]:
     """Fit every learner without each fold in turn and, with ``refit``, on all rows.
 
-    One learner's fits run side by side. Learners take turns, so that their times can be compared.
+    One learner's fits share their passes, so more folds take no more Spark jobs. The bins come from all rows' features,
+    but no label reaches the fit that leaves its row out. Learners take turns, so that their times can be compared.
     """
-    folds = list(training.fold_sizes)
-    left_out = [None, *folds] if refit else folds
+    left_out = [None, *training.fold_sizes] if refit else list(training.fold_sizes)
 
     def validation(learner: Learner) -> Validation:
         started = time.perf_counter()
-        fits = concurrently(training.rows.sparkSession, [partial(training.fit, learner, fold) for fold in left_out])
-        models, seconds = dict(zip(left_out, fits)), time.perf_counter() - started
-        held_out = union_all(with_prediction(training.inside(fold), models[fold], "held_out") for fold in folds)
-        return Validation(held_out, seconds, models.get(None))
+        models = dict(zip(left_out, training.fit_all([(learner, fold) for fold in left_out])))
+        final, seconds = models.pop(None, None), time.perf_counter() - started
+        return Validation(with_held_out(training.rows, models, "held_out"), seconds, final, models)
 
     return {name: validation(learner) for name, learner in learners.items()}
 
 
-def grid_search(
-    training: TrainingSet, base: BoostedRegressor, grid: Mapping[str, Sequence[Any]]
-) -> list[dict[str, Any]]:
-    """Cross-validate every combination of settings. A score is minus the mean squared error.
-
-    Returns one record per combination: its settings, the ``depth`` that its leaves come to, the mean and population
-    standard deviation of its train and test scores, and ``is_best``, which goes to the first on ties. A boosted model
-    contains every shorter one, so combinations that differ only in ``trees``, or in ``leaves`` of equal depth, share
-    their fits.
-    """
-    combinations = [dict(zip(grid, values)) for values in product(*map(dict.fromkeys, grid.values()))]
-    learners = [replace(base, **settings) for settings in combinations]
-    most_trees = max(learner.trees for learner in learners)
-    longest = {learner: replace(learner, trees=most_trees, leaves=2**learner.depth) for learner in learners}
-
-    def error_curves(learner: BoostedRegressor, fold: int) -> dict[str, list[float]]:
-        model = training.fit(learner, fold)
-        parts = {"train": training.outside(fold), "test": training.inside(fold)}
-        return {part: model.evaluateEachIteration(rows, "squared") for part, rows in parts.items()}
-
-    tasks = list(product(dict.fromkeys(longest.values()), training.fold_sizes))
-    curves = dict(zip(tasks, concurrently(training.rows.sparkSession, [partial(error_curves, *t) for t in tasks])))
-
-    for record, learner in zip(combinations, learners):
-        record["depth"] = learner.depth
-        for part in ("train", "test"):
-            scores = [-curves[longest[learner], fold][part][learner.trees - 1] for fold in training.fold_sizes]
-            record |= {f"mean_{part}_score": fmean(scores), f"std_{part}_score": pstdev(scores)}
-    best = max(combinations, key=lambda record: record["mean_test_score"])
-    return [{**record, "is_best": record is best} for record in combinations]
+def _partitions(spark: SparkSession, n_cells: int) -> int:
+    most = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(most, math.ceil(n_cells / int(spark.conf.get(PARTITION_CELLS_SETTING, str(DEFAULT_PARTITION_CELLS)))))

@@ -134,8 +134,13 @@ class Lookup:
         row_bytes = [f"{8 * (len(stored.columns) + 1)}L"]
         row_bytes += [f"coalesce(octet_length(string({quote(column)})), 0)" for column in texts]
         size = stored.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").first()[0]
-        limit = frame.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
-        return cls(stored, size <= int(limit))
+        return cls.sized(stored, size)
+
+    @classmethod
+    def sized(cls, stored: DataFrame, n_bytes: int) -> Lookup:
+        """A stored table that was measured before."""
+        limit = stored.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
+        return cls(stored, n_bytes <= int(limit))
 
     def join(
         self, rows: DataFrame, keys: Sequence[str], how: str = "left", sizes_from: DataFrame | None = None

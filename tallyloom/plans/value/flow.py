@@ -43,6 +43,6 @@ def value_flow(
     root = Outputs(spark, output_dir)
     stages = [predict_stage(input_dir, root, value_learner(trees, settings), template)]
     if stage == "recover":
-        stages.append(recover_stage(input_dir, root, stages[-1], groups, cutoff))
+        stages.append(recover_stage(input_dir, root, stages[-1], groups, cutoff, template))
     root.report(reused_stages=[done.name for done in stages if done.reused])
     return stages

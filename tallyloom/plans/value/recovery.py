@@ -33,7 +33,7 @@ from tallyloom.plans.value.inputs import (
     read_split,
     read_splits,
 )
-from tallyloom.plans.value.models import PREDICTIONS, any_predict_stage, stored_predictions
+from tallyloom.plans.value.models import PREDICTIONS, any_predict_stage, export_predictions, stored_predictions
 from tallyloom.plans.value.rows import log_guess
 from tallyloom.runtime import concurrently, materialize
 from tallyloom.sources import files
@@ -119,16 +119,18 @@ def value_recovery_run(
     cutoff: int | None = None,
     header_files: Sequence[str] = (),
     repairs: Mapping[str, str] = MANGLED_FIELDS,
+    template: str | None = None,
 ) -> DataFrame:
     """Replace test predictions by recovered targets, and report what matching achieves.
 
     ``predictions`` is a CSV file. Without it, those that any model stored in ``output_dir`` for these inputs are used,
     and left as they are; the default model is fitted only if there are none. Test uses the lags below ``cutoff``, by
-    default all but the last. ``header_files`` may list the column groups in place of the table.
+    default all but the last. ``header_files`` may list the column groups in place of the table. ``template`` is a CSV
+    file with the ids to deliver; it has no say in which rows are stored and returned.
     """
     root, groups = Outputs(spark, output_dir), GroupSource(header_files, repairs)
     predicted = predictions or any_predict_stage(input_dir, root)
-    return recover_stage(input_dir, root, predicted, groups, cutoff, reuse=False).outputs.load(RECOVERED)
+    return recover_stage(input_dir, root, predicted, groups, cutoff, template, reuse=False).outputs.load(RECOVERED)
 
 
 def recover_stage(
@@ -137,6 +139,7 @@ def recover_stage(
     predicted: Stage | str,
     groups: GroupSource,
     cutoff: int | None,
+    template: str | None = None,
     reuse: bool = True,
 ) -> Stage:
     """A stage's or a CSV file's predictions made final under ``root``, with the statistics and matches per lag."""
@@ -153,12 +156,13 @@ def recover_stage(
             ROW_ID, f"value AS {RECOVERED}", "lag AS recovered_lag", "model_prediction", TARGET
         )
         stored = outputs.store(RECOVERED, final.withColumn("best_lag", F.lit(best_lag)))
-        outputs.export(PREDICTIONS, stored.select(ROW_ID, TARGET))
+        export_predictions(outputs, stored.select(ROW_ID, TARGET), template)
 
     basis = {
         "predictions": files.signature(spark, predicted) if is_file else predicted.build_id,
         "groups": groups.signature(spark, input_dir),
         "cutoff": cutoff,
+        "template": template and files.signature(spark, template),
         **table_signatures(spark, input_dir, list(WIDE_TABLES.values())),
     }
     return run_stage(root, "recover", basis, build, reuse)

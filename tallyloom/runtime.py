@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One feature table takes more generated classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Over TCP, every task of a Python worker waits some 40 ms for an acknowledgement, and a fit has thousands of tasks.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 # The JVM interprets methods above 8,000 bytes, which Spark generates for stages with many columns. With
 # this limit such a stage runs operator by operator instead, about twice as fast. No result changes.

@@ -6,16 +6,20 @@ and a large file is read by many tasks. Line breaks inside quotes must be declar
 
 from __future__ import annotations
 
+import math
 import re
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.functions.names import quote
+from tallyloom.functions.names import quote, quote_all
 from tallyloom.sources import files
 
 QUOTED_LINE_BREAKS_SETTING = "spark.tallyloom.csv.quotedLineBreaks"
+MAX_FIELDS = 200_000
+FIELDS_PER_FILE = 50_000_000
 
 _LINE_BREAK = r"[\r\n]"
 _LINE_BREAKS_MARKER = "_QUOTED_LINE_BREAKS"
@@ -26,7 +30,7 @@ _DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "maxColumns": 200_000,
+    "maxColumns": MAX_FIELDS,
 }
 
 
@@ -40,6 +44,39 @@ def write_csv(frame: DataFrame, path: str, mode: str = "errorifexists") -> None:
         files.write_json(frame.sparkSession, f"{path}/{_LINE_BREAKS_MARKER}", True)
 
 
+class CsvLines(NamedTuple):
+    """A table too wide for a schema: each field's ``place`` and ``name``, and ``rows`` that each make a ``line``."""
+
+    names: DataFrame
+    n_fields: int
+    rows: DataFrame
+    line: Column
+
+
+def csv_fields(columns: list[str]) -> Column:
+    """Some columns as the part of a line that ``write_csv`` would make of them."""
+    return F.to_csv(F.struct(*quote_all(columns)), {**_DIALECT, "emptyValue": ""})
+
+
+def write_csv_lines(table: CsvLines, path: str, mode: str = "errorifexists") -> None:
+    """``write_csv`` for such a table. Its rows are dealt over the files first, and grow into lines only there."""
+    if table.n_fields > MAX_FIELDS:
+        raise ValueError(f"A CSV file can have {MAX_FIELDS} columns, not {table.n_fields}; store the table sparsely")
+    n_files = max(1, math.ceil(table.rows.count() * table.n_fields / FIELDS_PER_FILE))
+    fields = F.sort_array(F.collect_list(F.struct("place", csv_fields(["name"]).alias("field"))))["field"]
+    header = table.names.agg(F.array_join(fields, ",").alias("_header"))
+    headers = header.selectExpr("_header", f"explode(sequence(0, {n_files - 1})) AS _file")
+    rows = table.rows.withColumn("_file", F.pmod(F.hash("*", F.spark_partition_id()), F.lit(n_files)))
+    dealt = headers.unionByName(rows, allowMissingColumns=True).repartitionById(n_files, "_file")
+    lines = dealt.sortWithinPartitions(F.isnull("_header")).select(F.coalesce("_header", table.line).alias("line"))
+
+    seen = Observation()
+    watched = lines.observe(seen, F.count_if(F.col("line").rlike(_LINE_BREAK)).alias("rows_with_breaks"))
+    watched.write.mode(mode).option("maxRecordsPerFile", 0).text(path)
+    if seen.get["rows_with_breaks"]:
+        files.write_json(lines.sparkSession, f"{path}/{_LINE_BREAKS_MARKER}", True)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,

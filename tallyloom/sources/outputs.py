@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tallyloom.runtime import concurrently, new_folder
 from tallyloom.sources import files
-from tallyloom.sources.csv_files import read_csv, write_csv
+from tallyloom.sources.csv_files import CsvLines, read_csv, write_csv, write_csv_lines
 
 log = logging.getLogger("tallyloom")
 _REPORTING = threading.Lock()
@@ -53,6 +53,10 @@ class Outputs:
         """Write headered ``NAME.csv``."""
         write_csv(frame, self.path(f"{name}.csv"), self._claim(f"{name}.csv", frame))
 
+    def export_lines(self, name: str, table: CsvLines) -> None:
+        """Write headered ``NAME.csv`` from a table that is too wide for a schema. ``read_csv`` reads it back."""
+        write_csv_lines(table, self.path(f"{name}.csv"), self._claim(f"{name}.csv", table.rows.select()))
+
     def load_export(self, name: str) -> DataFrame:
         """Read a table that ``export`` wrote, in this run or an earlier one, with its original types."""
         return read_csv(self.spark, self.path(f"{name}.csv"), self._schema(f"{name}.csv"))

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyloom.learning.validation import PARTITION_CELLS_SETTING
 from tallyloom.operators.joins import MAX_BROADCAST_BYTES_SETTING
 from tallyloom.operators.skew import MAX_GROUP_ROWS_SETTING
 from tallyloom.runtime import build_session
@@ -57,6 +58,7 @@ def large_scale(configure: Callable[[str, object], None]) -> None:
     """Makes a few rows take the paths of large data: hot groups, no broadcast, many partitions."""
     configure(MAX_GROUP_ROWS_SETTING, 5)
     configure(MAX_BROADCAST_BYTES_SETTING, -1)
+    configure(PARTITION_CELLS_SETTING, 400)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 

@@ -91,7 +91,7 @@ def read_report(folder: Path | str) -> dict:
 
 def read_csv_folder(folder: Path | str) -> pd.DataFrame:
     """The headered CSV files of a folder, read without Spark."""
-    files = sorted(Path(folder).glob("*.csv"))
+    files = sorted(Path(folder).glob("part-*"))
     parts = [pd.read_csv(file, dtype={"id": str}, float_precision="round_trip") for file in files]
     return pd.concat([part for part in parts if len(part)])
 

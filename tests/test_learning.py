@@ -7,13 +7,14 @@ from dataclasses import replace
 import pytest
 
 from tallyloom.learning.classifier import TableClassifier
+from tallyloom.learning.ensembles import with_prediction
+from tallyloom.learning.learners import BoostedClassifier, BoostedRegressor
 from tallyloom.learning.metrics import approximate_roc_auc, regression_errors, roc_auc
 from tallyloom.learning.predictions import average_predictions, fill_template, override
-from tallyloom.learning.trees import BoostedClassifier, BoostedRegressor, with_prediction
-from tallyloom.learning.validation import Folding, TrainingSet, cross_validate, grid_search
+from tallyloom.learning.validation import Folding, TrainingSet, cross_validate
 from tests.support import assert_same_table, frame_of, pairwise_auc, rows_of
 
-SMALL_REGRESSOR = BoostedRegressor(trees=3, leaves=4, min_leaf_rows=2, bins=16)
+SMALL_REGRESSOR = BoostedRegressor(trees=3, leaves=4, rate=0.8, min_leaf_rows=2, bins=16)
 
 
 @pytest.fixture
@@ -74,7 +75,7 @@ def test_held_out_predictions_never_see_their_own_fold(spark):
     held_out = dict(result.predictions.select("id", "held_out").collect())
     assert training.fold_sizes == {0: 30, 1: 30, 2: 30} and len(held_out) == 90
     assert {held_out[i] for i in range(30)} == {0.0}
-    assert result.model.predict(training.rows.where("id = 0").first().features) == pytest.approx(100, abs=5)
+    assert with_prediction(training.rows.where("id = 0"), result.model, "p").first().p == pytest.approx(100, abs=5)
 
 
 def test_a_seeded_fit_does_not_depend_on_partitioning_or_folds(spark, configure):
@@ -87,19 +88,6 @@ def test_a_seeded_fit_does_not_depend_on_partitioning_or_folds(spark, configure)
     assert rows_of(scores[0]) == rows_of(scores[1])
 
 
-def test_shared_fits_score_like_separate_ones(spark):
-    rows = spark.range(120).selectExpr("id", "id * 37 % 50 AS x", "sin(id * 37 % 50 / 8) AS y")
-    training = TrainingSet.build(rows, "id", "y", ["x"], Folding(2))
-    results = grid_search(training, SMALL_REGRESSOR, {"trees": [2, 4], "leaves": [2, 7, 8]})
-    scores = {(result["trees"], result["leaves"]): result["mean_test_score"] for result in results}
-    assert len(scores) == 6
-    assert [result["mean_test_score"] for result in results if result["is_best"]] == [max(scores.values())]
-
-    alone = cross_validate(training, {"model": replace(SMALL_REGRESSOR, trees=2, leaves=7)})["model"].predictions
-    errors = [row.mse for row in regression_errors(alone, ["fold"], "held_out", "label").collect()]
-    assert scores[2, 7] == pytest.approx(-sum(errors) / 2)
-
-
 def test_a_saved_classifier_learns_from_gaps_and_categories_and_scores_unseen_rows(spark, tmp_path):
     train = spark.range(300).selectExpr("id", "nullif(id % 4, 0) AS x", "array('a', 'A', 'b.c')[id % 3] AS job")
     train = train.selectExpr("*", "int(x IS NULL OR job = 'A') AS bad")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyloom.learning.classifier import TableClassifier
-from tallyloom.learning.trees import BoostedClassifier
+from tallyloom.learning.learners import BoostedClassifier
 from tallyloom.operators.matching import SeriesLayout
 from tallyloom.sources.keyed_table import KeyedTable
 from tallyloom.streaming.applications import enrich_applications, score_applications

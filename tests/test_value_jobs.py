@@ -1,5 +1,6 @@
 """What the value jobs store and report, the quality of their models, and the resumable flow."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -9,14 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyloom.operators.matching import SeriesLayout
-from tallyloom.plans.value import columns, models, recovery, recovery_sql, rows, series, tuning
+from tallyloom.plans.value import columns, models, recovery, recovery_sql, rows, series, stored_model, tuning
+from tallyloom.plans.value.features_sql import SPARSE_FEATURE_TABLE
 from tallyloom.plans.value.flow import value_flow
 from tallyloom.plans.value.inputs import read_layout, read_split
 from tallyloom.sources.outputs import Outputs
 from tests.support import Stop, frame_of, read_csv_folder, read_report, rows_of, run_sql, sample_dir, stop
+from tests.tree_support import assert_boosted_by_definition
 
 SAMPLES = sample_dir("sf0.01")
-SHORT_GRID = {"leaves": (7, 15), "rate": (0.025,), "trees": (5, 10)}
+SHORT_GRID = {"leaves": (7, 15), "rate": (0.025,), "trees": (10, 20)}
 
 
 def sample(split):
@@ -67,11 +70,44 @@ def test_the_winner_of_the_grid_is_fitted_and_delivered_on_the_template(spark, t
     assert test.prediction.isna().to_dict() == {row_id: row_id == "absent" for row_id in wanted}
     held_out_score = -((np.log1p(train.held_out) - label) ** 2).groupby(train.fold).mean().mean()
     assert list(result.best_score.unique()) == pytest.approx([held_out_score]) == [scores.mean_test_score.max()]
-    assert dict(zip(scores.leaves, scores.depth)) == {7: 3, 15: 4}
+    assert scores.mean_train_score.nunique() == 4
     report = read_report(tmp_path)
     assert tuning.stored_settings(spark, str(tmp_path)) == report["best_settings"]
     assert report["best_settings"].items() <= report["settings"].items()
 
+    final = by_id(recovery.value_recovery_run(spark, SAMPLES, str(tmp_path)).toPandas())
+    assert final.index.equals(sample("test").index) and final.model_prediction.notna().all()
+    assert final.model_prediction[wanted[:5]].equals(test.prediction[wanted[:5]])
+
+
+def test_a_search_goes_on_where_it_stopped_and_its_winner_is_delivered_later(spark, tmp_path, monkeypatch):
+    first = tuning.value_grid_search(spark, SAMPLES, str(tmp_path), SHORT_GRID, max_models=1).toPandas()
+    assert list(first.leaves) == [7, 7] and not first.is_best.any() and read_report(tmp_path)["n_pending"] == 2
+    with pytest.raises(FileNotFoundError, match="No grid search has finished"):
+        tuning.deliver_stored_winner(spark, SAMPLES, str(tmp_path))
+    second = tuning.value_grid_search(spark, SAMPLES, str(tmp_path), SHORT_GRID).toPandas()
+    assert second[second.reused].mean_test_score.equals(first.mean_test_score) and second.is_best.sum() == 1
+
+    monkeypatch.setattr(tuning, "GridSearch", stop)
+    monkeypatch.setattr(models, "cross_validate", stop)
+    delivery = by_id(tuning.deliver_stored_winner(spark, SAMPLES, str(tmp_path)).toPandas())
+    assert delivery.index.equals(sample("test").index) and read_report(tmp_path / "predict")["n_delivered"] == 600
+
+    (tmp_path / "value_test.parquet").symlink_to(Path(SAMPLES) / "value_test.parquet")
+    later = stored_model.apply_value_model(spark, str(tmp_path), str(tmp_path / "predict" / "model"))
+    assert by_id(later.toPandas()).equals(delivery)
+
+
+def test_the_stored_value_trees_follow_their_definition(spark, tmp_path, label):
+    nodes = stored_model.value_model_trees(spark, SAMPLES, str(tmp_path), trees=3).toPandas()
+    cells = run_sql(SAMPLES, SPARSE_FEATURE_TABLE).to_pandas().query("split == 'train'")
+    features = cells.pivot(index="id", columns="feature", values="feature_value").reindex(label.index)
+    learner = replace(models.VALUE_MODEL, trees=3, row_share=1)
+    outputs = assert_boosted_by_definition(nodes[nodes.row_share == 1], features, label.to_numpy(), learner)
+    assert read_report(tmp_path)["train_msle"]["1.0"] == pytest.approx(((label - outputs) ** 2).mean())
+    drawn = nodes.query("row_share == 0.6 and node == 0").n_rows
+    assert drawn.nunique() > 1 and list(drawn / len(label)) == pytest.approx([0.6] * 3, abs=0.08)
+
 
 def test_recovery_overrides_the_stored_predictions_of_the_validated_model(spark, tmp_path, monkeypatch, label):
     result = by_id(models.value_prediction_run(spark, SAMPLES, str(tmp_path), trees=15).toPandas())
