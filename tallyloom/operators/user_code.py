@@ -1,54 +1,107 @@
 """Running a caller's own Python over rows or groups.
 
-Rows and groups reach Python in Arrow batches of many at a time. The caller's function runs on every group, whatever
-its size. One that sees a group's rows needs them in one task; ``aggregate_counted`` gives it value counts instead,
-which are taken before the shuffle, so a hot group stays spread over the cluster.
+Spark sorts the rows by key, spilling as it must, and they reach Python in Arrow batches. A batch may hold many small
+groups, and a large group spans many batches, so no group is ever held whole unless the caller's own code does that.
+
+Rows with a null key belong to no group. Keys are of plain types, not arrays, maps or structs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import pairwise
-from typing import Any
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import chain, groupby, islice, pairwise
+from operator import itemgetter
+from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tallyloom.functions.names import double_array, quote, quote_all
 from tallyloom.functions.statistics import Feature
-from tallyloom.operators.aggregates import MEMBERS, gather_members, group_statistics, with_known_keys
+from tallyloom.operators.aggregates import group_statistics, with_known_keys
 from tallyloom.operators.joins import attach
 
+GROUPS_PER_BATCH = 1000
+
 # Gets a float array with NaN for null; returns a number, or None or NaN for null.
 Reducer = Callable[[np.ndarray], float | None]
 # Gets the distinct values in ascending order, with NaN for null first, and how often each occurs.
 CountedReducer = Callable[[np.ndarray, np.ndarray], float | None]
-GroupFunction = Callable[[pd.DataFrame], Mapping[str, Any]]
+# Gets a group's rows in one or more parts, and may stop reading at any point.
+GroupFunction = Callable[[Iterator[pd.DataFrame]], Mapping[str, Any]]
+
+
+class Aggregator(NamedTuple):
+    """An aggregate in three steps, so that a group is reduced where its rows lie.
+
+    ``partial`` turns some of a group's values, with NaN for null, into any state that can be pickled. ``merge`` joins
+    two states, in any order. ``finish`` turns the state of all values into a number, or None or NaN for null.
+    """
+
+    partial: Callable[[np.ndarray], Any]
+    merge: Callable[[Any, Any], Any]
+    finish: Callable[[Any], float | None]
+
+    @classmethod
+    def of_all_values(cls, function: Reducer) -> Aggregator:
+        """For a function that cannot be taken in parts. Its state is the values, so every group must fit a task."""
+        return cls(lambda values: [values], list.__iadd__, lambda parts: function(np.concatenate(parts)))
 
 
 def apply_to_rows(
     frame: DataFrame, keep: Sequence[str], columns: Sequence[str], functions: Mapping[str, Reducer]
 ) -> DataFrame:
-    """The ``keep`` columns and, under each function's name, its result on the row's ``columns``."""
+    """The ``keep`` columns and, under each function's name, its result on its own copy of the row's ``columns``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = batch["_values"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), len(columns))
+            for name, function in functions.items():
+                results = list(map(function, cells.copy()))
+                batch = batch.append_column(name, pa.array(results, pa.float64(), from_pandas=True))
+            yield batch.drop_columns("_values")
+
     rows = frame.selectExpr(*quote_all(keep), f"{double_array(columns)} AS _values")
-    return _reduce_arrays(rows, ["_values"], functions)
+    return rows.mapInArrow(run, StructType([*rows.drop("_values").schema, *_doubles(functions)]))
 
 
 def aggregate_groups(
     frame: DataFrame,
     keys: Sequence[str],
     column: str,
-    functions: Mapping[str, Reducer],
+    aggregators: Mapping[str, Aggregator],
     features: Sequence[Feature] = (),
 ) -> DataFrame:
-    """One row per group: built-in ``features``, and each function's result on all values of ``column``."""
-    groups = gather_members(_keyed_values(frame, keys, column), keys, ["_values"])
-    results = _reduce_arrays(groups.select(*quote_all(keys), f"{MEMBERS}._values"), ["_values"], functions)
+    """One row per group: built-in ``features``, and each aggregator's result on all values of ``column``.
+
+    Each input partition shuffles one state per group, however many of the group's rows it holds.
+    """
+
+    def merged(states: Iterable[list]) -> list:
+        return reduce(lambda a, b: [own.merge(*pair) for own, *pair in zip(aggregators.values(), a, b)], states)
+
+    def partial(parts: Iterator[np.ndarray]) -> dict[str, bytes]:
+        states = ([own.partial(values.copy()) for own in aggregators.values()] for values in parts)
+        return {"_states": pickle.dumps(merged(states))}
+
+    def finish(parts: Iterator[np.ndarray]) -> dict[str, float | None]:
+        states = merged(map(pickle.loads, chain.from_iterable(parts)))
+        return {name: own.finish(state) for (name, own), state in zip(aggregators.items(), states)}
+
+    def last_column(batch: pa.RecordBatch) -> np.ndarray:
+        return batch.columns[-1].to_numpy(zero_copy_only=False)
+
+    rows = _keyed_values(frame, keys, column)
+    states = _fold_groups(rows, keys, [], last_column, partial, StructType().add("_states", "binary"))
+    results = _fold_groups(states.repartition(*quote_all(keys)), keys, [], last_column, finish, _doubles(aggregators))
     return _with_features(results, frame, keys, features)
 
 
@@ -59,52 +112,95 @@ def aggregate_counted(
     functions: Mapping[str, CountedReducer],
     features: Sequence[Feature] = (),
 ) -> DataFrame:
-    """``aggregate_groups`` for functions of distinct values and their counts. A task holds only those of a group."""
+    """``aggregate_groups`` for functions of a column with few distinct values, such as days or codes.
+
+    Spark counts the values before the shuffle, and a task holds only the distinct ones of a single group.
+    """
+
+    def pairs(batch: pa.RecordBatch) -> np.ndarray:
+        return np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in ("_values", "_counts")])
+
+    def finish(parts: Iterator[np.ndarray]) -> dict[str, float | None]:
+        values, counts = np.concatenate(list(parts)).T
+        return {name: function(values.copy(), counts.astype(np.int64)) for name, function in functions.items()}
+
     counted = _keyed_values(frame, keys, column).groupBy(*quote_all(keys), "_values").agg(F.count("*").alias("_counts"))
-    arrays = ["_values", "_counts"]
-    groups = gather_members(counted, keys, arrays).withColumn(MEMBERS, F.sort_array(MEMBERS))
-    results = _reduce_arrays(groups.select(*quote_all(keys), *[f"{MEMBERS}.{a}" for a in arrays]), arrays, functions)
+    results = _fold_groups(counted.repartition(*quote_all(keys)), keys, ["_values"], pairs, finish, _doubles(functions))
     return _with_features(results, frame, keys, features)
 
 
-def apply_to_groups(frame: DataFrame, keys: Sequence[str], function: GroupFunction, schema: str) -> DataFrame:
-    """One row per group: its keys, and the fields of ``schema`` that ``function`` makes of its rows."""
-    result_type = StructType.fromDDL(schema)
-    arrow_type = to_arrow_type(result_type)
+def apply_to_groups(
+    frame: DataFrame, keys: Sequence[str], function: GroupFunction, schema: str, order: Sequence[str] = ()
+) -> DataFrame:
+    """One row per group: its keys, and the fields of ``schema`` that ``function`` makes of its rows.
 
-    def run(groups: pa.Array) -> pa.Array:
-        rows = pa.Table.from_struct_array(groups.values).to_pandas()
-        results = [function(rows.iloc[start:end]) for start, end in pairwise(groups.offsets.to_pylist())]
-        return pa.array(results, arrow_type, from_pandas=True)
+    The rows stream by in ascending ``order``, nulls first, so a group of any size takes the memory of one batch. It
+    does take one task; what can be computed in parts is better left to ``aggregate_groups``.
+    """
+    rows = with_known_keys(frame, keys).repartition(*quote_all(keys))
+    return _fold_groups(rows, keys, order, lambda batch: batch.to_pandas().iloc, function, StructType.fromDDL(schema))
 
-    groups = gather_members(with_known_keys(frame, keys), keys, frame.columns)
-    return groups.withColumn("_result", F.arrow_udf(run, result_type)(MEMBERS)).select(*quote_all(keys), "_result.*")
 
+def _fold_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    convert: Callable[[pa.RecordBatch], Any],
+    fold: Callable[[Iterator[Any]], Mapping[str, Any]],
+    fields: StructType,
+) -> DataFrame:
+    """A row per partition and group in it: the keys, and the ``fields`` that ``fold`` makes of the group's parts.
+
+    Each batch is converted once, and a part is a slice of the result.
+    """
+    names, result_type = rows.columns, pa.struct(to_arrow_schema(fields))
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, Any]]:
+        number, last = 0, None
+        for batch in filter(len, batches):
+            own, converted = batch.select(list(keys)), convert(batch)
+            number += last is None or _differ(last, own[:1])[0]
+            bounds = [0, *(np.flatnonzero(_differ(own[:-1], own[1:])) + 1), len(batch)]
+            for start, end in pairwise(bounds):
+                number += start > 0
+                yield number, own.take([start]), converted[start:end]
+            last = own[-1:]
+
+    def folded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Mapping[str, Any]]]:
+        for _, own in groupby(parts(batches), itemgetter(0)):
+            _, key, first = next(own)
+            yield key, fold(chain([first], map(itemgetter(2), own)))
 
-def _keyed_values(frame: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    return with_known_keys(frame, keys).selectExpr(*quote_all(keys), f"double({quote(column)}) AS _values")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = folded(batch.rename_columns(names) for batch in batches)
+        while finished := list(islice(groups, GROUPS_PER_BATCH)):
+            named, results = zip(*finished)
+            columns = [column.combine_chunks() for column in pa.Table.from_batches(named).columns]
+            columns += pa.array(results, result_type, from_pandas=True).flatten()
+            yield pa.record_batch(columns, [*keys, *fields.names])
 
+    schema = StructType([*rows.select(*quote_all(keys)).schema, *fields])
+    # Spark cannot pass a column with a dot in its name to Python.
+    ordered = rows.sortWithinPartitions(*quote_all([*keys, *order])).toDF(*[f"_{i}" for i in range(len(names))])
+    return ordered.mapInArrow(run, schema)
 
-def _with_features(results: DataFrame, frame: DataFrame, keys: Sequence[str], features: Sequence[Feature]) -> DataFrame:
-    return attach(group_statistics(frame, keys, features), results, keys, "inner") if features else results
 
+def _differ(first: pa.RecordBatch, second: pa.RecordBatch) -> np.ndarray:
+    """Row by row, whether two batches of keys differ. As in Spark's grouping, NaN equals NaN."""
 
-def _reduce_arrays(
-    frame: DataFrame, arrays: Sequence[str], functions: Mapping[str, Reducer | CountedReducer]
-) -> DataFrame:
-    """Replace the array columns ``arrays`` by each function's result on its own copy of them."""
+    def differ(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        return pc.and_(pc.not_equal(ours, theirs), pc.or_(pc.equal(ours, ours), pc.equal(theirs, theirs)))
 
-    def rows_of(lists: pa.Array) -> Iterator[np.ndarray]:
-        numbers = lists.values.to_numpy(zero_copy_only=False, writable=True)
-        return (numbers[start:end] for start, end in pairwise(lists.offsets.to_pylist()))
+    return reduce(pc.or_, map(differ, first.columns, second.columns)).to_numpy(zero_copy_only=False)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            arguments, batch = [batch[name] for name in arrays], batch.drop_columns(arrays)
-            for name, function in functions.items():
-                results = list(map(function, *map(rows_of, arguments)))
-                batch = batch.append_column(name, pa.array(results, pa.float64(), from_pandas=True))
-            yield batch
 
-    results = [StructField(name, DoubleType()) for name in functions]
-    return frame.mapInArrow(run, StructType([*frame.drop(*arrays).schema, *results]))
+def _doubles(names: Iterable[str]) -> StructType:
+    return StructType([StructField(name, DoubleType()) for name in names])
+
+
+def _keyed_values(frame: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    return with_known_keys(frame, keys).selectExpr(*quote_all(keys), f"double({quote(column)}) AS _values")
+
+
+def _with_features(results: DataFrame, frame: DataFrame, keys: Sequence[str], features: Sequence[Feature]) -> DataFrame:
+    return attach(group_statistics(frame, keys, features), results, keys, "inner") if features else results

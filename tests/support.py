@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
+from collections.abc import Callable
 from pathlib import Path
+from typing import Any, NamedTuple
 
 import duckdb
 import numpy as np
@@ -84,6 +87,43 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def steps_above(frame: DataFrame, step: str) -> list[str]:
+    """The steps of a frame's plan through which the rows of the first one that starts with ``step`` pass."""
+    path: dict[int, str] = {}
+    for line in physical_plan(frame).splitlines():
+        text = line.lstrip(" :+-")
+        path = {depth: above for depth, above in path.items() if depth < len(line) - len(text)}
+        if text.startswith(step):
+            return list(path.values())
+        path[len(line) - len(text)] = text
+    raise AssertionError(f"The plan has no {step}")
+
+
+class Work(NamedTuple):
+    """What the Spark jobs of a call did, all together."""
+
+    jobs: int
+    rows_read: int
+    shuffled_rows: int
+    shuffled_bytes: int
+
+
+def measure_work(spark: SparkSession, action: Callable[[], Any]) -> tuple[Any, Work]:
+    """The result of ``action``, and the work of every job that it started, also of those behind a checkpoint."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+    stages = list(map(store.lastStageAttempt, {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}))
+    figures = ("inputRecords", "shuffleWriteRecords", "shuffleWriteBytes")
+    return result, Work(len(jobs), *(sum(getattr(stage, figure)() for stage in stages) for figure in figures))
+
+
 def read_report(folder: Path | str) -> dict:
     """The ``report.json`` of an output folder."""
     return json.loads((Path(folder) / "report.json").read_text())

@@ -1,7 +1,7 @@
 """The tree learner against exhaustive search, and its passes over one and many partitions."""
 
 from dataclasses import replace
-from itertools import count
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -18,12 +18,11 @@ from tallyloom.learning.metrics import regression_errors
 from tallyloom.learning.search import GridSearch
 from tallyloom.learning.validation import PARTITION_CELLS_SETTING, Folding, TrainingSet, cross_validate
 from tallyloom.sources.outputs import Outputs
-from tests.support import Stop, frame_of, stop
+from tests.support import Stop, frame_of, measure_work, stop
 from tests.tree_support import assert_boosted_by_definition
 
 REGRESSOR = BoostedRegressor(trees=3, leaves=11, rate=0.3, min_leaf_rows=6)
 GRID = {"leaves": [3, 6], "trees": [2, 3], "row_share": [0.7, 1.0]}
-JOB_GROUPS = count()
 
 
 @pytest.fixture(scope="module")
@@ -52,14 +51,6 @@ def same_trees(first, second):
     return first.base == second.base and [tree.tolist() for tree in first.trees] == [t.tolist() for t in second.trees]
 
 
-def count_jobs(spark, action):
-    context, group = spark.sparkContext, f"counted-{next(JOB_GROUPS)}"
-    context.setLocalProperty("spark.jobGroup.id", group)
-    action()
-    context.setLocalProperty("spark.jobGroup.id", None)
-    return len(context.statusTracker().getJobIdsForGroup(group))
-
-
 @pytest.mark.parametrize(
     "learner",
     [
@@ -140,11 +131,11 @@ def test_a_fit_goes_on_when_its_cached_state_is_lost(spark, training, monkeypatc
 
 def test_folds_share_their_passes_and_equal_separate_fits(spark, table, configure):
     configure(PARTITION_CELLS_SETTING, 1500)
-    learner, jobs, results = replace(REGRESSOR, trees=2, leaves=3), {}, {}
+    learner, work = replace(REGRESSOR, trees=2, leaves=3), {}
     for n_folds in (2, 6):
         training = training_of(spark, table, folding=Folding(n_folds))
-        jobs[n_folds] = count_jobs(spark, lambda: results.update(cross_validate(training, {"m": learner}, refit=True)))
-    assert jobs[2] == jobs[6] and same_trees(results["m"].fold_models[4], training.fit(learner, without=4))
+        results, work[n_folds] = measure_work(spark, partial(cross_validate, training, {"m": learner}, refit=True))
+    assert work[2].jobs == work[6].jobs and same_trees(results["m"].fold_models[4], training.fit(learner, without=4))
     errors = regression_errors(results["m"].predictions, ["fold"], "held_out", "label").toPandas()
     assert results["m"].loss_curve()[-1] == pytest.approx(errors.mse.mean())
 
