@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.names import quote_all
+from tallyloom.operators.joins import Lookup
 from tallyloom.runtime import materialize
 
 COPIES_PER_RUN = 100_000
@@ -17,29 +18,37 @@ def sample_rows(frame: DataFrame, size: int, seed: int) -> DataFrame:
     """Draw ``size`` rows without replacement, or all if there are fewer. A seed always draws the same.
 
     Each row's ticket is a hash of the seed, its values and its number among equal rows. So copies have independent
-    chances, and files, formats and row order play no role. The lowest tickets win, and only rows that can be among
-    them are stored and sorted.
+    chances, and files, formats and row order play no role. The draw is made among 64-bit digests, which are all that is
+    shuffled of the table, however wide it is. A second scan then fetches the winners' rows.
     """
     columns = quote_all(frame.columns)
     # The hash skips nulls, so it is told where they are.
-    identity = ", ".join([*columns, *[f"{column} IS NULL" for column in columns], "_copy"])
-    ticket = f"shiftrightunsigned(xxhash64({seed}L, {identity}), 11) / {2**53}D"
-    tickets = _number_copies(frame).selectExpr(*columns, f"{ticket} AS _ticket")
-    share = (size + 6 * math.sqrt(size) + 10) / max(frame.count(), 1)
+    identity = ", ".join([f"{seed}L", *columns, *[f"{column} IS NULL" for column in columns]])
+    rows = frame.selectExpr(f"xxhash64({identity}) AS digest", f"struct({', '.join(columns)}) AS row")
+    tickets = _copies(rows.groupBy("digest").count()).selectExpr(
+        "digest", f"shiftrightunsigned(xxhash64(digest, copy), 11) / {2**53}D AS ticket"
+    )
+    winners = Lookup.of(_lowest(tickets, size, frame.count()).groupBy("digest").count())
+    fetched = winners.join(rows, ["digest"], "inner").groupBy("digest", "count").agg(F.first("row").alias("row"))
+    return _copies(materialize(fetched)).select("row.*")
+
+
+def _lowest(tickets: DataFrame, size: int, n_tickets: int) -> DataFrame:
+    """The ``size`` lowest tickets. Only those that can be among them are stored and sorted."""
+    share = (size + 6 * math.sqrt(size) + 10) / max(n_tickets, 1)
     while share < 1:
-        contenders = materialize(tickets.where(f"_ticket < {share!r}D"))
+        contenders = materialize(tickets.where(f"ticket < {share!r}D"))
         if contenders.count() >= size:
             tickets = contenders
             break
         share *= 2
-    return tickets.orderBy("_ticket", *columns).limit(size).drop("_ticket")
+    return tickets.orderBy("ticket", "digest").limit(size)
 
 
-def _number_copies(frame: DataFrame) -> DataFrame:
-    """Add ``_copy``. Equal rows are counted before the shuffle, and very many are written out again by many tasks."""
-    counted = frame.groupBy(*quote_all(frame.columns)).agg(F.count("*").alias("_copies"))
-    later_runs = counted.where(f"_copies > {COPIES_PER_RUN}").selectExpr(
-        "*", f"explode(sequence({COPIES_PER_RUN}L, _copies - 1, {COPIES_PER_RUN}L)) AS _first"
+def _copies(counted: DataFrame) -> DataFrame:
+    """Each row ``count`` times, numbered in ``copy``. Very many copies are written out by many tasks."""
+    later_runs = counted.where(f"count > {COPIES_PER_RUN}").selectExpr(
+        "*", f"explode(sequence({COPIES_PER_RUN}L, count - 1, {COPIES_PER_RUN}L)) AS first"
     )
-    runs = counted.selectExpr("*", "0L AS _first").union(later_runs.repartition("_first"))
-    return runs.selectExpr("*", f"explode(sequence(_first, least(_first + {COPIES_PER_RUN}, _copies) - 1)) AS _copy")
+    runs = counted.selectExpr("*", "0L AS first").union(later_runs.repartition("first"))
+    return runs.selectExpr("*", f"explode(sequence(first, least(first + {COPIES_PER_RUN}, count) - 1)) AS copy")
