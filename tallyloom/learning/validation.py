@@ -21,7 +21,7 @@ from tallyloom.learning.features import Shape
 from tallyloom.learning.folds import assign_folds
 from tallyloom.learning.learners import Booster, ForestRegressor, Learner
 from tallyloom.operators.joins import attach
-from tallyloom.runtime import collect_metadata, materialize
+from tallyloom.runtime import collect_metadata, materialize, shuffle_partitions
 
 # Every task of a pass ships its histograms, however few rows it has. So a partition is only added for each so many
 # cells, and only until every core has some.
@@ -161,5 +161,5 @@ def cross_validate(
 
 
 def _partitions(spark: SparkSession, n_cells: int) -> int:
-    most = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    most = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     return min(most, math.ceil(n_cells / int(spark.conf.get(PARTITION_CELLS_SETTING, str(DEFAULT_PARTITION_CELLS)))))

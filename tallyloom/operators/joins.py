@@ -13,7 +13,7 @@ from tallyloom.functions.names import aliased, double_array, quote, quote_all
 from tallyloom.operators.cleaning import select_names
 from tallyloom.operators.reshape import stack_tables, union_all
 from tallyloom.operators.skew import find_hot_keys
-from tallyloom.runtime import materialize
+from tallyloom.runtime import materialize, shuffle_partitions
 
 MAX_BROADCAST_BYTES_SETTING = "spark.tallyloom.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -57,12 +57,14 @@ def join_one_to_one(
 def attach_features(
     entities: DataFrame, tables: Mapping[str, DataFrame], key: str, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Left-join any number of named feature tables to a table of entities, in one shuffle and one sort.
+    """Left-join any number of named feature tables to a table of entities, in one sort and at most one shuffle.
 
     The job that reads the result fails if a feature table repeats ``key``, matched or not, or the entities
     repeat it inside a ``within`` group. Unlike in ``join_one_to_one`` the check needs no pass of its own, so
     costly features are computed once: all sides are stacked, and a window over each key's few rows both
     counts them and hands their features to the entity's row.
+
+    Nothing is shuffled if all sides are partitioned by ``key`` alike, as roll-ups and bucketed tables are.
     """
     own, columns = _packed(entities, key, "_own", within)
     stacked = own.withColumn("_is_own", F.lit(True))
@@ -73,30 +75,31 @@ def attach_features(
             raise ValueError(f"The features of {name} repeat the columns {', '.join(clashing)}")
         stacked, columns = union_all([stacked, rows]), columns | added
 
-    ordered = Window.partitionBy(quote(key)).orderBy("_is_own", *quote_all(within))
+    ordered = Window.partitionBy("_key").orderBy("_is_own", *quote_all(within))
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offender = F.when(F.col("_is_own") & (F.row_number().over(ordered) > F.rank().over(ordered)), "entity table")
     for side, name in sides.items():
         offender = offender.when(F.count(side).over(whole) > 1, f"features of {name}")
     shared = [F.first(side, ignorenulls=True).over(whole).alias(side) for side in sides]
-    met = stacked.repartition(quote(key)).select(quote(key), "_own", "_is_own", offender.alias("_offender"), *shared)
+    met = stacked.select("_key", "_own", "_is_own", offender.alias("_offender"), *shared)
 
-    failure = F.raise_error(F.format_string("Not a one-to-one join: %s repeats in the %s", quote(key), "_offender"))
+    failure = F.raise_error(F.format_string("Not a one-to-one join: %s repeats in the %s", "_key", "_offender"))
     checked = met.where(F.when(F.col("_offender").isNotNull(), failure).otherwise(F.col("_is_own")))
     return checked.selectExpr(*aliased(columns))
 
 
 def _packed(frame: DataFrame, key: str, name: str, keep: Sequence[str] = ()) -> tuple[DataFrame, dict[str, str]]:
-    """The frame as ``key``, ``keep`` and one struct, with the SQL that restores each original column.
+    """The frame as ``_key``, ``keep`` and one struct, with the SQL that restores each original column.
 
-    The doubles form one array, so that Spark need not generate code for hundreds of fields at every step.
+    The doubles form one array, so that Spark need not generate code for hundreds of fields at every step. The key is
+    renamed because a union does not recognise a table's buckets under the table's own column.
     """
     doubles = select_names(frame, DoubleType, [key])
     others = select_names(frame, exclude={key, *doubles})
-    restore = {key: quote(key), **{column: f"{name}.{quote(column)}" for column in others}}
+    restore = {key: "_key", **{column: f"{name}.{quote(column)}" for column in others}}
     restore |= {column: f"{name}._doubles[{i}]" for i, column in enumerate(doubles)}
     fields = ", ".join([*quote_all(others), f"{double_array(doubles)} AS _doubles"])
-    packed = frame.selectExpr(*quote_all([key, *keep]), f"struct({fields}) AS {name}")
+    packed = frame.selectExpr(f"{quote(key)} AS _key", *quote_all(keep), f"struct({fields}) AS {name}")
     return packed, {column: restore[column] for column in frame.columns}
 
 
@@ -112,7 +115,7 @@ def salted_join(
     hot = None if rows.isStreaming else find_hot_keys(rows if sizes_from is None else sizes_from, keys)
     if hot is None:
         return attach(rows, lookup, keys, how)
-    is_hot, ways = hot.condition, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot, ways = hot.condition, shuffle_partitions(rows.sparkSession)
     # The input partition survives a retry unchanged, and it separates even exact copies of a row.
     dealt = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % ways).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))

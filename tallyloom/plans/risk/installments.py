@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.scalar import flag
 from tallyloom.functions.statistics import Feature, recipe
-from tallyloom.operators.aggregates import approximate_quartiles, group_statistics, unique_key_rows
+from tallyloom.operators.aggregates import (
+    approximate_quartiles,
+    group_statistics,
+    spread_group_statistics,
+    unique_key_rows,
+)
 from tallyloom.operators.cleaning import with_expressions
+from tallyloom.operators.joins import attach
 from tallyloom.operators.ordering import top_rows
-from tallyloom.operators.recency import last_k_features, last_k_statistics
+from tallyloom.operators.recency import ALL_ROWS, last_k_features, last_k_statistics
 from tallyloom.operators.sampling import sample_rows
-from tallyloom.operators.user_code import aggregate_counted
+from tallyloom.operators.skew import by_group_size
+from tallyloom.operators.user_code import Aggregator, aggregate_counted, aggregate_groups
 from tallyloom.plans.risk.loans import measures_of, rollup
 from tallyloom.sources.schemas import APPLICANT, LOAN, SCHEMAS
 from tallyloom.sources.tables import Folders, read_table
@@ -73,12 +80,23 @@ def summarize_payment_history(payments: DataFrame, strict: bool = False) -> Data
     return group_statistics(with_gaps(payments), [APPLICANT], _with_strict_shapes(HISTORY_FEATURES, strict))
 
 
-def summarize_recent_payments(payments: DataFrame) -> DataFrame:
-    """One row per applicant with 186 statistics and 8 trends of their latest payments, from one ranking."""
-    features = {k: [f._replace(name=f"last_{k}_{f.name}") for f in RECENT_FEATURES] for k in RECENT_COUNTS}
+def summarize_payments(payments: DataFrame) -> DataFrame:
+    """One row per applicant: 31 statistics of all their payments, and 186 statistics and 8 trends of the latest.
+
+    All come from one shuffle and one ranking. Only a hot applicant's history and latest rows go separate ways.
+    """
+    recent = {k: [f._replace(name=f"last_{k}_{f.name}") for f in RECENT_FEATURES] for k in RECENT_COUNTS}
     for k, trends in TREND_FEATURES.items():
-        features.setdefault(k, []).extend(trends)
-    return last_k_features(with_gaps(payments), [APPLICANT], PAYMENT_ORDER, features)
+        recent.setdefault(k, []).extend(trends)
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return last_k_features(rows, [APPLICANT], PAYMENT_ORDER, {ALL_ROWS: HISTORY_FEATURES, **recent})
+
+    def spread(rows: DataFrame) -> DataFrame:
+        history = spread_group_statistics(rows, [APPLICANT], HISTORY_FEATURES)
+        return attach(history, last_k_features(rows, [APPLICANT], PAYMENT_ORDER, recent), [APPLICANT])
+
+    return by_group_size(with_gaps(payments), [APPLICANT], whole, spread)
 
 
 def installment_payment_gaps(spark: SparkSession, input_dir: Folders) -> DataFrame:
@@ -145,6 +163,23 @@ def user_group_aggregate(spark: SparkSession, input_dir: Folders) -> DataFrame:
     return aggregate_counted(payments, [APPLICANT], DAYS_LATE, {"strict_iqr": _strict_iqr}, built_in)
 
 
+def largest_payments_share(spark: SparkSession, input_dir: Folders, k: int = 3) -> DataFrame:
+    """Find who repays in lumps: the share of an applicant's total that their ``k`` largest payments make up.
+
+    It is a Python aggregate whose state is those payments and the total. It is null if the total is 0.
+    """
+
+    def state(amounts: np.ndarray, total: float) -> tuple[np.ndarray, float]:
+        return np.sort(amounts[~np.isnan(amounts)])[-k:], total
+
+    share = Aggregator(
+        partial=lambda amounts: state(amounts, np.nansum(amounts)),
+        merge=lambda ours, theirs: state(np.append(ours[0], theirs[0]), ours[1] + theirs[1]),
+        finish=lambda whole: whole[0].sum() / whole[1] if whole[1] else None,
+    )
+    return aggregate_groups(read_table(spark, input_dir, TABLE), [APPLICANT], "amt_payment", {"largest_share": share})
+
+
 def _strict_iqr(values: np.ndarray, counts: np.ndarray) -> float | None:
     if np.isnan(values[0]):
         return None

@@ -94,3 +94,8 @@ SELECT sk_id_curr, count(*) AS n_rows, avg(late) AS mean_days_late,
 FROM (SELECT sk_id_curr, days_entry_payment - days_instalment AS late FROM installments_payments)
 GROUP BY sk_id_curr
 """
+
+LARGEST_PAYMENTS_SHARE = """
+SELECT sk_id_curr, list_sum(max(amt_payment, 3)) / nullif(sum(amt_payment), 0) AS largest_share
+FROM installments_payments GROUP BY sk_id_curr
+"""

@@ -44,6 +44,11 @@ def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(name, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles by key."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -43,6 +43,12 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and all its folders, as a catalog needs it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of a path, in the form in which Spark lists a frame's input files."""
     system, location = _locate(spark, path)

@@ -16,12 +16,16 @@ from tallyloom.operators.reshape import union_all
 from tallyloom.runtime import collect_metadata
 from tallyloom.sources import files
 
-_VERSION, _DELETED, _BUCKET = "_version", "_deleted", "_bucket"
+_VERSION, _DELETED, _HASH, _BUCKET = "_version", "_deleted", "_hash", "_bucket"
 _CHANGE_ID = r"[\w.-]+"
 _MARKER = re.compile(rf"((\d+)-(full|merged|changes)-(\d+)-[0-9a-f]+-({_CHANGE_ID}))\.done")
 
 BUCKETS_SETTING = "spark.tallyloom.keyBuckets"
 DEFAULT_BUCKETS = 32
+PAGE_ROWS = 500
+# A lookup names its keys to the scan if they are so few, and the table has so many bytes for each. Else it would skip
+# too few pages to repay the longer plan.
+MAX_NAMED_KEYS, MIN_BYTES_PER_KEY = 1000, 32 * 1024
 
 
 class _Commit(NamedTuple):
@@ -41,8 +45,8 @@ class KeyedTable:
     they amount to half of it. Superseded folders stay for running readers; a retention rule may remove them,
     but must keep the markers, which record the changes already applied.
 
-    Folders are partitioned into ``buckets`` by a hash of the key, so that ``lookup`` can skip files. The first
-    upsert fixes their number, by default from ``spark.tallyloom.keyBuckets``.
+    Folders are partitioned into ``buckets`` by ranges of a hash of the key, and sorted by it, so that ``lookup`` can
+    skip files and pages. The first upsert fixes their number, by default from ``spark.tallyloom.keyBuckets``.
     """
 
     def __init__(
@@ -68,13 +72,15 @@ class KeyedTable:
         return self._current(self._scan(live), live)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows with the keys of ``wanted``. Only their buckets are read, and only those rows ranked."""
+        """The current rows with the keys of ``wanted``. Only their buckets are read, or just their pages."""
         live = self._require_live()
         rows = self._scan(live)
         keys = Lookup.of(wanted.select(*[F.col(key).cast(rows.schema[key].dataType) for key in self.keys]).distinct())
-        buckets = keys.frame.select(self._bucket(live[0].buckets)).distinct()
-        touched = [bucket for (bucket,) in collect_metadata(buckets, live[0].buckets, "buckets")]
-        return self._current(keys.join(rows.where(F.col(_BUCKET).isin(touched)), self.keys, "left_semi"), live)
+        hashes, n_buckets = keys.frame.select(self._hash().alias(_HASH)), live[0].buckets
+        touched = dict(collect_metadata(hashes.groupBy(_bucket(n_buckets)).count(), n_buckets, "buckets"))
+        if 0 < sum(touched.values()) <= min(MAX_NAMED_KEYS, files.size(self.spark, live[0].folder) / MIN_BYTES_PER_KEY):
+            rows = rows.where(_any_hash([row[_HASH] for row in collect_metadata(hashes, MAX_NAMED_KEYS, "keys")]))
+        return self._current(keys.join(rows.where(F.col(_BUCKET).isin(list(touched))), self.keys, "left_semi"), live)
 
     def upsert(self, changes: DataFrame, change_id: str, deleted: Column | None = None) -> bool:
         """Insert or replace one row per key, or remove the key where ``deleted`` holds.
@@ -88,10 +94,11 @@ class KeyedTable:
             return False
         version, buckets = (commits[-1].version + 1, commits[-1].buckets) if commits else (0, self.buckets)
         is_deleted = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
-        rows = changes.withColumns({_VERSION: F.lit(version), _DELETED: is_deleted, _BUCKET: self._bucket(buckets)})
-        kind, rows = self._compact(_live(commits), rows)
+        rows = changes.withColumns({_VERSION: F.lit(version), _DELETED: is_deleted, _HASH: self._hash()})
+        kind, rows = self._compact(_live(commits), rows.withColumn(_BUCKET, _bucket(buckets)))
         folder = f"{self.folder}/{version:010d}-{kind}-{buckets}-{uuid.uuid4().hex[:8]}-{change_id}"
-        (rows.hint("rebalance", _BUCKET) if buckets > 1 else rows).write.partitionBy(_BUCKET).parquet(folder)
+        placed = (rows.hint("rebalance", _BUCKET) if buckets > 1 else rows).sortWithinPartitions(_BUCKET, _HASH)
+        placed.write.option("parquet.page.row.count.limit", PAGE_ROWS).partitionBy(_BUCKET).parquet(folder)
         files.write_json(self.spark, f"{folder}/_schema.json", rows.schema.jsonValue())
         files.write_json(self.spark, f"{folder}.done", True)
         return True
@@ -115,8 +122,8 @@ class KeyedTable:
             raise FileNotFoundError(f"No table has been stored in {self.folder}")
         return live
 
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(buckets))
+    def _hash(self) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(*self.keys), 32)
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = StructType.fromJson(files.read_json(self.spark, f"{commits[-1].folder}/_schema.json"))
@@ -124,13 +131,23 @@ class KeyedTable:
 
     def _current(self, rows: DataFrame, live: Sequence[_Commit]) -> DataFrame:
         newest = self._newest(rows) if len(live) > 1 else rows
-        return newest.where(~F.col(_DELETED)).drop(_VERSION, _DELETED, _BUCKET)
+        return newest.where(~F.col(_DELETED)).drop(_VERSION, _DELETED, _HASH, _BUCKET)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
+def _bucket(buckets: int) -> Column:
+    return F.shiftright(F.col(_HASH) * buckets, 32)
+
+
+def _any_hash(hashes: Sequence[int]) -> str:
+    """Equalities in a balanced tree. Parquet skips pages for those, whereas of a list it uses only the range."""
+    half = len(hashes) // 2
+    return f"({_any_hash(hashes[:half])} OR {_any_hash(hashes[half:])})" if half else f"{_HASH} = {hashes[0]}L"
+
+
 def _live(commits: Sequence[_Commit]) -> list[_Commit]:
     """The commits that a read merges: the last full one, the last merged one after it, and the changes since."""
     live: list[_Commit] = []

@@ -11,8 +11,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyloom.runtime import concurrently, new_folder
+from tallyloom.runtime import concurrently, new_folder, shuffle_partitions
 from tallyloom.sources import files
+from tallyloom.sources.buckets import Buckets
 from tallyloom.sources.csv_files import CsvLines, read_csv, write_csv, write_csv_lines
 
 log = logging.getLogger("tallyloom")
@@ -35,10 +36,18 @@ class Outputs:
         """The path of an entry of the folder."""
         return f"{self.folder}/{name}"
 
-    def store(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write ``NAME.parquet`` and return the stored table."""
-        mode = self._claim(f"{name}.parquet", frame)
-        frame.write.mode(mode).partitionBy(*partition_by).parquet(self.path(f"{name}.parquet"))
+    def store(
+        self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), bucket_by: str | None = None
+    ) -> DataFrame:
+        """Write ``NAME.parquet`` and return the stored table. ``bucket_by`` makes a bucket per shuffle partition."""
+        entry, spark = f"{name}.parquet", self.spark
+        mode = self._claim(entry, frame)
+        buckets = bucket_by and Buckets(bucket_by, shuffle_partitions(spark), partition_by)
+        files.write_json(spark, self._record(f"{entry}.buckets"), buckets)
+        if buckets:
+            buckets.write(frame, self.path(entry), mode)
+        else:
+            frame.write.mode(mode).partitionBy(*partition_by).parquet(self.path(entry))
         return self.load(name)
 
     def store_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -47,7 +56,10 @@ class Outputs:
 
     def load(self, name: str) -> DataFrame:
         """Read a table that ``store`` wrote, in this run or an earlier one."""
-        return self.spark.read.schema(self._schema(f"{name}.parquet")).parquet(self.path(f"{name}.parquet"))
+        entry = f"{name}.parquet"
+        if buckets := files.read_json(self.spark, self._record(f"{entry}.buckets")):
+            return Buckets(*buckets).read(self.spark, self.path(entry), self._schema(entry))
+        return self.spark.read.schema(self._schema(entry)).parquet(self.path(entry))
 
     def export(self, name: str, frame: DataFrame) -> None:
         """Write headered ``NAME.csv``."""

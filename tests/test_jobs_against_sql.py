@@ -8,7 +8,7 @@ import pytest
 from tallyloom.cli import jobs
 from tests.support import assert_same_table, physical_plan, run_sql
 
-PYTHON_JOBS = {"grouped_user_features", "user_group_aggregate", "user_row_function"}
+PYTHON_JOBS = {"grouped_user_features", "largest_payments_share", "user_group_aggregate", "user_row_function"}
 JOBS_WITH_A_PATH_FOR_LARGE_DATA = [
     "installment_history_stats",
     "one_hot_encode",

@@ -12,7 +12,7 @@ from tallyloom.sources import files
 from tallyloom.sources.keyed_table import KeyedTable
 from tallyloom.sources.outputs import Outputs
 from tallyloom.sources.stages import MANIFEST, run_stage
-from tests.support import Stop, frame_of, physical_plan, read_report, rows_of, stop
+from tests.support import Stop, frame_of, measure_work, physical_plan, read_report, rows_of, stop
 
 
 def test_checkpoints_and_default_outputs_lie_in_the_shared_folder(spark):
@@ -131,3 +131,23 @@ def test_a_stage_is_reused_only_if_finished_intact_and_on_the_same_basis(spark,
     assert not run({"input": 2}).reused
     next((tmp_path / "stage" / "rows.parquet").glob("part-*")).write_bytes(b"")
     assert not run({"input": 2}).reused
+
+
+def test_a_few_keys_read_a_small_part_of_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.upsert(spark.range(2_000_000).selectExpr("id AS key", "sin(id) AS x"), "all")
+    table.upsert(spark.range(1).selectExpr("id AS key", "-5D AS x"), "one")
+    wanted = spark.range(0, 2_000_000, 10_000).toDF("key")
+    found, work = measure_work(spark, lambda: rows_of(table.lookup(wanted)))
+    assert found == rows_of(wanted.selectExpr("key", "IF(key = 0, -5D, sin(key))")) and work.rows_read < 120_000
+
+
+def test_a_bucketed_table_keeps_its_buckets_in_a_later_session_and_can_be_replaced(spark, tmp_path):
+    outputs, rows = Outputs(spark, str(tmp_path / "it's here")), spark.range(50).selectExpr("id", "id % 2 AS part")
+    outputs.store("rows", rows.where("part = 0"), ["part"], bucket_by="id")
+    assert outputs.store("rows", rows, ["part"], bucket_by="id").count() == 50
+    for entry in spark.catalog.listTables(pattern="tallyloom_*"):
+        spark.sql(f"DROP TABLE {entry.name}")
+    sums = outputs.load("rows").groupBy("id").sum("part")
+    assert rows_of(sums) == rows_of(rows) and "Exchange" not in physical_plan(sums)
+    assert rows_of(outputs.store("rows", spark.range(1))) == [(0,)]
