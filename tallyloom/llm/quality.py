@@ -56,8 +56,9 @@ def fit_quality(
     texts = docs.select(column(id_col), column(text_col)).toDF("id", "text").join(F.broadcast(chosen), "id")
     counted = texts.select("id", "label", map_texts("text", _packed_counts, "binary").alias("counts"))
     single = counted.groupBy("id", "label").agg(F.max("counts").alias("counts")).where("length(counts) > 0")
-    dealt = single.repartition(max_examples // EXAMPLES_PER_TASK + 1, "counts")
-    examples = materialize(dealt.groupBy("counts").agg(F.avg("label").alias("label")))
+    distinct = single.groupBy("counts").agg(F.avg("label").alias("label"))
+    # Every task of the fit sends on a matrix of megabytes, however few examples it has.
+    examples = materialize(distinct.coalesce(max_examples // EXAMPLES_PER_TASK + 1))
     space = fit_space(examples.select("counts"), dimensions)
     n_axes = space.axes.shape[1]
 

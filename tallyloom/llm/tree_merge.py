@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallyloom.runtime import releasing_shuffles
+
 FAN_IN = 16
 
 
@@ -38,4 +40,5 @@ def summarize(
     while n_tasks > 1:
         n_tasks = math.ceil(n_tasks / FAN_IN)
         level = merged(received, level.repartition(n_tasks))
-    return reduce(merge, (np.frombuffer(row.summary, empty.dtype) for row in level.collect()), empty)
+    with releasing_shuffles(rows.sparkSession):
+        return reduce(merge, (np.frombuffer(row.summary, empty.dtype) for row in level.collect()), empty)
