@@ -1 +1 @@
-"""Folds, distributed tree models, cross-validation and metrics."""
+"""Boosted trees grown from histograms on Spark, with folds, cross-validation, grid search and metrics."""

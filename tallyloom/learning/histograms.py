@@ -49,30 +49,43 @@ class DrawnRows:
 
     def __init__(self, block: Block, statistics: np.ndarray, draw: FeatureDraw):
         self.block, self.statistics, self.draw = block, statistics, draw
-        self.nodes, self.n_branches = np.zeros(len(block.keys), np.int32), 0
+        self.nodes, self.n_branches, self.latest = np.zeros(len(block.keys), np.int32), 0, {}
         sizes = np.diff(block.offsets)[draw.columns]
         rows, slots = block.rows, block.slots
         if len(draw.columns) < len(block.commonest):
             spans = [slice(block.offsets[column], block.offsets[column + 1]) for column in draw.columns]
             rows, slots = (np.concatenate([cells[span] for span in spans]) for cells in (rows, slots))
-        self.rows, self.slots = rows.astype(np.intp), np.repeat(draw.starts, sizes) + slots
+        self.rows, self.slots = rows.astype(np.intp), np.repeat(draw.starts.astype(np.int32), sizes) + slots
 
     def histogram(self, branches: Sequence[Branch], frontier: Sequence[int]) -> np.ndarray:
-        """The sums of the ``frontier`` nodes. A later call may add ``branches``, and ask for nodes below these."""
-        draw, n_nodes = self.draw, len(frontier)
-        route(self.block, draw.shape, self.nodes, branches[self.n_branches :])
-        self.n_branches = len(branches)
-        places = np.full(frontier[-1] + 2, n_nodes)
-        places[frontier] = np.arange(n_nodes)
+        """The sums of the ``frontier`` nodes. A later call may add ``branches``, and ask for nodes below these.
+
+        Of two children only the smaller is then summed; the other is what that leaves of their parent.
+        """
+        added, self.n_branches = branches[self.n_branches :], len(branches)
+        route(self.block, self.draw.shape, self.nodes, added)
+        remainders = {}
+        for parent, left, _ in added:
+            smaller, larger = sorted((left, left + 1), key=lambda child: np.count_nonzero(self.nodes == child))
+            if parent in self.latest and larger in frontier:
+                remainders[larger] = parent, smaller
+        summed = sorted(set(frontier).difference(remainders).union(smaller for _, smaller in remainders.values()))
+        known = dict(zip(summed, self._sums(summed).swapaxes(0, 1)))
+        self.latest = known | {node: self.latest[parent] - known[other] for node, (parent, other) in remainders.items()}
+        return np.stack([self.latest[node] for node in frontier], axis=1)
+
+    def _sums(self, nodes: Sequence[int]) -> np.ndarray:
+        draw, n_nodes = self.draw, len(nodes)
+        places = np.full(nodes[-1] + 2, n_nodes)
+        places[nodes] = np.arange(n_nodes)
         place = np.where(self.statistics[COUNT] > 0, places.take(self.nodes, mode="clip"), n_nodes)
-
         needed = np.flatnonzero((place < n_nodes).take(self.rows))
-        self.rows, self.slots = self.rows.take(needed), self.slots.take(needed)
-        cells = (place * draw.size).take(self.rows) + self.slots
+        rows = self.rows.take(needed)
+        cells = (place * draw.size).take(rows) + self.slots.take(needed)
         left_out = draw.starts + self.block.commonest[draw.columns]
         histogram = np.empty((len(self.statistics), n_nodes, draw.size))
         for sums, values in zip(histogram, self.statistics):
-            sums[:] = np.bincount(cells, values.take(self.rows), sums.size).reshape(sums.shape)
+            sums[:] = np.bincount(cells, values.take(rows), sums.size).reshape(sums.shape)
             totals = np.bincount(place, values, n_nodes)[:n_nodes, None]
             sums[:, left_out] = totals - np.add.reduceat(sums, draw.starts, axis=1)
         return histogram
