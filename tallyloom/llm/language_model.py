@@ -24,11 +24,11 @@ from tallyloom.runtime import releasing_shuffles
 
 MAX_ORDER = 5
 DOUBLINGS = 24
-# Held-out tokens of a bucket are pooled if their estimates lie on the same levels, of which two make a halving.
-LEVELS = 256
-MAX_TALLIES = 1_000_000
+# Held-out tokens of a bucket are pooled if their estimates lie on the same levels, which span so many halvings. The
+# orders share the bits of a pool's number, so a bucket's pools fit a task at any size of corpus.
+HALVINGS, POOL_BITS, MAX_LEVEL_BITS = 64, 21, 7
 EM_ROUNDS = 100
-TALLIES_TYPE = "bucket int, levels array<int>, n bigint, sums array<double>"
+TALLIES_TYPE = "bucket int, pool int, n bigint, sums array<double>"
 SCORES_TYPE = "trains boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -73,8 +73,7 @@ def score_corpus(
 
     tallies = corpus.map_blocks(partial(_tally_deleted, training), TALLIES_TYPE)
     with releasing_shuffles(docs.sparkSession):
-        buckets, estimates, counts = _collect_tallies(tallies, order)
-    weights = learn_weights(buckets, _with_uniform(estimates, training), counts)
+        weights = _learn_by_bucket(tallies, order, training)
 
     scores = corpus.map_blocks(partial(_score, training, weights), f"id {rows.dtypes[0][1]}, {SCORES_TYPE}")
     return ScoredCorpus(scores.withColumnRenamed("id", id_col), weights, training)
@@ -127,25 +126,30 @@ def _tally_deleted(training: TrainingSize, block: Block, totals: list[np.ndarray
 
     deleted = block.trains[owner]
     buckets, estimates = buckets[deleted], estimates[:, deleted]
-    levels = np.minimum(-2 * np.log2(estimates + np.finfo(float).tiny), LEVELS - 1).astype(np.int64)
-    shape = ((len(totals) + 1) * DOUBLINGS, *[LEVELS] * len(totals))
-    cells = pa.array(np.ravel_multi_index((buckets, *levels), shape)).dictionary_encode()
+    n_levels = 1 << min(POOL_BITS // len(totals), MAX_LEVEL_BITS)
+    halvings = -np.log2(estimates + np.finfo(float).tiny)
+    levels = np.minimum(halvings * n_levels / HALVINGS, n_levels - 1).astype(np.int64)
+    cells = pa.array(buckets << POOL_BITS | np.ravel_multi_index(levels, [n_levels] * len(totals))).dictionary_encode()
     cell, offsets = cells.indices.to_numpy(), len(totals) * np.arange(len(cells.dictionary) + 1)
-    bucket, *levels = np.array(np.unravel_index(cells.dictionary.to_numpy(), shape), np.int32)
+    bucket, pool = np.array(np.divmod(cells.dictionary.to_numpy(), 1 << POOL_BITS), np.int32)
     sums = np.array([np.bincount(cell, row) for row in estimates], float)
-    levels, sums = (lists(np.ravel(values, "F"), offsets) for values in (levels, sums))
-    return pa.table({"bucket": bucket, "levels": levels, "n": np.bincount(cell), "sums": sums})
+    return pa.table({"bucket": bucket, "pool": pool, "n": np.bincount(cell), "sums": lists(sums.ravel("F"), offsets)})
 
 
-def _collect_tallies(tallies: DataFrame, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bucket, mean estimates and size of each pool. Levels are merged until at most ``MAX_TALLIES`` remain."""
+def _learn_by_bucket(tallies: DataFrame, order: int, training: TrainingSize) -> np.ndarray:
+    """Buckets do not depend on each other, so a task learns each one's weights, and only those are fetched."""
+
+    def learn(pools: pa.Table) -> pa.Table:
+        buckets, _, sizes, *estimates = (values.to_numpy() for values in pools.sort_by("pool").columns)
+        own = learn_weights(buckets, _with_uniform(np.array(estimates), training), sizes)[buckets[0]]
+        return pa.table({"bucket": buckets[:1], "weights": [own]})
+
     means = [(F.sum(F.col("sums")[n]) / F.sum("n")).alias(f"mean_{n}") for n in range(order)]
-    while True:
-        pools = tallies.groupBy("bucket", "levels").agg(F.sum("n"), *means).drop("levels")
-        if len(table := pools.limit(MAX_TALLIES + 1).toArrow()) <= MAX_TALLIES:
-            buckets, sizes, *estimates = (values.to_numpy() for values in table.columns)
-            return buckets, np.array(estimates), sizes
-        tallies = tallies.withColumn("levels", F.transform("levels", lambda level: F.shiftright(level, 1)))
+    pooled = tallies.groupBy("bucket", "pool").agg(F.sum("n").alias("size"), *means)
+    weights = learn_weights(np.zeros(0, np.int64), np.zeros((order + 1, 0)), np.zeros(0))
+    for bucket, own in pooled.groupBy("bucket").applyInArrow(learn, "bucket int, weights array<double>").collect():
+        weights[bucket] = own
+    return weights
 
 
 def _score(training: TrainingSize, weights: np.ndarray, block: Block, totals: list[np.ndarray]) -> pa.Table:

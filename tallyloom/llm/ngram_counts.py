@@ -2,7 +2,8 @@
 
 Documents are stored in blocks of a few megabytes. For each order, a block sends its distinct n-grams with their local
 counts to the shards that own those ranges of hashes, and each shard answers with the totals, in the same order. So the
-commonest n-gram travels once per block, and a task holds one block or one shard at a time.
+commonest n-gram travels once per block, and a task holds one block or one shard at a time. Where blocks are very
+many, relays add up their requests first, so that no shard hears from them all.
 
 Words and n-grams are known by 64-bit hashes.
 """
@@ -15,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +28,11 @@ from tallyloom.runtime import materialize, releasing_shuffles
 
 BLOCK_BYTES = 4 << 20
 SHARD_TOKENS = 1 << 20
+# About the most requests that one shard or relay takes.
+MAX_SENDERS = 1 << 16
 # Stand-ins for word hashes: the end of a text, and the context of its first token.
 END, START = np.uint64(1), np.uint64(2)
+REQUESTS_TYPE = "block bigint, shard bigint, keys binary, counts binary"
 ANSWERS_TYPE = "block bigint, shard bigint, totals binary, n_seen bigint"
 TOTALS_TYPE = "block bigint, n int, totals binary, n_seen bigint"
 
@@ -67,10 +72,9 @@ class Block:
 
 @dataclass(frozen=True)
 class CountedCorpus:
-    """Stored blocks, and for each block and order the training counts of its distinct n-grams."""
+    """Stored blocks, each with the ``totals`` of every order: the training counts of its distinct n-grams."""
 
     blocks: DataFrame
-    totals: DataFrame
     n_train_docs: int
     n_train_tokens: int
     n_train_types: int
@@ -78,11 +82,12 @@ class CountedCorpus:
     def map_blocks(self, compute: Callable[[Block, list[np.ndarray]], pa.Table], schema: str) -> DataFrame:
         """The rows that ``compute`` makes of each block and its counts, which are listed from unigrams upwards."""
 
-        def run(stored: pa.Table, totals: pa.Table) -> pa.Table:
-            return compute(Block.read(stored), [_unpack(packed.as_py()) for packed in totals.sort_by("n")["totals"]])
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row, totals in enumerate(batch["totals"]):
+                    yield from compute(Block.read(batch, row), list(map(_unpack, totals.as_py()))).to_batches()
 
-        totals = self.totals.toDF("owner", *self.totals.columns[1:])
-        return self.blocks.groupBy("block").cogroup(totals.groupBy("owner")).applyInArrow(run, schema)
+        return self.blocks.mapInArrow(run, schema)
 
 
 def count_ngrams(
@@ -99,17 +104,26 @@ def count_ngrams(
     sums = sizes.selectExpr("sum(lengths)", "count_if(trains)", "sum(IF(trains, lengths, 0))").first()
     n_tokens, n_train_docs, n_train_tokens = (value or 0 for value in sums)
 
-    by_order = []
+    by_order, n_blocks = [], blocks.count()
     # Highest order first, so that the largest shuffle is gone before the others' results take up room.
     for n in range(order, 0, -1):
-        requests = blocks.mapInArrow(
-            partial(_request, n, n_tokens // shard_tokens + 1), "block bigint, shard bigint, keys binary, counts binary"
-        )
-        answers = requests.groupBy("shard").applyInArrow(_answer, ANSWERS_TYPE)
+        requests = blocks.mapInArrow(partial(_request, n, n_tokens // shard_tokens + 1), REQUESTS_TYPE)
+        answers = _answers(requests, n_blocks)
         with releasing_shuffles(docs.sparkSession):
             by_order.append(materialize(answers.groupBy("block").applyInArrow(_gatherer(n), TOTALS_TYPE)))
     n_types = by_order[-1].agg(F.sum("n_seen")).first()[0] or 0
-    return CountedCorpus(blocks, union_all(by_order), n_train_docs, n_train_tokens, n_types)
+    return CountedCorpus(_with_totals(blocks, union_all(by_order)), n_train_docs, n_train_tokens, n_types)
+
+
+def _with_totals(blocks: DataFrame, totals: DataFrame) -> DataFrame:
+    """Store each block with its totals. This is the only time that blocks are shuffled."""
+
+    def together(stored: pa.Table, own: pa.Table) -> pa.Table:
+        return stored.append_column("totals", lists(own.sort_by("n")["totals"].combine_chunks(), [0, len(own)]))
+
+    met = blocks.groupBy("block").cogroup(totals.toDF("owner", *totals.columns[1:]).groupBy("owner"))
+    with releasing_shuffles(blocks.sparkSession):
+        return materialize(met.applyInArrow(together, f"{blocks.schema.toDDL()}, totals array<binary>"))
 
 
 def _make_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,14 +151,43 @@ def _request(n: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterat
             yield pa.record_batch({"block": np.full(len(shards), number), "shard": shards, **parts})
 
 
+def _answers(requests: DataFrame, n_senders: int) -> DataFrame:
+    """The totals for every request. A relay stands in for many senders, and hands their answers down."""
+    if n_senders <= MAX_SENDERS:
+        return requests.groupBy("shard").applyInArrow(_answer, ANSWERS_TYPE)
+    n_relays = -(-n_senders // MAX_SENDERS)
+    relayed = requests.withColumn("relay", F.pmod(F.xxhash64("block"), F.lit(n_relays))).groupBy("relay", "shard")
+    above = _answers(relayed.applyInArrow(_combine, REQUESTS_TYPE), n_relays).toDF("owner", "part", "totals", "n_seen")
+    return relayed.cogroup(materialize(above).groupBy("owner", "part")).applyInArrow(_hand_down, ANSWERS_TYPE)
+
+
+def _add_up(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams of some requests, each requested one's place among them, and their summed counts."""
+    keys, places = np.unique(raw_bytes(requests["keys"].combine_chunks())[0].view(np.uint64), return_inverse=True)
+    return keys, places, np.bincount(places, decode_counts(requests["counts"])).astype(np.int64)
+
+
+def _reply(requests: pa.Table, totals: np.ndarray, n_seen: int) -> pa.Table:
+    """An answer per request. The first also tells how many of the shard's n-grams occur in training."""
+    offsets = offsets_of(pc.binary_length(requests["keys"]).to_numpy() // 8)
+    answers = requests.select(["block", "shard"]).append_column("totals", encode_counts(totals, offsets))
+    return answers.append_column("n_seen", pa.array(np.where(np.arange(len(requests)) == 0, n_seen, 0)))
+
+
 def _answer(requests: pa.Table) -> pa.Table:
-    """Add up one shard. Its first row also tells how many of its n-grams occur in training."""
-    keys, offsets = raw_bytes(requests["keys"].combine_chunks())
-    places = np.unique(keys.view(np.uint64), return_inverse=True)[1]
-    totals = np.bincount(places, decode_counts(requests["counts"])).astype(np.int64)
-    n_seen = np.where(np.arange(len(requests)) == 0, np.count_nonzero(totals), 0)
-    answers = requests.select(["block", "shard"]).append_column("totals", encode_counts(totals[places], offsets // 8))
-    return answers.append_column("n_seen", pa.array(n_seen))
+    _, places, totals = _add_up(requests)
+    return _reply(requests, totals[places], np.count_nonzero(totals))
+
+
+def _combine(requests: pa.Table) -> pa.Table:
+    keys, _, counts = _add_up(requests)
+    whole = np.array([0, len(keys)])
+    parts = {"keys": binaries(keys, whole), "counts": encode_counts(counts, whole)}
+    return pa.table({"block": requests["relay"][:1], "shard": requests["shard"][:1], **parts})
+
+
+def _hand_down(requests: pa.Table, answer: pa.Table) -> pa.Table:
+    return _reply(requests, decode_counts(answer["totals"])[_add_up(requests)[1]], answer["n_seen"][0].as_py())
 
 
 def _gatherer(n: int) -> Callable[[pa.Table], pa.Table]:

@@ -9,10 +9,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.llm import ngram_counts
 from tallyloom.llm.jobs import language_model_scores
-from tallyloom.llm.language_model import DOUBLINGS, learn_weights, score_corpus
+from tallyloom.llm.language_model import (
+    DOUBLINGS,
+    MAX_ORDER,
+    POOL_BITS,
+    TrainingSize,
+    _tally_deleted,
+    learn_weights,
+    score_corpus,
+)
 from tests.llm.support import ODD_TEXTS, blank_separated, by_id, documents, prose, sample_texts
-from tests.support import frame_of, rows_of, sample_dir
+from tests.support import frame_of, physical_plan, rows_of, sample_dir
 
 
 def events(text, order):
@@ -36,7 +45,8 @@ def components(event, ngrams, contexts, n_types):
 
 
 @pytest.mark.parametrize(("order", "layout"), [(3, {"block_bytes": 400, "shard_tokens": 150}), (2, {})])
-def test_scores_and_weights_equal_brute_force_in_any_layout(spark, order, layout):
+def test_scores_and_weights_equal_brute_force_in_any_layout(spark, monkeypatch, order, layout):
+    monkeypatch.setattr(ngram_counts, "MAX_SENDERS", 4)
     random = Random(1)
     texts = ODD_TEXTS + [prose(random, random.randrange(40), 25).replace("w1 ", "w1 w2 w3 ") for _ in range(80)]
     training = [text for number, text in enumerate(texts) if number % 4]
@@ -65,6 +75,16 @@ def test_scores_and_weights_equal_brute_force_in_any_layout(spark, order, layout
     np.testing.assert_allclose(scored.weights, learn_weights(buckets, estimates.T, np.ones(len(buckets))), atol=0.05)
 
 
+@pytest.mark.parametrize("order", [1, MAX_ORDER])
+def test_pools_have_bounded_numbers_at_any_order_and_size(spark, order):
+    docs = documents(spark, [prose(Random(seed), 200, 9) for seed in range(20)])
+    corpus = ngram_counts.count_ngrams(docs.selectExpr("doc_id AS id", "text", "true AS trains"), order)
+    stored, huge = corpus.blocks.toArrow(), TrainingSize(10**13, 10**18, 10)
+    totals = [ngram_counts._unpack(packed) ** 5 for packed in stored["totals"][0].as_py()]
+    pools = _tally_deleted(huge, ngram_counts.Block.read(stored), totals).to_pandas()
+    assert 0 <= pools.pool.min() < pools.pool.max() < 2**POOL_BITS and pools.bucket.max() < (order + 1) * DOUBLINGS
+
+
 def test_expectation_maximisation_recovers_known_weights():
     weights = learn_weights(np.full(2, DOUBLINGS), np.array([[0.5, 0.5], [1.0, 0.0]]), np.array([850_000, 150_000]))
     np.testing.assert_allclose(weights[[0, DOUBLINGS, DOUBLINGS + 1]], [[1, 0], [0.3, 0.7], [0.5, 0.5]], atol=1e-3)
@@ -73,7 +93,7 @@ def test_expectation_maximisation_recovers_known_weights():
 def test_a_text_longer_than_a_block_and_repeated_rows_count_in_full(spark):
     rows = [(1, "a b " * 200_000), (None, "a"), (None, "a")]
     scored = score_corpus(frame_of(spark, "doc_id bigint, text string", rows), F.lit(True), 1, block_bytes=100)
-    assert scored.training == (3, 400_005, 3)
+    assert scored.training == (3, 400_005, 3) and "Exchange" not in physical_plan(scored.scores)
     assert rows_of(scored.scores.select("doc_id", "n_known")) == [(None, 2), (None, 2), (1, 400_001)]
 
 

@@ -2,11 +2,17 @@
 
 import pytest
 
-from tallyloom.llm.jobs import embedding_neighbours, language_model_scores, simhash_groups
+from tallyloom.llm.jobs import (
+    conversation_prefixes,
+    embedding_neighbours,
+    language_model_scores,
+    simhash_groups,
+    source_divergence,
+)
 from tests.support import assert_same_table, sample_dir
 
 
-@pytest.mark.parametrize("job", [language_model_scores, simhash_groups, embedding_neighbours])
+@pytest.mark.parametrize("job", [simhash_groups, embedding_neighbours, source_divergence, conversation_prefixes])
 def test_lost_shuffle_outputs_are_recomputed_to_the_same_result(spark, large_scale, job):
     result = job(spark, sample_dir("sf0.01"))
     expected = result.toArrow()
@@ -17,3 +23,10 @@ def test_lost_shuffle_outputs_are_recomputed_to_the_same_result(spark, large_sca
     assert outputs.getNumAvailableOutputs(last_shuffle) == 0
     assert_same_table(result, expected)
     assert outputs.getNumAvailableOutputs(last_shuffle) > 0
+
+
+def test_language_model_scores_rest_on_the_shared_folder_alone(spark, large_scale):
+    result = language_model_scores(spark, sample_dir("sf0.01"))
+    expected = result.toArrow()
+    spark.sparkContext._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor("driver")
+    assert_same_table(result, expected)
