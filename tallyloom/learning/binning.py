@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyloom.learning.features import LARGEST, Shape, feature_columns, mix
-from tallyloom.runtime import collect_metadata, materialize
+from tallyloom.runtime import materialize
 
 SKETCH_VALUES_PER_BIN = 8
 BLOCK_ROWS = 1 << 16
@@ -89,7 +89,7 @@ def find_bins(rows: DataFrame, shape: Shape, max_bins: int) -> Bins:
 
     grouped = rows.select("key", "features").mapInArrow(sketch, "column bigint, sketch binary").groupBy("column")
     cuts = grouped.applyInArrow(finish, "column bigint, cuts array<double>")
-    thresholds = [np.array(row.cuts) for row in sorted(collect_metadata(cuts, shape.n_numbers, "columns"))]
+    thresholds = [np.array(row.cuts) for row in sorted(cuts.collect())]
     return Bins(shape, thresholds, 1 + np.array([*map(len, thresholds), *shape.bundles], np.int64))
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from tallyloom.functions.names import double_array, quote_all
 
-LARGEST = float(np.finfo(float).max)
+# Values beyond this count as this, so that every threshold is finite.
+LARGEST = 1e300
 
 
 class Shape(NamedTuple):
@@ -51,7 +52,7 @@ def feature_vectors(frame: DataFrame, keep: Sequence[str], columns: Sequence[str
 
 
 def feature_columns(features: pa.Array, shape: Shape) -> np.ndarray:
-    """A batch of arrays as a matrix with one row per column, NaN for null, and the largest double for infinity."""
+    """A batch of arrays as a matrix with one row per column, NaN for null, and ``LARGEST`` for infinity."""
     cells = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), shape.n_columns)
     return np.clip(cells.T, -LARGEST, LARGEST, order="C")
 

@@ -21,9 +21,10 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One feature table takes more generated classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Over TCP, every task of a Python worker waits some 40 ms for an acknowledgement, and a fit has thousands of tasks.
-    "spark.python.unix.domain.socket.enabled": "true",
 }
+# Over TCP, every task of a Python worker waits some 40 ms for an acknowledgement, and a fit has thousands of tasks. On
+# a cluster this is left to its owner, as the executors' temporary folders may have paths too long for a socket.
+LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true"}
 # The JVM interprets methods above 8,000 bytes, which Spark generates for stages with many columns. With
 # this limit such a stage runs operator by operator instead, about twice as fast. No result changes.
 MANY_COLUMN_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
@@ -33,7 +34,8 @@ MAX_CONCURRENT_JOBS = 8
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("tallyloom").config(map={**SESSION_DEFAULTS, **(settings or {})})
+    defaults = SESSION_DEFAULTS | (LOCAL_DEFAULTS if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("tallyloom").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -84,8 +84,8 @@ def test_stored_trees_are_those_of_exhaustive_best_first_search(spark, table, tr
 
 def test_missing_values_learn_their_side_and_unseen_ones_go_with_the_majority(spark):
     for gap, expected in [(9, [9, 0, 9, 9]), (0, [0, 0, 9, 9])]:
-        rows = spark.range(100).selectExpr("id", "nullif(id % 10, 4) AS x", f"IF(x IS NULL, {gap}, 9 * int(x > 6)) AS y")
-        training = TrainingSet.build(rows, "id", "y", ["x"])
+        rows = spark.range(100).selectExpr("id", "nullif(id % 10, 4) AS x")
+        training = TrainingSet.build(rows, "id", f"IF(x IS NULL, {gap}, 9 * int(x > 6))", ["x"])
         model = training.fit(BoostedRegressor(trees=1, leaves=2, rate=1, min_leaf_rows=1))
         assert model.predict(pa.array([[None], [-1e300], [8.0], [np.inf]])) == pytest.approx(expected, abs=1e-9)
     complete = TrainingSet.build(spark.range(100), "id", "int(id > 20)", ["id"])
