@@ -25,8 +25,9 @@ from tallyloom.runtime import materialize
 # A stem is the beginning of a longer word.
 STEM_BYTES = range(3, 11)
 SENTENCE_ENDS = b".!?"
-# A candidate feature is this many times as common in toxic documents, with a G statistic beyond the 5% level.
-MIN_LIFT, MIN_EVIDENCE = 3, 3.84
+# A candidate feature is this many times as common in toxic documents, with a G statistic beyond the 5% level. That
+# test does not hold for a single document, all of whose rare words would pass it.
+MIN_LIFT, MIN_EVIDENCE, MIN_TOXIC_DOCUMENTS = 3, 3.84, 2
 # The L1 penalty on a feature whose tie to the label may well be luck. It fades as the evidence grows.
 PENALTY = 0.3
 SKETCH_HASHES = 4
@@ -54,12 +55,11 @@ def fit_toxicity(
     text_col: str = "text",
     max_documents: int = 50_000,
     max_sample_bytes: int = 200 << 20,
-    max_features: int = 20_000,
 ) -> ToxicityModel:
     """Learn the sentence model from document labels, in which true or 1 means toxic.
 
     It is fitted on a sample, chosen by hash, of at most ``max_documents`` whole texts and ``max_sample_bytes``. The
-    cluster finds the ``max_features`` words and stems most tied to the label, and only their occurrences are fetched.
+    cluster finds all words and stems that are tied to the label, however many, and only their occurrences are fetched.
 
     Null labels and ids are ignored, and an id with both labels is toxic. Copies and near copies count once. Without
     documents of both classes the model has no features and finds nothing toxic.
@@ -69,7 +69,7 @@ def fit_toxicity(
     texts = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
     sample = _thin(texts.join(F.broadcast(chosen), "id").drop("id"), max_documents, max_sample_bytes)
 
-    features, luck = _select_features(sample, max_features)
+    features, luck = _select_features(sample)
     weights = fit_noisy_or(_collect_bags(sample, features), PENALTY * luck) if len(features) else np.zeros(0)
     return ToxicityModel(features[weights > 0], weights[weights > 0])
 
@@ -79,13 +79,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
     ``score`` is the probability that any sentence is toxic. ``offending`` lists the sentences that reach ``threshold``
     alone, each from its first word to its last, in characters from 0 with the end excluded. A text without words,
-    or a null one, scores 0. Texts of any length are scored whole, and repeated rows each time.
+    or a null one, scores 0. Texts of any length are scored whole, and repeated rows each time. An empty table stays
+    empty.
     """
     return with_fields(docs, map_texts(text_col, partial(_score, model, threshold), SCORE_TYPE))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows that score below ``threshold``, with all their columns unchanged. Null and empty texts stay."""
+    """The rows that score below ``threshold``, with all their columns unchanged.
+
+    Null and empty texts stay. Long texts are judged whole, repeated rows alike, and an empty table stays empty.
+    """
     return docs.where(map_texts(text_col, partial(_score, model, threshold), SCORE_TYPE)["score"] < threshold)
 
 
@@ -169,8 +173,8 @@ def _sketch(texts: pa.Array) -> pa.Array:
     return lists(np.stack(minima, axis=1).ravel().view(np.int64), SKETCH_HASHES * np.arange(len(texts) + 1))
 
 
-def _select_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features most over-represented in toxic documents, and for each the chance that this is luck."""
+def _select_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The features over-represented in toxic documents, and for each the chance that this is luck."""
     n_toxic, n_clean = sample.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
     if not n_toxic or not n_clean:
         return np.zeros(0, np.int64), np.zeros(0)
@@ -178,8 +182,8 @@ def _select_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray,
     totals = tallies.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     leaning = materialize(totals.where(F.col("toxic") / n_toxic >= MIN_LIFT * F.col("clean") / n_clean))
     tested = leaning.withColumn("evidence", _g_statistic(F.col("toxic"), F.col("clean"), n_toxic, n_clean))
-    ranked = tested.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "feature")
-    best = ranked.limit(max_features).toArrow()
+    passing = tested.where(f"evidence >= {MIN_EVIDENCE} AND toxic >= {MIN_TOXIC_DOCUMENTS}")
+    best = passing.select("feature", "evidence").toArrow().sort_by("feature")
     return best["feature"].to_numpy(), np.minimum(1, leaning.count() * np.exp(-best["evidence"].to_numpy() / 2))
 
 

@@ -1,14 +1,18 @@
 """Toxicity learned from document labels. The insults and texts are made up for the tests."""
 
+import re
 from random import Random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.llm.jobs import toxicity_scores
 from tallyloom.llm.noisy_or import Bags, loss_gradient
-from tallyloom.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from tallyloom.llm.toxicity import ToxicityModel, _select_features, drop_toxic, fit_toxicity, score_toxicity
+from tallyloom.llm.words import Words
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_rows
 from tests.support import frame_of, physical_plan, sample_dir
 
@@ -47,6 +51,38 @@ def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
     assert row.score == pytest.approx(1 - np.prod([1 - found.score for found in row.offending]))
 
 
+def test_scores_equal_a_brute_force_noisy_or_over_words_and_stems(spark):
+    words, stems = {"plonk": 2.5, "w1": 0.4, "same": 1.0, "straße": 0.7}, {"grob": 1.5, "w12": 0.9}
+    hashes = [Words.alphanumeric(pa.array(list(names))).hashes() for names in (words, stems)]
+    features, weights = np.append(hashes[0], ~hashes[1]).view(np.int64), [*words.values(), *stems.values()]
+    texts = [*ODD_TEXTS, "Grobnik plonk, PLONK! grob\nv1.plonk w1?", prose(Random(1), 400, 130).replace("5 ", "5. ")]
+
+    def brute_force(text):
+        sentences = [set(re.findall(r"[^\W_]+", part)) for part in re.split(r"[.!?][\x00-\x20]|\n", text.lower())]
+        stemmed = [{stem for stem in stems for word in own if word[:-1].startswith(stem)} for own in sentences]
+        hits = [own & words.keys() | found for own, found in zip(sentences, stemmed) if own]
+        return 1 - np.prod([1 / (1 + np.exp(sum(map((words | stems).get, own)) - 4)) for own in hits])
+
+    scores = by_id(score_toxicity(documents(spark, texts), ToxicityModel(features, np.array(weights), -4)), "score")
+    assert scores == pytest.approx([brute_force(text or "") for text in texts])
+
+
+def test_every_feature_that_passes_the_evidence_test_is_kept(spark):
+    insults = [f"{chr(0x4E00 + n // 200)}{chr(0x4E00 + n % 200)}" for n in range(30_000)]
+    rows = [(" ".join(insults) + " the", True)] * 2 + [("the", False)] * 20
+    features, _ = _select_features(frame_of(spark, "text string, label boolean", rows))
+    assert set(Words.alphanumeric(pa.array(insults)).hashes().view(np.int64)) <= set(features)
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    before = toxicity_scores(spark, sample_dir("sf0.01"))
+    held_out = {row.doc_id for row in before.where("held_out").collect()}
+    flipped = [row | {"toxic": row["toxic"] ^ (row["doc_id"] in held_out)} for row in sample_rows("labels", "sf0.01")]
+    for name, rows in {"labels": flipped, "documents": sample_rows("documents", "sf0.01")}.items():
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{name}.parquet")
+    assert by_id(toxicity_scores(spark, str(tmp_path)), "score") == by_id(before, "score")
+
+
 def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark, model):
     assert by_id(score_toxicity(documents(spark, ["Quince marmalade keeps."]), model), "score")[0] < 0.01
 
