@@ -41,7 +41,7 @@ def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> Data
     """Add ``token_ids``, replacing a column of that name, by a byte-level BPE tokenizer with or without word ends.
 
     Nothing is added, cut or padded. A special token's string in a text becomes that token. Null and empty texts have
-    no tokens. Texts and words of any length are encoded whole, and repeated rows each time.
+    no tokens. Texts and words of any length are encoded whole, and repeated rows each time. An empty table stays empty.
     """
     apply_defaults(docs.sparkSession, BATCH_SETTINGS)
     encoder = per_worker(docs.sparkSession, _read_definition(tokenizer_path), BpeEncoder)
@@ -69,6 +69,8 @@ def round_trip(docs: DataFrame, tokenizer_path: str, text_col: str = "text") ->
     """``encode`` and ``decode`` in one step, which takes half as many Python workers as one after the other.
 
     Adds ``decoded`` and ``packed_ids``: the ids as little-endian unsigned 32-bit integers, as token files hold them.
+    They replace columns of those names. Null and empty texts give no ids and the empty text. Texts of any length are
+    encoded whole, and repeated rows each time. An empty table stays empty.
     """
     apply_defaults(docs.sparkSession, BATCH_SETTINGS)
     definition = _read_definition(tokenizer_path)

@@ -2,6 +2,8 @@
 
 A text's count is the sum over its pre-tokens. Frequent ones are looked up in a compact table that is broadcast. The
 others go through the worker's cache, and only what that lacks reaches the tokenizer.
+
+No pre-tokens are shuffled to find the frequent ones either: each task keeps one summary of fixed size of all its texts.
 """
 
 from __future__ import annotations
@@ -13,20 +15,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallyloom.llm.batches import map_texts, offsets_of, per_worker, raw_bytes, text_slices
 from tallyloom.llm.expressions import text_of
 from tallyloom.llm.pre_tokens import WordCache, require_independent_words, split_pre_tokens
+from tallyloom.llm.tree_merge import summarize
 from tallyloom.llm.words import read_integers, scramble
-from tallyloom.runtime import materialize
 
 SLICE_BYTES = 4 << 20
 # A slot holds a pre-token itself, as 15 bytes and their number, so a hit is never a collision.
 KEY_BYTES = 15
 SLOT = np.dtype([("head", "<u8"), ("tail", "<u8"), ("n_tokens", "<u2")])
+TALLY = np.dtype([("head", "<u8"), ("tail", "<u8"), ("count", "<i8")])
+# The table is kept this sparse, so that few frequent pre-tokens lose their slot to another.
+SLOTS_PER_ENTRY = 4
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text", table_slots: int = 1 << 18) -> DataFrame:
@@ -34,11 +38,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text", t
 
     No begin, end or padding tokens are counted, and nothing is cut. Null and empty texts count 0, and repeated rows
     each time. The table has ``table_slots`` of 18 bytes, filled by a first pass over all texts. Its size only affects
-    speed: every pre-token of every text is counted exactly.
+    speed: every pre-token of every text is counted exactly. An empty table stays empty.
     """
     model = (tokenizer_path.endswith(".json"), Path(tokenizer_path).read_bytes())
     tokenizer = WordTokenizer(*model)
-    frequent = _frequent_pre_tokens(docs.select(text_of(text_col)), tokenizer.lead, table_slots)
+    frequent = _frequent_pre_tokens(docs.select(text_of(text_col)), tokenizer.lead, table_slots // SLOTS_PER_ENTRY)
     table = build_table(frequent, tokenizer.lengths(frequent), table_slots)
     counter = per_worker(docs.sparkSession, (model, table), lambda sent: TokenCounter(WordTokenizer(*sent[0]), sent[1]))
     return docs.withColumn("n_tokens", map_texts(text_col, lambda texts: counter().count(texts), "bigint", SLICE_BYTES))
@@ -103,21 +107,27 @@ def _keys(pre_tokens: pa.Array, n_slots: int) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _frequent_pre_tokens(texts: DataFrame, lead: str, limit: int) -> list[str]:
-    """The ``limit`` most frequent of the short pre-tokens that repeat in all texts, most frequent first."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch[0], SLICE_BYTES):
-                pre_tokens, _ = split_pre_tokens(pc.utf8_replace_slice(batch[0][rows], 0, 0, lead))
-                counted = pc.value_counts(pre_tokens.filter(pc.less_equal(pc.binary_length(pre_tokens), KEY_BYTES)))
-                yield pa.record_batch({"word": counted.field("values").cast(pa.string()), "n": counted.field("counts")})
-
-    tallies = texts.mapInArrow(tally, "word string, n bigint")
-    totals = materialize(tallies.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
-    # With the lowest count that makes the list known, not every partition has to send ``limit`` words of its own.
-    lowest, n_words = 0, 0
-    for lowest, n_tied in sorted(totals.groupBy("n").count().collect(), reverse=True):
-        n_words += n_tied
-        if n_words >= limit:
-            break
-    return [word for word, _ in totals.where(F.col("n") >= lowest).orderBy(F.desc("n"), "word").take(limit)]
+    """At most ``limit`` short pre-tokens, most frequent first: among them all that make up over one in ``limit + 1``.
+
+    A summary that outgrows the limit lowers all its counts by that of the first one too many (Misra and Gries). The
+    guarantee holds however such summaries are merged (Agarwal and others, 2012).
+    """
+
+    def tallies(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for rows in text_slices(batch[0], SLICE_BYTES):
+            pre_tokens, _ = split_pre_tokens(pc.utf8_replace_slice(batch[0][rows], 0, 0, lead))
+            counted = pc.value_counts(pre_tokens.filter(pc.less_equal(pc.binary_length(pre_tokens), KEY_BYTES)))
+            heads, tails, _ = _keys(counted.field("values"), 1)
+            yield np.rec.fromarrays([heads, tails, counted.field("counts")], dtype=TALLY)
+
+    def merge(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        both = np.concatenate([first, second])
+        _, places, alike = np.unique(both["head"] + scramble(both["tail"]), return_index=True, return_inverse=True)
+        merged = both[places]
+        merged["count"] = np.bincount(alike, both["count"])
+        if len(merged) > limit:
+            merged["count"] -= np.partition(merged["count"], -limit - 1)[-limit - 1]
+        return merged[merged["count"] > 0]
+
+    summary = np.sort(summarize(texts, tallies, merge, np.zeros(0, TALLY)), order="count")[::-1].tolist()
+    return [(head | tail >> 8 << 64).to_bytes(KEY_BYTES, "little")[: tail & 0xFF].decode() for head, tail, _ in summary]

@@ -19,9 +19,9 @@ from tallyloom.llm import bpe, token_counts
 from tallyloom.llm.jobs import bpe_round_trip, token_count_report
 from tallyloom.llm.merge_tree import MergeTable
 from tallyloom.llm.pre_tokens import WordCache, tokenizer_file
-from tallyloom.llm.token_counts import TokenCounter, WordTokenizer, build_table, count_tokens
+from tallyloom.llm.token_counts import SLOTS_PER_ENTRY, TokenCounter, WordTokenizer, build_table, count_tokens
 from tests.llm.support import ODD_TEXTS, by_id, documents, sample_texts
-from tests.support import frame_of, physical_plan, rows_of, sample_dir
+from tests.support import frame_of, measure_work, physical_plan, rows_of, sample_dir
 
 WORD_BPE, BYTE_BPE, PIECES = map(tokenizer_file, ("word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"))
 MERGES = [(0, 0, 2), (0, 1, 3), (2, 2, 4), (1, 2, 5), (3, 3, 6), (1, 1, 7), (4, 3, 8)]
@@ -83,7 +83,7 @@ def test_counts_equal_the_library_whatever_the_table_holds(spark, path, table_sl
     assert by_id(counted, "n_tokens") == list(map(len, library_ids(path, TEXTS)))
 
 
-@pytest.mark.parametrize("table_slots", [2, 99])
+@pytest.mark.parametrize("table_slots", [8, 99])
 def test_the_table_is_filled_from_all_documents(spark, monkeypatch, table_slots):
     offered = []
 
@@ -94,7 +94,22 @@ def test_the_table_is_filled_from_all_documents(spark, monkeypatch, table_slots)
     monkeypatch.setattr(token_counts, "build_table", recording)
     text = F.when(F.col("id") < 4, "early early spread").otherwise("late late spread")
     count_tokens(spark.range(10, numPartitions=10).select(text.alias("text")), PIECES, table_slots=table_slots)
-    assert offered == [" late", " spread", " early"][:table_slots]
+    assert offered == [" late", " spread", " early"][: table_slots // SLOTS_PER_ENTRY]
+
+
+def test_a_task_shuffles_one_small_summary_however_many_pre_tokens_it_has(spark):
+    docs = spark.range(100_000, numPartitions=4).selectExpr("concat('often w', id) AS text")
+    _, work = measure_work(spark, lambda: count_tokens(docs, PIECES, table_slots=400).toArrow())
+    assert work.shuffled_rows == 4 and work.shuffled_bytes < 4 * 3000
+
+
+def test_the_round_trip_takes_odd_long_and_repeated_texts_and_clashing_columns(spark):
+    texts = [*ODD_TEXTS, "long " * 300_000]
+    docs = documents(spark, texts).withColumns({"packed_ids": F.lit(0), "decoded": F.lit(0)})
+    result = bpe.round_trip(docs, BYTE_BPE)
+    assert by_id(result, "packed_ids") == [np.array(ids, "<u4").tobytes() for ids in library_ids(BYTE_BPE, texts)]
+    assert by_id(result, "decoded") == [text or "" for text in texts]
+    assert bpe.round_trip(docs.limit(0), BYTE_BPE).count() == 0
 
 
 def test_only_misses_of_the_table_reach_the_cache():
