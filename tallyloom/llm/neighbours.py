@@ -10,14 +10,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.centroid_graph import CELLS_PER_STEP, squared_distances
-from tallyloom.llm.expressions import constant
 from tallyloom.llm.vector_index import VectorIndex, as_matrix, usable_vectors
-from tallyloom.operators.joins import attach
-from tallyloom.runtime import materialize
+from tallyloom.operators.joins import Lookup, attach
 
 # The vectors, and the queries, that one cell holds on average.
 CELL_ROWS = 8192
@@ -35,29 +33,27 @@ def nearest_neighbours(
     """``query_id``, ``rank`` from 1, ``neighbour_id`` and the exact Euclidean ``distance``, in double precision.
 
     Each query gets the index's number of neighbours, or all candidates if there are fewer; ties go to the smaller id.
-    An entry with the query's own id is no candidate. Queries that are not ``usable_vectors`` of the index's length get
-    no rows. Queries with one id count as one, and a neighbour appears once. ``exhaustive`` visits every list, which
-    is brute force in blocks.
+    Candidates are the entries of the query's length, but not of its id. Queries that are not ``usable_vectors`` get no
+    rows. Queries with one id count as one, a neighbour appears once, and other columns are ignored. ``exhaustive``
+    compares a query with all candidates, which is brute force in blocks.
     """
-    n_lists, dimension = index.graph.centroids.shape
-    asking = usable_vectors(queries, id_col, vector_col).where(F.size("vector") == dimension).distinct()
-    routes = F.sequence(F.lit(0), F.lit(n_lists - 1)) if exhaustive else index.probes("vector")
-    visits = materialize(asking.withColumn("lists", routes)).select("id", "vector", F.explode("lists").alias("list"))
-    filed = F.slice("lists", 1, 1) if exhaustive else F.col("lists")
-    postings = index.entries.select("id", "vector", F.explode(filed).alias("list"))
-
-    n_visits = np.zeros(n_lists, np.int64)
-    for number, count in visits.groupBy("list").count().collect():
-        n_visits[number] = count
-    shards, blocks = (_n_parts(sizes, cell_rows) for sizes in (index.list_sizes, n_visits))
-    asked = _deal(visits, "block", blocks, "shard", shards).groupBy(*CELL)
-    stored = _deal(postings, "shard", shards, "block", blocks).groupBy(*CELL)
+    asking, postings = usable_vectors(queries, id_col, vector_col).distinct(), index.postings
+    if exhaustive:
+        visits, postings = (rows.withColumn("list", F.size("vector")) for rows in (asking, postings.where("is_home")))
+    else:
+        visits = index.visits(asking)
+
+    def n_parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("list").agg(F.ceil(F.count("*") / cell_rows).alias(name))
+
+    cells = Lookup.of(attach(n_parts(postings, "n_shard"), n_parts(visits, "n_block"), ["list"], "inner"))
+    asked, stored = _deal(visits, cells, "block", "shard"), _deal(postings, cells, "shard", "block")
     schema = f"query_id {asking.dtypes[0][1]}, neighbour_id {postings.dtypes[0][1]}, distance double"
-    found = asked.cogroup(stored).applyInArrow(_cell_search(index.neighbours), schema)
+    found = asked.cogroup(stored).applyInArrow(_cell_search(index.settings.neighbours), schema)
 
     by_nearness = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
     # Replicas tie, so this cut, which each task makes before the shuffle, keeps enough distinct neighbours.
-    best = found.withColumn("rank", F.dense_rank().over(by_nearness)).where(F.col("rank") <= index.neighbours)
+    best = found.withColumn("rank", F.dense_rank().over(by_nearness)).where(f"rank <= {index.settings.neighbours}")
     once = best.groupBy("query_id", "neighbour_id").agg(F.min("distance").alias("distance"))
     return once.select("query_id", F.row_number().over(by_nearness).alias("rank"), "neighbour_id", "distance")
 
@@ -72,14 +68,11 @@ def measure_recall(
     return compared.selectExpr("coalesce(avg(int(rank IS NOT NULL)), 1D)").first()[0]
 
 
-def _n_parts(sizes: np.ndarray, cell_rows: int) -> Column:
-    return constant((-(-sizes // cell_rows)).tolist(), "array<int>")[F.col("list")]
-
-
-def _deal(rows: DataFrame, own: str, n_own: Column, other: str, n_other: Column) -> DataFrame:
+def _deal(rows: DataFrame, cells: Lookup, own: str, other: str) -> GroupedData:
     """Put each row into one part of its own side of a list, and copy it to every part of the other side."""
-    met = rows.where(n_other > 0).withColumn(own, F.pmod(F.xxhash64("id", "vector"), n_own).cast("int"))
-    return met.withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1))).select(*CELL, "id", "vector")
+    met = cells.join(rows, ["list"], "inner").withColumn(own, F.pmod(F.xxhash64("id", "vector"), f"n_{own}"))
+    copies = met.withColumn(other, F.expr(f"explode(sequence(0, n_{other} - 1))"))
+    return copies.select(*CELL, "id", "vector").toDF(*CELL, "id", "vector").groupBy(*CELL)
 
 
 def _cell_search(count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:

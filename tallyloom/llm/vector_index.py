@@ -3,33 +3,43 @@
 Centroids are fitted on a bounded sample and searched through an in-memory graph. Every vector is filed under its
 nearest centroid, and one near a boundary under a few more. A query visits the lists whose centroids lie within a ratio
 of its nearest one's distance. That ratio is calibrated against brute force on the sample.
+
+A sample supports only so many lists. Those that come out overfull are split again in the same way, each by a task and
+from a sample of its own, so lists keep their size however large the table is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import pickle
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyloom.llm.batches import lists, offsets_of
 from tallyloom.llm.centroid_graph import CELLS_PER_STEP, CentroidGraph, balanced_centroids, squared_distances
 from tallyloom.llm.expressions import column
+from tallyloom.operators.joins import Lookup
 from tallyloom.runtime import materialize
 
 FILING_WIDTH = 16
 MIN_SAMPLE_PER_LIST = 8
 CALIBRATION_QUERIES = 300
+# A list with this many times the wanted size is split. One still overfull after so many splits is searched in shards.
+OVERFULL, MAX_SPLITS = 5, 4
+ROUTED_ROWS = 1 << 15
+DRAW = f"shiftrightunsigned(xxhash64(id, vector), 11) / {2**53}D"
 
 
 class IndexSettings(NamedTuple):
-    """How an index is built. The sample holds at most ``max_sample_values`` numbers, whatever the dimension."""
+    """How an index is built. A sample holds at most ``max_sample_values`` numbers, or else a few dozen vectors."""
 
     neighbours: int = 10
     list_size: int = 256
@@ -38,33 +48,64 @@ class IndexSettings(NamedTuple):
     target_recall: float = 0.97
     max_sample_values: int = 1 << 23
 
+    def sample_size(self, dimension: int) -> int:
+        """The most vectors in a sample."""
+        return max(self.max_sample_values // dimension, 2 * MIN_SAMPLE_PER_LIST + self.neighbours)
 
-@dataclass(frozen=True)
-class VectorIndex:
-    """``entries`` has each vector's ``id``, ``vector`` and ``lists``, nearest first. The rest is per list."""
 
-    entries: DataFrame
+class Router(NamedTuple):
+    """Sends vectors and queries to lists. ``home_sizes`` counts the sample's vectors by their nearest list."""
+
     graph: CentroidGraph
-    list_sizes: np.ndarray
-    # Vectors whose nearest list it is; these are distinct across lists.
     home_sizes: np.ndarray
-    neighbours: int
     probe_width: int
     probe_ratio: float
 
-    def probes(self, vector_col: str) -> Column:
-        """The lists that a query visits: those within the ratio, and as many more as it takes to fill its result."""
-        graph, width, ratio, needed = self.graph, self.probe_width, self.probe_ratio, self.neighbours + 1
-        homes, fullest = self.home_sizes, np.argsort(-self.home_sizes, kind="stable")[:needed]
+    @classmethod
+    def fit(cls, sample: np.ndarray, n_vectors: int, settings: IndexSettings) -> Router:
+        """As many lists as ``n_vectors`` need and their sample supports."""
+        n_lists = max(1, min(ceil(n_vectors / settings.list_size), len(sample) // MIN_SAMPLE_PER_LIST))
+        graph = CentroidGraph.of(balanced_centroids(sample, n_lists, np.random.default_rng(0)))
+        homes = graph.search(sample[: n_lists * 2 * (settings.neighbours + 1)], FILING_WIDTH)[0][:, 0]
+        return cls(graph, np.bincount(homes, minlength=n_lists), *_calibrate(graph, sample, settings))
+
+    def file(self, vectors: np.ndarray, settings: IndexSettings) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's nearest lists, and which of them get it."""
+        return _file_vectors(self.graph, vectors, settings)
+
+    def probe(self, queries: np.ndarray, settings: IndexSettings) -> tuple[np.ndarray, np.ndarray]:
+        """Lists, and which of them a query visits: those within the ratio, and as many more as fill its result."""
+        homes, needed = self.home_sizes, settings.neighbours + 1
+        numbers, distances = self.graph.search(queries, self.probe_width)
+        held, fullest = np.cumsum(homes[numbers], axis=1), np.argsort(-homes, kind="stable")[:needed]
+        chosen = (distances <= self.probe_ratio * distances[:, :1]) | (held - homes[numbers] < needed)
+        lacking = np.repeat(held[:, -1:] < needed, len(fullest), axis=1)
+        return np.hstack([numbers, np.broadcast_to(fullest, lacking.shape)]), np.hstack([chosen, lacking])
+
+
+# ``Router.file`` or ``Router.probe``.
+Choice = Callable[[Router, np.ndarray, IndexSettings], tuple[np.ndarray, np.ndarray]]
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """``postings`` has a vector's ``id`` and ``vector`` for each ``list`` that holds it; one of them ``is_home``.
 
-        def choose(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            numbers, distances = graph.search(vectors, width)
-            held = np.cumsum(homes[numbers], axis=1)
-            chosen = (distances <= ratio * distances[:, :1]) | (held - homes[numbers] < needed)
-            lacking = np.repeat(held[:, -1:] < needed, len(fullest), axis=1)
-            return np.hstack([numbers, np.broadcast_to(fullest, lacking.shape)]), np.hstack([chosen, lacking])
+    ``root`` routes the vectors of the commonest length, and any other length starts as one list. Each of the ``splits``
+    is a table with the ``router`` of every ``list`` that was split at that level.
+    """
 
-        return F.array_distinct(_list_numbers(vector_col, choose, width))
+    postings: DataFrame
+    root: Router
+    splits: Sequence[DataFrame]
+    settings: IndexSettings
+
+    def visits(self, queries: DataFrame) -> DataFrame:
+        """The ``id`` and ``vector`` of each query, for every ``list`` that it visits."""
+        visits = _enter(queries, self.root, Router.probe, self.settings)
+        for routers in self.splits:
+            visits = _descend(visits, routers, Router.probe, self.settings)
+        return visits.drop("is_home")
 
 
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -77,43 +118,32 @@ def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 def build_index(
     table: DataFrame, settings: IndexSettings = IndexSettings(), id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> VectorIndex:
-    """Index all ``usable_vectors`` of the commonest length, the shorter on ties. An empty table gives an empty index.
+    """Index all ``usable_vectors``, each length apart. An empty table gives an empty index; other columns are ignored.
 
     Repeated rows count once. Equal vectors are stored under their ``neighbours + 1`` smallest ids: ties go to smaller
     ids, so no search could return another, and a huge group of copies costs no more than that.
     """
-    usable = usable_vectors(table, id_col, vector_col)
-    lengths = usable.groupBy(F.size("vector").alias("length")).count()
-    dimension, _ = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     copies = Window.partitionBy("vector").orderBy("id")
-    ranked = usable.where(F.size("vector") == dimension).withColumn("copy", F.dense_rank().over(copies))
+    ranked = usable_vectors(table, id_col, vector_col).withColumn("copy", F.dense_rank().over(copies))
     firsts = ranked.where(F.col("copy") <= settings.neighbours + 1).withColumn("previous", F.lag("id").over(copies))
     vectors = materialize(firsts.where(~F.col("id").eqNullSafe(F.col("previous"))).select("id", "vector"))
 
-    n_vectors = vectors.count()
-    sample = _sample(vectors, n_vectors, max(1, settings.max_sample_values // dimension), dimension)
-    n_lists = max(1, min(ceil(n_vectors / settings.list_size), len(sample) // MIN_SAMPLE_PER_LIST))
-    graph = CentroidGraph.of(balanced_centroids(sample, n_lists, np.random.default_rng(0)))
-    filed = _list_numbers("vector", partial(file_vectors, graph, settings=settings), settings.max_replicas * dimension)
-    entries = materialize(vectors.withColumn("lists", filed))
-
-    postings = entries.select(F.posexplode("lists").alias("replica", "list"))
-    sizes = np.zeros((n_lists, 2), np.int64)
-    for number, *counts in postings.groupBy("list").agg(F.count("*"), F.count_if(F.col("replica") == 0)).collect():
-        sizes[number] = counts
-    return VectorIndex(entries, graph, *sizes.T, settings.neighbours, *_calibrate(graph, sample, settings))
+    lengths = vectors.groupBy(F.size("vector").alias("length")).count()
+    dimension, n_vectors = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+    likely = vectors.where((F.size("vector") == dimension) & _may_be_sampled(F.lit(n_vectors), settings))
+    sample = likely.orderBy(F.expr(DRAW)).limit(settings.sample_size(dimension)).toArrow()["vector"]
+    root = Router.fit(as_matrix(sample) if len(sample) else np.zeros((1, dimension)), n_vectors, settings)
 
-
-def file_vectors(graph: CentroidGraph, vectors: np.ndarray, settings: IndexSettings) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector's nearest lists, and which of them get it.
-
-    A further list gets a replica if the vector lies near its boundary with the first: within ``boundary_margin`` of the
-    way from there to the first centroid. Unlike a ratio of distances, that means the same in any dimension.
-    """
-    numbers, distances = (found[:, : settings.max_replicas] for found in graph.search(vectors, FILING_WIDTH))
-    centroids = graph.centroids[numbers]
-    separations = ((centroids - centroids[:, :1]) ** 2).sum(axis=2)
-    return numbers, distances**2 - distances[:, :1] ** 2 <= settings.boundary_margin * separations
+    postings, splits = _enter(vectors, root, Router.file, settings), []
+    # A query can lose neighbours at every level, so the later ones may lose less.
+    careful = settings._replace(target_recall=(2 + settings.target_recall) / 3)
+    while len(splits) < MAX_SPLITS:
+        overfull = postings.groupBy("list").count().where(F.col("count") > OVERFULL * settings.list_size)
+        if overfull.isEmpty():
+            break
+        splits.append(_fit_routers(Lookup.of(overfull).join(postings, ["list"], "inner"), careful))
+        postings = _descend(postings, splits[-1], Router.file, settings)
+    return VectorIndex(postings, root, splits, settings)
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -122,27 +152,82 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return whole.flatten().to_numpy().astype(np.float64).reshape(len(whole), -1)
 
 
-def _sample(vectors: DataFrame, n_vectors: int, size: int, dimension: int) -> np.ndarray:
-    """Up to ``size`` vectors in the order of a hash. The filter keeps the tasks from sending ``size`` each."""
-    drawn = vectors.withColumn("draw", F.shiftrightunsigned(F.xxhash64("id", "vector"), 11) / 2**53)
-    likely = drawn.where(F.col("draw") * n_vectors <= 1.1 * size + 30)
-    found = likely.orderBy("draw").limit(size).select("vector").toArrow()["vector"]
-    return as_matrix(found) if len(found) else np.zeros((1, dimension))
+def _may_be_sampled(n_vectors: Column, settings: IndexSettings) -> Column:
+    """A filter that leaves a little more than a sample, so that tasks do not each send a whole one."""
+    size = F.greatest(settings.max_sample_values / F.size("vector"), F.lit(settings.sample_size(2**63)))
+    return F.expr(DRAW) * n_vectors <= 1.1 * size + 30
+
+
+def _enter(vectors: DataFrame, root: Router, choice: Choice, settings: IndexSettings) -> DataFrame:
+    """Stored rows, one for each first-level list of each vector."""
+
+    def run(batch: pa.Array) -> pa.Array:
+        lengths = pc.list_value_length(batch).to_numpy()
+        fitting = lengths == root.graph.centroids.shape[1]
+        routed = _choose_lists(root, choice, batch.filter(fitting), settings)
+        apart = lists(-lengths[~fitting], np.arange(np.count_nonzero(~fitting) + 1))
+        return pa.concat_arrays([routed, apart]).take(np.argsort(np.argsort(~fitting, kind="stable")))
+
+    chosen = materialize(vectors.withColumn("lists", F.arrow_udf(run, "array<int>")("vector")))
+    rows = chosen.selectExpr("id", "vector", "posexplode(array_distinct(lists)) AS (place, list)")
+    return rows.selectExpr("id", "vector", "bigint(list)", "place = 0 AS is_home")
+
+
+def _fit_routers(postings: DataFrame, settings: IndexSettings) -> DataFrame:
+    """The stored ``router`` of each ``list``, from its postings and their ``count``."""
+
+    def fit(drawn: pa.Table) -> pa.Table:
+        sample = as_matrix(drawn.sort_by("draw")["vector"])
+        graph, *rest = Router.fit(sample[: settings.sample_size(sample.shape[1])], drawn["count"][0].as_py(), settings)
+        return pa.table({"list": drawn["list"][:1], "router": [pickle.dumps((tuple(graph), rest))]})
+
+    likely = postings.where(_may_be_sampled(F.col("count"), settings)).withColumn("draw", F.expr(DRAW))
+    return materialize(likely.groupBy("list").applyInArrow(fit, "list bigint, router binary"))
 
 
-def _list_numbers(
-    vector_col: str, choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], cells_per_vector: int
-) -> Column:
-    """For each vector, the list numbers that ``choose`` marks."""
+def _descend(rows: DataFrame, routers: DataFrame, choice: Choice, settings: IndexSettings) -> DataFrame:
+    """Send the rows of split lists on to the new ones. A list's rows are dealt into parts, each with its router."""
 
-    def run(vectors: pa.Array) -> pa.Array:
-        step, parts = max(1, CELLS_PER_STEP // cells_per_vector), []
-        for start in range(0, len(vectors), step):
-            numbers, chosen = choose(as_matrix(vectors[start : start + step]))
-            parts.append(lists(numbers[chosen].astype(np.int32), offsets_of(chosen.sum(axis=1))))
-        return pa.concat_arrays(parts)
+    def route(part: pa.Table, own: pa.Table) -> pa.Table:
+        graph, rest = pickle.loads(own["router"][0].as_py())
+        chosen = _choose_lists(Router(CentroidGraph(*graph), *rest), choice, part["vector"], settings)
+        return part.drop_columns("part").append_column("lists", chosen)
 
-    return F.arrow_udf(run, "array<int>").asNondeterministic()(column(vector_col))
+    sizes = rows.groupBy("list").agg(F.ceil(F.count("*") / ROUTED_ROWS).alias("n_parts"))
+    parts = Lookup.of(sizes.join(routers.select("list"), "list"))
+    marked = parts.join(rows, ["list"])
+    dealt = marked.dropna(subset="n_parts").selectExpr(*rows.columns, "pmod(xxhash64(id), n_parts) AS part")
+    copies = parts.join(routers, ["list"], "inner").selectExpr("list", "explode(sequence(0, n_parts - 1))", "router")
+    cells = dealt.groupBy("list", "part").cogroup(copies.toDF("owner", "copy", "router").groupBy("owner", "copy"))
+    chosen = materialize(cells.applyInArrow(route, StructType([*rows.schema, *StructType.fromDDL("lists array<int>")])))
+    moved = chosen.selectExpr("*", "posexplode(array_distinct(lists)) AS (place, child)")
+    if choice is Router.file:
+        # Replicas are not replicated again.
+        moved = moved.where("is_home OR place = 0")
+    moved = moved.selectExpr("id", "vector", "xxhash64(list, child) AS list", "is_home AND place = 0 AS is_home")
+    return marked.where("n_parts IS NULL").select(*rows.columns).union(moved)
+
+
+def _choose_lists(router: Router, choice: Choice, vectors: pa.Array, settings: IndexSettings) -> pa.Array:
+    """For each vector, the list numbers that ``choice`` marks."""
+    cells = max(router.probe_width, settings.max_replicas * router.graph.centroids.shape[1])
+    step, parts = max(1, CELLS_PER_STEP // cells), [pa.array([], pa.list_(pa.int32()))]
+    for start in range(0, len(vectors), step):
+        numbers, chosen = choice(router, as_matrix(vectors[start : start + step]), settings)
+        parts.append(lists(numbers[chosen].astype(np.int32), offsets_of(chosen.sum(axis=1))))
+    return pa.concat_arrays(parts)
+
+
+def _file_vectors(graph: CentroidGraph, vectors: np.ndarray, settings: IndexSettings) -> tuple[np.ndarray, np.ndarray]:
+    """A further list gets a replica if the vector lies near its boundary with the first.
+
+    That is within ``boundary_margin`` of the way from there to the first centroid. Unlike a ratio of distances, it
+    means the same in any dimension.
+    """
+    numbers, distances = (found[:, : settings.max_replicas] for found in graph.search(vectors, FILING_WIDTH))
+    centroids = graph.centroids[numbers]
+    separations = ((centroids - centroids[:, :1]) ** 2).sum(axis=2)
+    return numbers, distances**2 - distances[:, :1] ** 2 <= settings.boundary_margin * separations
 
 
 def _calibrate(graph: CentroidGraph, sample: np.ndarray, settings: IndexSettings) -> tuple[int, float]:
@@ -156,7 +241,7 @@ def _calibrate(graph: CentroidGraph, sample: np.ndarray, settings: IndexSettings
         return 1, 1.0
     steps = np.array_split(queries, len(queries) * len(sample) // CELLS_PER_STEP + 1)
     truth = np.vstack([np.argsort(squared_distances(step, sample))[:, 1 : count + 1].copy() for step in steps])
-    numbers, chosen = file_vectors(graph, sample[truth.ravel()], settings)
+    numbers, chosen = _file_vectors(graph, sample[truth.ravel()], settings)
     homes = np.where(chosen, numbers, numbers[:, :1]).reshape(len(queries), count, -1)
 
     width, rows = FILING_WIDTH, np.arange(len(queries))[:, None]

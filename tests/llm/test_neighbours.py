@@ -38,8 +38,8 @@ def test_clustered_vectors_are_found_in_few_lists_even_when_cells_are_split(spar
     points = random.normal(size=(4000, 12)) + 8 * random.normal(size=(25, 12))[random.integers(25, size=4000)]
     table = embeddings(spark, list(enumerate(points.tolist())))
     index, queries = build_index(table, IndexSettings(list_size=40)), table.where("vec_id % 50 = 0")
-    assert index.home_sizes.sum() == 4000 < index.list_sizes.sum()
-    assert queries.select(index.probes("embedding").alias("lists")).agg(F.avg(F.size("lists"))).first()[0] < 15
+    assert index.postings.where("is_home").count() == 4000 < index.postings.count()
+    assert index.visits(queries.toDF("id", "vector")).count() < 15 * queries.count()
 
     truth = {(row[0], row[2]) for row in brute_force(dict(enumerate(points)), range(0, 4000, 50))}
     found = {(row[0], row[2]) for row in nearest_neighbours(index, queries, cell_rows=16).collect()}
@@ -48,6 +48,21 @@ def test_clustered_vectors_are_found_in_few_lists_even_when_cells_are_split(spar
     assert len(found & truth) >= 0.9 * len(truth)
 
 
+def test_lists_keep_their_size_when_the_sample_is_tiny_and_each_length_is_searched(spark):
+    random, truth, rows = np.random.default_rng(2), set(), []
+    for first, size, length in [(0, 6000, 8), (6000, 1500, 5), (7500, 3, 2)]:
+        points = random.normal(size=(size, length)) + 8 * random.normal(size=(25, length))[np.arange(size) // 7 % 25]
+        vectors = dict(enumerate(points.tolist(), first))
+        truth |= {(row[0], row[2]) for row in brute_force(vectors, range(first, first + size, 100))}
+        rows += vectors.items()
+    table = embeddings(spark, rows)
+    index = build_index(table, IndexSettings(list_size=20, max_sample_values=800))
+    sizes = index.postings.groupBy("list").count().toPandas()["count"]
+    assert len(index.root.graph.centroids) == 12 and sizes.max() <= 5 * 20 and sizes.mean() < 3 * 20
+    found = {(row[0], row[2]) for row in nearest_neighbours(index, table.where("vec_id % 100 = 0")).collect()}
+    assert len(found) == len(truth) and len(found & truth) >= 0.9 * len(truth) and (7500, 7502) in found
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_smaller_ids(spark):
     good = {1: [1.0, 0.0], 2: [0.0, 1.0], 3: [-1.0, 0.0], 4: [0.0, -1.0], 5: [1e30, 1.0]}
     odd = [None, [], [0.0, -0.0], [1.0, None], [np.nan, 1.0], [np.inf, 1.0], [-np.inf, 1.0], [1.0, 0.0, 0.0]]
