@@ -1,15 +1,14 @@
 """Finding benchmark items inside documents, also when they are re-cased, re-punctuated or lightly edited.
 
 A window of each item size slides over every document. Its SimHash, taken over pairs of adjacent words, is looked up
-in a multi-index that finds all item fingerprints within a radius. Each candidate is then verified by the exact
-weighted Jaccard similarity of the item's shingles with those of the passage of the same length.
+in a multi-index that finds all item fingerprints within a radius. Around each candidate, passages of the item's length
+are then verified by the exact weighted Jaccard similarity of their shingles with the item's.
 
 Sizes are rounded down to four binary digits, by less than an eighth, and an item is indexed under each of its own
-windows of that size. The passes thus grow with the logarithm of the longest item, and a copy is still sure to be
-found. The benchmark is broadcast, so no text is shuffled.
+windows of that size, so a copy is sure to be found. A long item's edits could add up to more than any useful radius. It
+is indexed under overlapping shorter windows instead, of which a similar passage leaves at least one nearly untouched.
 
-An edit can move a fingerprint beyond any useful radius. So an index of the items' shingles then offers every passage
-that could still match or beat the best one so far, and the result does not depend on the radius.
+The benchmark is broadcast, so no text is shuffled.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from math import fsum, log
+from math import log
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +27,6 @@ from pyspark.sql import functions as F
 from tallyloom.llm.batches import expand, lists, map_texts, offsets_of, per_worker, structs
 from tallyloom.llm.expressions import column, text_of, unused_name, with_fields
 from tallyloom.llm.hamming import HammingIndex, WindowVotes
-from tallyloom.llm.shingle_index import ShingleIndex
 from tallyloom.llm.words import Words, hash_shingles, owners, scramble
 from tallyloom.operators.joins import Lookup, attach
 from tallyloom.operators.ordering import running_total
@@ -37,12 +35,16 @@ from tallyloom.runtime import materialize
 
 WINDOWS_PER_TILE = 1 << 14
 REMEMBERED_PASSAGES = 4096
+# Items from this length on are indexed under windows of so many words, each overlapping the one before by half.
+LONG_ITEM_WORDS, PARTIAL_WINDOW_WORDS = 64, 32
+# Weights are whole multiples of this share of the highest, so that sums are exact as a passage slides.
+FULL_WEIGHT = 1 << 40
 # One broadcast holds this many benchmark words, plus at most one item. Its index takes about 100 MB in a worker.
 PART_WORDS = 1_000_000
 
 
 class MatchSettings(NamedTuple):
-    """All passages match from ``min_similarity``. Those within ``radius`` bits of an item are verified first."""
+    """A passage is verified if one of its windows lies within ``radius`` bits of the item's."""
 
     shingle_words: int = 5
     min_similarity: float = 0.8
@@ -50,12 +52,12 @@ class MatchSettings(NamedTuple):
 
 
 class BenchmarkPart(NamedTuple):
-    """Items as word hashes end to end, with the weights of their shingles. Unlisted shingles weigh 1."""
+    """Items as word hashes end to end, with the weights of those shingles that have no ``FULL_WEIGHT``."""
 
     ids: list
     words: np.ndarray
     offsets: np.ndarray
-    weights: dict[int, float]
+    weights: dict[int, int]
 
 
 def find_contamination(
@@ -72,9 +74,10 @@ def find_contamination(
     ties, in characters from 0 with the end excluded. Words are runs of letters and digits in lower case. A shingle
     that many items share, such as a prompt, weighs less.
 
-    Null and empty texts match nothing, nor do items shorter than a shingle or an empty benchmark. Repeated items count
-    once, and a null ``item_id`` is reported as null. Every row is searched whole. A benchmark of over ``part_words``
-    gives the same result, with one pass over the texts for each part.
+    An item shorter than a shingle is one shingle, so it matches wherever its words stand. Null and empty texts and
+    items match nothing, nor does an empty benchmark. Repeated items count once, and a null ``item_id`` is reported as
+    null. Texts of any length are searched whole, and repeated rows each time. An empty table stays empty. A benchmark
+    of over ``part_words`` gives the same result, with one pass over the texts for each part.
     """
     match_type = f"array<struct<item_id:{dict(benchmark.dtypes)['item_id']},similarity:double,start:int,end:int>>"
     nothing = F.array().cast(match_type)
@@ -98,7 +101,10 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings(), text_col: str = "text"
 ) -> DataFrame:
-    """The rows that match no item, with all their columns unchanged. Null and empty texts stay."""
+    """The rows that match no item, with all their columns unchanged.
+
+    Null and empty texts stay. Long texts are searched whole, repeated rows alike, and an empty table stays empty.
+    """
     matches = unused_name()
     return find_contamination(docs, benchmark, settings, text_col, matches).where(F.size(matches) == 0).drop(matches)
 
@@ -106,7 +112,7 @@ def drop_contaminated(
 def window_size(n_words: int) -> int:
     """The words per window for an item of this length."""
     dropped = max(0, n_words.bit_length() - 4)
-    return n_words >> dropped << dropped
+    return n_words >> dropped << dropped if n_words < LONG_ITEM_WORDS else PARTIAL_WINDOW_WORDS
 
 
 class Matcher:
@@ -114,14 +120,14 @@ class Matcher:
 
     def __init__(self, part: BenchmarkPart, settings: MatchSettings):
         self.part, self.settings = part, settings
-        # Copies and repetitive texts offer the same passage again and again.
-        self.similarity = lru_cache(REMEMBERED_PASSAGES)(self._similarity)
-        by_size, item_words = defaultdict(list), np.split(part.words, part.offsets[1:-1])
-        self.shingles = ShingleIndex(item_words, part.weights, settings.shingle_words, settings.min_similarity)
-        for item, words in enumerate(item_words):
+        # Copies offer the same passages again and again.
+        self.best_passage = lru_cache(REMEMBERED_PASSAGES)(self._best_passage)
+        by_size = defaultdict(list)
+        for item, words in enumerate(np.split(part.words, part.offsets[1:-1])):
             size = window_size(len(words))
-            prints = WindowVotes(_pairs(words), size).sliding(size - 1)
-            by_size[size].append((prints, np.full(len(prints), item), np.arange(len(prints))))
+            last, stride = len(words) - size, 1 if len(words) < LONG_ITEM_WORDS else size // 2
+            shifts = np.append(np.arange(0, last, stride), last)
+            by_size[size].append((_Windows(words, size).fingerprints(size)[shifts], np.full(len(shifts), item), shifts))
         self.indexes = {}
         for size, windows in sorted(by_size.items()):
             prints, items, shifts = map(np.concatenate, zip(*windows))
@@ -131,12 +137,11 @@ class Matcher:
         """For each text, ``(item id, similarity, start, end)`` of the items that it holds."""
         words = Words.alphanumeric(texts)
         hashes, best = words.hashes(), {}
-        for text, item, start, end, at_most in self._offers(hashes, words.offsets):
-            to_beat = best.get((text, item), (self.settings.min_similarity, -len(hashes)))
-            if (at_most, -start) > to_beat:
-                found = (self.similarity(item, hashes[start:end].tobytes()), -start, end)
-                if found > to_beat:
-                    best[text, item] = found
+        for text, item, low, high in self._surroundings(hashes, words.offsets):
+            similarity, start, end = self.best_passage(item, hashes[low:high].tobytes())
+            found = (similarity, -(low + start), low + end)
+            if found > best.get((text, item), (self.settings.min_similarity, -len(hashes))):
+                best[text, item] = found
 
         spans = [(words.starts[-negated], words.ends[end - 1]) for _, negated, end in best.values()]
         positions = words.code_points(np.array(spans, np.int64).reshape(-1, 2)).tolist()
@@ -145,20 +150,29 @@ class Matcher:
             result[text].append((self.part.ids[item], similarity, *span))
         return result
 
-    def _offers(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """Text, item, start and end of the passages to verify, and a similarity that each cannot exceed."""
-        for candidates in self._candidates(hashes, offsets):
-            for passage in self._passages(*candidates, offsets):
-                yield *passage, 1
-        yield from self.shingles.search(hashes, offsets)
+    def _surroundings(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Texts, items, and runs of words that hold every passage within half an item of a candidate.
+
+        Inserted and deleted words shift the best passage away from where a window suggests. The runs lie on a grid of
+        the item's length, so that a repetitive text, with a candidate at every word, is still verified in linear time.
+        """
+        lengths, cells = np.diff(self.part.offsets), set()
+        for texts, items, starts in self._candidates(hashes, offsets):
+            last = np.maximum(offsets[texts + 1] - offsets[texts] - lengths[items], 0)
+            for side in (-1, 1):
+                cell = np.clip(starts - offsets[texts] + side * (lengths[items] // 2), 0, last) // lengths[items]
+                cells.update(zip(texts.tolist(), items.tolist(), cell.tolist()))
+        for text, item, cell in cells:
+            low = offsets[text] + cell * lengths[item]
+            yield text, item, low, min(low + 2 * lengths[item] - 1, offsets[text + 1])
 
     def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Texts, items, and the words at which the items would begin, for all windows within the radius."""
-        features, longest = _pairs(hashes), max(self.indexes)
-        for first in range(0, len(features), WINDOWS_PER_TILE):
-            votes = WindowVotes(features[first : first + WINDOWS_PER_TILE + longest], longest)
+        longest = max(self.indexes)
+        for first in range(0, len(hashes), WINDOWS_PER_TILE):
+            windows = _Windows(hashes[first : first + WINDOWS_PER_TILE + longest], longest)
             for size, (index, items, shifts) in self.indexes.items():
-                for places, stored in index.search(votes.sliding(size - 1)[:WINDOWS_PER_TILE]):
+                for places, stored in index.search(windows.fingerprints(size)[:WINDOWS_PER_TILE]):
                     texts = owners(offsets, first + places)
                     inside = first + places + size <= offsets[texts + 1]
                     yield texts[inside], items[stored][inside], (first + places - shifts[stored])[inside]
@@ -166,34 +180,41 @@ class Matcher:
         # A text that is shorter than the windows is one window itself.
         lengths = np.diff(offsets)
         short = np.flatnonzero((lengths >= self.settings.shingle_words) & (lengths < longest))
-        own = [features[offsets[text] : offsets[text + 1] - 1] for text in short]
-        prints = np.array([WindowVotes(pairs, longest).sliding(len(pairs))[0] for pairs in own], np.uint64)
+        own = [hashes[offsets[text] : offsets[text + 1]] for text in short]
+        prints = np.array([_Windows(words, longest).fingerprints(len(words))[0] for words in own], np.uint64)
         for size, (index, items, _) in self.indexes.items():
             texts = short[lengths[short] < size]
             for places, stored in index.search(prints[lengths[short] < size]):
                 yield texts[places], items[stored], offsets[texts[places]]
 
-    def _passages(self, texts: np.ndarray, items: np.ndarray, starts: np.ndarray, offsets: np.ndarray) -> list[list]:
-        """The distinct candidates as item-long runs of words, moved or cut to lie inside their texts."""
-        lengths = self.part.offsets[items + 1] - self.part.offsets[items]
-        starts = np.maximum(np.minimum(starts, offsets[texts + 1] - lengths), offsets[texts])
-        ends = np.minimum(starts + lengths, offsets[texts + 1])
-        return np.unique(np.column_stack([texts, items, starts, ends]), axis=0).tolist()
-
-    def _similarity(self, item: int, passage: bytes) -> float:
-        words = self.part.words[self.part.offsets[item] : self.part.offsets[item + 1]]
-        runs = (words, np.frombuffer(passage, np.uint64))
-        ours, theirs = (Counter(hash_shingles(run, self.settings.shingle_words).tolist()) for run in runs)
+    def _best_passage(self, item: int, run: bytes) -> tuple[float, int, int]:
+        """The similarity, start and end of the first best passage of the item's length; of all, if that is shorter."""
+        own, words = self.part.words[self.part.offsets[item] : self.part.offsets[item + 1]], np.frombuffer(run, "u8")
+        width, length = min(self.settings.shingle_words, len(own)), min(len(own), len(words))
+        lacking, shingles = Counter(hash_shingles(own, width).tolist()), hash_shingles(words, width).tolist()
+        weights = [self.part.weights.get(shingle, FULL_WEIGHT) for shingle in shingles]
+        shared, union = 0, sum(self.part.weights.get(shingle, FULL_WEIGHT) * n for shingle, n in lacking.items())
+        best = (0.0, 0, length)
+        for start, (shingle, weight) in enumerate(zip(shingles, weights), width - length):
+            lacking[shingle] -= 1
+            shared, union = (shared + weight, union) if lacking[shingle] >= 0 else (shared, union + weight)
+            if start >= 0:
+                best = (shared / union, start, start + length) if shared / union > best[0] else best
+                shingle, weight = shingles[start], weights[start]
+                shared, union = (shared - weight, union) if lacking[shingle] >= 0 else (shared, union - weight)
+                lacking[shingle] += 1
+        return best
 
-        def weight(shingles: Counter) -> float:
-            return fsum(self.part.weights.get(shingle, 1) * count for shingle, count in shingles.items())
 
-        return weight(ours & theirs) / weight(ours | theirs)
+class _Windows:
+    """The windows of some words. Their features are pairs of words, of which an edit spoils fewer than of shingles."""
 
+    def __init__(self, words: np.ndarray, longest: int):
+        self.words, self.votes = words, WindowVotes(scramble(hash_shingles(words, 2)), longest)
 
-def _pairs(words: np.ndarray) -> np.ndarray:
-    """The features of fingerprints. An edit spoils fewer pairs than shingles, so it moves a fingerprint less."""
-    return scramble(hash_shingles(words, 2))
+    def fingerprints(self, size: int) -> np.ndarray:
+        """The SimHash of every ``size`` consecutive words. A lone word is its own."""
+        return self.votes.sliding(size - 1) if size > 1 else self.words
 
 
 def _parts(benchmark: DataFrame, shingle_words: int, part_words: int) -> Iterator[BenchmarkPart]:
@@ -213,7 +234,7 @@ def _parts(benchmark: DataFrame, shingle_words: int, part_words: int) -> Iterato
 
     distinct = benchmark.select(column("item_id"), column("text")).distinct()
     items = with_fields(distinct, map_texts("text", hashed, "struct<words:array<bigint>,shingles:array<bigint>>"))
-    sized = items.where("size(shingles) > 0").selectExpr("item_id", "words", "shingles", "size(words) AS n_words")
+    sized = items.where("size(words) > 0").selectExpr("item_id", "words", "shingles", "size(words) AS n_words")
     counted = running_total(sized, "n_words", ["n_words", "item_id"])
     placed = counted.withColumn("part", F.expr(f"before DIV {part_words}"))
     n_items, last_part = placed.agg(F.count("*"), F.max("part")).first()
@@ -224,7 +245,8 @@ def _parts(benchmark: DataFrame, shingle_words: int, part_words: int) -> Iterato
         own = placed.where(F.col("part") == number).select("item_id", "words").toArrow()
         if len(own):
             counts = attach(shared, uses.where(F.col("part") == number).distinct(), ["shingle"], "left_semi").collect()
-            weights = {shingle % 2**64: log(1 + n_items / count) / log(1 + n_items) for shingle, count in counts}
+            rarities = {shingle % 2**64: log(1 + n_items / count) / log(1 + n_items) for shingle, count in counts}
+            weights = {shingle: round(FULL_WEIGHT * rarity) for shingle, rarity in rarities.items()}
             words = own["words"].combine_chunks()
             hashes, offsets = words.flatten().to_numpy().view(np.uint64), offsets_of(words.value_lengths().to_numpy())
             yield BenchmarkPart(own["item_id"].to_pylist(), hashes, offsets, weights)

@@ -6,12 +6,21 @@ from math import log
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.llm.decontamination import MatchSettings, drop_contaminated, find_contamination
+from tallyloom.llm.decontamination import (
+    LONG_ITEM_WORDS,
+    BenchmarkPart,
+    Matcher,
+    MatchSettings,
+    drop_contaminated,
+    find_contamination,
+)
 from tallyloom.llm.hamming import HammingIndex, WindowVotes
 from tallyloom.llm.jobs import contamination_report
+from tallyloom.llm.words import Words
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_rows, sample_texts
 from tests.support import frame_of, physical_plan, sample_dir
 
@@ -82,19 +91,42 @@ def similarities(spark, texts, items, settings=MatchSettings()):
     return [{match["item_id"]: match["similarity"] for match in listed} for listed in by_id(found, "matches")]
 
 
-def test_every_edited_copy_at_the_threshold_is_found_at_any_item_length(spark):
-    random, texts = Random(5), []
-    items = [prose(random, size) for size in (22, 59, 96, 128, 256, 512) for _ in range(40)]
-    # The end of each item is deliberately replaced for the test, as far as a similarity of 0.8 allows.
+@pytest.mark.parametrize("edit", ["end", "middle", "scattered", "inserted"])
+def test_edited_copies_at_the_threshold_are_found_at_any_item_length(spark, edit):
+    random, texts, sizes = Random(5), [], (22, 40, 59, 63, 64, 96, 128, 256, 512)
+    items = [prose(random, size) for size in sizes for _ in range(100)]
+    # Each item is deliberately edited for the test, as far as a similarity of 0.8 allows.
     for words in map(str.split, items):
-        n_edited = (len(words) - 4) // 9
-        edited = " ".join(words[:-n_edited]) + " " + prose(random, n_edited).replace("w", "x")
-        texts.append(random.choice([edited, f"{prose(random, 30)} {edited} {prose(random, 30)}"]))
-    assert [list(found) for found in similarities(spark, texts, items)] == [[item] for item in range(len(items))]
+        spare = (len(words) - 4) // 9
+        if edit == "end" or spare < 6:
+            words[-spare:] = prose(random, spare).replace("w", "x").split()
+        elif edit == "middle":
+            words[20 : 16 + spare] = prose(random, spare - 4).replace("w", "x").split()
+        else:
+            for place in range(20, 45 * (spare // 5), 45):
+                words[place : place + (edit == "scattered")] = ["edited"]
+        texts.append(" ".join(random.choice([words, [prose(random, 30), *words, prose(random, 30)]])))
+    found = [list(own) == [item] for item, own in enumerate(similarities(spark, texts, items))]
+    recalls = dict(zip(sizes, np.reshape(found, (len(sizes), -1)).mean(axis=1)))
+    assert all(recall >= (1 if size >= LONG_ITEM_WORDS else 0.9) for size, recall in recalls.items()), recalls
+
+
+def test_nothing_is_found_but_through_the_hamming_search(monkeypatch):
+    item = pa.array([prose(Random(7), 40)])
+    part = BenchmarkPart([0], Words.alphanumeric(item).hashes(), np.array([0, 40]), {})
+    assert Matcher(part, MatchSettings()).matches(item) != [[]]
+    monkeypatch.setattr(HammingIndex, "search", lambda index, probes: [])
+    assert Matcher(part, MatchSettings()).matches(item) == [[]]
+
+
+def test_an_item_shorter_than_a_shingle_matches_as_a_whole(spark):
+    items = ["Zugzwang", "blue moon", "one two three four"]
+    texts = ["zugzwang!", "once in a BLUE, moon", "blue", "moon blue", "one two three", "0 one two three four zugzwang"]
+    assert similarities(spark, texts, items) == [{0: 1}, {1: 1}, {}, {}, {}, {0: 1, 2: 1}]
 
 
 @pytest.mark.parametrize("min_similarity", [0.31, 0.79, 1.0])
-def test_repetitive_texts_get_their_best_passages_whatever_the_radius(spark, min_similarity):
+def test_repetitive_texts_get_their_best_passages_when_the_radius_admits_every_window(spark, min_similarity):
     random, texts = Random(6), []
     items = [prose(random, random.randrange(5, 60), random.choice([1, 2, 3, 50])) for _ in range(12)]
     # Copies that are deliberately cut, padded and repeated for the test.
@@ -104,13 +136,13 @@ def test_repetitive_texts_get_their_best_passages_whatever_the_radius(spark, min
         texts.append(" ".join([prose(random, random.choice([0, 20]), 2), *words * random.choice([1, 2])]))
     best = [best_similarities(text, items) for text in texts]
     truth = [{item: value for item, value in own.items() if value >= min_similarity - 1e-12} for own in best]
-    found = similarities(spark, texts, items, MatchSettings(min_similarity=min_similarity, radius=0))
+    found = similarities(spark, texts, items, MatchSettings(min_similarity=min_similarity, radius=64))
     assert found == list(map(pytest.approx, truth)) and any(truth)
 
 
 def test_odd_texts_and_items_have_defined_results(spark):
     item, long_item = "één twee drie vier vijf zes", prose(Random(3), 600)
-    table = benchmark(spark, [(1, item), (1, item), (2, None), (3, ""), (4, "The same row"), (None, long_item)])
+    table = benchmark(spark, [(1, item), (1, item), (2, None), (3, ""), (4, "?!"), (None, long_item)])
     filler = prose(Random(4), 250_000)
     texts = [*ODD_TEXTS, "één twee drie", "vier vijf zes", f"É: {item}. {item}", f"{filler} {long_item}"]
     docs = documents(spark, texts).withColumn("matches", F.lit("mine"))
