@@ -119,7 +119,9 @@ def measure_work(spark: SparkSession, action: Callable[[], Any]) -> tuple[Any, W
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = tracker.getJobIdsForGroup(group)
-    stages = list(map(store.lastStageAttempt, {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}))
+    numbers = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # A long session forgets the stages that were skipped.
+    stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
     figures = ("inputRecords", "shuffleWriteRecords", "shuffleWriteBytes")
     return result, Work(len(jobs), *(sum(getattr(stage, figure)() for stage in stages) for figure in figures))
 

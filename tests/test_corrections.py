@@ -71,4 +71,5 @@ def test_the_flow_takes_unprefixed_columns_header_files_settings_and_a_template(
     options = {"settings": settings, "template": template, "header_files": headers, "repairs": REPAIRS}
     predicted, recovered = value_flow(spark, inputs, str(tmp_path / "out"), **options)
     assert settings.items() <= files.read_json(spark, predicted.outputs.path(MANIFEST))["basis"]["model"].items()
-    assert rows_of(models.stored_predictions(recovered)) == [("2", 9.0), ("3", pytest.approx(20)), ("absent", None)]
+    delivery = models.delivered_predictions(recovered)
+    assert rows_of(delivery) == [("2", 9.0), ("3", pytest.approx(20)), ("absent", None)]

@@ -4,7 +4,7 @@ import pytest
 
 from tallyloom.plans.risk import applications, installments, loans, prior_applications
 from tallyloom.plans.risk.feature_tables import first_stage_features, second_stage_features
-from tallyloom.plans.value.features import sparse_features
+from tallyloom.plans.value.features import feature_names, sparse_features
 from tallyloom.runtime import materialize
 from tallyloom.sources.outputs import Outputs
 from tests.support import frame_of, table_of
@@ -149,7 +149,8 @@ def test_payments_that_grow_later(tables):
     history = by_applicant(installments.summarize_payment_history(payments))[1]
     assert_has(history, late, sum=6, mean=2, min=-2, max=8, median=0, iqr=5, std=28**0.5, skew=1.457863, kurt=-1.5)
     assert_has(history, "instalment_paid_", late_sum=1, over_mean=1 / 3, over_amount_sum=-3)
-    recent = by_applicant(installments.summarize_recent_payments(payments))[1]
+    recent = by_applicant(installments.summarize_payments(payments))[1]
+    assert_has(recent, late, sum=6, median=0, iqr=5, skew=1.457863, kurt=-1.5)
     assert_has(recent, f"last_1_{late}", mean=8, std=None, iqr=0)
     assert_has(recent, f"last_5_{late}", mean=2, skew=0.5951701)
     assert_has(recent, "last_10_period_trend_instalment_paid_", late_in_days=-5, over_amount=3)
@@ -177,7 +178,8 @@ def test_sparse_features(spark):
     schema = "id string, v_a double, v_copy double, v_same double, v_b double, v_far double"
     rows = [("b", 4, 4, 1, 0, 90, 4), ("a", 2, 2, 1, 6, 80, 6), ("c", 0, 0, 1, 0, 70, 5)]
     train, test = frame_of(spark, f"{schema}, target double", rows), frame_of(spark, schema, [("z", 3, 0, 0, 5, 0)])
-    table, features = sparse_features({"train": train, "test": test}, Outputs(spark))
+    table, selected = sparse_features({"train": train, "test": test}, Outputs(spark))
+    features = feature_names(selected)
     assert features[:11] == "v_a v_b nz_mean nz_max nz_min ez mean max min index2 index3".split()
     assert len(features) == 107
     assert [tuple(row) for row in table.orderBy("id").select("id", *features[:11]).collect()] == [
