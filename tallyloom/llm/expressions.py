@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.names import quote
 
+SWEEP_STRIDES = (64**2, 64, 1)
+
 
 def column(name: str) -> Column:
     """The column with exactly this name, which may hold dots."""
@@ -29,7 +31,44 @@ def constant(value: object, data_type: str) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even where ``body`` uses it inside an array function."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    # A fold over nothing binds the value too, and unlike ``transform`` it does not copy the result.
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
+
+
+def named_struct(**fields: Column) -> Column:
+    """A struct of these fields."""
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
+def sweep(
+    items: Column,
+    start: Column,
+    step: Callable[[Column, Column], Column],
+    emit: Callable[[Column, Column], Column],
+    outputs_type: str,
+) -> Column:
+    """Fold ``step`` over an array: the last ``state``, and as ``outputs`` all that ``emit`` gives for a state and item.
+
+    Spark copies all of a fold's result at every step. So the fold is nested, each level joining a few parts.
+    """
+
+    def begin(state: Column) -> Column:
+        return named_struct(state=state, outputs=F.array().cast(outputs_type))
+
+    def fold(state: Column, first: Column, end: Column, strides: tuple[int, ...]) -> Column:
+        if not strides:
+            item = items[first]
+            return let(step(state, item), lambda after: named_struct(state=after, outputs=emit(after, item)))
+
+        def advance(folded: Column, place: Column) -> Column:
+            def joined(part: Column) -> Column:
+                return named_struct(state=part["state"], outputs=F.concat(folded["outputs"], part["outputs"]))
+
+            return let(fold(folded["state"], place, F.least(place + strides[0], end), strides[1:]), joined)
+
+        return F.aggregate(F.sequence(first, end - 1, F.lit(strides[0])), begin(state), advance)
+
+    return F.when(F.size(items) > 0, fold(start, F.lit(0), F.size(items), SWEEP_STRIDES)).otherwise(begin(start))
 
 
 def unused_name() -> str:

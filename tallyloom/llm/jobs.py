@@ -133,8 +133,8 @@ def language_model_scores(spark: SparkSession, input_dir: Folders) -> DataFrame:
 
 
 def license_report(spark: SparkSession, input_dir: Folders) -> DataFrame:
-    """Every document's best-matching licence, if any, and all its matches as ``license:unit:position``."""
-    matches = _listing(F.col("license_matches"), "license", "unit", "position")
+    """Every document's best-matching licence, if any, and all its matches as ``license:first:last``."""
+    matches = _listing(F.col("license_matches"), "license", "first", "last")
     return scan_licenses(_texts(spark, input_dir)).select("doc_id", "license", "dice", matches.alias("matches"))
 
 

@@ -1,7 +1,12 @@
-"""The default licence templates: the published texts and headers of common licences, and their one-line notices."""
+"""The default licence templates: the published texts and headers of common licences, and their one-line notices.
+
+The long texts lie unchanged in ``license_files``, each named by its SPDX identifier.
+"""
 
 from __future__ import annotations
 
+from importlib import resources
+
 MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -73,6 +78,26 @@ warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name}
 You should have received a copy of the {name} along with this program.
 """
 
+UNLICENSE_NOTICE = "This is free and unencumbered software released into the public domain."
+
+UNLICENSE_TERMS = """
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or
+as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright
+interest in the software to the public domain. We make this dedication for the benefit of the public at large and to the
+detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity of
+all present and future rights to this software under copyright law.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE
+LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
+OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+
+FULL_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text("utf-8")
+    for file in resources.files(__package__).joinpath("license_files").iterdir()
+}
+
 # Licences by SPDX identifier.
 GNU_LICENSES = {
     "GPL-2.0": ("GNU General Public License", "2"),
@@ -101,7 +126,7 @@ def _creative_commons(code: str) -> list[str]:
     return _notices(f"CC {code} 4.0", f"a Creative Commons {terms} 4.0 International License")
 
 
-TEMPLATES = {
+SHORT_WORDINGS = {
     "MIT": [MIT, *_notices("the MIT License")],
     "ISC": [ISC, *_notices("the ISC License")],
     "BSD-2-Clause": [BSD_CONDITIONS + BSD_DISCLAIMER, *_notices("the BSD 2-Clause License")],
@@ -111,6 +136,7 @@ TEMPLATES = {
     **{identifier: _gnu(*details) for identifier, details in GNU_LICENSES.items()},
     **{f"CC-{code}-4.0": _creative_commons(code) for code in CREATIVE_COMMONS_LICENSES},
     "CC0-1.0": _notices("CC0 1.0 Universal"),
-    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "Unlicense": [UNLICENSE_NOTICE + UNLICENSE_TERMS, UNLICENSE_NOTICE],
     "all-rights-reserved": ["All rights reserved."],
 }
+TEMPLATES = SHORT_WORDINGS | {name: [*SHORT_WORDINGS.get(name, []), text] for name, text in sorted(FULL_TEXTS.items())}

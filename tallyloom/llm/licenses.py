@@ -1,6 +1,7 @@
 """Recognising licence texts and notices by the Dice coefficient of their word bigrams.
 
-The scan is one projection of SQL functions, with the templates as a constant: no shuffle and no Python.
+The scan is made of SQL functions, with the templates as a constant: no shuffle and no Python. Its time grows in
+proportion to a text's length, however many matches that holds.
 """
 
 from __future__ import annotations
@@ -12,15 +13,14 @@ from math import ceil, floor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm.expressions import constant, let, text_of
+from tallyloom.llm.expressions import constant, let, named_struct, sweep, text_of, unused_name
 from tallyloom.llm.license_texts import TEMPLATES
 
 NOT_A_WORD = r"[^\p{L}\p{N}]+"
-PASSAGE_BREAKS = {"paragraph": r"\n\s*\n", "line": r"\n", "sentence": r"(?<=[.!?])\s+"}
-PIECE_BREAKS = f"{PASSAGE_BREAKS['sentence']}|{PASSAGE_BREAKS['line']}"
-RUNS_TYPE = "array<struct<order:double,reach:int,first:int>>"
-SWEEP_TYPE = f"struct<open:array<struct<first:int,bigrams:array<bigint>,shared:int>>,found:{RUNS_TYPE}>"
-MATCHES_TYPE = "array<struct<license:string,dice:double,unit:string,position:int>>"
+PIECE_BREAKS = r"(?<=[.!?])\s+|\n"
+# Runs sort by position, and then best first.
+RUNS_TYPE = "array<struct<first:int,rank:struct<order:double,reach:int,license:string>,dice:double>>"
+OPEN_TYPE = "array<struct<first:int,size:int,shared:int>>"
 TEMPLATES_TYPE = "array<struct<license:string,bigrams:array<bigint>,min_size:int,max_size:int>>"
 
 
@@ -29,27 +29,37 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``license_matches`` and the best one's ``license`` and ``dice``, replacing columns of those names.
 
-    ``templates`` maps each licence to its wordings. The whole text and each paragraph, line and sentence are compared
-    with them, as sets of bigrams of lower-cased words without punctuation. A match of ``min_dice`` or more names its
-    ``unit`` and its ``position`` from 0 among such units. Matches are listed best first, ties by licence, unit and
-    position. A null, empty or one-word text has none, and a null ``license`` and ``dice``. Repeated rows all stay.
+    ``templates`` maps each licence to its wordings. A text is cut into pieces at every line break and sentence end, and
+    every run of consecutive pieces is compared with them, as sets of bigrams of lower-cased words without punctuation.
+    A match of ``min_dice`` or more names its ``first`` and ``last`` piece, counting those with words from 0.
 
-    A wording may also span several passages. The text is cut into pieces at every line break and sentence end, and
-    every run of consecutive pieces is compared. Its ``unit`` is ``run``, and its ``position`` that of its first piece.
-    A wording's runs are taken best first, then shortest, then earliest, skipping those that overlap one already taken.
-    A run of one piece is not listed again where a passage gives the same licence and coefficient.
+    Matches rank by their shared bigrams times their coefficient, so a whole licence outranks any notice; ties go to the
+    shorter, then to the first name. Of matches that overlap, a later one displaces the one before it only if it ranks
+    higher: first among a wording's own, then among all. Those that remain are listed best first.
+
+    A null, empty or one-word text has no match, and a null ``license`` and ``dice``. Texts of any length are scanned
+    whole, and repeated rows each time. An empty table stays empty.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
-    prepared = _prepare(docs.sparkSession, templates, min_dice)
-    text = text_of(text_col)
-    matches = let(
-        _possible_templates(text, prepared),
-        lambda possible: F.when(F.size(possible) > 0, _matches(text, possible, min_dice)),
+    prepared, text = _prepare(docs.sparkSession, templates, min_dice), text_of(text_col)
+    possible, work = unused_name(), unused_name()
+    known = ", ".join(f"{bigram}L" for bigram in sorted({0}.union(*(template["bigrams"] for template in prepared))))
+    found = F.expr(f"array_distinct(filter({work}, bigram -> bigram IN ({known})))")
+    scanned = (
+        docs.withColumn(work, _bigrams(text))
+        .withColumn(possible, let(found, lambda own: _possible_templates(own, prepared)))
+        .withColumn(work, F.when(F.size(possible) > 0, _pieces(text)))
     )
-    best = F.get("license_matches", 0)
-    scanned = docs.withColumn("license_matches", F.coalesce(matches, F.array().cast(MATCHES_TYPE)))
-    return scanned.withColumns({"license": best["license"], "dice": best["dice"]})
+    # As one expression, these steps would be nested too deeply for Spark to resolve.
+    for step in (
+        lambda pieces: F.transform(possible, lambda template: _runs(pieces, template, min_dice)),
+        lambda runs: F.flatten(F.transform(runs, _winners)),
+        lambda runs: _best_first(_winners(runs)),
+    ):
+        scanned = scanned.withColumn(work, let(F.col(work), step))
+    scanned = scanned.withColumn("license_matches", F.col(work)).drop(possible, work)
+    return scanned.withColumns({name: F.get("license_matches", 0)[name] for name in ("license", "dice")})
 
 
 def _bigrams(text: Column) -> Column:
@@ -81,86 +91,65 @@ def _prepare(spark: SparkSession, templates: Mapping[str, Sequence[str]], min_di
     ]
 
 
-def _possible_templates(text: Column, prepared: list[dict]) -> Column:
-    """The templates with which the whole text shares enough bigrams for any of its passages to match.
+def _possible_templates(found: Column, prepared: list[dict]) -> Column:
+    """The templates with which the whole text shares enough bigrams for any of its runs to match.
 
     A match shares at least the template's ``min_size`` bigrams, so this loses none. Most texts end here.
     """
-    known = sorted({bigram for template in prepared for bigram in template["bigrams"]})
-
-    def sharing(found: Column) -> Column:
-        small = F.filter(constant(prepared, TEMPLATES_TYPE), lambda template: template["min_size"] <= F.size(found))
-        return F.filter(small, lambda template: _shared(template, found) >= template["min_size"])
-
-    return let(F.array_distinct(F.filter(_bigrams(text), lambda bigram: bigram.isin(known))), sharing)
-
-
-def _matches(text: Column, templates: Column, min_dice: float) -> Column:
-    def in_passages(unit: str, passages: Column) -> Column:
-        sets = F.transform(passages, lambda passage: F.array_distinct(_bigrams(passage)))
-        return F.flatten(F.transform(sets, lambda bigrams, position: _compare(bigrams, templates, unit, position)))
-
-    def with_runs(listed: Column) -> Column:
-        def in_pieces(pieces: Column) -> Column:
-            return F.flatten(F.transform(templates, lambda template: _run_matches(pieces, template, listed, min_dice)))
-
-        return F.concat(listed, let(_pieces(text), in_pieces))
+    small = F.filter(constant(prepared, TEMPLATES_TYPE), lambda template: template["min_size"] <= F.size(found))
+    return F.filter(small, lambda own: F.size(F.array_intersect(own["bigrams"], found)) >= own["min_size"])
 
-    units = {"text": F.array(text)} | {unit: F.split(text, breaks) for unit, breaks in PASSAGE_BREAKS.items()}
-    compared = F.concat(*[in_passages(unit, passages) for unit, passages in units.items()])
-    found = let(F.filter(compared, lambda match: match["dice"] >= min_dice), with_runs)
-    ranked = F.transform(found, lambda match: F.struct((-match["dice"]).alias("order"), match.alias("match")))
-    return F.array_distinct(F.sort_array(ranked)["match"])
 
+def _best_first(runs: Column) -> Column:
+    def ranked(run: Column) -> Column:
+        span = {"first": run["first"], "last": run["first"] + run["rank"]["reach"]}
+        match = named_struct(license=run["rank"]["license"], dice=run["dice"], **span)
+        return named_struct(rank=run["rank"], match=match)
 
-def _compare(bigrams: Column, templates: Column, unit: str, position: Column) -> Column:
-    """A passage's Dice coefficient with each template that its size does not rule out."""
-
-    def match(template: Column) -> Column:
-        dice = 2 * _shared(template, bigrams) / (F.size(bigrams) + F.size(template["bigrams"]))
-        return _struct(license=template["license"], dice=dice, unit=F.lit(unit), position=position)
-
-    sized = F.filter(templates, lambda template: F.size(bigrams).between(template["min_size"], template["max_size"]))
-    return F.transform(sized, match)
+    return F.sort_array(F.transform(runs, ranked))["match"]
 
 
 def _pieces(text: Column) -> Column:
-    """The pieces that have words, each with its own bigrams and the one that links it to the piece before."""
+    """For each piece, the bigrams that end in it: each with the piece where it starts, and where it last did.
 
-    def linked(pieces: Column) -> Column:
-        def describe(piece: Column, place: Column) -> Column:
-            link = F.xxhash64(F.element_at(F.get(pieces, place - 1)["words"], -1), piece["words"][0])
-            return _struct(position=piece["position"], bigrams=F.array_distinct(_pairs(piece["words"])), link=link)
+    A bigram is new to a run if it starts inside the run and did not before, so a run can be counted without its set.
+    """
 
-        return F.transform(pieces, describe)
+    def occurrences(pieces: Column) -> Column:
+        def ending_in(words: Column, place: Column) -> Column:
+            def placed(bigram: Column, number: Column) -> Column:
+                return named_struct(bigram=bigram, start=place - (number == 0).cast("int"), piece=place)
 
-    cut = F.transform(F.split(text, PIECE_BREAKS), lambda piece, place: _struct(position=place, words=_words(piece)))
-    return let(F.filter(cut, lambda piece: F.size(piece["words"]) > 0), linked)
+            return F.transform(let(F.array_prepend(words, F.element_at(F.get(pieces, place - 1), -1)), _pairs), placed)
 
+        return F.sort_array(F.flatten(F.transform(pieces, ending_in)))
 
-def _run_matches(pieces: Column, template: Column, listed: Column, min_dice: float) -> Column:
-    """A template's best runs that do not overlap, without the single pieces that repeat a ``listed`` match."""
+    def by_piece(alike: Column) -> Column:
+        def with_earlier(own: Column, place: Column) -> Column:
+            earlier = F.get(alike, place - 1)
+            before = F.when(earlier["bigram"] == own["bigram"], earlier["start"]).otherwise(-1)
+            return named_struct(piece=own["piece"], start=own["start"], before=before, bigram=own["bigram"])
 
-    def take(taken: Column, run: Column) -> Column:
-        def overlaps(other: Column) -> Column:
-            return (other["first"] - run["first"]).between(-other["reach"], run["reach"])
+        return F.sort_array(F.transform(alike, with_earlier))
 
-        return F.when(F.exists(taken, overlaps), taken).otherwise(F.concat(taken, F.array(run)))
+    def grouped(ordered: Column) -> Column:
+        def part(first: Column, end: Column) -> Column:
+            # Inside an array function, ``slice`` would copy the whole array for every part.
+            return F.transform(F.sequence(first, end - 1), lambda place: ordered[place])
 
-    def is_new(run: Column) -> Column:
-        repeats = F.exists(listed, lambda match: (match["license"] == name) & (match["dice"] == -run["order"]))
-        return (run["reach"] > 0) | ~repeats
+        def cut(firsts: Column) -> Column:
+            return F.zip_with(firsts, F.array_append(F.slice(firsts, 2, F.size(firsts)), F.size(ordered)), part)
 
-    def match(run: Column) -> Column:
-        return _struct(license=name, dice=-run["order"], unit=F.lit("run"), position=run["first"])
+        # Every piece begins with the one bigram that links it to the piece before.
+        links = F.transform(ordered, lambda own, place: F.when(own["start"] < own["piece"], place))
+        return let(F.array_compact(links), cut)
 
-    name = template["license"]
-    best = F.aggregate(F.sort_array(_runs(pieces, template, min_dice)), F.array().cast(RUNS_TYPE), take)
-    return F.transform(F.filter(best, is_new), match)
+    worded = F.filter(F.transform(F.split(text, PIECE_BREAKS), _words), lambda words: F.size(words) > 0)
+    return let(let(let(worded, occurrences), by_piece), grouped)
 
 
 def _runs(pieces: Column, template: Column, min_dice: float) -> Column:
-    """The matching runs from piece ``first`` to ``first + reach``, with their negated coefficients as ``order``.
+    """For each piece, the best of the matching runs that end in it.
 
     One sweep extends all open runs by each piece. A run is closed once it has too many bigrams outside the template
     ever to match, or shares no more than the next shorter run, which it can then never beat. So the template's size
@@ -168,37 +157,53 @@ def _runs(pieces: Column, template: Column, min_dice: float) -> Column:
     """
     size = F.size(template["bigrams"])
 
-    def opened(first: Column, bigrams: Column) -> Column:
-        return let(bigrams, lambda own: _struct(first=first, bigrams=own, shared=_shared(template, own)))
+    def step(runs: Column, piece: Column) -> Column:
+        def extended(common: Column) -> Column:
+            def extend(run: Column) -> Column:
+                def n_new(bigrams: Column) -> Column:
+                    return F.size(F.filter(bigrams, lambda own: (own["before"] < first) & (first <= own["start"])))
 
-    def promising(runs: Column) -> Column:
-        def stays_open(run: Column, place: Column) -> Column:
-            fits = F.size(run["bigrams"]) - run["shared"] <= template["max_size"] - size
-            return fits & ~run["shared"].eqNullSafe(F.get(runs, place + 1)["shared"])
+                first = run["first"]
+                return named_struct(first=first, size=run["size"] + n_new(piece), shared=run["shared"] + n_new(common))
 
-        return F.filter(runs, stays_open)
+            opened = named_struct(first=piece[0]["piece"], size=F.lit(0), shared=F.lit(0))
+            return F.transform(F.concat(runs, F.array(opened)), extend)
 
-    def step(state: Column, piece: Column) -> Column:
-        def extended(run: Column) -> Column:
-            return opened(run["first"], F.array_union(run["bigrams"], F.array_append(piece["bigrams"], piece["link"])))
+        def promising(longer: Column) -> Column:
+            def stays_open(run: Column, place: Column) -> Column:
+                fits = run["size"] - run["shared"] <= template["max_size"] - size
+                return fits & ~run["shared"].eqNullSafe(F.get(longer, place + 1)["shared"])
 
-        def scored(run: Column) -> Column:
-            dice = 2 * run["shared"] / (F.size(run["bigrams"]) + size)
-            return _struct(order=-dice, reach=piece["position"] - run["first"], first=run["first"])
+            return F.filter(longer, stays_open)
 
-        def recorded(runs: Column) -> Column:
-            matching = F.filter(F.transform(runs, scored), lambda run: -run["order"] >= min_dice)
-            return _struct(open=runs, found=F.concat(state["found"], matching))
+        in_template = F.filter(piece, lambda own: F.array_contains(template["bigrams"], own["bigram"]))
+        return let(let(in_template, extended), promising)
+
+    def best(runs: Column, piece: Column) -> Column:
+        def dice(run: Column) -> Column:
+            return 2 * run["shared"] / (run["size"] + size)
+
+        def scored(run: Column) -> Column:
+            reach = piece[0]["piece"] - run["first"]
+            rank = named_struct(order=-run["shared"] * dice(run), reach=reach, license=template["license"])
+            return named_struct(rank=rank, run=named_struct(first=run["first"], rank=rank, dice=dice(run)))
 
-        runs = F.concat(F.transform(state["open"], extended), F.array(opened(piece["position"], piece["bigrams"])))
-        return let(let(runs, promising), recorded)
+        matching = F.filter(runs, lambda run: dice(run) >= min_dice)
+        return F.array_compact(F.array(F.array_min(F.transform(matching, scored))["run"]))
 
-    return F.aggregate(pieces, F.struct(F.array(), F.array()).cast(SWEEP_TYPE), step)["found"]
+    return sweep(pieces, F.array().cast(OPEN_TYPE), step, best, RUNS_TYPE)["outputs"]
 
 
-def _struct(**fields: Column) -> Column:
-    return F.struct(*[value.alias(name) for name, value in fields.items()])
+def _winners(runs: Column) -> Column:
+    """The runs that are left when each, in order of position, challenges the last winner if it overlaps that."""
+    nothing = F.array().cast(RUNS_TYPE)
 
+    def step(state: Column, run: Column) -> Column:
+        held = F.get(state["held"], 0)
+        overlaps = run["first"] <= held["first"] + held["rank"]["reach"]
+        winner = F.when(overlaps & (held["rank"] <= run["rank"]), state["held"]).otherwise(F.array(run))
+        return named_struct(held=winner, settled=F.when(overlaps, nothing).otherwise(state["held"]))
 
-def _shared(template: Column, bigrams: Column) -> Column:
-    return F.size(F.array_intersect(template["bigrams"], bigrams))
+    start = named_struct(held=nothing, settled=nothing)
+    swept = let(F.sort_array(runs), lambda own: sweep(own, start, step, lambda state, _: state["settled"], RUNS_TYPE))
+    return let(swept, lambda end: F.concat(end["outputs"], end["state"]["held"]))

@@ -1,14 +1,17 @@
 """The licence scan against an unpruned comparison of every passage with every template."""
 
 import re
+import time
+from collections import defaultdict
 from itertools import combinations, pairwise
+from operator import itemgetter
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.llm.jobs import license_report
-from tallyloom.llm.license_texts import APACHE_HEADER, MIT, TEMPLATES
+from tallyloom.llm.license_texts import APACHE_HEADER, FULL_TEXTS, MIT, SHORT_WORDINGS, TEMPLATES
 from tallyloom.llm.licenses import scan_licenses
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_texts
 from tests.support import physical_plan, sample_dir
@@ -21,40 +24,31 @@ def bigrams(text):
 WORDINGS = [(name, bigrams(text)) for name, texts in TEMPLATES.items() for text in texts]
 
 
-def best_runs(text, min_dice):
-    pieces, whole = re.split(r"(?a)(?<=[.!?])\s+|\n", text), bigrams(text)
+def winners(runs):
+    kept = []
+    for run in sorted(runs):
+        if not kept or run[0] > kept[-1][0] + kept[-1][1][1]:
+            kept.append(run)
+        elif run[1] < kept[-1][1]:
+            kept[-1] = run
+    return kept
+
+
+def brute_force(text, min_dice=0.8):
+    pieces, whole = [p for p in re.split(r"(?a)(?<=[.!?])\s+|\n", text) if re.search(r"[^\W_]", p)], bigrams(text)
     # No part of a text scores higher than one that has all its shared bigrams and nothing else.
     wordings = [(name, own) for name, own in WORDINGS if 2 * (n := len(whole & own)) / (n + len(own)) >= min_dice]
     spans = combinations(range(len(pieces) + 1), 2) if wordings else []
-    runs = [(first, end, bigrams(" ".join(pieces[first:end]))) for first, end in spans]
+    runs, found = [(first, end - 1, bigrams(" ".join(pieces[first:end]))) for first, end in spans], []
     for name, theirs in wordings:
-        scored = [(-2 * len(own & theirs) / (len(own) + len(theirs)), end - first, first) for first, end, own in runs]
-        taken = set()
-        for negated, length, first in sorted(scored):
-            if -negated >= min_dice and taken.isdisjoint(range(first, first + length)):
-                taken.update(range(first, first + length))
-                yield negated, name, length, first
-
-
-def brute_force(text, min_dice=0.8):
-    units = {"text": [text], "paragraph": re.split(r"(?a)\n\s*\n", text), "line": text.split("\n")}
-    units["sentence"] = re.split(r"(?a)(?<=[.!?])\s+", text)
-    passages = [(unit, place, bigrams(part)) for unit, parts in units.items() for place, part in enumerate(parts)]
-    scored = {
-        (-2 * len(own & theirs) / (len(own) + len(theirs)), name, unit, place)
-        for unit, place, own in passages
-        for name, theirs in WORDINGS
-    }
-    listed = {(negated, name) for negated, name, _, _ in scored}
-    scored |= {
-        (negated, name, "run", first)
-        for negated, name, length, first in best_runs(text, min_dice)
-        if length > 1 or (negated, name) not in listed
-    }
+        by_last = defaultdict(list)
+        for first, last, own in runs:
+            if (dice := 2 * len(own & theirs) / (len(own) + len(theirs))) >= min_dice:
+                by_last[last].append((first, (-len(own & theirs) * dice, last - first, name), dice))
+        found += winners(min(ending, key=itemgetter(1)) for ending in by_last.values())
     return [
-        {"license": name, "dice": -negated, "unit": unit, "position": place}
-        for negated, name, unit, place in sorted(scored)
-        if -negated >= min_dice
+        {"license": name, "dice": dice, "first": first, "last": first + reach}
+        for first, (_, reach, name), dice in sorted(winners(found), key=itemgetter(1, 2, 0))
     ]
 
 
@@ -62,7 +56,7 @@ def brute_force(text, min_dice=0.8):
 def test_pruning_loses_no_match(spark, min_dice):
     random, texts = Random(2), list(ODD_TEXTS)
     # Licence wordings, deliberately cut or padded for the test.
-    for wording in random.sample([text for listed in TEMPLATES.values() for text in listed], 60):
+    for wording in random.sample([text for listed in SHORT_WORDINGS.values() for text in listed], 60):
         words = wording.split()
         edited = " ".join(words[random.randrange(len(words) // 2 + 1) :]) + " " + prose(random, random.randrange(4))
         texts.append(random.choice(["\n", "\n\n", "\r\n \r\n"]).join([prose(random, 9), edited, prose(random, 2)]))
@@ -99,20 +93,38 @@ def test_licences_of_several_paragraphs_are_recognised_inside_long_texts(spark):
 def test_every_copy_is_listed_however_many_lines_it_spans(spark):
     text = "free\nfor\n" + "for\n" * 20_000 + "one\nand\nall\n" + prose(Random(4), 50) + "\nfree for\none and all"
     (found,) = by_id(scan_licenses(documents(spark, [text]), {"a": ["Free for one and all"]}), "license_matches")
-    assert [(match["dice"], match["position"]) for match in found] == [(1, 20_006), (8 / 9, 0)]
+    assert [(match["dice"], match["first"]) for match in found] == [(1, 20_006), (8 / 9, 0)]
 
 
 @pytest.mark.parametrize("min_dice", [0.5, 0.8, 1.0])
 def test_the_sweep_equals_a_comparison_of_every_run(spark, min_dice):
     random, texts = Random(5), []
     # Licence wordings, deliberately edited, repeated and broken up for the test.
-    for wording in (listed[0] for listed in TEMPLATES.values()):
+    for wording in (listed[0] for listed in SHORT_WORDINGS.values()):
         words = f"{prose(random, 30)} {wording} {prose(random, random.randrange(9))} {wording}".split()
         edited = [word if random.random() > 0.03 else random.choice(words) for word in words]
         texts.append("".join(word + random.choices([" ", "\n", ". ", "\n\n"], [30, 1, 1, 1])[0] for word in edited))
     found = by_id(scan_licenses(documents(spark, texts), min_dice=min_dice), "license_matches")
     assert found == [brute_force(text, min_dice) for text in texts]
-    assert any(match["unit"] == "run" for listed in found for match in listed)
+    assert any(match["last"] > match["first"] for listed in found for match in listed)
+
+
+def test_whole_licences_outrank_the_notices_and_headers_inside_them(spark):
+    bsd = "Copyright (c) The Regents.\nAll rights reserved.\n" + TEMPLATES["BSD-3-Clause"][0]
+    texts = {**FULL_TEXTS, "BSD-3-Clause": bsd.replace("COPYRIGHT HOLDERS", "REGENTS")}
+    found = by_id(scan_licenses(documents(spark, [*texts.values(), MIT + APACHE_HEADER])), "license_matches")
+    expected = [*([name] for name in FULL_TEXTS), ["BSD-3-Clause", "all-rights-reserved"], ["MIT", "Apache-2.0"]]
+    assert [[match["license"] for match in listed] for listed in found] == expected
+
+
+def test_fifty_thousand_notices_in_one_text_take_linear_time(spark):
+    def seconds(n_notices):
+        docs = documents(spark, ["".join(f"Photo {n}. All rights reserved.\n" for n in range(n_notices))])
+        counted, started = scan_licenses(docs).select(F.size("license_matches")), time.perf_counter()
+        assert counted.collect() == [(n_notices,)]
+        return time.perf_counter() - started
+
+    assert 15 * seconds(5000) > seconds(50_000)
 
 
 def test_ties_go_to_the_first_name_and_empty_inputs_match_nothing(spark):
