@@ -1,39 +1,40 @@
-"""A starter table of labelled URLs, for crawls that have no labels of their own yet."""
+"""A starter table of labelled URLs, for crawls that have no labels of their own yet.
+
+The URLs in ``url_labels.csv`` are made up and labelled by hand, on domains reserved for documentation, so no real site
+is named. Blocked are gambling, pornography, pill and fake shops, advertising, fraud and piracy. Many allowed ones are
+look-alikes, such as asteroids beside steroids, or write about those subjects without offering them.
+"""
 
 from __future__ import annotations
 
-from itertools import product
-from random import Random
+import csv
+from importlib import resources
+from itertools import cycle, islice
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.expressions import constant
 
-# Topics of sites that training corpora usually leave out: gambling, pornography, pill shops, advertising, fraud.
-BLOCKED_TOPICS = """
-    casino poker bets betting slots jackpot roulette lottery adult porn xxx escort erotic pills viagra steroids
-    cheap replica payday ads adserver tracker popunder clickbait spam linkfarm phishing malware warez keygen
-""".split()
-# Topics of ordinary sites.
-ALLOWED_TOPICS = """
-    news wiki docs library science history museum school university research journal weather travel recipes garden
-    health music theatre books forum council nature sports software manual archive dictionary language art maps
-""".split()
-LAYOUTS = ("{topic}.{site}/{page}", "{topic}-{other}.{site}/{page}", "{other}-{topic}.{site}/{page}", "{site}/{topic}/")
-SUBDOMAINS = ("", "www.", "m.", "blog.", "shop.")
-# Domains reserved for documentation, so that no real site is named.
-SITES = ("example.com", "example.org", "example.net", "test")
+SUBDOMAINS = ("", "www.", "m.", "blog.")
+SITES = ("example.com", "example.org", "example.net")
 PAGES = ("", "index.html", "about", "en/12", "de/345.html", "fr/6789/", "es/page/20")
-VARIANTS_PER_LAYOUT = 3
+# How many surroundings a blocked and an allowed name get. Most of a crawl is harmless, and the model should expect so.
+N_SURROUNDINGS = {True: 14, False: 21}
 
 
 def starter_urls(spark: SparkSession) -> DataFrame:
-    """``url`` and ``blocked``: each topic in each layout. Both classes get the same surroundings."""
-    random, rows = Random(0), []
-    for place, layout, _ in product(range(len(BLOCKED_TOPICS)), LAYOUTS, range(VARIANTS_PER_LAYOUT)):
-        subdomain, site, page, other = map(random.choice, (SUBDOMAINS, SITES, PAGES, ALLOWED_TOPICS))
-        for topics in (BLOCKED_TOPICS, ALLOWED_TOPICS):
-            address = layout.format(topic=topics[place], other=other, site=site, page=page)
-            rows.append({"url": f"https://{subdomain}{address}", "blocked": topics is BLOCKED_TOPICS})
-    return spark.range(1, numPartitions=1).select(F.inline(constant(rows, "array<struct<url:string,blocked:boolean>>")))
+    """``url``, ``blocked`` and the ``original`` URL of the table that a row comes from.
+
+    Each site's name also appears in the same ordinary surroundings, so that a model of so few rows does not take a
+    subdomain, a top-level domain or a language folder for evidence.
+    """
+    rows, lines = [], resources.files(__package__).joinpath("url_labels.csv").read_text("utf-8").splitlines()
+    for original, label in csv.reader(lines[1:]):
+        name, blocked = urlsplit(original).hostname.split(".")[-3], label == "1"
+        surroundings = islice(zip(*map(cycle, (SUBDOMAINS, SITES, PAGES))), N_SURROUNDINGS[blocked])
+        urls = [original, *(f"https://{subdomain}{name}.{site}/{page}" for subdomain, site, page in surroundings)]
+        rows += [{"url": url, "blocked": blocked, "original": original} for url in dict.fromkeys(urls)]
+    listed = constant(rows, "array<struct<url:string,blocked:boolean,original:string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))

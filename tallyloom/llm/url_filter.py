@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +35,7 @@ class UrlRule(NamedTuple):
 class UrlModel(NamedTuple):
     """Log odds that a URL is to be blocked: ``bias`` plus the weight of each bucket that one of its n-grams hits.
 
-    No weight is negative: it takes evidence to block a URL, and harmless words cannot outweigh that evidence.
+    Weights have either sign, so the letters around a suspicious word can clear it.
     """
 
     weights: list[float]
@@ -63,10 +62,8 @@ def fit_url_model(
         return UrlModel([0.0], CERTAIN if highest else -CERTAIN)
     hashed = sample.select("label", _ngram_hashes(*split_url("url")).alias("ngrams"))
     features = HashingTF(inputCol="ngrams", outputCol="features", numFeatures=buckets, binary=True).transform(hashed)
-    zeros = Matrices.dense(1, buckets, [0.0] * buckets)
     # Standardised features would let the n-grams of a single URL escape the penalty.
-    learner = LogisticRegression(regParam=l2, standardization=False, maxIter=MAX_ITERATIONS)
-    fitted = learner.setLowerBoundsOnCoefficients(zeros).fit(features)
+    fitted = LogisticRegression(regParam=l2, standardization=False, maxIter=MAX_ITERATIONS).fit(features)
     return UrlModel(fitted.coefficients.toArray().round(6).tolist(), fitted.intercept)
 
 
@@ -75,7 +72,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (),
 
     Of the rules that fit, the one with the longest host and path together decides, and of equally long ones the
     first. Without a rule, the verdict is block from a probability of one half. A URL that is null or lacks ``://``
-    has an empty host and path, which the model judges by its bias. Every row is judged, repeated ones each time.
+    has an empty host and path, which the model judges by its bias. URLs of any length are judged whole, and repeated
+    rows each time. An empty table stays empty.
     """
     if unknown := {rule.verdict for rule in rules} - {"allow", "block"}:
         raise ValueError(f"A rule's verdict is allow or block, not {', '.join(sorted(unknown))}")

@@ -1,14 +1,19 @@
 """Rules, the n-gram model and the plan of the URL filter. All URLs are made up for the tests."""
 
 from random import Random
+from urllib.parse import urlsplit
 
+import numpy as np
+import pandas as pd
 import pytest
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from tallyloom.llm.jobs import URL_RULES, url_verdicts
+from tallyloom.llm.url_examples import starter_urls
 from tallyloom.llm.url_filter import UrlModel, UrlRule, fit_url_model, judge_urls
 from tests.llm.support import sample_rows
-from tests.support import frame_of, physical_plan, sample_dir
+from tests.support import frame_of, pairwise_auc, physical_plan, sample_dir
 
 ALLOW_ALL = UrlModel([0.0], -1.0)
 CASES = [
@@ -59,6 +64,34 @@ def test_the_model_learns_from_hosts_and_paths_and_holds_on_unseen_urls(spark):
     assert [row.verdict == "block" for row in judged] == [row.blocked == 1 for row in judged]
 
 
+def test_probabilities_equal_a_brute_force_sum_over_the_buckets_of_the_fit(spark):
+    addresses = ["http://Casino.test/aaaaaa/Ünï", "http://ab/c", "https://docs.example.org/en/12.html"]
+    model = UrlModel(np.random.default_rng(0).normal(size=97).tolist(), 0.3)
+    ngrams = [
+        (url, part, text[start : start + length])
+        for url in addresses
+        for part, text in [("host", urlsplit(url).hostname), ("path", urlsplit(url).path.lower())]
+        for length in (3, 4, 5)
+        for start in range(len(text) - length + 1)
+    ]
+    hashes = frame_of(spark, "url string, part string, ngram string", ngrams).select("url", F.hash("part", "ngram"))
+    buckets = {(url, HashingTF(numFeatures=97).indexOf(value)) for url, value in hashes.collect()}
+    log_odds = np.array([0.3 + sum(model.weights[hit] for own, hit in buckets if own == url) for url in addresses])
+    judged = judge_urls(urls(spark, addresses), model).collect()
+    assert [row.block_probability for row in judged] == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+
+def test_the_starter_labels_carry_over_to_held_out_hosts(spark):
+    table = starter_urls(spark).withColumn("fold", F.crc32("original") % 4)
+    models = {fold: fit_url_model(table.where(f"fold != {fold}")) for fold in range(4)}
+    held_out = {fold: table.where(f"fold = {fold} AND url = original") for fold in models}
+    judged = pd.concat(judge_urls(held_out[fold], model).toPandas() for fold, model in models.items())
+    caught = judged.verdict == "block"
+    # Most words of the table occur in one host only, and many of its allowed hosts are look-alikes.
+    assert judged.host.is_unique and pairwise_auc(judged.blocked, judged.block_probability) > 0.65
+    assert min(models[0].weights) < 0 < max(models[0].weights)
+
+
 @pytest.mark.parametrize(("labels", "verdict"), [([], "allow"), ([False], "allow"), ([True, None], "block")])
 def test_fewer_than_two_classes_give_a_constant_model(spark, labels, verdict):
     model = fit_url_model(frame_of(spark, "url string, blocked boolean", [("http://a.test/", x) for x in labels]))
@@ -71,7 +104,8 @@ def test_the_job_judges_every_page_without_python_or_a_shuffle(spark):
     assert not any(word in plan for word in ("Python", "Exchange", "from_json", "html"))
     assert len(rows) == len(sample_rows("pages", "sf0.01"))
     # In the sample pages, the hosts with a hyphen are the spam sites.
-    assert all((row.verdict == "block") == ("-" in row.host) for row in rows if row.rule is None)
+    wrong = [row for row in rows if row.rule is None and (row.verdict == "block") != ("-" in row.host)]
+    assert not wrong
 
 
 def test_the_job_learns_from_the_folders_own_labels_in_place_of_the_starter_urls(spark, tmp_path):
