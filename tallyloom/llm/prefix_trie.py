@@ -36,7 +36,7 @@ DIGESTS_PER_BATCH = 10_000
 class ShardLimits(NamedTuple):
     """A shard spans at most so many ``conversations`` and ``levels``. A queue keeps ``queue_entries`` in memory."""
 
-    conversations: int = 1000
+    conversations: int = 200
     levels: int = 256
     queue_entries: int = 500_000
 
