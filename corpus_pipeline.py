@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the input folder. All but the last
 return the columns that they were given. Null and empty texts pass the filters, count as copies of each other, and get
-no tokens. Of repeated rows one stays. An empty table stays empty.
+no tokens. Of repeated rows one stays. Every stage reads texts of any length to their end. Further columns pass
+through, but for ``token_ids`` and ``n_tokens``, which the last stage replaces. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -38,7 +39,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the secrets in every text, and change ``n_chars`` by as much as that changes the text's length."""
+    """Mask the secrets in every text, and change any ``n_chars`` by as much as that changes the text's length."""
+    if "n_chars" not in docs.columns:
+        return redact_secrets(docs)
     before = unused_name()
     masked = redact_secrets(docs.withColumn(before, F.length("text")))
     return masked.withColumn("n_chars", F.col("n_chars") + F.zeroifnull(F.length("text") - F.col(before))).drop(before)

@@ -59,7 +59,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, t
     """Add ``secrets``, replacing a column of that name: the ``kind``, ``start`` and ``end`` of every whole match.
 
     Positions count characters from 0, with the end excluded. Spans are listed by start, then in the rules' order, and
-    those of different kinds may overlap. Null and empty texts have none. Every row is scanned whole.
+    those of different kinds may overlap. Null and empty texts have none. Texts of any length are scanned whole, and
+    repeated rows each time. An empty table stays empty.
     """
     return docs.withColumn("secrets", map_texts(text_col, SecretScanner(rules).spans, SPANS_TYPE))
 
@@ -67,7 +68,10 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, t
 def redact_secrets(
     docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, mask: str = "[REDACTED]", text_col: str = "text"
 ) -> DataFrame:
-    """Replace each secret by ``mask``, overlapping ones by one. Other texts, null ones too, stay as they are."""
+    """Replace each secret by ``mask``, overlapping ones by one. Other texts, null ones too, stay as they are.
+
+    Long texts are masked to their end, repeated rows alike, and all other columns stay. An empty table stays empty.
+    """
     scanner = SecretScanner(rules)
     changed = map_texts(text_col, lambda texts: scanner.redactions(texts, mask), "string")
     return docs.withColumn(text_col, F.coalesce(changed, column(text_col)))

@@ -37,6 +37,7 @@ def near_duplicate_groups(
 
     Null and blank texts have the fingerprint 0, which links like any other. Repeated rows come back repeated. A row
     with a null id links too, but cannot name its component; one without any id is null. Other columns are ignored.
+    Texts of any length count whole, and an empty table gives no rows.
     """
     marked = docs.select(column(id_col).alias("doc"), fingerprint(text_col, shingle_words).alias("fingerprint"))
     rows = materialize(marked)
@@ -57,7 +58,8 @@ def drop_near_duplicates(
     """The row with the smallest id of each group of near duplicates, with all its columns unchanged.
 
     Null and blank texts form one group. Of repeated rows one stays. A row with a null id cannot be named as a
-    duplicate, and stays; so do the different texts under an id that leads a group.
+    duplicate, and stays; so do the different texts under an id that leads a group. Texts of any length count whole,
+    and an empty table stays empty.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance, id_col, text_col).toDF("doc", "bits", "leader")
     ids = groups.groupBy("doc").agg(F.bool_or(F.col("doc") == F.col("leader")).alias("leads"), F.count("*").alias("n"))

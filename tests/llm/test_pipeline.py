@@ -4,12 +4,13 @@ from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tallyloom.llm.jobs import ENCODING_TOKENIZER
 from tallyloom.llm.pre_tokens import tokenizer_file
-from tests.llm.support import prose
+from tests.llm.support import by_id, documents, prose
 
 SCHEMAS = {
     "documents": {"doc_id": "int64", "text": "string", "n_chars": "int64", "score": "string"},
@@ -18,10 +19,14 @@ SCHEMAS = {
 }
 
 
-def run_on(spark, folder, **tables):
+def write_tables(folder, **tables):
     for name, types in SCHEMAS.items():
         rows = [dict(zip(types, row)) for row in tables.get(name, [])]
         pq.write_table(pa.Table.from_pylist(rows, pa.schema(types)), folder / f"{name}.parquet")
+
+
+def run_on(spark, folder, **tables):
+    write_tables(folder, **tables)
     return corpus_pipeline.run(spark, str(folder))
 
 
@@ -48,3 +53,19 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
 
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     assert run_on(spark, tmp_path).count() == 0
+
+
+def test_stages_read_long_texts_to_their_end_and_take_any_further_columns(spark, tmp_path):
+    random, filler = Random(1), ". ".join(prose(Random(seed), 20) for seed in range(8000))
+    item, labels = prose(random, 30), [(number, int(number % 4 == 0)) for number in range(80)]
+    rows = [(number, prose(random, 40) + " grobnik" * toxic, 0, "") for number, toxic in labels]
+    write_tables(tmp_path, documents=rows, labels=labels, benchmark=[(0, item)])
+    texts = [f"{filler}. {ending}" for ending in ("You grobnik", item, "password=notarealone")]
+    docs = documents(spark, texts).withColumns({"token_ids": F.lit("mine"), "n_tokens": F.lit("mine")})
+    results = [stage(spark, docs.union(docs), str(tmp_path)) for _, stage in corpus_pipeline.STAGES]
+
+    assert [sorted(kept.toPandas().doc_id) for kept in results[:3]] == [[1, 1, 2, 2], [0], [0, 0, 2, 2]]
+    assert by_id(results[3], "text") == [text for text in (*texts[:2], f"{filler}. [REDACTED]") for _ in range(2)]
+    assert all(result.dtypes == docs.dtypes for result in results[:4]) and results[4].columns == docs.columns
+    ids = Tokenizer.from_file(tokenizer_file(ENCODING_TOKENIZER)).encode(texts[0], add_special_tokens=False).ids
+    assert results[4].where("doc_id = 0").select("token_ids", "n_tokens").collect() == [(ids, len(ids))] * 2
