@@ -47,7 +47,8 @@ QUARTILE_STATISTICS = {"median": "{x}_quartiles[1]", "iqr": "{x}_quartiles[2] -
 ARRAY_STEPS = (
     {
         "{x}_known": "array_compact({x})",
-        "{x}_drift": array_total("transform({x}, (v, place) -> v * (2D * place + 1 - size({x})))"),
+        # The size is taken outside the function, where Spark would extract the whole array again for every element.
+        "{x}_drift": array_total("zip_with({x}, sequence(1 - size({x}), size({x}) - 1, 2), (v, w) -> v * double(w))"),
     },
     {
         "{x}_n": "size({x}_known)",
