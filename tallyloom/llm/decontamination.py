@@ -4,9 +4,10 @@ A window of each item size slides over every document. Its SimHash, taken over p
 in a multi-index that finds all item fingerprints within a radius. Around each candidate, passages of the item's length
 are then verified by the exact weighted Jaccard similarity of their shingles with the item's.
 
-Sizes are rounded down to four binary digits, by less than an eighth, and an item is indexed under each of its own
-windows of that size, so a copy is sure to be found. A long item's edits could add up to more than any useful radius. It
-is indexed under overlapping shorter windows instead, of which a similar passage leaves at least one nearly untouched.
+An item's window lacks the ninth that a similar passage may lose at one end, and is rounded down to four binary digits,
+so that few sizes remain. The item is indexed under its first and its last such window, so a copy is sure to be found.
+A long item's edits could add up to more than any useful radius. It is indexed under overlapping shorter windows
+instead, of which a similar passage leaves at least one nearly untouched.
 
 The benchmark is broadcast, so no text is shuffled.
 """
@@ -111,8 +112,9 @@ def drop_contaminated(
 
 def window_size(n_words: int) -> int:
     """The words per window for an item of this length."""
-    dropped = max(0, n_words.bit_length() - 4)
-    return n_words >> dropped << dropped if n_words < LONG_ITEM_WORDS else PARTIAL_WINDOW_WORDS
+    kept = n_words - n_words // 9
+    dropped = max(0, kept.bit_length() - 4)
+    return kept >> dropped << dropped if n_words < LONG_ITEM_WORDS else PARTIAL_WINDOW_WORDS
 
 
 class Matcher:
@@ -125,8 +127,7 @@ class Matcher:
         by_size = defaultdict(list)
         for item, words in enumerate(np.split(part.words, part.offsets[1:-1])):
             size = window_size(len(words))
-            last, stride = len(words) - size, 1 if len(words) < LONG_ITEM_WORDS else size // 2
-            shifts = np.append(np.arange(0, last, stride), last)
+            shifts = np.append(np.arange(0, len(words) - size, (size + 1) // 2), len(words) - size)
             by_size[size].append((_Windows(words, size).fingerprints(size)[shifts], np.full(len(shifts), item), shifts))
         self.indexes = {}
         for size, windows in sorted(by_size.items()):
