@@ -1,8 +1,11 @@
 """Gradient boosting on Spark: any number of fits advance together, a tree at a time, in shared passes over the rows.
 
-In a pass, each task sums its rows' gradients into histograms, keyed by fit and node. Those are added up across the
-cluster, the tasks that hold the totals pick the splits, and only splits reach the driver. The rows stay where they are,
-cached with every fit's current outputs, and are checkpointed at intervals so that a lost executor costs a few trees.
+In a pass, each task sums its rows' gradients into histograms, keyed by fit and node, for the smaller of every two
+siblings. Those are added up across the cluster and taken off their parents' totals, which gives the larger ones. The
+tasks that hold the totals pick the splits, and only splits reach the driver.
+
+The rows are cached once and stay where they are. Every fit's current outputs lie beside them, and are checkpointed at
+intervals so that a lost executor costs a few trees.
 
 Gradients are rounded to a power of two so fine that all their sums are exact. The order of addition then plays no role,
 and a fit gives the same trees on any cluster, alone or beside others.
@@ -14,23 +17,29 @@ DataFrames, which doubles their cost.
 from __future__ import annotations
 
 import math
+import operator
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, Row
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
+from pyspark.sql import DataFrame
 
 from tallyloom.learning.binning import Bins, Block, read_block
 from tallyloom.learning.ensembles import Ensemble
 from tallyloom.learning.features import Shape
-from tallyloom.learning.growth import Growth, branches_of
-from tallyloom.learning.histograms import Branch, DrawnRows, FeatureDraw, Finding, best_splits, route
+from tallyloom.learning.growth import Growth, Level, branches_of
+from tallyloom.learning.histograms import DrawnRows, FeatureDraw, Finding, PackedHistogram, best_split, route
 from tallyloom.learning.learners import Booster
 
-CHECKPOINT_TREES = 25
+# A step adds one tree to every fit, or on a lone partition so many.
+LONE_STEP_TREES = 10
+CHECKPOINT_STEPS = 25
 # The most partial results that one task adds up.
 FAN_IN = 64
 # What one task may take on. Fits beyond that wait for the next series of passes.
@@ -45,24 +54,32 @@ class Fit(NamedTuple):
     mean_label: float
 
 
-# A stored block and, by fit: the rows' outputs, and after each tree the summed losses of fitted and of held-out rows.
-Shard = tuple[bytes, dict[int, tuple[np.ndarray, np.ndarray]]]
+Trees = Sequence[np.ndarray]
+# By fit: a block's outputs, and after each tree the summed losses of its fitted and of its held-out rows.
+States = dict[int, tuple[np.ndarray, np.ndarray]]
+Shard = tuple[Block, States]
+# A fit's number and a node of its current tree.
+Key = tuple[int, int]
 
 
-def boost(blocks: DataFrame, bins: Bins, fits: Sequence[Fit], gradient_bound: float) -> list[Ensemble]:
-    """Carry out all ``fits`` on stored blocks. No sum of gradients is expected to exceed ``gradient_bound``.
+def boost(
+    blocks: DataFrame, bins: Bins, fits: Sequence[Fit], begun: Sequence[Trees], gradient_bound: float
+) -> list[Ensemble]:
+    """Carry out all ``fits`` on stored blocks, each after the trees with which it has ``begun``.
 
-    Where the blocks have fewer partitions than the cluster has cores, the fits are dealt over several tasks for each.
+    No sum of gradients is expected to exceed ``gradient_bound``. Where the blocks have fewer partitions than the
+    cluster has cores, the fits are dealt over several tasks for each.
     """
     stored = blocks.rdd
     n_lanes = max(1, stored.context.defaultParallelism // stored.getNumPartitions())
     largest = max(_histogram_bytes(fit.learner, bins) for fit in fits)
     at_once = n_lanes * int(np.clip(TASK_HISTOGRAM_BYTES // largest, 1, TASK_FITS))
     quantum = 2.0 ** (math.ceil(math.log2(gradient_bound or 1)) - 52)
+    earlier = [[_with_slots(tree, bins) for tree in trees[: fit.learner.trees]] for fit, trees in zip(fits, begun)]
     ensembles = []
-    for start in range(0, len(fits), at_once):
-        passes = _Passes(fits[start : start + at_once], bins.shape, bins.n_slots, quantum, stored.getNumPartitions())
-        for fit, (trees, losses) in zip(passes.fits, _run(passes, stored, n_lanes)):
+    for series in (slice(start, start + at_once) for start in range(0, len(fits), at_once)):
+        passes = _Passes(fits[series], bins.shape, bins.n_slots, quantum, stored.getNumPartitions())
+        for fit, (trees, losses) in zip(passes.fits, _run(passes, stored, n_lanes, earlier[series])):
             base, trees = fit.learner.base(fit.mean_label), [_with_thresholds(tree, bins) for tree in trees]
             ensembles.append(Ensemble(bins.shape, fit.learner.is_classifier, base, trees, losses))
     return ensembles
@@ -70,7 +87,10 @@ def boost(blocks: DataFrame, bins: Bins, fits: Sequence[Fit], gradient_bound: fl
 
 @dataclass(frozen=True)
 class _Passes:
-    """The steps that tasks carry out for some fits, each of which is known by its place in ``fits``."""
+    """The steps that tasks carry out for some fits, each of which is known by its place in ``fits``.
+
+    ``due`` holds the fits that want another tree, each with that tree's number.
+    """
 
     fits: Sequence[Fit]
     shape: Shape
@@ -78,114 +98,163 @@ class _Passes:
     quantum: float
     n_partitions: int
 
-    def start(self, numbers: Sequence[int], row: Row) -> Shard:
-        """A block before the first tree."""
-        n_rows = len(read_block(row.block).keys)
+    def start(self, begun: Sequence[Trees], n_lanes: int, index: int, blocks: Iterable[Block]) -> Iterator[States]:
+        """The states of the fits in a partition's lane, after the trees that they have already."""
+        numbers = range(index // self.n_partitions, len(self.fits), n_lanes)
         bases = {number: self.fits[number].learner.base(self.fits[number].mean_label) for number in numbers}
-        return row.block, {number: (np.full(n_rows, base), np.zeros((0, 2))) for number, base in bases.items()}
+        for block in blocks:
+            states = {number: (np.full(len(block.keys), base), np.zeros((0, 2))) for number, base in bases.items()}
+            yield self.advance(dict(enumerate(begun)), (block, states))
 
-    def advance(self, trees: Mapping[int, np.ndarray], shard: Shard) -> Shard:
-        """A block after one more tree of the fits that have one."""
-        block, states = read_block(shard[0]), dict(shard[1])
+    def advance(self, trees: Mapping[int, Trees], shard: Shard) -> States:
+        """A block's states after further ``trees`` of some fits."""
+        block, states = shard[0], dict(shard[1])
         for number in states.keys() & trees.keys():
-            (outputs, losses), fit, nodes = states[number], self.fits[number], np.zeros(len(block.keys), np.int32)
-            route(block, self.shape, nodes, branches_of(trees[number]))
-            outputs = outputs + trees[number]["value"].take(nodes)
-            latest = np.bincount(block.folds == fit.without, fit.learner.losses(block.labels, outputs), 2)
-            states[number] = outputs, np.vstack([losses, latest])
-        return shard[0], states
+            (outputs, *losses), fit = states[number], self.fits[number]
+            for tree in trees[number]:
+                nodes = np.zeros(len(block.keys), np.int32)
+                route(block, self.shape, nodes, branches_of(tree))
+                outputs = outputs + tree["value"].take(nodes)
+                losses.append(np.bincount(_held_out(block, fit), fit.learner.losses(block.labels, outputs), 2))
+            states[number] = outputs, np.vstack(losses)
+        return states
 
     def tally(
-        self, tree: int, requests: Mapping[int, tuple[list[Branch], list[int]]], shards: Iterable[Shard]
-    ) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
-        """One partition's histogram for each fit and frontier node."""
-        draws, totals = {}, {}
-        for stored, states in shards:
-            block = read_block(stored)
-            for number in states.keys() & requests.keys():
-                draws[number] = draws.get(number) or self._draw(number, tree)
-                rows = self._drawn_rows(number, tree, draws[number], block, states[number][0])
-                totals[number] = rows.histogram(*requests[number]) + totals.get(number, 0)
-        for number, histogram in totals.items():
-            for place, node in enumerate(requests[number][1]):
-                yield (number, node), histogram[:, [place]]
-
-    def choose(self, tree: int, entry: tuple[tuple[int, int], np.ndarray]) -> tuple[tuple[int, int], Finding]:
-        """A node's best split, from its total histogram."""
-        (number, _), histogram = entry
-        return entry[0], best_splits(histogram, self._draw(number, tree), self.fits[number].learner)[0]
-
-    def grow_in_place(self, tree: int, shards: Iterable[Shard]) -> Iterator[tuple[int, np.ndarray]]:
-        """The trees of a lone partition. Its histograms are the totals already, so no level need wait for a pass."""
-        blocks = [(read_block(stored), states) for stored, states in shards]
-        for number in blocks[0][1]:
-            draw, growth = self._draw(number, tree), Growth(self.fits[number].learner)
-            parts = [self._drawn_rows(number, tree, draw, block, states[number][0]) for block, states in blocks]
-            while growth.frontier:
-                histogram = reduce(np.add, (part.histogram(growth.branches, growth.frontier) for part in parts))
-                growth.record(best_splits(histogram, draw, growth.learner))
-            yield number, growth.tree()
+        self, due: Mapping[int, int], levels: Mapping[int, Level], shards: Iterable[Shard]
+    ) -> Iterator[tuple[Key, PackedHistogram]]:
+        """One partition's histogram of each node that is summed, under the key of its parent."""
+        draw_of, totals = cache(self._draw), {}
+        for block, states in shards:
+            for number in states.keys() & levels.keys():
+                level, tree = levels[number], due[number]
+                rows = self._drawn_rows(number, tree, draw_of(number, tree), block, states[number][0])
+                totals[number] = rows.histograms(level.branches, list(level.summed)) + totals.get(number, 0)
+        for number, histograms in totals.items():
+            for (node, parent), histogram in zip(levels[number].summed.items(), histograms):
+                yield (number, parent), PackedHistogram.of(node, histogram)
+
+    def choose(
+        self, due: Mapping[int, int], levels: Mapping[int, Level], parts: Iterable[tuple[Key, PackedHistogram]]
+    ) -> Iterator[tuple[Key, Finding, PackedHistogram | None]]:
+        """The best split of each child of the parents whose ``parts`` these are and, if it has one, its histogram."""
+        totals = defaultdict(dict)
+        for (number, _), part in parts:
+            totals[number][part.node] = part.add_to(totals[number].get(part.node))
+        for number, known in totals.items():
+            draw = self._draw(number, due[number])
+            for node, histogram in levels[number].complete(known).items():
+                finding = best_split(histogram, draw, self.fits[number].learner)
+                yield (number, node), finding, finding[1] and PackedHistogram.of(node, histogram)
+
+    def grow_alone(self, due: Mapping[int, int], n_trees: int, shards: Iterable[Shard]) -> Iterator[tuple[int, Trees]]:
+        """The next trees of a lone partition. Its histograms are the totals already, so nothing waits for a pass."""
+        shards = list(shards)
+        for number in shards[0][1].keys() & due.keys():
+            trees = []
+            for tree in range(due[number], self.fits[number].learner.trees)[:n_trees]:
+                shards = [(shard[0], self.advance({number: trees[-1:]}, shard)) for shard in shards]
+                trees.append(self._lone_tree(number, tree, shards))
+            yield number, trees
+
+    def _lone_tree(self, number: int, tree: int, shards: Sequence[Shard]) -> np.ndarray:
+        draw, growth, known = self._draw(number, tree), Growth(self.fits[number].learner), {}
+        parts = [self._drawn_rows(number, tree, draw, block, states[number][0]) for block, states in shards]
+        while (level := growth.level).frontier:
+            sums = reduce(np.add, (part.histograms(level.branches, list(level.summed)) for part in parts))
+            known = level.complete(known | dict(zip(level.summed, sums)))
+            growth.record({node: best_split(histogram, draw, growth.learner) for node, histogram in known.items()})
+        return growth.tree()
 
     def _draw(self, number: int, tree: int) -> FeatureDraw:
         return FeatureDraw(self.fits[number].learner.draw_features(tree, self.shape.width), self.shape, self.n_slots)
 
     def _drawn_rows(self, number: int, tree: int, draw: FeatureDraw, block: Block, outputs: np.ndarray) -> DrawnRows:
-        learner, without, _ = self.fits[number]
-        counts = learner.draw_rows(tree, block.keys) * (block.folds != without)
+        learner = self.fits[number].learner
+        counts = learner.draw_rows(tree, block.keys) * ~_held_out(block, self.fits[number])
         gradients = np.rint(np.array(learner.gradients(block.labels, outputs)) / self.quantum) * self.quantum * counts
         return DrawnRows(block, np.vstack([gradients[0], counts, *gradients[1:]]), draw)
 
 
-def _run(passes: _Passes, stored: RDD, n_lanes: int) -> list[tuple[list[np.ndarray], np.ndarray]]:
+def _held_out(block: Block, fit: Fit) -> np.ndarray:
+    return np.zeros(len(block.folds), bool) if fit.without is None else block.folds == fit.without
+
+
+def _run(passes: _Passes, stored: RDD, n_lanes: int, begun: Sequence[Trees]) -> list[tuple[Trees, np.ndarray]]:
     """Each fit's trees, and its summed losses after each."""
-    numbers = range(len(passes.fits))
-    lanes = [stored.map(partial(passes.start, numbers[lane::n_lanes])) for lane in numbers[:n_lanes]]
-    states, forests = [stored.context.union(lanes).persist(StorageLevel.MEMORY_AND_DISK)], [[] for _ in numbers]
+    n_lanes, forests = min(n_lanes, len(begun)), list(map(list, begun))
+    wanted = [fit.learner.trees for fit in passes.fits]
+    blocks = _cached(stored.context.union([stored] * n_lanes).map(lambda row: read_block(row.block)))
+    states = [_cached(blocks.mapPartitionsWithIndex(partial(passes.start, begun, n_lanes)))]
     try:
-        for tree in range(max(fit.learner.trees for fit in passes.fits)):
-            grown = _grow(passes, states[-1], tree)
+        for step in count(1):
+            due = {number: len(trees) for number, trees in enumerate(forests) if len(trees) < wanted[number]}
+            if not due:
+                break
+            grown = _grow(passes, blocks.zip(states[-1]), due)
             while len(states) > 1:
                 states.pop(0).unpersist()
-            for number, nodes in grown.items():
-                forests[number].append(nodes)
-            states.append(states[-1].map(partial(passes.advance, grown)).persist(StorageLevel.MEMORY_AND_DISK))
-            if tree % CHECKPOINT_TREES == 0 and tree > 0:
+            for number, trees in grown.items():
+                forests[number] += trees
+            states.append(_cached(blocks.zip(states[-1]).map(partial(passes.advance, grown))))
+            if step % CHECKPOINT_STEPS == 0:
                 states[-1].checkpoint()
-        own_losses = states[-1].flatMap(lambda shard: [(number, state[1]) for number, state in shard[1].items()])
-        losses = _add_up(own_losses, passes.n_partitions, len(numbers)).collectAsMap()
+        own_losses = states[-1].flatMap(lambda own: [(number, state[1]) for number, state in own.items()])
+        n_tasks = min(len(forests), stored.context.defaultParallelism)
+        losses = _narrow(own_losses, passes.n_partitions, n_tasks).reduceByKey(np.add, n_tasks).collectAsMap()
     finally:
-        for state in states:
-            state.unpersist()
-    return [(forests[number], losses[number]) for number in numbers]
+        for cached in (blocks, *states):
+            cached.unpersist()
+    return [(trees, losses[number]) for number, trees in enumerate(forests)]
 
 
-def _grow(passes: _Passes, state: RDD, tree: int) -> dict[int, np.ndarray]:
-    """The next tree of every fit that wants one."""
-    growths = {number: Growth(fit.learner) for number, fit in enumerate(passes.fits) if tree < fit.learner.trees}
+def _grow(passes: _Passes, shards: RDD, due: Mapping[int, int]) -> dict[int, Trees]:
+    """One step's trees for every fit that is due."""
     if passes.n_partitions == 1:
-        wanted = set(growths)
-        active = state.mapValues(lambda states: {number: states[number] for number in wanted.intersection(states)})
-        return active.mapPartitions(partial(passes.grow_in_place, tree)).collectAsMap()
-    while requests := {number: (own.branches, own.frontier) for number, own in growths.items() if own.frontier}:
-        n_nodes = sum(len(frontier) for _, frontier in requests.values())
-        totals = _add_up(state.mapPartitions(partial(passes.tally, tree, requests)), passes.n_partitions, n_nodes)
-        findings = totals.map(partial(passes.choose, tree)).collectAsMap()
-        for number, (_, frontier) in requests.items():
-            growths[number].record([findings[number, node] for node in frontier])
-    return {number: growth.tree() for number, growth in growths.items()}
-
-
-def _add_up(parts: RDD, n_senders: int, n_keys: int) -> RDD:
-    """Sum arrays by key. Those of very many partitions are added in stages, so that no task receives them all."""
-    n_cores = parts.context.defaultParallelism
+        return shards.mapPartitions(partial(passes.grow_alone, due, LONE_STEP_TREES)).collectAsMap()
+    growths, chosen = {number: Growth(passes.fits[number].learner) for number in due}, []
+    try:
+        while levels := {number: own.level for number, own in growths.items() if own.level.frontier}:
+            parts = _meet(passes, shards.mapPartitions(partial(passes.tally, due, levels)), chosen, levels)
+            chosen.append(_cached(parts.mapPartitions(partial(passes.choose, due, levels))))
+            findings = chosen[-1].map(lambda entry: entry[:2]).collectAsMap()
+            while len(chosen) > 1:
+                chosen.pop(0).unpersist()
+            for number, level in levels.items():
+                growths[number].record({node: findings[number, node] for node in level.frontier})
+    finally:
+        for cached in chosen:
+            cached.unpersist()
+    return {number: [growth.tree()] for number, growth in growths.items()}
+
+
+def _meet(passes: _Passes, tallies: RDD, above: Sequence[RDD], levels: Mapping[int, Level]) -> RDD:
+    """Bring each node's ``tallies`` into one task with its parent's total, which is in the level ``above``, if any."""
+    parents = {(number, parent) for number, level in levels.items() for parent in level.summed.values()}
+    n_tasks = min(len(parents), tallies.context.defaultParallelism)
+    task_of = {key: place for place, key in enumerate(sorted(parents))}.get
+    parts = _narrow(tallies, passes.n_partitions, len(parents)).partitionBy(n_tasks, task_of)
+    for chosen in above:
+        totals = chosen.filter(lambda entry: entry[0] in parents).map(lambda entry: (entry[0], entry[2]))
+        parts = parts.union(totals.partitionBy(n_tasks, task_of)).partitionBy(n_tasks, task_of)
+    return parts
+
+
+def _narrow(parts: RDD, n_senders: int, n_keys: int) -> RDD:
+    """Add up values by key, in stages, until a key has no more of them than one task may receive."""
 
     def salted(ways: int, index: int, entries: Iterable[tuple]) -> Iterator[tuple]:
-        return (((key, (index + hash(key)) % ways), array) for key, array in entries)
+        return (((key, (index + hash(key)) % ways), value) for key, value in entries)
 
     while (n_senders := math.ceil(n_senders / FAN_IN)) > 1:
         dealt = parts.mapPartitionsWithIndex(partial(salted, n_senders))
-        parts = dealt.reduceByKey(np.add, min(n_keys * n_senders, n_cores)).map(lambda entry: (entry[0][0], entry[1]))
-    return parts.reduceByKey(np.add, min(n_keys, n_cores))
+        sums = dealt.reduceByKey(operator.add, min(n_keys * n_senders, parts.context.defaultParallelism))
+        parts = sums.map(lambda entry: (entry[0][0], entry[1]))
+    return parts
+
+
+def _cached(elements: RDD) -> RDD:
+    """Keep each element as a pickle of its own. Batches of automatic size would be regrouped for every ``zip``."""
+    return elements._reserialize(BatchedSerializer(CPickleSerializer(), 1)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
 def _histogram_bytes(learner: Booster, bins: Bins) -> float:
@@ -198,3 +267,15 @@ def _with_thresholds(tree: np.ndarray, bins: Bins) -> np.ndarray:
     for node, _, (column, slot, _) in branches_of(tree):
         tree["threshold"][node] = bins.thresholds[column][slot - 1] if column < bins.shape.n_numbers else 0.5
     return tree
+
+
+def _with_slots(tree: np.ndarray, bins: Bins) -> np.ndarray:
+    """The inverse of ``_with_thresholds``, as a copy."""
+    tree = tree.copy()
+    for node, _, (column, _, _) in branches_of(tree):
+        if column < bins.shape.n_numbers:
+            places = np.flatnonzero(bins.thresholds[column] == tree["threshold"][node])
+            if not len(places):
+                raise ValueError("A fit cannot go on from trees that were grown on other rows or bins")
+            tree["slot"][node] = places[0] + 1
+    return tree

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -26,8 +26,30 @@ class _Split(NamedTuple):
     rule: Rule
 
 
+class Level(NamedTuple):
+    """The ``frontier`` of a tree, whose histograms are needed next, and the ``branches`` that lead there.
+
+    ``siblings`` lists each parent with its smaller and its larger child. Only the smaller is summed from its rows; the
+    other is what that leaves of the parent.
+    """
+
+    frontier: Sequence[int] = (0,)
+    branches: Sequence[Branch] = ()
+    siblings: Sequence[tuple[int, int, int]] = ()
+
+    @property
+    def summed(self) -> dict[int, int]:
+        """The nodes to sum from their rows, each with its parent. The root counts as its own."""
+        return {smaller: parent for parent, smaller, _ in self.siblings} or {0: 0}
+
+    def complete(self, known: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+        """The frontier's histograms that follow from the ``known`` ones, of some summed nodes and their parents."""
+        rest = {larger: known[parent] - known[smaller] for parent, smaller, larger in self.siblings if smaller in known}
+        return {node: histogram for node, histogram in (known | rest).items() if node in self.frontier}
+
+
 class Growth:
-    """What is known of one tree, and the ``frontier``: the nodes whose histograms are needed next.
+    """What is known of one tree, and its next ``level``. The tree is finished when that has no frontier.
 
     After each level, best-first growth is played through on the splits known so far. Further splits can only push these
     back in the order. So one that does not make it now never will, and only the children of the others are explored.
@@ -35,24 +57,29 @@ class Growth:
     """
 
     def __init__(self, learner: Booster):
-        self.learner, self.frontier = learner, [0]
-        self.branches: list[Branch] = []
+        self.learner, self.level = learner, Level()
         self._sums: dict[int, np.ndarray] = {}
         self._splits: dict[int, _Split] = {}
 
-    def record(self, findings: Sequence[Finding]) -> None:
-        """Take in what was found for the frontier, and move it on."""
-        for node, (sums, split) in zip(self.frontier, findings, strict=True):
-            self._sums[node] = sums
+    def record(self, findings: Mapping[int, Finding]) -> None:
+        """Take in what was found for each node of the frontier, and move it on."""
+        for node in self.level.frontier:
+            self._sums[node], split = findings[node]
             if split:
                 (gain, rule, right), left = split, len(self._sums)
                 self._splits[node] = _Split(gain, left, rule)
-                self._sums |= {left: sums - right, left + 1: right}
+                self._sums |= {left: self._sums[node] - right, left + 1: right}
+
+        def n_rows(node: int) -> float:
+            return self._sums[node][COUNT]
+
         # Nothing can follow the tree's last split, so its children need no histograms.
-        opened = sorted(set(self._best_first(self.learner.leaves - 2)).intersection(self.frontier))
-        self.branches += [(node, self._splits[node].left, self._splits[node].rule) for node in opened]
-        children = [self._splits[node].left + side for node in opened for side in (0, 1)]
-        self.frontier = [child for child in children if self._sums[child][COUNT] >= 2 * self.learner.min_leaf_rows]
+        opened = sorted(set(self._best_first(self.learner.leaves - 2)).intersection(self.level.frontier))
+        added = [(node, self._splits[node].left, self._splits[node].rule) for node in opened]
+        children = [left + side for _, left, _ in added for side in (0, 1)]
+        frontier = [child for child in children if n_rows(child) >= 2 * self.learner.min_leaf_rows]
+        siblings = [(node, *sorted((left, left + 1), key=n_rows)) for node, left, _ in added]
+        self.level = Level(frontier, [*self.level.branches, *added], [own for own in siblings if own[-1] in frontier])
 
     def tree(self) -> np.ndarray:
         """The finished tree, as yet without thresholds."""

@@ -1,13 +1,13 @@
 """What a task does for one tree: sum its rows' gradients by node and slot, and find the best splits in such sums.
 
-A histogram has the axes statistic, node and slot. The statistics are the residual, the number of rows and, where rows
+A node's histogram has the axes statistic and slot. The statistics are the residual, the number of rows and, where rows
 differ in it, their weight; so the last one is always the weight.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from itertools import pairwise
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -49,7 +49,7 @@ class DrawnRows:
 
     def __init__(self, block: Block, statistics: np.ndarray, draw: FeatureDraw):
         self.block, self.statistics, self.draw = block, statistics, draw
-        self.nodes, self.n_branches, self.latest = np.zeros(len(block.keys), np.int32), 0, {}
+        self.nodes, self.n_branches = np.zeros(len(block.keys), np.int32), 0
         sizes = np.diff(block.offsets)[draw.columns]
         rows, slots = block.rows, block.slots
         if len(draw.columns) < len(block.commonest):
@@ -57,26 +57,12 @@ class DrawnRows:
             rows, slots = (np.concatenate([cells[span] for span in spans]) for cells in (rows, slots))
         self.rows, self.slots = rows.astype(np.intp), np.repeat(draw.starts.astype(np.int32), sizes) + slots
 
-    def histogram(self, branches: Sequence[Branch], frontier: Sequence[int]) -> np.ndarray:
-        """The sums of the ``frontier`` nodes. A later call may add ``branches``, and ask for nodes below these.
-
-        Of two children only the smaller is then summed; the other is what that leaves of their parent.
-        """
-        added, self.n_branches = branches[self.n_branches :], len(branches)
-        route(self.block, self.draw.shape, self.nodes, added)
-        remainders = {}
-        for parent, left, _ in added:
-            smaller, larger = sorted((left, left + 1), key=lambda child: np.count_nonzero(self.nodes == child))
-            if parent in self.latest and larger in frontier:
-                remainders[larger] = parent, smaller
-        summed = sorted(set(frontier).difference(remainders).union(smaller for _, smaller in remainders.values()))
-        known = dict(zip(summed, self._sums(summed).swapaxes(0, 1)))
-        self.latest = known | {node: self.latest[parent] - known[other] for node, (parent, other) in remainders.items()}
-        return np.stack([self.latest[node] for node in frontier], axis=1)
-
-    def _sums(self, nodes: Sequence[int]) -> np.ndarray:
+    def histograms(self, branches: Sequence[Branch], nodes: Sequence[int]) -> np.ndarray:
+        """The histogram of each of the ``nodes`` below the ``branches``. A later call may add branches."""
         draw, n_nodes = self.draw, len(nodes)
-        places = np.full(nodes[-1] + 2, n_nodes)
+        route(self.block, draw.shape, self.nodes, branches[self.n_branches :])
+        self.n_branches = len(branches)
+        places = np.full(max(nodes) + 2, n_nodes)
         places[nodes] = np.arange(n_nodes)
         place = np.where(self.statistics[COUNT] > 0, places.take(self.nodes, mode="clip"), n_nodes)
         needed = np.flatnonzero((place < n_nodes).take(self.rows))
@@ -88,7 +74,34 @@ class DrawnRows:
             sums[:] = np.bincount(cells, values.take(rows), sums.size).reshape(sums.shape)
             totals = np.bincount(place, values, n_nodes)[:n_nodes, None]
             sums[:, left_out] = totals - np.add.reduceat(sums, draw.starts, axis=1)
-        return histogram
+        return histogram.swapaxes(0, 1)
+
+
+@dataclass(frozen=True)
+class PackedHistogram:
+    """The histogram of a ``node`` as it is shuffled: a bit for each slot, and the ``sums`` of those that have rows."""
+
+    node: int
+    size: int
+    bits: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def of(cls, node: int, histogram: np.ndarray) -> PackedHistogram:
+        """Leave out the empty slots."""
+        occupied = histogram[COUNT] > 0
+        return cls(node, len(occupied), np.packbits(occupied), histogram.compress(occupied, axis=1))
+
+    def add_to(self, total: np.ndarray | None) -> np.ndarray:
+        """Add the sums to a histogram, in place, or to an empty one."""
+        total = np.zeros((len(self.sums), self.size)) if total is None else total
+        slots = np.flatnonzero(np.unpackbits(self.bits).view(bool))
+        for statistic, sums in zip(total, self.sums):
+            statistic[slots] += sums
+        return total
+
+    def __add__(self, other: PackedHistogram) -> PackedHistogram:
+        return self.of(self.node, self.add_to(other.add_to(None)))
 
 
 def route(block: Block, shape: Shape, nodes: np.ndarray, branches: Iterable[Branch]) -> None:
@@ -100,49 +113,42 @@ def route(block: Block, shape: Shape, nodes: np.ndarray, branches: Iterable[Bran
         nodes[rows] = left + (goes_right if missing_left else goes_right | (slots == 0))
 
 
-def best_splits(histogram: np.ndarray, draw: FeatureDraw, learner: Booster) -> list[Finding]:
-    """Each node's split with the highest gain, over all drawn features, thresholds and sides for missing values.
+def best_split(histogram: np.ndarray, draw: FeatureDraw, learner: Booster) -> Finding:
+    """A node's split with the highest gain, over all drawn features, thresholds and sides for missing values.
 
     Ties go to the first feature and threshold. A node without missing values sends later ones with its larger side.
     """
-    totals = histogram[:, :, : draw.starts[1] if len(draw.starts) > 1 else None].sum(axis=2)
-    occupied = np.flatnonzero((histogram[COUNT] > 0) | draw.is_first)
-    bounds = np.searchsorted(occupied, draw.size * np.arange(totals.shape[1] + 1))
-    slots = occupied - np.repeat(draw.size * np.arange(totals.shape[1]), np.diff(bounds))
-    sums, whole = histogram.reshape(len(totals), -1).take(occupied, axis=1), np.repeat(totals, np.diff(bounds), axis=1)
+    whole = histogram[:, : draw.starts[1] if len(draw.starts) > 1 else None].sum(axis=1)
+    slots = np.flatnonzero((histogram[COUNT] > 0) | draw.is_first)
+    sums, firsts = histogram.take(slots, axis=1), slots.searchsorted(draw.starts)
 
     # With the node's total taken off its first slot, a column sums to zero, so one running sum serves all columns.
-    firsts = np.flatnonzero(draw.is_first.take(slots))
-    missing = np.repeat(sums[:, firsts], np.diff(firsts, append=len(slots)), axis=1)
-    sums[:, firsts] -= whole[:, firsts]
-    above = -np.cumsum(sums, axis=1)
-    flags = np.flatnonzero(slots >= draw.first_flag_slot)
+    missing = sums.take(firsts, axis=1).repeat(np.append(firsts[1:], len(slots)) - firsts, axis=1)
+    sums[:, firsts] -= whole[:, None]
+    above = -sums.cumsum(axis=1)
+    flags = slice(slots.searchsorted(draw.first_flag_slot), None)
     above[:, flags], missing[:, flags] = sums[:, flags], 0
 
     def score(side: np.ndarray) -> np.ndarray:
         return np.square(side[RESIDUAL]) / (side[WEIGHT] + (learner.l2 or NOISE**2))
 
     def children_score(right: np.ndarray) -> np.ndarray:
-        left = whole - right
+        left = whole[:, None] - right
         return (score(left) + score(right)) * (np.minimum(left[COUNT], right[COUNT]) >= learner.min_leaf_rows)
 
     if_left, if_right = children_score(above), children_score(above + missing)
     either = np.maximum(if_left, if_right) * draw.is_usable.take(slots)
-
-    def split_at(best: int) -> tuple[Rule, np.ndarray]:
-        place = np.searchsorted(draw.starts, slots[best], "right") - 1
-        slot, missing_left = slots[best], if_left[best] >= if_right[best]
-        if slot < draw.first_flag_slot and missing[COUNT, best] == 0:
-            missing_left = 2 * above[COUNT, best] <= whole[COUNT, best]
-        if above[COUNT, best] == 0:
-            # Only missing values go right, so values that are higher than any here should go left as well.
-            slot = np.append(draw.starts, draw.size)[place + 1] - 1
-        rule = (int(draw.columns[place]), int(slot - draw.starts[place]), bool(missing_left))
-        return rule, above[:, best] + (0 if missing_left else missing[:, best])
-
-    findings = []
-    for own, own_score, (start, end) in zip(totals.T, score(totals), pairwise(bounds)):
-        best = start + either[start:end].argmax()
-        gain = float(either[best] - own_score)
-        findings.append((own, (gain, *split_at(best)) if gain > max(learner.min_gain, NOISE * own_score) else None))
-    return findings
+    best, own_score = either.argmax(), score(whole)
+    gain = float(either[best] - own_score)
+    if not gain > max(learner.min_gain, NOISE * own_score):
+        return whole, None
+
+    place = draw.starts.searchsorted(slots[best], "right") - 1
+    slot, missing_left = slots[best], if_left[best] >= if_right[best]
+    if slot < draw.first_flag_slot and missing[COUNT, best] == 0:
+        missing_left = 2 * above[COUNT, best] <= whole[COUNT]
+    if above[COUNT, best] == 0:
+        # Only missing values go right, so values that are higher than any here should go left as well.
+        slot = np.append(draw.starts, draw.size)[place + 1] - 1
+    rule = (int(draw.columns[place]), int(slot - draw.starts[place]), bool(missing_left))
+    return whole, (gain, rule, above[:, best] + (0 if missing_left else missing[:, best]))

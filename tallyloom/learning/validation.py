@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.names import double_array, quote
 from tallyloom.learning.binning import Bins, find_bins, store_blocks
-from tallyloom.learning.boosting import Fit, boost
+from tallyloom.learning.boosting import Fit, Trees, boost
 from tallyloom.learning.ensembles import Ensemble, with_held_out
 from tallyloom.learning.features import Shape
 from tallyloom.learning.folds import assign_folds
@@ -90,21 +90,30 @@ class TrainingSet:
         """Fit on all rows, or on those outside the fold ``without``."""
         return self.fit_all([(learner, without)])[0]
 
-    def fit_all(self, wanted: Sequence[tuple[Learner, int | None]]) -> list[Ensemble]:
-        """``fit`` each learner without its fold. Those with equal ``bins`` share every pass over the rows."""
+    def fit_all(
+        self,
+        wanted: Sequence[tuple[Learner, int | None]],
+        begun: Mapping[tuple[Booster, int | None], Trees] | None = None,
+    ) -> list[Ensemble]:
+        """``fit`` each learner without its fold. Those with equal ``bins`` share every pass over the rows.
+
+        ``begun`` holds the first trees of some of these fits. They are applied in one pass, and only the rest is grown.
+        """
         members = [learner.members() if isinstance(learner, ForestRegressor) else [learner] for learner, _ in wanted]
         fits = [(member, without) for own, (_, without) in zip(members, wanted) for member in own]
         models = {}
         for n_bins in sorted({learner.bins for learner, _ in fits}):
             alike = list(dict.fromkeys(fit for fit in fits if fit[0].bins == n_bins))
-            models |= zip(alike, self._boost(alike, n_bins))
+            models |= zip(alike, self._boost(alike, [(begun or {}).get(fit, ()) for fit in alike], n_bins))
         fitted = map(models.get, fits)
         return [
             Ensemble.mean_of(list(islice(fitted, len(own)))) if isinstance(learner, ForestRegressor) else next(fitted)
             for own, (learner, _) in zip(members, wanted)
         ]
 
-    def _boost(self, wanted: Sequence[tuple[Booster, int | None]], n_bins: int) -> list[Ensemble]:
+    def _boost(
+        self, wanted: Sequence[tuple[Booster, int | None]], begun: Sequence[Trees], n_bins: int
+    ) -> list[Ensemble]:
         sizes, n_rows = self.fold_sizes, sum(self.fold_sizes.values())
         low, high = min(fold.low for fold in self.folds), max(fold.high for fold in self.folds)
         if any(sizes.get(without) == n_rows for _, without in wanted):
@@ -123,7 +132,7 @@ class TrainingSet:
             bins = find_bins(keyed, self.shape, n_bins)
             self._binned[n_bins] = store_blocks(keyed, bins), bins
         fits = [Fit(learner, without, mean_label(without)) for learner, without in wanted]
-        models = boost(*self._binned[n_bins], fits, gradient_bound=n_rows * (high - low))
+        models = boost(*self._binned[n_bins], fits, begun, gradient_bound=n_rows * (high - low))
         parts = [[n_rows - sizes.get(without, 0), sizes.get(without, np.nan)] for _, without in wanted]
         return [replace(model, losses=model.losses / own) for model, own in zip(models, parts)]
 

@@ -105,7 +105,7 @@ def test_draws_have_their_share_and_differ_between_trees():
 def test_many_partitions_and_blocks_give_the_same_trees_as_one(spark, table, training, large_scale, monkeypatch):
     wanted = [(replace(REGRESSOR, row_share=0.7), 1), (replace(REGRESSOR, trees=2, feature_share=0.5), None)]
     expected = training.fit_all(wanted)
-    for name, value in {"FAN_IN": 2, "CHECKPOINT_TREES": 1}.items():
+    for name, value in {"FAN_IN": 2, "CHECKPOINT_STEPS": 1}.items():
         monkeypatch.setattr(boosting, name, value)
     monkeypatch.setattr(binning, "BLOCK_ROWS", 25)
     spread = training_of(spark, table[::-1], folding=Folding(3))
@@ -125,10 +125,29 @@ def test_a_fit_goes_on_when_its_cached_state_is_lost(spark, training, monkeypatc
 
     assert not cached()
     monkeypatch.setattr(boosting, "_grow", grow_after_loss)
-    monkeypatch.setattr(boosting, "CHECKPOINT_TREES", 3)
+    monkeypatch.setattr(boosting, "LONE_STEP_TREES", 1)
+    monkeypatch.setattr(boosting, "CHECKPOINT_STEPS", 3)
     assert same_trees(training.fit(learner), expected)
 
 
+def test_a_level_recomputes_lost_parents_and_ships_one_child_of_each(spark, table, training, configure, monkeypatch):
+    learner, meet, levels = replace(REGRESSOR, trees=1, leaves=6), boosting._meet, []
+    configure(PARTITION_CELLS_SETTING, 1500)
+    spread, cached = training_of(spark, table), spark.sparkContext._jsc.getPersistentRDDs
+
+    def meet_after_loss(passes, tallies, above, wanted):
+        levels.append((wanted[0], tallies.map(lambda entry: entry[1].node).collect()))
+        for state in cached().values():
+            state.unpersist(True)
+        return meet(passes, tallies, above, wanted)
+
+    monkeypatch.setattr(boosting, "_meet", meet_after_loss)
+    assert same_trees(spread.fit(learner), training.fit(learner)) and not cached()
+    assert list(levels[1][0].frontier) == [1, 2] and len(levels) > 2
+    for level, shipped in levels[1:]:
+        assert sorted(shipped) == sorted(2 * [smaller for _, smaller, _ in level.siblings])
+
+
 def test_folds_share_their_passes_and_equal_separate_fits(spark, table, configure):
     configure(PARTITION_CELLS_SETTING, 1500)
     learner, work = replace(REGRESSOR, trees=2, leaves=3), {}
