@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, replace
 from functools import cache
-from itertools import product
+from itertools import chain, product, takewhile
 from statistics import fmean, pstdev
 from typing import Any
 
+from tallyloom.learning.boosting import Trees
+from tallyloom.learning.ensembles import Ensemble
 from tallyloom.learning.learners import Booster
 from tallyloom.learning.validation import TrainingSet
 from tallyloom.sources import files
@@ -22,7 +22,7 @@ Grid = Mapping[str, Sequence[Any]]
 Scores = dict[str, float]
 
 SCORES = ("mean_train_score", "std_train_score", "mean_test_score", "std_test_score")
-# So many models, times the folds, advance together. A stop loses at most their work.
+# So many models, times the folds, advance together. A stop loses at most their work, at every minimum gain.
 MODELS_PER_PASS = 32
 
 
@@ -38,8 +38,7 @@ class GridSearch:
         self.learners = [replace(base, **dict(zip(grid, values))) for values in combinations]
         if not self.learners:
             raise ValueError("Every setting of a grid needs at least one value")
-        digest = hashlib.sha256(json.dumps([type(base).__name__, basis], sort_keys=True).encode()).hexdigest()
-        self.spark, self.folder = outputs.spark, outputs.path(f"search/{digest[:16]}")
+        self.spark, self.folder = outputs.spark, outputs.path_for("search", [type(base).__name__, basis])
 
     def stored(self) -> dict[Booster, Scores]:
         """The finished combinations, in the grid's order. A record that was cut off counts as absent."""
@@ -59,9 +58,12 @@ class GridSearch:
         for learner in self.learners:
             if learner not in done:
                 models[replace(learner, trees=1)].append(learner)
-        pending = list(models.values())[:max_models]
-        for start in range(0, len(pending), MODELS_PER_PASS):
-            scores = _score(prepared(), pending[start : start + MODELS_PER_PASS])
+        pending, by_family = list(models.values())[:max_models], defaultdict(list)
+        for lengths in pending:
+            by_family[_family(lengths[0])].append(lengths)
+        families = list(by_family.values())
+        for start in range(0, len(families), MODELS_PER_PASS):
+            scores = _score(prepared(), list(chain(*families[start : start + MODELS_PER_PASS])))
             records = [{"settings": asdict(learner), "scores": own} for learner, own in scores.items()]
             files.write_json(self.spark, f"{self.folder}/{uuid.uuid4().hex}.json", records)
         return {learner for lengths in pending for learner in lengths}
@@ -70,10 +72,35 @@ class GridSearch:
 def _score(training: TrainingSet, models: Sequence[Sequence[Booster]]) -> dict[Booster, Scores]:
     """The mean and population standard deviation over the folds, for every length of every model."""
     longest = [max(lengths, key=lambda learner: learner.trees) for lengths in models]
-    wanted = list(product(longest, training.fold_sizes))
-    fitted, scores = dict(zip(wanted, training.fit_all(wanted))), {}
+    fitted, scores = _fit_folds(training, longest), {}
     for whole, lengths in zip(longest, models):
         for learner in lengths:
             parts = zip(*(-fitted[whole, fold].losses[learner.trees - 1] for fold in training.fold_sizes))
             scores[learner] = dict(zip(SCORES, (summary(part) for part in parts for summary in (fmean, pstdev))))
     return scores
+
+
+def _fit_folds(training: TrainingSet, learners: Sequence[Booster]) -> dict[tuple[Booster, int], Ensemble]:
+    """Each learner's model without each fold, or a longer one that starts with it.
+
+    A minimum gain changes nothing until it first refuses a split. So the lowest is fitted first, and each higher one
+    takes over all trees up to there. On large tables, whose gains are large, that is usually the whole model.
+    """
+    fitted, latest = {}, {}
+
+    def shared(learner: Booster, fold: int) -> Trees:
+        model = latest.get((_family(learner), fold))
+        trees = model.trees if model else []
+        return list(takewhile(lambda tree: all(tree["gain"][tree["left"] > 0] > learner.min_gain), trees))
+
+    for min_gain in sorted({learner.min_gain for learner in learners}):
+        wave = list(product([learner for learner in learners if learner.min_gain == min_gain], training.fold_sizes))
+        begun = {fit: trees for fit in wave if len(trees := shared(*fit)) < fit[0].trees}
+        for (learner, fold), model in zip(begun, training.fit_all(list(begun), begun)):
+            latest[_family(learner), fold] = model
+        fitted |= {(learner, fold): latest[_family(learner), fold] for learner, fold in wave}
+    return fitted
+
+
+def _family(learner: Booster) -> Booster:
+    return replace(learner, trees=1, min_gain=0)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
 import threading
 from collections.abc import Mapping, Sequence
@@ -36,6 +38,11 @@ class Outputs:
         """The path of an entry of the folder."""
         return f"{self.folder}/{name}"
 
+    def path_for(self, name: str, basis: Any) -> str:
+        """A path under the entry ``name`` for results that depend on ``basis``, which is anything JSON can hold."""
+        digest = hashlib.sha256(json.dumps(basis, sort_keys=True).encode()).hexdigest()
+        return self.path(f"{name}/{digest[:16]}")
+
     def store(
         self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), bucket_by: str | None = None
     ) -> DataFrame:

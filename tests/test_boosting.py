@@ -8,12 +8,13 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from tallyloom.learning import binning, boosting, search
+from tallyloom.learning import binning, boosting, long_fits, search
 from tallyloom.learning.binning import find_bins
 from tallyloom.learning.classifier import FeatureSpace
 from tallyloom.learning.ensembles import StoredEnsemble, save_ensemble, stored_nodes, with_prediction
 from tallyloom.learning.features import Shape
 from tallyloom.learning.learners import BoostedClassifier, BoostedRegressor, ForestRegressor, probabilities
+from tallyloom.learning.long_fits import LongFit, Patience
 from tallyloom.learning.metrics import regression_errors
 from tallyloom.learning.search import GridSearch
 from tallyloom.learning.validation import PARTITION_CELLS_SETTING, Folding, TrainingSet, cross_validate
@@ -47,6 +48,20 @@ def training(spark, table):
     return training_of(spark, table, folding=Folding(3))
 
 
+@pytest.fixture
+def grown(monkeypatch):
+    """Collects every tree that is grown from here on."""
+    trees, grow = [], boosting._grow
+
+    def noted(*arguments):
+        step = grow(*arguments)
+        trees.extend(tree for own in step.values() for tree in own)
+        return step
+
+    monkeypatch.setattr(boosting, "_grow", noted)
+    return trees
+
+
 def same_trees(first, second):
     return first.base == second.base and [tree.tolist() for tree in first.trees] == [t.tolist() for t in second.trees]
 
@@ -202,6 +217,74 @@ def test_a_stopped_search_resumes_without_refitting(spark, training, tmp_path, m
     assert not GridSearch(Outputs(spark, str(tmp_path / "b")), REGRESSOR, GRID, {"rows": 2}).stored()
 
 
+def test_a_search_grows_only_the_trees_that_a_higher_minimum_gain_changes(spark, training, tmp_path, grown):
+    grid = {"min_gain": [1e9, 3.0, 0.0, 1e-9], "trees": [4, 9]}
+    shared = GridSearch(Outputs(spark, str(tmp_path)), replace(REGRESSOR, leaves=5), grid, {})
+    shared.run(lambda: training)
+    n_grown, scores = len(grown), shared.stored()
+    separate = training.fit_all([(learner, fold) for learner in shared.learners for fold in range(3)])
+    expected = -np.array([model.losses[-1] for model in separate]).reshape(8, 3, 2).mean(axis=1)
+    found = [[own["mean_train_score"], own["mean_test_score"]] for own in scores.values()]
+    assert np.array(found) == pytest.approx(expected, abs=1e-12) and len(set(expected[1::2, 0])) == 3
+    assert 2 * 27 < n_grown < 3 * 27
+
+
+def test_fits_that_have_begun_unequally_end_as_uninterrupted_ones(spark, table, training, configure):
+    learner = replace(REGRESSOR, leaves=4, row_share=0.7, feature_share=0.6)
+    wanted = [(learner, None), (learner, 0), (replace(learner, trees=2), None)]
+    whole = training.fit_all(wanted)
+    begun = dict(zip(wanted, [whole[0].trees[:2], whole[1].trees[:1], whole[0].trees]))
+    configure(PARTITION_CELLS_SETTING, 1500)
+    for rows in (training, training_of(spark, table, folding=Folding(3))):
+        for model, expected in zip(rows.fit_all(wanted, begun), whole):
+            assert same_trees(model, expected) and model.losses == pytest.approx(expected.losses, nan_ok=True)
+    foreign = whole[0].trees[0].copy()
+    foreign["threshold"] += 0.001
+    with pytest.raises(ValueError, match="grown on other rows"):
+        training.fit_all(wanted[:1], {wanted[0]: [foreign]})
+
+
+def test_a_long_fit_goes_on_from_its_last_whole_stretch(spark, training, tmp_path, monkeypatch, grown):
+    outputs, learner = Outputs(spark, str(tmp_path)), replace(REGRESSOR, trees=10, row_share=0.7, feature_share=0.6)
+    expected, features = training.fit(learner), training.rows.toArrow()["features"].combine_chunks()
+    monkeypatch.setattr(long_fits, "LEAST_STRETCH", 3)
+    steps = iter([Outputs.store, Outputs.store, stop])
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Outputs, "store", lambda *arguments: next(steps)(*arguments))
+        LongFit(outputs, learner, {"rows": 1}).fit(training)
+
+    def fit(basis=1, **settings):
+        grown.clear()
+        return LongFit(outputs, replace(learner, **settings), {"rows": basis}).fit(training), len(grown)
+
+    model, n_grown = fit()
+    assert n_grown == 4 and list(model.predict(features)) == list(expected.predict(features))
+    assert list(model.losses[:, 0]) == list(expected.losses[:, 0])
+    shorter, n_grown = fit(trees=4)
+    assert n_grown == 0 and list(shorter.losses[:, 0]) == list(expected.losses[:4, 0])
+    assert [fit(trees=11)[1], fit(trees=2, rate=0.5)[1], fit(basis=2, trees=2)[1]] == [1, 2, 2]
+
+
+def test_patience_ignores_small_and_late_improvements():
+    losses = [5, 4, 4.5, 3.95, 3.7, 4, 4, 4, 1]
+    rules = [Patience(1, 0), Patience(2, 0), Patience(2, 0.1), Patience(3, 0.1), Patience(4, 0), Patience(9, 10)]
+    assert [rule.best_length(losses) for rule in rules] == [2, 5, 2, 5, 9, 1]
+
+
+def test_validation_ends_soon_after_the_lowest_held_out_loss(spark, training, tmp_path, monkeypatch, grown):
+    learner = replace(REGRESSOR, trees=5000, rate=0.9)
+    whole = cross_validate(training, {"m": replace(learner, trees=40)})["m"].loss_curve()
+    end = next(n for n in range(1, 41) if n - 1 - np.argmin(whole[:n]) == 3)
+    monkeypatch.setattr(long_fits, "LEAST_STRETCH", 6)
+    for n_trees in (3 * 6 * -(-end // 6), 0):
+        grown.clear()
+        curve = LongFit(Outputs(spark, str(tmp_path)), learner, {}).validate(training, Patience(3, 0))
+        assert curve.best_trees == end - 3 and len(grown) == n_trees
+        assert list(curve.held_out.mean(axis=0)) == pytest.approx(whole[:end])
+    with pytest.raises(ValueError, match="at least one tree"):
+        LongFit(Outputs(spark, str(tmp_path)), learner, {}).validate(training, Patience(0))
+
+
 def test_a_model_that_was_saved_in_part_is_not_loaded(spark, training, tmp_path, monkeypatch):
     outputs, model = Outputs(spark, str(tmp_path)), training.fit(REGRESSOR)
     save_ensemble(outputs, model, REGRESSOR, {})
