@@ -4,6 +4,10 @@ Totals over subtrees are found by time-forward processing (Chiang and others, 19
 deepest level up, and each node sends its totals to its parent through a priority queue, in which they wait until the
 parent's turn. That is done within shards, which are subtrees of bounded size, and then across the shards' roots.
 
+The roots grow in number with the data, so they are shared out too. A node's tier is the order of magnitude of its
+members, and a region is a connected part of one tier. It can branch only a bounded number of times before its members
+are too few for the tier. Each region's roots are swept on their own, and the few tiers one after the other.
+
 Texts are reduced to digests as they are read, so none is shuffled.
 """
 
@@ -17,7 +21,7 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.expressions import column, text_of
@@ -25,16 +29,20 @@ from tallyloom.llm.spilling_queue import SpillingQueue
 from tallyloom.operators.joins import Lookup, attach, salted_join
 from tallyloom.operators.ordering import number_rows, running_total, sum_before
 from tallyloom.operators.skew import by_group_size
-from tallyloom.runtime import materialize, new_folder, releasing_shuffles
+from tallyloom.runtime import collect_metadata, materialize, new_folder, releasing_shuffles
 
 TOTALS = ["n_leaves", "saved_bytes"]
 # Ids are listed in runs of at most 2 to this power before they are hashed.
 ID_RUN_BITS = 10
 DIGESTS_PER_BATCH = 10_000
+MAX_TIERS = 64
 
 
 class ShardLimits(NamedTuple):
-    """A shard spans at most so many ``conversations`` and ``levels``. A queue keeps ``queue_entries`` in memory."""
+    """Nodes of tier 0 have at most so many ``conversations``, and those of each further tier that many times more.
+
+    A shard is a connected part of one tier within a band of ``levels``. A queue keeps ``queue_entries`` in memory.
+    """
 
     conversations: int = 200
     levels: int = 256
@@ -80,10 +88,11 @@ def build_trie(
         ids = steps.select("conv_id")
         starts = (ids if conversations is None else ids.union(conversations.select(column(id_col)))).distinct()
         visits = materialize(_visits(steps.unionByName(starts, allowMissingColumns=True).dropna(subset="conv_id")))
-        nodes = materialize(_nodes(visits, limits))
+        tiered = _with_tiers(visits, limits.conversations)
+        nodes = materialize(_nodes(tiered, limits.levels))
         parents = nodes.where("n_leaves = 0").select("node", "conv_id", "shard")
         linked = salted_join(nodes, parents.toDF("parent", "parent_conv_id", "parent_shard"), ["parent"])
-        totalled = _with_subtree_totals(linked, limits.queue_entries)
+        totalled = _with_subtree_totals(linked, _deep_regions(tiered, limits.levels), limits.queue_entries)
 
     children = nodes.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
     whole = attach(totalled, children, ["node"]).fillna(0, "n_children")
@@ -155,39 +164,46 @@ def _visits(steps: DataFrame) -> DataFrame:
     )
 
 
-def _nodes(visits: DataFrame, limits: ShardLimits) -> DataFrame:
-    """The nodes with their own part of the totals, their ``shard``, and whether their subtree ``leaves_shard``.
+def _with_tiers(visits: DataFrame, base: int) -> DataFrame:
+    """Add each node's ``tier``: how many powers of ``base`` its members exceed. It never rises on the way down."""
+    tier = " + ".join(f"int(count > {base**power}L)" for power in range(1, MAX_TIERS) if base**power < 2**63)
+    crowded = visits.groupBy("node").count().where(f"count > {base}").selectExpr("node", f"{tier} AS tier")
+    return Lookup.of(crowded).join(visits, ["node"]).fillna(0, "tier")
+
 
-    The root and every node with too many members are shards by themselves. Any other shard starts at a child of one of
-    those, or at the top of a band of levels.
+def _nodes(visits: DataFrame, levels: int) -> DataFrame:
+    """The nodes with their own part of the totals, the root of their ``shard``, and if their subtree ``leaves_shard``.
+
+    Above tier 0, every subtree is taken to leave its shard.
     """
-    sizes = visits.groupBy("node", "depth").count()
-    crowded = sizes.where(f"count > {limits.conversations} OR depth = 0").select("node", F.lit(True).alias("crowded"))
-    marked = Lookup.of(crowded).join(visits, ["node"]).fillna(False, "crowded")
-    band = F.expr(f"depth DIV {limits.levels}")
-    top = F.max(F.when(~F.col("crowded"), F.col("node"))).over(Window.partitionBy("conv_id", band))
-    placed = marked.withColumn("shard", F.when(F.col("crowded"), F.col("node")).otherwise(top))
+    in_shard = Window.partitionBy("conv_id", "tier", F.expr(f"depth DIV {levels}"))
     summary = [
         "min(conv_id) AS conv_id",
         "count(*) AS n_convs",
         "bigint(max(last_depth) = depth) AS n_leaves",
         "(count(*) - 1) * n_bytes AS saved_bytes",
-        f"crowded OR max(last_depth) DIV {limits.levels} > depth DIV {limits.levels} AS leaves_shard",
+        f"tier > 0 OR max(last_depth) DIV {levels} > depth DIV {levels} AS leaves_shard",
     ]
-    grouped = placed.groupBy("node", "depth", "parent", "shard", "crowded", "n_bytes")
-    return grouped.agg(*map(F.expr, summary)).drop("crowded", "n_bytes")
+    placed = visits.withColumn("shard", F.max("node").over(in_shard))
+    grouped = placed.groupBy("node", "depth", "parent", "shard", "tier", "n_bytes")
+    return grouped.agg(*map(F.expr, summary)).drop("n_bytes")
+
+
+def _deep_regions(visits: DataFrame, levels: int) -> DataFrame:
+    """The top of each ``region`` that a conversation of several bands passes through. Any other region is one shard."""
+    return visits.where(f"last_depth >= {levels}").groupBy("conv_id", "tier").agg(F.max("node").alias("region"))
 
 
-def _with_subtree_totals(nodes: DataFrame, queue_entries: int) -> DataFrame:
+def _with_subtree_totals(nodes: DataFrame, deep_regions: DataFrame, queue_entries: int) -> DataFrame:
     """Replace each node's own totals by those of its subtree.
 
     After the sweep within shards, only subtrees that leave their shard are unfinished. Finished roots are added to the
-    shard above by an aggregation, so the sweep across roots takes just the few unfinished ones. Their totals are then
-    passed on from where each root hangs, to the unfinished nodes between there and the next root.
+    shard above by an aggregation, so the sweep across a tier's roots takes just the unfinished ones, and finishes them.
+    At last the roots' totals are passed on from where each hangs, to the unfinished nodes up to the next root.
     """
 
     def within_shards(rows: DataFrame) -> DataFrame:
-        return _sweep(rows.repartition("shard"), F.expr("IF(node = shard, NULL, parent)"), queue_entries)
+        return _sweep(rows, "shard", "parent", queue_entries)
 
     def arrivals(receivers: DataFrame, senders: DataFrame, address: str) -> DataFrame:
         """``receivers`` with the totals sent to them, and their former ones set aside."""
@@ -200,15 +216,18 @@ def _with_subtree_totals(nodes: DataFrame, queue_entries: int) -> DataFrame:
 
     local = materialize(within_shards(nodes))
     finished, unfinished = local.where("NOT leaves_shard"), local.where("leaves_shard")
-    lower_roots = finished.where("node = shard")
-    upper_roots = plus_former(arrivals(unfinished.where("node = shard"), lower_roots, "parent_shard"))
-    upper_roots = _sweep(upper_roots.repartition(1), F.col("parent_shard"), queue_entries)
-    from_below = arrivals(unfinished, lower_roots.unionByName(upper_roots), "parent")
+    roots = finished.where("node = shard")
+    for (tier,) in sorted(collect_metadata(unfinished.select("tier").distinct(), MAX_TIERS, "tiers")):
+        due = plus_former(arrivals(unfinished.where(f"node = shard AND tier = {tier}"), roots, "parent_shard"))
+        placed = attach(due, deep_regions, ["conv_id", "tier"]).withColumn("region", F.coalesce("region", "node"))
+        swept = _sweep(placed, "region", "parent_shard", queue_entries)
+        roots = roots.unionByName(materialize(swept.drop("region")))
+    from_below = arrivals(unfinished, roots, "parent")
     return finished.unionByName(plus_former(within_shards(from_below)))
 
 
-def _sweep(nodes: DataFrame, receiver: Column, queue_entries: int) -> DataFrame:
-    """Add every node's totals, with all that it has received, to those of its ``receiver`` in the same partition."""
+def _sweep(nodes: DataFrame, top: str, above: str, queue_entries: int) -> DataFrame:
+    """Add every node's totals, with all that it has received, to those of the node ``above``, up to their ``top``."""
     folder = new_folder(nodes.sparkSession, "queues")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,5 +245,5 @@ def _sweep(nodes: DataFrame, receiver: Column, queue_entries: int) -> DataFrame:
                     batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(values, pa.int64()))
                 yield batch
 
-    addressed = nodes.withColumn("receiver", receiver)
+    addressed = nodes.repartition(top).withColumn("receiver", F.expr(f"IF(node = {top}, NULL, {above})"))
     return addressed.sortWithinPartitions("node").mapInArrow(run, addressed.schema).drop("receiver")

@@ -6,6 +6,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
+from tallyloom.llm import prefix_trie
 from tallyloom.llm.jobs import conversation_prefixes, prefix_report
 from tallyloom.llm.prefix_trie import ShardLimits, build_trie
 from tallyloom.llm.spilling_queue import MAX_RUNS, SpillingQueue
@@ -40,6 +41,20 @@ def test_tiny_shards_spilling_queues_and_hot_conversations_change_nothing(spark,
     assert rows_of(report) == trie_by_definition(branching_conversations())
 
 
+def test_no_sweep_gathers_the_crowded_nodes_of_a_bushy_trie(spark, monkeypatch):
+    sweep, largest = prefix_trie._sweep, []
+
+    def measured(nodes, top, *arguments):
+        largest.append(nodes.groupBy(top).count().agg(F.max("count")).first()[0])
+        return sweep(nodes, top, *arguments)
+
+    monkeypatch.setattr(prefix_trie, "_sweep", measured)
+    conversations = {number: [("user", digit) for digit in f"{number:08b}"] for number in range(256)}
+    report = report_of(spark, conversations, ShardLimits(conversations=8, levels=4))
+    assert rows_of(report) == trie_by_definition(conversations)
+    assert len(largest) == 2 + 3 and max(largest) <= 8
+
+
 def test_nulls_repeats_long_texts_and_clashing_columns(spark):
     long_text = "ü" * 1_000_000
     rows = [(1, 5, None, "b"), (1, None, "a", None), (2, -1, "a", ""), (2, 0, "", "b"), (2, 0, "", "b")]
