@@ -98,6 +98,16 @@ def test_a_search_goes_on_where_it_stopped_and_its_winner_is_delivered_later(spa
     assert by_id(later.toPandas()).equals(delivery)
 
 
+def test_the_tree_count_is_the_length_that_a_search_of_all_lengths_picks(spark, tmp_path, label):
+    curve = tuning.value_tree_count(spark, SAMPLES, str(tmp_path), {"rate": 0.3}, patience=8, tolerance=0).toPandas()
+    best = read_report(tmp_path)["best_trees"]
+    assert list(curve.trees) == list(range(1, best + 9)) and curve.held_out_loss.min() < 0.8 * label.var()
+    searched = tuning.value_grid_search(spark, SAMPLES, grid={"rate": [0.3], "trees": list(curve.trees)}).toPandas()
+    assert list(searched.is_best) == list(curve.is_best)
+    assert list(-searched.mean_test_score) == pytest.approx(list(curve.held_out_loss))
+    assert list(-searched.mean_train_score) == pytest.approx(list(curve.train_loss))
+
+
 def test_the_stored_value_trees_follow_their_definition(spark, tmp_path, label):
     nodes = stored_model.value_model_trees(spark, SAMPLES, str(tmp_path), trees=3).toPandas()
     cells = run_sql(SAMPLES, SPARSE_FEATURE_TABLE).to_pandas().query("split == 'train'")
