@@ -37,3 +37,20 @@ def test_passes_read_only_the_columns_that_their_tree_drew(spark, configure, mon
     configure(PARTITION_CELLS_SETTING, 3000)
     monkeypatch.setattr(boosting, "_grow", noted)
     assert fit_measured(spark, training_of(spark), learner)[0] == expected and widths == {2}
+
+
+def test_a_level_shuffles_no_parents_and_recomputes_lost_ones(spark, configure, monkeypatch):
+    expected, meet, senders = fit_measured(spark, training_of(spark), LEARNER)[0], boosting._meet, []
+
+    def meet_after_loss(passes, tallies, above, levels):
+        senders.append(passes.n_partitions)
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return meet(passes, tallies, above, levels)
+
+    configure(PARTITION_CELLS_SETTING, 10)
+    monkeypatch.setattr(boosting, "_meet", meet_after_loss)
+    trees, work = fit_measured(spark, training_of(spark), LEARNER)
+    assert trees == expected and len(senders) > 3
+    # A task sends all its histograms of a level as one record, and at the end its losses.
+    assert work.shuffled_rows == sum(senders[1:]) + senders[-1]
