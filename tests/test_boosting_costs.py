@@ -49,8 +49,17 @@ def test_a_level_shuffles_no_parents_and_recomputes_lost_ones(spark, configure,
         return meet(passes, tallies, above, levels)
 
     configure(PARTITION_CELLS_SETTING, 10)
+    monkeypatch.setattr(boosting, "COLLECTED_HISTOGRAM_BYTES", 0)
     monkeypatch.setattr(boosting, "_meet", meet_after_loss)
     trees, work = fit_measured(spark, training_of(spark), LEARNER)
     assert trees == expected and len(senders) > 3
     # A task sends all its histograms of a level as one record, and at the end its losses.
     assert work.shuffled_rows == sum(senders[1:]) + senders[-1]
+
+
+def test_small_histograms_need_no_shuffle(spark, configure):
+    expected, _ = fit_measured(spark, training_of(spark), LEARNER)
+    configure(PARTITION_CELLS_SETTING, 10)
+    trees, work = fit_measured(spark, training_of(spark), LEARNER)
+    # Only the losses are shuffled, once by each partition.
+    assert trees == expected and work.jobs > 3 and work.shuffled_rows <= max(2, spark.sparkContext.defaultParallelism)
