@@ -63,3 +63,12 @@ def test_small_histograms_need_no_shuffle(spark, configure):
     trees, work = fit_measured(spark, training_of(spark), LEARNER)
     # Only the losses are shuffled, once by each partition.
     assert trees == expected and work.jobs > 3 and work.shuffled_rows <= max(2, spark.sparkContext.defaultParallelism)
+
+
+def test_sparse_rows_get_partitions_for_their_stored_cells_only(spark, configure):
+    sparse, learner = "IF(id % 100 = {}, 1, 0)", replace(LEARNER, trees=5)
+    expected, alone = fit_measured(spark, training_of(spark, sparse, 100), learner)
+    configure(PARTITION_CELLS_SETTING, 15_000)
+    training = training_of(spark, sparse, 100)
+    trees, work = fit_measured(spark, training, learner)
+    assert training.rows.rdd.getNumPartitions() == 4 and trees == expected and work.jobs == alone.jobs
