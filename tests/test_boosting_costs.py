@@ -72,3 +72,15 @@ def test_sparse_rows_get_partitions_for_their_stored_cells_only(spark, configure
     training = training_of(spark, sparse, 100)
     trees, work = fit_measured(spark, training, learner)
     assert training.rows.rdd.getNumPartitions() == 4 and trees == expected and work.jobs == alone.jobs
+
+
+@pytest.mark.parametrize("draws", [{"row_share": 0.8}, {"bootstrap": True, "feature_share": 0.9}])
+def test_the_deep_levels_of_a_tree_take_one_pass(spark, configure, draws):
+    learner = replace(LEARNER, leaves=200, **draws)
+    expected, _ = fit_measured(spark, training_of(spark), learner)
+    depths = [0]
+    for parent, *_ in expected[1:]:
+        depths.append(depths[parent] + 1)
+    configure(PARTITION_CELLS_SETTING, 4000)
+    trees, work = fit_measured(spark, training_of(spark), learner)
+    assert trees == expected and 2 < work.jobs < max(depths)
