@@ -30,6 +30,8 @@ from tallyloom.operators.aggregates import group_statistics, with_known_keys
 from tallyloom.operators.joins import attach
 
 GROUPS_PER_BATCH = 1000
+# Wide rows are converted and copied so many cells at a time, however large their batch is.
+CELLS_PER_SLICE = 1 << 17
 
 # Gets a float array with NaN for null; returns a number, or None or NaN for null.
 Reducer = Callable[[np.ndarray], float | None]
@@ -61,13 +63,20 @@ def apply_to_rows(
 ) -> DataFrame:
     """The ``keep`` columns and, under each function's name, its result on its own copy of the row's ``columns``."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = batch["_values"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), len(columns))
+    def reduced(batch: pa.RecordBatch) -> pa.RecordBatch:
+        results, step = {name: [] for name in functions}, CELLS_PER_SLICE // max(len(columns), 1) + 1
+        for start in range(0, len(batch), step):
+            part = batch["_values"][start : start + step]
+            cells = part.flatten().to_numpy(zero_copy_only=False).reshape(len(part), len(columns))
             for name, function in functions.items():
-                results = list(map(function, cells.copy()))
-                batch = batch.append_column(name, pa.array(results, pa.float64(), from_pandas=True))
-            yield batch.drop_columns("_values")
+                results[name] += map(function, cells.copy())
+        # The kept columns are copied, as they share one buffer with all the cells and would keep it alive.
+        kept = batch.drop_columns("_values").take(np.arange(len(batch)))
+        numbers = [pa.array(own, pa.float64(), from_pandas=True) for own in results.values()]
+        return pa.record_batch([*kept.columns, *numbers], [*kept.schema.names, *results])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(reduced, batches)
 
     rows = frame.selectExpr(*quote_all(keep), f"{double_array(columns)} AS _values")
     return rows.mapInArrow(run, StructType([*rows.drop("_values").schema, *_doubles(functions)]))
