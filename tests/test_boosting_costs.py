@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 
 from tallyloom.learning import boosting
+from tallyloom.learning.features import Shape
+from tallyloom.learning.histograms import Routing, Sheet
 from tallyloom.learning.learners import BoostedRegressor
 from tallyloom.learning.validation import PARTITION_CELLS_SETTING, TrainingSet
 from tests.support import measure_work
@@ -84,3 +86,23 @@ def test_the_deep_levels_of_a_tree_take_one_pass(spark, configure, draws):
     configure(PARTITION_CELLS_SETTING, 4000)
     trees, work = fit_measured(spark, training_of(spark), learner)
     assert trees == expected and 2 < work.jobs < max(depths)
+
+
+def test_a_long_fit_on_all_columns_lays_out_its_rows_once(spark, monkeypatch):
+    grow, kinds = boosting._grow, []
+
+    def noted(passes, shards, due):
+        kinds.extend(type(rows) for rows, _ in shards.collect())
+        return grow(passes, shards, due)
+
+    monkeypatch.setattr(boosting, "_grow", noted)
+    training_of(spark).fit(replace(LEARNER, trees=boosting.LONE_STEP_TREES + 1))
+    assert kinds == [Sheet, Sheet]
+
+
+def test_rows_find_their_leaves_in_a_tree_of_over_256():
+    slots = np.arange(301, dtype=np.uint16)
+    chain = [(2 * split, 2 * split + 1, (0, split + 1, False)) for split in range(299)]
+    routing = Routing(len(slots), lambda _: slots, Shape(1)).descend(chain[:7]).descend(chain)
+    assert list(routing.look_up(np.arange(599))) == [598, *range(1, 598, 2), 598]
+    assert list(np.flatnonzero(routing.is_in(598))) == [0, 300]
