@@ -5,10 +5,10 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tallyloom.learning import boosting
+from tallyloom.learning import binning, boosting, histograms
 from tallyloom.learning.features import Shape
-from tallyloom.learning.histograms import Routing, Sheet
-from tallyloom.learning.learners import BoostedRegressor
+from tallyloom.learning.histograms import FeatureDraw, Routing, Sheet, node_histograms
+from tallyloom.learning.learners import BoostedClassifier, BoostedRegressor
 from tallyloom.learning.validation import PARTITION_CELLS_SETTING, TrainingSet
 from tests.support import measure_work
 
@@ -28,6 +28,16 @@ def fit_measured(spark, training, learner):
     return np.concatenate(model.trees).tolist(), work
 
 
+def sheets_of(slots, n_slots, learner):
+    """The passes of a fit on these columns of slots, its labels, and three sheets of them with their outputs."""
+    keys = np.arange(slots.shape[1], dtype=np.uint64)
+    labels, folds = (np.sin(slots[0]) + np.cos(slots[1]) + np.sin(keys) > 0) * 1.0, np.zeros(len(keys), int)
+    passes = boosting._Passes([boosting.Fit(learner, None, 0.5)], Shape(len(slots)), n_slots, 2.0**-30, 1, 0)
+    thirds = np.array_split(keys, 3)
+    blocks = [binning._block(rows, labels[rows], folds[rows], slots[:, rows].astype(np.uint16)) for rows in thirds]
+    return passes, labels, [(Sheet(np.arange(len(slots)), n_slots, own), np.zeros(len(own.keys))) for own in blocks]
+
+
 def test_passes_read_only_the_columns_that_their_tree_drew(spark, configure, monkeypatch):
     learner, grow, widths = replace(LEARNER, trees=3, leaves=3, feature_share=0.2), boosting._grow, set()
     expected, _ = fit_measured(spark, training_of(spark), learner)
@@ -106,3 +116,20 @@ def test_rows_find_their_leaves_in_a_tree_of_over_256():
     routing = Routing(len(slots), lambda _: slots, Shape(1)).descend(chain[:7]).descend(chain)
     assert list(routing.look_up(np.arange(599))) == [598, *range(1, 598, 2), 598]
     assert list(np.flatnonzero(routing.is_in(598))) == [0, 300]
+
+
+@pytest.mark.parametrize("n_bins", [20, 30_000])
+def test_large_nodes_are_swept_and_small_ones_read_by_row_with_the_same_sums(monkeypatch, n_bins):
+    slots, n_slots = np.random.default_rng(0).integers(1, n_bins, (3, 900)), np.full(3, n_bins)
+    slots[:, :300], add_rows, n_read = n_bins - 1, Sheet.add_rows, []
+    monkeypatch.setattr(histograms, "PORTION_CELLS", 64)
+    monkeypatch.setattr(Sheet, "add_rows", lambda *arguments: n_read.append(len(arguments[1])) or add_rows(*arguments))
+    passes, labels, sheets = sheets_of(slots, n_slots, BoostedClassifier())
+    parts, is_left = [passes._drawn_rows(0, 0, *own) for own in sheets], slots[0] <= n_bins // 10
+    draw, branch = FeatureDraw(np.array([0, 2]), passes.shape, n_slots), (0, 1, (0, n_bins // 10, True))
+    for node, rows in enumerate([slice(None), is_left, ~is_left]):
+        (found,) = node_histograms(parts, draw, [branch], [node], weighted=True)
+        for sums, values in zip(found, [labels - 0.5, np.ones(900), np.full(900, 0.25)], strict=True):
+            expected = [np.bincount(slots[column, rows], values[rows], n_bins) for column in (0, 2)]
+            assert np.array_equal(sums, np.concatenate(expected))
+    assert sum(n_read) == is_left.sum()
