@@ -133,3 +133,26 @@ def test_large_nodes_are_swept_and_small_ones_read_by_row_with_the_same_sums(mon
             expected = [np.bincount(slots[column, rows], values[rows], n_bins) for column in (0, 2)]
             assert np.array_equal(sums, np.concatenate(expected))
     assert sum(n_read) == is_left.sum()
+
+
+def test_trees_whose_drawn_columns_fit_a_task_share_two_passes(spark, configure, monkeypatch):
+    learner = replace(LEARNER, trees=boosting.LONE_STEP_TREES + 2, feature_share=0.2, row_share=0.8)
+    wanted = [(learner, None), (replace(learner, trees=3, leaves=3), None)]
+    expected = training_of(spark).fit_all(wanted)
+    configure(PARTITION_CELLS_SETTING, 3000)
+    monkeypatch.setattr(binning, "BLOCK_ROWS", 200)
+    training = training_of(spark)
+    training.fit(replace(learner, trees=1))
+    models, work = measure_work(spark, lambda: training.fit_all(wanted))
+    for model, alone in zip(models, expected):
+        assert np.concatenate(model.trees).tolist() == np.concatenate(alone.trees).tolist()
+        assert model.losses == pytest.approx(alone.losses, nan_ok=True)
+    assert work.jobs == 2 * 2 + 1
+
+
+def test_a_task_that_grows_a_whole_tree_explores_no_node_in_vain(monkeypatch):
+    learner, best_split, searches = replace(LEARNER, leaves=20, min_leaf_rows=1), boosting.best_split, []
+    passes, _, sheets = sheets_of(np.random.default_rng(0).integers(1, 20, (3, 900)), np.full(3, 20), learner)
+    monkeypatch.setattr(boosting, "best_split", lambda *arguments: searches.append(1) or best_split(*arguments))
+    tree = passes._lone_tree(0, 0, passes._draw(0, 0), boosting.Growth(learner), sheets)
+    assert len(tree) == 39 and len(searches) == len(tree) - 2
