@@ -229,6 +229,20 @@ def test_a_search_grows_only_the_trees_that_a_higher_minimum_gain_changes(spark,
     assert 2 * 27 < n_grown < 3 * 27
 
 
+def test_a_search_grows_only_the_trees_that_a_higher_leaf_size_changes(spark, training, tmp_path, grown):
+    base = replace(REGRESSOR, trees=6, leaves=3, min_leaf_rows=1)
+    laxest = training.fit_all([(base, fold) for fold in range(3)])
+    smallest = int(min(tree["n_rows"].min() for model in laxest for tree in model.trees))
+    grid = {"min_leaf_rows": [smallest + 1, 1, smallest], "min_gain": [0.0, 1e-9]}
+    shared = GridSearch(Outputs(spark, str(tmp_path)), base, grid, {})
+    grown.clear()
+    shared.run(lambda: training)
+    n_grown, found = len(grown), [own["mean_train_score"] for own in shared.stored().values()]
+    separate = training.fit_all([(learner, fold) for learner in shared.learners for fold in range(3)])
+    expected = -np.array([model.losses[-1, 0] for model in separate]).reshape(6, 3).mean(axis=1)
+    assert found == pytest.approx(expected, abs=1e-12) and len(set(expected)) == 2 and 18 < n_grown < 2 * 18
+
+
 def test_fits_that_have_begun_unequally_end_as_uninterrupted_ones(spark, table, training, configure):
     learner = replace(REGRESSOR, leaves=4, row_share=0.7, feature_share=0.6)
     wanted = [(learner, None), (learner, 0), (replace(learner, trees=2), None)]
