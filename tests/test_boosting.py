@@ -1,7 +1,9 @@
 """The tree learner against exhaustive search, and its passes over one and many partitions."""
 
+import pickle
 from dataclasses import replace
 from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -13,6 +15,7 @@ from tallyloom.learning.binning import find_bins
 from tallyloom.learning.classifier import FeatureSpace
 from tallyloom.learning.ensembles import StoredEnsemble, save_ensemble, stored_nodes, with_prediction
 from tallyloom.learning.features import Shape
+from tallyloom.learning.histograms import Sheet
 from tallyloom.learning.learners import BoostedClassifier, BoostedRegressor, ForestRegressor, probabilities
 from tallyloom.learning.long_fits import LongFit, Patience
 from tallyloom.learning.metrics import regression_errors
@@ -129,6 +132,15 @@ def test_many_partitions_and_blocks_give_the_same_trees_as_one(spark, table, tra
         assert same_trees(model, alone) and model.losses == pytest.approx(alone.losses, nan_ok=True)
 
 
+def test_unpickled_weights_are_added_without_a_cast(monkeypatch):
+    rows, weights, sums, kinds = np.arange(4), pickle.loads(pickle.dumps(np.ones(4))), np.zeros(12), []
+    sheet = Sheet(np.array([0]), np.array([4]), binning._block(rows, weights, rows, [rows.astype(np.uint8)]))
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "add", SimpleNamespace(at=lambda *arguments: kinds.append(arguments[-1].dtype)))
+        sheet.add_rows(rows, [weights], [sums])
+    assert len(kinds) == 1 and kinds[0] is sums.dtype
+
+
 def test_a_fit_goes_on_when_its_cached_state_is_lost(spark, training, monkeypatch):
     learner, grow = replace(REGRESSOR, trees=6), boosting._grow
     expected, cached = training.fit(learner), spark.sparkContext._jsc.getPersistentRDDs

@@ -156,3 +156,14 @@ def test_a_task_that_grows_a_whole_tree_explores_no_node_in_vain(monkeypatch):
     monkeypatch.setattr(boosting, "best_split", lambda *arguments: searches.append(1) or best_split(*arguments))
     tree = passes._lone_tree(0, 0, passes._draw(0, 0), boosting.Growth(learner), sheets)
     assert len(tree) == 39 and len(searches) == len(tree) - 2
+
+
+def test_a_deep_level_computes_gradients_for_its_own_rows_only(monkeypatch):
+    slots, gradients, sizes = np.random.default_rng(0).integers(1, 20, (3, 900)), BoostedClassifier.gradients, []
+    monkeypatch.setattr(BoostedClassifier, "gradients", lambda *given: sizes.append(len(given[1])) or gradients(*given))
+    learner, is_left = BoostedClassifier(row_share=0.5), slots[0] <= 2
+    passes, _, sheets = sheets_of(slots, np.full(3, 20), learner)
+    level = boosting.Level([1, 2], [(0, 1, (0, 2, True))], [(0, 1, 2)])
+    ((_, packed),) = passes.tally({0: 0}, {0: level}, [(sheet, {0: (outputs, None)}) for sheet, outputs in sheets])
+    n_drawn = learner.draw_rows(0, np.arange(900, dtype=np.uint64))[is_left].sum()
+    assert sum(sizes) == is_left.sum() and packed.sums[histograms.COUNT].sum() == 3 * n_drawn
