@@ -167,3 +167,12 @@ def test_a_deep_level_computes_gradients_for_its_own_rows_only(monkeypatch):
     ((_, packed),) = passes.tally({0: 0}, {0: level}, [(sheet, {0: (outputs, None)}) for sheet, outputs in sheets])
     n_drawn = learner.draw_rows(0, np.arange(900, dtype=np.uint64))[is_left].sum()
     assert sum(sizes) == is_left.sum() and packed.sums[histograms.COUNT].sum() == 3 * n_drawn
+
+
+def test_rows_that_outweigh_their_histograms_are_spread_over_all_cores(spark, configure, monkeypatch):
+    grow, n_cores, spreads = boosting._grow, max(2, spark.sparkContext.defaultParallelism), []
+    monkeypatch.setattr(boosting, "_grow", lambda *given: spreads.append(given[0].n_partitions) or grow(*given))
+    configure(PARTITION_CELLS_SETTING, 1000 * n_cores)
+    rows = spark.range(400 * n_cores).selectExpr("id", "id % 2 AS flag", "0 AS zero")
+    TrainingSet.build(rows, "id", "flag", ["flag", *["zero"] * 19]).fit(replace(LEARNER, leaves=2))
+    assert spreads == [n_cores]
