@@ -176,3 +176,13 @@ def test_rows_that_outweigh_their_histograms_are_spread_over_all_cores(spark, co
     rows = spark.range(400 * n_cores).selectExpr("id", "id % 2 AS flag", "0 AS zero")
     TrainingSet.build(rows, "id", "flag", ["flag", *["zero"] * 19]).fit(replace(LEARNER, leaves=2))
     assert spreads == [n_cores]
+
+
+def test_the_zeros_of_a_sparse_column_are_neither_sorted_nor_counted(monkeypatch):
+    cells, keys = np.zeros(1000), np.arange(1000, dtype=np.uint64)
+    cells[[10, 500, 999]] = np.nan, 7, 8
+    (distinct, _), (typical, tickets) = binning._offered(cells, keys)
+    assert list(distinct) == [0, 7, 0, 8] and len(typical) == len(tickets) == 999
+    monkeypatch.delattr(np, "bincount")
+    block = binning._block(keys, cells, keys, [np.nan_to_num(cells + 1).astype(np.uint8)])
+    assert list(block.commonest) == [1] and list(block.rows) == [10, 500, 999]
