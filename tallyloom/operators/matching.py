@@ -11,6 +11,7 @@ Rows are identified by a unique column ``id``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ from tallyloom.runtime import materialize
 # How many steps after a window's newest cell its target lies.
 HORIZON = 2
 MATCH_KEY = ("key_high", "key_low", "lag")
+# A task counts about so many heads and tails. Far more would spill, and Spark would then sort them all.
+TASK_OVERLAPS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -60,20 +63,20 @@ def window_digests(frame: DataFrame, layout: SeriesLayout, extras: Mapping[str,
     ``extras`` names SQL expressions for further numbers that are wanted from the same scan.
     """
     groups, extras = list(dict.fromkeys(map(tuple, layout.groups.values()))), extras or {}
+    # A stream's digests live on in its stored state, so their form is fixed.
+    cells_by_step = _sparse_steps if frame.isStreaming else _dense_steps
 
     def digests(steps: slice) -> DataFrame:
         arrays = {
             "primary": double_array(layout.groups[layout.primary][steps]),
-            "steps": _sparse_steps([group[steps] for group in groups]),
+            "steps": cells_by_step([group[steps] for group in groups]),
             "extras": f"CAST(array({'' if steps.start else ', '.join(extras.values())}) AS ARRAY<DOUBLE>)",
         }
-        return frame.selectExpr("id", *aliased(arrays)).selectExpr(
-            "id",
-            "primary",
-            "extras",
-            "transform(steps, step -> xxhash64(1, step)) AS high",
-            "transform(steps, step -> xxhash64(2, step)) AS low",
-        )
+        hashes = {
+            half: f"array({', '.join(f'xxhash64({salt}, steps[{step}])' for step in range(len(groups[0][steps])))})"
+            for half, salt in {"high": 1, "low": 2}.items()
+        }
+        return frame.selectExpr("id", *aliased(arrays)).selectExpr("id", "primary", "extras", *aliased(hashes))
 
     rows = arrays_by_band(frame, ["id"], bands(layout.length, len(groups)), digests)
     return rows.withColumns({name: F.col("extras")[place] for place, name in enumerate(extras)}).drop("extras")
@@ -116,6 +119,9 @@ def match_digests(stored: DataFrame, lags: Sequence[int]) -> DataFrame:
     The tally runs on serial numbers, since Spark would sort all heads and tails to aggregate ids of varying length.
     """
     numbered = stored.withColumn("id", F.col("serial"))
+    n_tasks = math.ceil(2 * len(lags) * stored.count() / TASK_OVERLAPS)
+    if n_tasks > stored.rdd.getNumPartitions():
+        numbered = numbered.repartition(n_tasks, "id")
     matches = tally_overlaps(numbered, lags).where("n_heads = 1 AND n_tails = 1")
     for side in ("partner_id", "id"):
         ids = stored.select("serial", F.col("id").alias(side))
@@ -198,6 +204,12 @@ def group_agreement(frame: DataFrame, pairs: DataFrame, groups: Mapping[int, Seq
     return totals.selectExpr(group_no, "lag", "n_pairs", "n_informative", "n_agree")
 
 
+def _dense_steps(groups: Sequence[Sequence[str]]) -> str:
+    """Per time step, the cells of all groups, with 0 for null. It needs no lambda, which Spark would interpret."""
+    steps = (", ".join(f"coalesce(double({cell}), 0D)" for cell in quote_all(step)) for step in zip(*groups))
+    return f"array({', '.join(f'array({cells})' for cells in steps)})"
+
+
 def _sparse_steps(groups: Sequence[Sequence[str]]) -> str:
     """Per time step, the non-zero cells of all groups with their group's place: a form without nulls."""
     steps = ", ".join(f"array({', '.join(quote_all(step))})" for step in zip(*groups))

@@ -34,7 +34,7 @@ from tallyloom.plans.value.inputs import (
     read_splits,
 )
 from tallyloom.plans.value.models import PREDICTIONS, any_predict_stage, export_predictions, stored_predictions
-from tallyloom.plans.value.rows import log_guess
+from tallyloom.plans.value.rows import with_log_guess
 from tallyloom.runtime import concurrently, materialize
 from tallyloom.sources import files
 from tallyloom.sources.column_groups import MANGLED_FIELDS
@@ -191,8 +191,8 @@ class PredictionStore:
 
 def _scored_rows(train: DataFrame, layout: SeriesLayout) -> DataFrame:
     """Each row's target, fallback guess and first match, from one scan."""
-    extras = {TARGET: TARGET, "fallback": log_guess(train)}
-    digests = store_digests(window_digests(train, layout, extras))
+    extras = {TARGET: TARGET, "fallback": "_guess"}
+    digests = store_digests(window_digests(with_log_guess(train, "_guess"), layout, extras))
     return attach(digests.select(ROW_ID, *extras), first_matches(match_digests(digests, layout.lags)), [ROW_ID])
 
 

@@ -23,11 +23,15 @@ from tallyloom.sources.tables import Folders
 TYPICAL_LOG_TARGET = 14.49
 
 
-def log_guess(table: DataFrame) -> str:
-    """SQL for the mean log1p of a row's amounts, as a guess at its log target."""
-    amounts = f"filter(array_remove({double_array(value_columns(table))}, 0D), v -> v > 0)"
-    mean = ratio(array_total("amounts", "log1p(v)"), "size(amounts)")
-    return f"coalesce(transform(array({amounts}), amounts -> {mean})[0], {TYPICAL_LOG_TARGET}D)"
+def with_log_guess(table: DataFrame, name: str) -> DataFrame:
+    """Add the mean log1p of a row's amounts, as a guess at its log target.
+
+    The zeros are dropped in a step of its own, which keeps that in generated code.
+    """
+    occupied = table.selectExpr("*", f"array_remove({double_array(value_columns(table))}, 0D) AS _occupied")
+    amounts = "filter(_occupied, v -> v > 0)"
+    mean = ratio(array_total(amounts, "log1p(v)"), f"size({amounts})")
+    return occupied.withColumn(name, F.expr(f"coalesce({mean}, {TYPICAL_LOG_TARGET}D)")).drop("_occupied")
 
 
 def row_nonzero_stats(spark: SparkSession, input_dir: Folders) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from tallyloom.operators import bands
+from tallyloom.operators import bands, matching
 from tallyloom.operators.group_discovery import Vote, discover_groups, line_up
 from tallyloom.operators.match_curves import best_cutoff, coverage_curve, error_curve
 from tallyloom.operators.matching import (
@@ -102,6 +102,21 @@ def test_only_parquet_in_few_splits_is_banded_and_the_tally_never_sorts(
     assert rows_of(matches) == brute_force_matches(windows)
 
 
+def test_digests_need_no_interpreted_lambda(spark, tmp_path):
+    frame, layout = wide_table(spark, cut_windows(5, lambda draw: draw.choice([0.0, None, 1.0])))
+    frame.write.csv(str(tmp_path / "wide"))
+    plan = physical_plan(window_digests(spark.read.csv(str(tmp_path / "wide"), frame.schema), layout))
+    assert "xxhash64" in plan and "lambdafunction" not in plan
+
+
+def test_many_heads_and_tails_are_counted_by_more_tasks(spark, monkeypatch):
+    windows = cut_windows(6, lambda draw: draw.choice([0.0, -0.0, None, 1.0, 2.0]))
+    frame, layout = wide_table(spark, windows)
+    monkeypatch.setattr(matching, "TASK_OVERLAPS", 2 * len(layout.lags) * len(windows) // 7)
+    matches = shifted_matches(frame.coalesce(1), layout)
+    assert ", 7), REPARTITION_BY_NUM" in physical_plan(matches) and rows_of(matches) == brute_force_matches(windows)
+
+
 def test_impossible_lags_and_ragged_groups_are_refused(spark):
     frame, layout = wide_table(spark, WINDOWS)
     with pytest.raises(ValueError, match="between 0 and 2"):
