@@ -12,6 +12,7 @@ from tallyloom.sources import files
 from tallyloom.sources.keyed_table import KeyedTable
 from tallyloom.sources.outputs import Outputs
 from tallyloom.sources.stages import MANIFEST, run_stage
+from tallyloom.sources.tables import read_table
 from tests.support import Stop, frame_of, measure_work, physical_plan, read_report, rows_of, stop
 
 
@@ -151,3 +152,14 @@ def test_a_bucketed_table_keeps_its_buckets_in_a_later_session_and_can_be_replac
     sums = outputs.load("rows").groupBy("id").sum("part")
     assert rows_of(sums) == rows_of(rows) and "Exchange" not in physical_plan(sums)
     assert rows_of(outputs.store("rows", spark.range(1))) == [(0,)]
+
+
+def test_wide_tables_are_scanned_in_small_batches_unless_the_session_says_otherwise(spark, tmp_path, configure):
+    setting = "spark.sql.parquet.columnarReaderBatchSize"
+    spark.range(300).selectExpr("string(id) AS id", "id / 2 AS a").write.parquet(f"{tmp_path}/value_test.parquet")
+    configure(setting, 1000)
+    read_table(spark, str(tmp_path), "value_test")
+    assert spark.conf.get(setting) == "1000"
+    spark.conf.unset(setting)
+    table = read_table(spark, str(tmp_path), "value_test")
+    assert spark.conf.get(setting) == "128" and dict(table.collect()) == {str(i): i / 2 for i in range(300)}
